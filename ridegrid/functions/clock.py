@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ridegrid.parameters import WINDOW_SECONDS
 
+MICROS = 1_000_000
 MINUTE = 60
 HOUR = 3_600
 DAY = 86_400
@@ -53,7 +54,7 @@ def calendar_slot(seconds: Column, unit: str) -> Column:
     raise ValueError(f"unknown calendar unit {unit!r}")
 
 
-def window_start(time: Column, seconds: int = WINDOW_SECONDS) -> Column:
+def window_start(time: Column | str, seconds: int = WINDOW_SECONDS) -> Column:
     """The start of the tumbling window, aligned to the epoch, that holds a timestamp."""
     return F.timestamp_seconds(floor_div(F.unix_seconds(time), seconds) * seconds)
 

@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridegrid.functions.clock import MINUTE, floor_div, truncating_div
+from ridegrid.functions.clock import MICROS, MINUTE, floor_div, truncating_div
 from ridegrid.functions.sphere import (
     arc_metres,
     cartesian,
@@ -23,7 +23,7 @@ from ridegrid.functions.sphere import (
     millimetres,
     on_earth,
 )
-from ridegrid.operators.supply import MICROS, distinct_orders
+from ridegrid.operators.supply import distinct_orders
 from ridegrid.operators.tracks import STRETCH_MS, track_points
 from ridegrid.plans.joins import fits_broadcast, lookup
 from ridegrid.plans.lineage import pin

@@ -72,6 +72,18 @@ def snapshot_rows(snapshots: DataFrame, lines: DataFrame) -> DataFrame:
     return parse_snapshot_lines(tagged).drop("folder")
 
 
+def newest_runs(snapshots: DataFrame) -> DataFrame:
+    """For each site, metric and window, the one snapshot written by the latest run."""
+    newest = F.max(F.struct("run_ms", "folder")).alias("newest")
+    return snapshots.groupBy(*SITE_WINDOW).agg(newest).select(*SITE_WINDOW, "newest.*")
+
+
+def last_values(rows: DataFrame) -> DataFrame:
+    """One ``value`` per snapshot and code: that of its last line."""
+    value = F.max_by("value", F.struct("file_path", "line_no")).alias("value")
+    return rows.groupBy(*SITE_WINDOW, "geohash_code", "run_ms").agg(value)
+
+
 def snapshot_gaps(snapshots: DataFrame) -> DataFrame:
     """The stretches between a site's finished snapshots for which none was delivered."""
     windows = snapshots.groupBy(*SITE_METRIC, F.unix_millis("window_start").alias("start_ms")).agg(

@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridegrid.functions.clock import MINUTE, floor_div, window_start
+from ridegrid.functions.clock import MICROS, MINUTE, floor_div, window_start
 from ridegrid.operators.cells import assign_cells, spread_to_neighbours
 from ridegrid.operators.live import DEMAND, SUPPLY, ratio, supply_demand_union
 from ridegrid.parameters import WINDOW_SECONDS
 from ridegrid.plans.lineage import pin
 
-MICROS = 1_000_000
 WAIT_STRETCH_SECONDS = 5 * MINUTE
 
 

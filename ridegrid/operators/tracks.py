@@ -62,7 +62,6 @@ def driver_tracks(pings: DataFrame) -> DataFrame:
             }
         )
         .withColumn("speed", F.col("step_metres") / F.col("step_seconds"))
-        .drop("previous")
     )
 
 

@@ -45,12 +45,19 @@ def with_verdict(raw: DataFrame, period: Period = REPORT_YEAR, box: Box = TOWN)
     return type_trips(raw).select(*raw.columns, verdict.alias("verdict"))
 
 
-def verdict_shares(judged: DataFrame) -> DataFrame:
-    """How many trips of each delivery got each verdict, and what share of the delivery that is."""
+def verdict_shares(raw: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Trips per delivery and verdict, and their share, given all trips and the rejected ones."""
+    used = F.lit(USED).alias("verdict")
+    tallies = (
+        raw.select("delivered_on", used, F.lit(1).alias("trips"))
+        .union(rejected.select("delivered_on", used, F.lit(-1)))
+        .union(rejected.select("delivered_on", "verdict", F.lit(1)))
+    )
     delivery_trips = F.sum("trips").over(Window.partitionBy("delivered_on"))
     return (
-        judged.groupBy("delivered_on", "verdict")
-        .agg(F.count("*").alias("trips"))
+        tallies.groupBy("delivered_on", "verdict")
+        .agg(F.sum("trips").alias("trips"))
+        .where(F.col("trips") > 0)
         .withColumn("share", F.col("trips") / delivery_trips)
     )
 

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
+from ridegrid.plans.lineage import pin
+from ridegrid.session import shuffle_partitions
+
 BROADCAST_LIMIT_SETTING = "spark.ridegrid.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
-SALTS = 32
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -34,13 +36,26 @@ def lookup(
 ) -> DataFrame:
     """Join ``table`` to ``facts`` without sending all facts of a hot key to one task.
 
-    A table that measures small is broadcast. A larger one is copied once per salt and the facts
-    are spread over the copies. The salt is a hash of the row, so a retried task repeats it.
+    A table that measures small is broadcast. With a larger one, the facts of each hot key are
+    salted over as many tasks as they would fill, and only that key's rows of the table are copied.
     Measuring runs ``table`` once, so pass one that is pinned or cheap, or pass the outcome of an
     earlier ``fits_broadcast`` as ``small``. ``how`` is an inner or a left kind of join.
     """
+    on = list(on)
     if fits_broadcast(table) if small is None else small:
-        return facts.join(F.broadcast(table), list(on), how)
-    spread = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), F.lit(SALTS)))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return spread.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
+        return facts.join(F.broadcast(table), on, how)
+    hot = F.broadcast(_hot_keys(facts, on))
+    salts = F.coalesce("_salts", F.lit(1))
+    # The salt is a hash of the row, so a task that is run again sends each row the same way.
+    spread = facts.join(hot, on, "left").withColumn("_salt", F.pmod(F.hash(*facts.columns), salts))
+    copies = table.join(hot, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    joined = spread.drop("_salts").join(copies.drop("_salts").hint("merge"), [*on, "_salt"], how)
+    return joined.drop("_salt")
+
+
+def _hot_keys(facts: DataFrame, on: list[str]) -> DataFrame:
+    """The keys with more than one task's share of the facts; there are fewer of them than tasks."""
+    counts = pin(facts.groupBy(*on).agg(F.count("*").alias("_rows")))
+    share = F.col("_rows") / counts.agg(F.sum("_rows")).scalar()
+    salts = F.ceil(share * shuffle_partitions(facts.sparkSession)).cast("int")
+    return counts.select(*on, salts.alias("_salts")).where(F.col("_salts") > 1)

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +43,12 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return join_path(self.path, name)
 
+    @property
+    def uri(self) -> str:
+        """The full address, spelled as Spark spells it in ``_metadata.file_path``."""
+        address = self._system.makeQualified(self._new_path(self.path))
+        return self._new_path(address.toString()).toUri().toString()
+
     def has(self, name: str) -> bool:
         return self._system.exists(self._new_path(self / name))
 
@@ -62,3 +71,12 @@ class Folder:
         source, target = self._new_path(self / name), self._new_path(self / new_name)
         if self._system.exists(target) or not self._system.rename(source, target):
             raise OSError(f"cannot move {self / name} to {self / new_name}")
+
+    @contextmanager
+    def staging(self) -> Iterator[str]:
+        """The name for a new hidden subfolder, which is removed again when the block ends."""
+        name = f"_staging-{uuid.uuid4().hex}"
+        try:
+            yield name
+        finally:
+            self._system.delete(self._new_path(self / name), True)
