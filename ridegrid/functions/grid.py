@@ -43,6 +43,9 @@ class _Digit(NamedTuple):
 
 
 def _index(degrees: Column, step: float, count: int) -> Column:
+    if step > 1:
+        # Dividing by more than one would round the tiniest negative numbers up to zero.
+        return F.shiftright(_index(degrees, step / 2, count * 2), 1)
     # Dividing before moving the origin keeps the result exact on and next to every edge.
     half = count // 2
     return F.least(F.greatest(F.floor(degrees / step), F.lit(-half)), F.lit(half - 1)) + half

@@ -113,7 +113,7 @@ def _fit(points: DataFrame, scales: Mapping[str, float], clusters: int) -> list[
         .withColumn("features", array_to_vector("features"))
     )
     runs = (
-        KMeans(k=clusters, seed=seed, weightCol="weight", maxIter=30).fit(laid_out)
+        KMeans(k=clusters, seed=seed, weightCol="weight", maxIter=30, solver="row").fit(laid_out)
         for seed in range(RESTARTS)
     )
     best = min(runs, key=lambda model: model.summary.trainingCost)

@@ -124,7 +124,7 @@ def _block_of(node: Column, bits: int) -> Column:
 
 def _relabel(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:
     joined = rows.join(merged.withColumnRenamed("old", column), column, "left")
-    return joined.withColumn(column, F.coalesce("new", column)).drop("new")
+    return joined.withColumn(column, F.coalesce("new", column)).select(*rows.columns)
 
 
 def _merge_linked(links: pd.DataFrame) -> pd.DataFrame:

@@ -23,6 +23,11 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
+def lines_in(folder: Path) -> list[str]:
+    """The sorted lines of the text files that Spark wrote to a folder."""
+    return sorted(line for part in folder.glob("part-*") for line in part.read_text().splitlines())
+
+
 def as_table(result: DataFrame | pa.Table) -> pa.Table:
     """An Arrow table whose timestamps are plain UTC times."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
