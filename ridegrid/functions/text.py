@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ridegrid.parameters import DATE_PATTERN
 
-_DECIMAL = r" *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+"
+DECIMAL_PATTERN = r" *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+"
 _WHOLE_NUMBER = " *+[+-]?+[0-9]++ *+"
 _DATE_TIME = DATE_PATTERN + " (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 _CSV_FIELD = '("(?:[^"]++|"")*+"|[^,]*+),'
@@ -27,7 +27,7 @@ def matches(text: Column, pattern: str) -> Column:
 
 def to_decimal(text: Column) -> Column:
     """A finite ASCII decimal, with optional sign, point, exponent and padding, as a double."""
-    number = F.when(matches(text, _DECIMAL), text.try_cast("double"))
+    number = F.when(matches(text, DECIMAL_PATTERN), text.try_cast("double"))
     return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
 
 

@@ -79,6 +79,8 @@ def write_slot_maps(
 def _read_trips(spark: SparkSession, input_path: str, period: Period, box: Box) -> DataFrame:
     files = read_trip_files(spark, require_path(input_path, "input path"))
     refused, example = files.refused.agg(F.count("*"), F.min(F.struct("*"))).first()
+    if refused and files.trips.isEmpty():
+        raise ValueError(f"no trips in {input_path}: {example[0]} lacks {example[1]}")
     if refused:
         log.warning("skipped %d files without the trip columns; %s lacks %s", refused, *example)
     return clean_trips(files.trips, period, box)

@@ -55,4 +55,5 @@ def _replace_older_runs(stored: DataFrame, changes: DataFrame) -> DataFrame:
     )
     small = fits_broadcast(replaced)
     kept = lookup(stored, replaced, SITE_WINDOW, "left_anti", small)
-    return kept.unionByName(lookup(changes, replaced, SITE_WINDOW, "left_semi", small))
+    added = lookup(changes, replaced, SITE_WINDOW, "left_semi", small)
+    return kept.unionByName(added).hint("rebalance", "hour")

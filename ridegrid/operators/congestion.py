@@ -18,8 +18,9 @@ from ridegrid.functions.grid import CELLS, DISTRICTS, Grid
 from ridegrid.operators.covers import cell_times, exact_cover, explode_cells, sampled_cover
 from ridegrid.parameters import SLOT_UNITS, midnight
 from ridegrid.plans.joins import fits_broadcast, lookup
-from ridegrid.plans.lineage import pin
+from ridegrid.plans.lineage import pin, pin_iterations
 from ridegrid.plans.quantiles import exact_quantiles
+from ridegrid.session import task_count
 
 ZOOM_LEVELS = (4, 5, 6)
 SMALLEST_DELAY_SECONDS = 1e-6
@@ -264,7 +265,8 @@ def refit_cell_times(trips: DataFrame, passes: int = 10) -> DataFrame:
         .agg(F.sum("trips").alias("trips"), (F.sum("share") / F.sum("trips")).alias("start_time"))
     )
     small = fits_broadcast(start)
-    legs = explode_cells(numbered.repartition("route").sortWithinPartitions("route"))
+    laid_out = numbered.repartition(task_count(trips.sparkSession), "route")
+    legs = explode_cells(laid_out)
     route_time = F.sum("refit_time").over(Window.partitionBy("route"))
     current = start.select("cell", F.col("start_time").alias("refit_time"))
     for _ in range(passes):
@@ -274,4 +276,4 @@ def refit_cell_times(trips: DataFrame, passes: int = 10) -> DataFrame:
             .groupBy("cell")
             .agg((F.sum("share") / F.sum("trips")).alias("refit_time"))
         )
-    return start.join(current, "cell")
+    return start.join(pin_iterations(current), "cell")

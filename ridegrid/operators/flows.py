@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,11 +11,12 @@ from ridegrid.functions.clock import floor_div, utc_hour
 from ridegrid.functions.grid import CELLS
 from ridegrid.operators.trips import with_ends
 from ridegrid.parameters import WINDOW_SECONDS
-from ridegrid.plans.lineage import pin
+from ridegrid.plans.lineage import pin, pin_iterations
 from ridegrid.plans.quantiles import exact_quantiles
+from ridegrid.session import task_count
 
 CORRIDOR = ("origin", "destination")
-STEPS_PER_CHECK = 8
+STEPS_PER_CHECK = 16
 
 
 def corridor_trips(trips: DataFrame) -> DataFrame:
@@ -81,51 +84,62 @@ def occupancy(trips: DataFrame, every: int = WINDOW_SECONDS) -> DataFrame:
     )
 
 
-def flow_rank(trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+def flow_rank(trips: DataFrame, damping: float = 0.85, tolerance: float = 5e-8) -> DataFrame:
     """Weighted PageRank of the cells: where a vehicle that follows the trips spends its time.
 
     The iteration runs on corridors, of which a cell has at most one per other cell however busy it
     is. It stops when a step changes no ``score`` by more than the relative ``tolerance``.
+
+    Cells whose trips never leave them, or only go back and forth, settle slowest: their error
+    shrinks by just the damping in each step. That rate is known, so after every run of steps this
+    part of the error is subtracted outright (power extrapolation), which halves the work.
     """
-    corridors = pin(corridor_trips(trips))
-    cells = pin(
-        corridors.select(F.posexplode(F.array(*CORRIDOR)).alias("end", "cell"))
-        .groupBy("cell")
-        .agg((F.min("end") == 1).alias("dead_end"))
-    )
-    size = cells.count()
-    scores = cells.withColumn("score", F.lit(1 / max(size, 1)))
+    links = _rank_links(pin(corridor_trips(trips)), damping)
+    is_own, score = F.col("share").isNull(), F.col("score")
+    size, dead_ends = links.agg(F.count_if(is_own), F.count_if("dead_end")).first()
     if size == 0:
-        return scores.drop("dead_end")
-
+        return links.select("cell", F.col("share").alias("score"))
+
+    next_step = [
+        F.max("dead_end").alias("dead_end"),
+        F.max("jump").alias("jump"),
+        F.max(F.when(is_own, F.col("last"))).alias("last_but_one"),
+        F.max(F.when(is_own, score)).alias("last"),
+        F.sum(F.coalesce(score * F.col("share"), "jump")).alias("score"),
+    ]
+    # Subtracting magnifies the other errors, so it pays only if a run shrinks them by more.
+    slow_part = damping**2 if 2 * damping**STEPS_PER_CHECK < 1 - damping**2 else 0
+    limit = score - slow_part * F.col("last_but_one")
+    scores = links.where(is_own).select("cell", F.lit(1 / size).alias("score"))
+    stranded, change = dead_ends / size, math.inf
+    links = links.repartition(task_count(trips.sparkSession), "cell")
+    while change > tolerance:
+        jump = (1 - damping + damping * stranded) / size
+        scores = scores.withColumns({"jump": F.lit(jump), "last": score})
+        for _ in range(STEPS_PER_CHECK):
+            passed_on = links.join(scores.drop("dead_end").hint("shuffle_hash"), "cell")
+            scores = passed_on.groupBy(F.col("destination").alias("cell")).agg(*next_step)
+        scores = pin_iterations(scores)
+        total, stranded, change = scores.agg(
+            F.sum(limit),
+            F.sum(F.when(F.col("dead_end"), limit).otherwise(0.0)) / F.sum(limit),
+            F.max(F.abs(1 - F.col("last") / score)),
+        ).first()
+        scores = scores.select("cell", (limit / total).alias("score"))
+    return scores
+
+
+def _rank_links(corridors: DataFrame, damping: float) -> DataFrame:
+    """The ``share`` of its score that a ``cell`` passes to each ``destination``.
+
+    Every cell also has a link to itself without a share. That one brings in the cell's part of the
+    random jumps and tells whether the cell is a ``dead_end``, from which no trip starts.
+    """
     share = damping * F.col("trips") / F.sum("trips").over(Window.partitionBy("origin"))
     followed = corridors.select(F.col("origin").alias("cell"), "destination", share.alias("share"))
-    # A link of no weight from each cell to itself carries the cell's own row to the next step.
-    kept = cells.withColumns({"destination": F.col("cell"), "share": F.lit(0.0)})
-    links = followed.unionByName(kept, allowMissingColumns=True).repartition("cell").persist()
-    score = F.col("score")
-    try:
-        jump = (1 - damping) / size
-        while True:
-            for _ in range(STEPS_PER_CHECK):
-                scores = (
-                    links.join(scores.select("cell", "score").hint("shuffle_hash"), "cell")
-                    .groupBy(F.col("destination").alias("cell"))
-                    .agg(
-                        F.max("dead_end").alias("dead_end"),
-                        F.max(F.when(F.col("share") == 0, score)).alias("before"),
-                        (F.sum(score * F.col("share")) + jump).alias("score"),
-                    )
-                )
-            scores = pin(scores)
-            total, stranded, change = scores.agg(
-                F.sum(score),
-                F.sum(F.when(F.col("dead_end"), score).otherwise(0.0)),
-                F.max(F.abs(score - F.col("before")) / score),
-            ).first()
-            scores = scores.select("cell", (score / total).alias("score"))
-            if change <= tolerance:
-                return scores
-            jump = (1 - damping + damping * stranded / total) / size
-    finally:
-        links.unpersist()
+    own = (
+        corridors.select(F.posexplode(F.array(*CORRIDOR)).alias("end", "cell"))
+        .groupBy("cell")
+        .agg(F.col("cell").alias("destination"), (F.min("end") == 1).alias("dead_end"))
+    )
+    return pin(followed.unionByName(own, allowMissingColumns=True))

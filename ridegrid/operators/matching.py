@@ -1,9 +1,12 @@
 """Pairing orders with drivers one to one, closest first, within each minute and cell.
 
-Such a *market* is usually tiny and is settled inside one task. A market too large for that is cut
-into strips. Each strip keeps only the pairs that nobody outside it could break up; taking those
-away leaves the outcome for everyone else unchanged, so the rest is cut again, in another direction,
-until it fits.
+Such a *market* is usually tiny and is settled inside one task. One that is too large for that is
+first shrunk over many tasks, in ways that leave its outcome unchanged:
+
+- If one side is small, the other is dealt into heats, each of which meets the whole small side.
+  Whoever finds no partner in a heat would find none against even more rivals, and drops out.
+- Otherwise it is cut into strips. Each strip keeps the pairs that nobody outside it could break up,
+  and the rest is cut again in another direction.
 """
 
 from __future__ import annotations
@@ -27,14 +30,15 @@ from ridegrid.plans.lineage import pin
 from ridegrid.plans.workers import apply_per_group
 
 MARKET = ("minute", "cell")
+_POINT = (*MARKET, "side", "id", "x", "y", "z")
 _PAIR_SCHEMA = "minute bigint, record_id bigint, driver_id bigint, metres double"
 
 
-def match_orders(pings: DataFrame, orders: DataFrame, strip_points: int = 8192) -> DataFrame:
+def match_orders(pings: DataFrame, orders: DataFrame, task_points: int = 8192) -> DataFrame:
     """One row per order with its ``cell`` and, if it found one, its ``driver_id`` and ``metres``.
 
     A driver stands at their last position of the minute. Distances are compared in whole
-    millimetres; ties go to the lowest order, then the lowest driver. ``strip_points`` changes the
+    millimetres; ties go to the lowest order, then the lowest driver. ``task_points`` changes the
     work done, never the result.
     """
     lon, lat = F.col("lon"), F.col("lat")
@@ -45,9 +49,9 @@ def match_orders(pings: DataFrame, orders: DataFrame, strip_points: int = 8192)
     placed = (
         everyone.where(on_earth(lon, lat))
         .withColumns({"minute": F.unix_seconds("window_start"), **cartesian(lon, lat)})
-        .drop("window_start", "lon", "lat")
+        .select(*_POINT)
     )
-    pairs = reduce(DataFrame.unionByName, _pair_in_passes(placed, strip_points))
+    pairs = reduce(DataFrame.unionByName, _pair_in_passes(placed, task_points))
     return (
         everyone.where(F.col("side") == DEMAND)
         .select(F.col("id").alias("record_id"), "cell")
@@ -55,66 +59,86 @@ def match_orders(pings: DataFrame, orders: DataFrame, strip_points: int = 8192)
     )
 
 
-def _pair_in_passes(points: DataFrame, strip_points: int) -> Iterator[DataFrame]:
-    bundles = points.count() // strip_points + 1
+def _pair_in_passes(points: DataFrame, task_points: int) -> Iterator[DataFrame]:
+    bundle = F.pmod(F.xxhash64(*MARKET), F.lit(points.count() // task_points + 1))
+    is_two_sided = F.col("pairs_due") > 0
     for axis in cycle("xyz"):
-        rank = F.struct(axis, "side", "id")
-        sides = [F.count_if(F.col("side") == side) for side in (SUPPLY, DEMAND)]
-        large = pin(
-            points.groupBy(*MARKET)
-            .agg(
-                F.count("*").alias("size"),
-                F.least(*sides).alias("pairs_due"),
-                F.min(rank).alias("lowest"),
-                F.max(rank).alias("highest"),
-            )
-            .where(F.col("size") > strip_points)
-        )
+        large = pin(_markets(points, axis).where(F.col("size") > task_points))
         small = fits_broadcast(large)
-        whole = lookup(points, large.select(*MARKET), MARKET, "left_anti", small).withColumns(
-            {
-                "bundle": F.pmod(F.xxhash64(*MARKET), F.lit(bundles)),
-                "more_below": F.lit(False),
-                "more_above": F.lit(False),
-            }
-        )
-        yield _pair_bundles(whole, axis)
-
-        pairs_due = large.agg(F.sum("pairs_due")).first()[0]
-        if not pairs_due:
+        whole = lookup(points, large.select(*MARKET), MARKET, "left_anti", small)
+        yield _pair_bundles(whole.withColumn("bundle", bundle))
+        if large.where(is_two_sided).isEmpty():
             return
-        order = (*MARKET, axis, "side", "id")
-        strips = pin(
-            lookup(points, large.where(F.col("pairs_due") > 0), MARKET, small=small)
-            .select(
-                *points.columns,
-                (rank > F.col("lowest")).alias("more_below"),
-                (rank < F.col("highest")).alias("more_above"),
-            )
-            .sort(*order)
-            .withColumn("bundle", truncating_div(F.monotonically_increasing_id(), strip_points))
-        )
+
+        crowded = lookup(points, large.where(is_two_sided), MARKET, small=small)
+        is_lopsided = F.col("pairs_due") * 4 <= task_points
+        heats = _deal_heats(crowded.where(is_lopsided), task_points)
+        strips = _cut_strips(crowded.where(~is_lopsided), axis, task_points)
         pairs = pin(_pair_bundles(strips, axis))
         yield pairs
 
-        partners = F.create_map(F.lit(SUPPLY), "driver_id", F.lit(DEMAND), "record_id")
-        taken = pairs.select("minute", F.explode(partners).alias("side", "id"))
-        points = pin(strips.select(*points.columns).join(taken, taken.columns, "left_anti"))
-        if pairs.count() * 8 < pairs_due:
+        shortlisted = _join_pairs(crowded.where(is_lopsided), _pair_bundles(heats), "left_semi")
+        points = pin(shortlisted.union(_join_pairs(strips, pairs, "left_anti")))
+        if pairs.count() * 8 < (large.where(~is_lopsided).agg(F.sum("pairs_due")).first()[0] or 0):
             # Partners lie farther apart than a strip is wide, so only wider strips can join them.
-            strip_points *= 4
+            task_points *= 2
+
+
+def _markets(points: DataFrame, axis: str) -> DataFrame:
+    """Each market's size, the pairs it will yield, and its first and last point along an axis."""
+    rank = F.struct(axis, "side", "id")
+    sides = [F.count_if(F.col("side") == side) for side in (SUPPLY, DEMAND)]
+    return points.groupBy(*MARKET).agg(
+        F.count("*").alias("size"),
+        F.least(*sides).alias("pairs_due"),
+        F.min(rank).alias("lowest"),
+        F.max(rank).alias("highest"),
+        (sides[SUPPLY] > sides[DEMAND]).alias("few_orders"),
+    )
 
 
-def _pair_bundles(points: DataFrame, axis: str) -> DataFrame:
+def _deal_heats(points: DataFrame, task_points: int) -> DataFrame:
+    """Give each point of a market's large side one heat, and each of its small side all heats."""
+    heats = F.ceil(F.col("size") / task_points)
+    on_small_side = (F.col("side") == DEMAND) == F.col("few_orders")
+    own_heat = F.array(F.pmod(F.xxhash64("id", "size"), heats))
+    dealt = F.when(on_small_side, F.sequence(F.lit(0), heats - 1)).otherwise(own_heat)
+    entries = points.withColumn("heat", F.explode(dealt))
+    return entries.select(*_POINT, F.xxhash64(*MARKET, "heat").alias("bundle"))
+
+
+def _cut_strips(points: DataFrame, axis: str, task_points: int) -> DataFrame:
+    """Bundle points in order along an axis, noting whether their market goes on beyond them."""
+    rank = F.struct(axis, "side", "id")
+    return pin(
+        points.select(
+            *_POINT,
+            (rank > F.col("lowest")).alias("more_below"),
+            (rank < F.col("highest")).alias("more_above"),
+        )
+        .sort(*MARKET, axis, "side", "id")
+        .withColumn("bundle", truncating_div(F.monotonically_increasing_id(), task_points))
+    )
+
+
+def _join_pairs(points: DataFrame, pairs: DataFrame, how: str) -> DataFrame:
+    """The points that are in a pair (``left_semi``), or those that are not (``left_anti``)."""
+    partners = F.create_map(F.lit(SUPPLY), "driver_id", F.lit(DEMAND), "record_id")
+    paired = pairs.select("minute", F.explode(partners).alias("side", "id"))
+    return points.join(paired, paired.columns, how).select(*_POINT)
+
+
+def _pair_bundles(points: DataFrame, strip_axis: str | None = None) -> DataFrame:
+    """Pair the markets of each ``bundle``, or their strips if those were cut along an axis."""
+
     def pair_bundle(bundle: pd.DataFrame) -> pd.DataFrame:
         bundle = bundle.sort_values([*MARKET, "side", "id"], ignore_index=True)
         markets = bundle.groupby(list(MARKET), sort=False)
-        below = bundle[axis] - markets[axis].transform("min")
-        above = markets[axis].transform("max") - bundle[axis]
-        margin = np.minimum(
-            np.where(markets["more_below"].transform("all"), below, np.inf),
-            np.where(markets["more_above"].transform("all"), above, np.inf),
-        )
+        margin = np.full(len(bundle), np.inf)
+        if strip_axis:
+            for goes_on, edge in (("more_below", "min"), ("more_above", "max")):
+                gap = (bundle[strip_axis] - markets[strip_axis].transform(edge)).abs()
+                margin = np.where(markets[goes_on].transform("all"), gap.clip(upper=margin), margin)
         place = bundle[["x", "y", "z"]].to_numpy()
         is_order = bundle["side"].to_numpy() == DEMAND
         pairs = [

@@ -42,31 +42,34 @@ def nearest_driver(
     orders: DataFrame,
     radius: float = 500.0,
     max_age: int = MINUTE,
-    box_capacity: int = 256,
+    box_capacity: int = 64,
+    pair_budget: int = 10_000_000,
 ) -> DataFrame:
     """One row per order: the nearest ``driver_id`` within ``radius`` metres, and the ``metres``.
 
     A position counts for ``max_age`` seconds. Distances are compared in whole millimetres and ties
-    go to the lowest driver id. ``box_capacity`` changes the work done, never the result.
+    go to the lowest driver id. A box with more than ``box_capacity`` stands is crowded, and
+    splitting goes on until searching the crowded boxes outright takes at most ``pair_budget``
+    comparisons. These two change the work done, never the result.
     """
     reach = radius + SPOT_METRES
     orders = pin(distinct_orders(orders))
     stands = pin(_stands(pings, max_age, cube=2 * reach))
     searches = _searches(orders, reach, cube=2 * reach)
     search_columns = [name for name in searches.columns if name != "parent"]
+    is_crowded = F.col("size") > box_capacity
     found = [orders.select("record_id")]
     while True:
         boxes = pin(_boxes(stands))
-        is_crowded = F.col("size") > box_capacity
-        crowded = boxes.where(is_crowded).drop("parent")
         visits = _worth_visiting(searches.join(boxes, ["minute", "parent"]), radius)
-        if crowded.isEmpty():
-            found.append(_candidates(visits, stands, radius))
+        visits = pin(visits.select(*search_columns, "box", "size", "limit"))
+        if (visits.where(is_crowded).agg(F.sum("size")).first()[0] or 0) <= pair_budget:
+            found.append(_candidates(visits, stands))
             break
-        visits = pin(visits.select(*search_columns, "box", "size"))
+        crowded = boxes.where(is_crowded).drop("parent")
         small = fits_broadcast(crowded)
         settled = lookup(stands, crowded.select(*BOX), BOX, "left_anti", small)
-        found.append(_candidates(visits.where(~is_crowded), settled, radius))
+        found.append(_candidates(visits.where(~is_crowded), settled))
         stands = pin(_split(lookup(stands, crowded, BOX, small=small)).select(*stands.columns))
         searches = visits.where(is_crowded).select(*search_columns, F.col("box").alias("parent"))
     return (
@@ -85,8 +88,9 @@ def _stands(pings: DataFrame, max_age: int, cube: float) -> DataFrame:
     replaced = -F.col("previous.countdown") * 1000
     minutes = [floor_div(F.col(end), MINUTE * MICROS) for end in ("since", "until")]
     home = F.xxhash64(*[F.floor(F.col(axis) / cube) for axis in AXES])
+    # Carrying the position keeps both readers of the points alike, so they share one scan.
     return (
-        with_previous(points, ["driver_id"], ["countdown"], [], stretch)
+        with_previous(points, ["driver_id"], ["countdown"], ["lon", "lat"], stretch)
         .withColumns({"since": since, "until": F.least(replaced - 1, since + max_age * MICROS)})
         .select("driver_id", "lon", "lat", "since", "until")
         .withColumns(cartesian(F.col("lon"), F.col("lat")))
@@ -142,7 +146,10 @@ def _boxes(stands: DataFrame) -> DataFrame:
 
 
 def _worth_visiting(visits: DataFrame, radius: float) -> DataFrame:
-    """Drop a box if at best it loses to what another box of the same order offers at worst."""
+    """Drop a box if at best it loses to what another box of the same order offers at worst.
+
+    Adds ``limit``, the millimetres beyond which the order's answer cannot lie.
+    """
     near = far = F.lit(0.0)
     for axis in AXES:
         below, above = F.col(f"min_{axis}") - F.col(axis), F.col(axis) - F.col(f"max_{axis}")
@@ -163,6 +170,7 @@ def _worth_visiting(visits: DataFrame, radius: float) -> DataFrame:
         .withColumns({"at_best": at_best, "at_worst": at_worst})
         .withColumn("assured", F.min("at_worst").over(Window.partitionBy("record_id")))
         .where(F.col("assured").isNull() | (F.col("at_best") <= F.col("assured")))
+        .withColumn("limit", F.least("assured.distance", millimetres(F.lit(radius))))
     )
 
 
@@ -187,16 +195,19 @@ def _split(stands: DataFrame) -> DataFrame:
     return stands.withColumns({"parent": F.col("box"), "box": part})
 
 
-def _candidates(visits: DataFrame, stands: DataFrame, radius: float) -> DataFrame:
-    """The stands of the visited boxes that were valid, and in range, when the order came."""
-    metres = great_circle_metres(F.col("order_lon"), F.col("order_lat"), F.col("lon"), F.col("lat"))
+def _candidates(visits: DataFrame, stands: DataFrame) -> DataFrame:
+    """The stands of the visited boxes that were valid, and near enough, when the order came."""
+    lon, lat = F.col("lon"), F.col("lat")
+    metres = great_circle_metres(F.col("order_lon"), F.col("order_lat"), lon, lat)
     distance = millimetres(F.col("metres"))
     candidate = F.struct(distance.alias("distance"), "driver_id", "metres")
-    in_range = distance <= round(radius * 1000)
+    # The straight line through the Earth is no longer than the arc and needs no trigonometry.
+    squared_chord = sum(F.pow(F.col(axis) - F.col(f"order_{axis}"), 2) for axis in AXES)
     return (
-        visits.select(*BOX, "record_id", "order_lon", "order_lat", "at")
+        visits.withColumnsRenamed({axis: f"order_{axis}" for axis in AXES})
         .join(stands, list(BOX))
         .where(F.col("at").between(F.col("since"), F.col("until")))
+        .where(squared_chord <= F.pow((F.col("limit") + 1) / 1000, 2))
         .withColumn("metres", metres)
-        .select("record_id", F.when(in_range, candidate).alias("candidate"))
+        .select("record_id", F.when(distance <= F.col("limit"), candidate).alias("candidate"))
     )

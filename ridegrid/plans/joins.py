@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from ridegrid.plans.lineage import pin
-from ridegrid.session import shuffle_partitions
+from ridegrid.session import task_count
 
 BROADCAST_LIMIT_SETTING = "spark.ridegrid.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -57,5 +57,5 @@ def _hot_keys(facts: DataFrame, on: list[str]) -> DataFrame:
     """The keys with more than one task's share of the facts; there are fewer of them than tasks."""
     counts = pin(facts.groupBy(*on).agg(F.count("*").alias("_rows")))
     share = F.col("_rows") / counts.agg(F.sum("_rows")).scalar()
-    salts = F.ceil(share * shuffle_partitions(facts.sparkSession)).cast("int")
+    salts = F.ceil(share * task_count(facts.sparkSession)).cast("int")
     return counts.select(*on, salts.alias("_salts")).where(F.col("_salts") > 1)

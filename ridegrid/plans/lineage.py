@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-import re
 import tempfile
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridegrid.session import ADAPTIVE_EXECUTION, SHUFFLE_PARTITIONS, is_local, overriding, task_count
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -21,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_local(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="ridegrid-"))
     return context.getCheckpointDir()
@@ -40,6 +41,13 @@ def pin(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def pin_iterations(frame: DataFrame) -> DataFrame:
+    """``pin`` a long chain of alike, evenly spread steps as one job, without planning each anew."""
+    spark = frame.sparkSession
+    with overriding(spark, {ADAPTIVE_EXECUTION: "false", SHUFFLE_PARTITIONS: str(task_count(spark))}):
+        return pin(frame)
+
+
 def with_columns_once(frame: DataFrame, columns: dict[str, Column]) -> DataFrame:
     """Add costly columns so that later filters read them instead of computing them again.
 

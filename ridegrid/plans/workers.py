@@ -10,7 +10,7 @@ from pathlib import Path
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
-from ridegrid.session import shuffle_partitions
+from ridegrid.session import task_count
 
 _PACKAGE = Path(__file__).resolve().parents[1]
 _ARCHIVE = f"{_PACKAGE.name}-code.zip"
@@ -41,5 +41,5 @@ def apply_per_group(
     """``applyInPandas`` for a function of this package. The keys must bound the group's size."""
     ship_package(rows.sparkSession)
     # A fixed count stops adaptive execution from merging groups that are small but costly.
-    tasks = shuffle_partitions(rows.sparkSession)
+    tasks = task_count(rows.sparkSession)
     return rows.repartition(tasks, *keys).groupBy(*keys).applyInPandas(function, schema)

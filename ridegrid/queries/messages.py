@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,16 +22,16 @@ def _minute_pings(spark: SparkSession, data_dir: str) -> DataFrame:
     return live.driver_minute_pings(live.place_in_windows(inputs.pings(spark, data_dir)))
 
 
-def pings_typed(spark: SparkSession, data_dir: str, tally: Observation | str = "pings") -> DataFrame:
+def pings_typed(spark: SparkSession, data_dir: str, tally: Observation | None = None) -> DataFrame:
     """The well-formed driver messages as typed pings; ``tally`` counts the dropped ones."""
-    return messages.parse_pings(read_table(spark, data_dir, "ping_messages"), tally)
+    raw = read_table(spark, data_dir, "ping_messages")
+    return messages.parse_pings(raw, tally or f"pings-{uuid.uuid4()}")
 
 
-def orders_typed(
-    spark: SparkSession, data_dir: str, tally: Observation | str = "orders"
-) -> DataFrame:
+def orders_typed(spark: SparkSession, data_dir: str, tally: Observation | None = None) -> DataFrame:
     """The well-formed order messages as typed orders; ``tally`` counts the dropped ones."""
-    return messages.parse_orders(read_table(spark, data_dir, "order_messages"), tally)
+    raw = read_table(spark, data_dir, "order_messages")
+    return messages.parse_orders(raw, tally or f"orders-{uuid.uuid4()}")
 
 
 def supply_demand_union(spark: SparkSession, data_dir: str) -> DataFrame:

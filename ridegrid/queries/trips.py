@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ridegrid.functions.grid import DISTRICTS
-from ridegrid.functions.text import to_decimal
+from ridegrid.functions.text import DECIMAL_PATTERN
 from ridegrid.jobs.trip_tables import CleanTrips, quarantine_trips
 from ridegrid.operators import covers, trip_audits, trips
 from ridegrid.operators.cells import name_cells, spell_out
-from ridegrid.plans.lineage import new_work_folder, with_columns_once
+from ridegrid.plans.lineage import new_work_folder
 from ridegrid.queries import inputs
 from ridegrid.sources.replay import Replay
 from ridegrid.sources.reports import report_refused
@@ -20,6 +19,14 @@ from ridegrid.streaming.deliveries import start_trip_merge
 
 _TYPED = ("trip_id", *trips.TYPED_COLUMNS)
 
+_MILES_BY_PAYMENT_TYPE = f"""
+SELECT payment_type, count(*) AS trips, count(miles) AS measured_trips, sum(miles) AS total_miles
+FROM (SELECT payment_type,
+             CASE WHEN trip_distance RLIKE :decimal THEN try_cast(trip_distance AS DOUBLE) END AS n,
+             CASE WHEN abs(n) < double('Infinity') THEN n END AS miles
+      FROM {trips.SQL_VIEW})
+GROUP BY payment_type"""
+
 
 def trips_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Other fleets' CSV files as one raw table; files that lack a column are reported."""
@@ -31,16 +38,7 @@ def trips_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def trips_sql_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expose the raw trips to SQL as ``tripdata``; count trips and miles by payment type."""
     trips.register_trips(inputs.raw_trips(spark, data_dir))
-    miles = {"miles": to_decimal(F.col("trip_distance"))}
-    return (
-        with_columns_once(spark.table(trips.SQL_VIEW), miles)
-        .groupBy("payment_type")
-        .agg(
-            F.count("*").alias("trips"),
-            F.count("miles").alias("measured_trips"),
-            F.sum("miles").alias("total_miles"),
-        )
-    )
+    return spark.sql(_MILES_BY_PAYMENT_TYPE, {"decimal": rf"\A{DECIMAL_PATTERN}\z"})
 
 
 def trips_typed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+ADAPTIVE_EXECUTION = "spark.sql.adaptive.enabled"
+
 # No result depends on these. They only make jobs faster or kinder to run for a long time.
 STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -32,8 +36,15 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     return spark
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one process on this machine."""
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
+def task_count(spark: SparkSession) -> int:
+    """How many tasks to split work into where adaptive execution does not decide it."""
+    tasks = int(spark.conf.get(SHUFFLE_PARTITIONS))
+    return min(tasks, spark.sparkContext.defaultParallelism) if is_local(spark) else tasks
 
 
 @contextmanager

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ridegrid.session import overriding
+
 SUCCESS_MARKER = "_SUCCESS"
 
+_SMALLEST_TASK_SETTING = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+
 
 def join_path(folder: str, *names: str) -> str:
     """A path below a folder, whether or not the folder ends in a slash."""
@@ -31,6 +33,15 @@ def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(1).select(*nulls).limit(0)
 
 
+def write_new(rows: DataFrame, path: str, file_format: str, *partition_by: str) -> None:
+    """Write rows to a folder that does not exist yet, in a subfolder per partition.
+
+    Creating a file takes time however little it holds, so even few rows are spread over all cores.
+    """
+    with overriding(rows.sparkSession, {_SMALLEST_TASK_SETTING: "1k"}):
+        rows.write.partitionBy(*partition_by).save(path, file_format)
+
+
 class Folder:
     """A folder on the cluster's file system. Names passed to its methods are relative to it."""
 
@@ -39,6 +50,7 @@ class Folder:
         self._new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._system = self._new_path(self.path).getFileSystem(settings)
+        self._own: set[str] = set()
 
     def __truediv__(self, name: str) -> str:
         return join_path(self.path, name)
@@ -72,11 +84,15 @@ class Folder:
         if self._system.exists(target) or not self._system.rename(source, target):
             raise OSError(f"cannot move {self / name} to {self / new_name}")
 
-    @contextmanager
-    def staging(self) -> Iterator[str]:
-        """The name for a new hidden subfolder, which is removed again when the block ends."""
-        name = f"_staging-{uuid.uuid4().hex}"
-        try:
-            yield name
-        finally:
-            self._system.delete(self._new_path(self / name), True)
+    def fresh_name(self, prefix: str) -> str:
+        """A name for a new subfolder that nothing else uses."""
+        name = f"{prefix}-{uuid.uuid4().hex}"
+        self._own.add(name)
+        return name
+
+    def discard(self, name: str) -> None:
+        """Remove a subfolder named by this object's ``fresh_name``. Nothing else can be removed."""
+        if name not in self._own:
+            raise PermissionError(f"{self / name} was not made by this run")
+        self._own.remove(name)
+        self._system.delete(self._new_path(self / name), True)

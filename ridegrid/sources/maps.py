@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ridegrid.operators.layers import RECTANGLE_SCHEMA, overlay_text
 from ridegrid.parameters import Period, Slot
-from ridegrid.sources.files import Folder, join_path
+from ridegrid.sources.files import Folder, join_path, write_new
 from ridegrid.sources.tables import MergeTable
 
 
@@ -28,7 +28,7 @@ def write_overlay(layer: DataFrame, path: str) -> None:
 def write_frames(features: DataFrame, path: str) -> None:
     """Write GeoJSON features as text, in one folder ``window_ms=<start>`` per window."""
     frames = features.select(F.unix_millis("window_start").alias("window_ms"), "feature")
-    frames.hint("rebalance", "window_ms").write.partitionBy("window_ms").text(path)
+    write_new(frames.hint("rebalance", "window_ms"), path, "text", "window_ms")
 
 
 class LiveMaps:

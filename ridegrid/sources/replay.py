@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from ridegrid.functions.clock import DAY
 from ridegrid.plans.lineage import new_work_folder
-from ridegrid.session import shuffle_partitions
+from ridegrid.session import task_count
 from ridegrid.sources.brokers import Inbox
 from ridegrid.sources.files import Folder
 from ridegrid.streaming.running import RunningJob
 
-ROWS_PER_TASK = 2_000_000
+MIN_ROWS_PER_TASK = 20_000
+MAX_ROWS_PER_TASK = 2_000_000
 MAX_SLICES = 1_000
 
 
@@ -44,7 +45,7 @@ class Replay:
         self._folder = Folder(spark, new_work_folder(spark, "replay"))
         self.inbox = Inbox(spark, self._folder / "inbox")
 
-        ends = _slice_ends(rows, tick, slices)
+        total, ends = _plan_slices(rows, tick, slices)
         position = F.coalesce(*[F.when(tick <= end, n) for n, end in enumerate(ends)], F.lit(0))
         sliced = rows.withColumn("slice", position)
         if closing_heartbeat and ends:
@@ -54,7 +55,10 @@ class Replay:
                 F.lit(len(ends) - 1).alias("slice"),
             )
             sliced = sliced.unionByName(heartbeats, allowMissingColumns=True)
-        sliced.write.partitionBy("slice", "feed").parquet(self._folder / "waiting")
+        # Files of a task's share each let every micro-batch use the whole cluster.
+        share = max(total // (max(len(ends), 1) * task_count(spark)), MIN_ROWS_PER_TASK)
+        writer = sliced.write.option("maxRecordsPerFile", share).partitionBy("slice", "feed")
+        writer.parquet(self._folder / "waiting")
         self._folder.make("inbox")
         self._waiting = [f"slice={number}" for number in range(len(ends))]
 
@@ -92,8 +96,8 @@ class Replay:
         return job.read()
 
 
-def _slice_ends(rows: DataFrame, tick: Column, at_least: int) -> list[int]:
-    """The last tick of each slice, chosen so that slices hold about equally many ticks."""
+def _plan_slices(rows: DataFrame, tick: Column, at_least: int) -> tuple[int, list[int]]:
+    """The number of rows and each slice's last tick. Slices hold about equally many ticks."""
     marks = F.expr(f"array({', '.join(f'{n / MAX_SLICES}D' for n in range(1, MAX_SLICES))})")
     total, last, quantiles = (
         rows.groupBy(tick.alias("tick"))
@@ -102,7 +106,8 @@ def _slice_ends(rows: DataFrame, tick: Column, at_least: int) -> list[int]:
         .first()
     )
     if not total:
-        return []
-    needed = math.ceil(total / (ROWS_PER_TASK * shuffle_partitions(rows.sparkSession)))
+        return 0, []
+    needed = math.ceil(total / (MAX_ROWS_PER_TASK * task_count(rows.sparkSession)))
     slices = min(max(at_least, needed), MAX_SLICES)
-    return sorted({last, *(quantiles[n * MAX_SLICES // slices - 1] for n in range(1, slices))})
+    cuts = (quantiles[n * MAX_SLICES // slices - 1] for n in range(1, slices))
+    return total, sorted({last, *cuts})

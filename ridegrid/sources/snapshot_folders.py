@@ -13,7 +13,7 @@ from ridegrid.operators.snapshots import (
     snapshot_line,
     snapshot_rows,
 )
-from ridegrid.sources.files import SUCCESS_MARKER, Folder, empty_frame, literal_path
+from ridegrid.sources.files import SUCCESS_MARKER, Folder, empty_frame, literal_path, write_new
 from ridegrid.sources.warehouse import SCHEMAS
 
 _MARKERS = f"*/*-*/{SUCCESS_MARKER}"
@@ -40,12 +40,15 @@ class SnapshotWriter:
             (F.unix_millis("window_start") + WINDOW_MS).alias("end_ms"),
             snapshot_line(CELLS.code(F.col("cell")), F.col("value")).alias("line"),
         ).hint("rebalance", "end_ms", "metric")
-        with self._root.staging() as staging:
-            lines.write.partitionBy("end_ms", "metric").text(self._root / staging)
+        staging = self._root.fresh_name("_staging")
+        try:
+            write_new(lines, self._root / staging, "text", "end_ms", "metric")
             for staged in self._root.find(f"{staging}/end_ms=*/metric=*"):
                 end_ms, metric = (part.split("=")[1] for part in staged.split("/")[1:])
                 if (metric, end_ms) not in self._published:
                     self._publish(staged, metric, end_ms)
+        finally:
+            self._root.discard(staging)
 
     def _publish(self, staged: str, metric: str, end_ms: str) -> None:
         name = f"{metric}/{self._run_ms:013d}-{int(end_ms):013d}"
@@ -80,7 +83,7 @@ def read_snapshot_lines(snapshots: DataFrame) -> DataFrame:
     been removed since it was announced has no lines.
     """
     spark = snapshots.sparkSession
-    named = (Folder(spark, row.folder) for row in snapshots.select("folder").toLocalIterator())
+    named = (Folder(spark, row.folder) for row in snapshots.select("folder").collect())
     folders = [folder for folder in named if folder.has(".")]
     if not folders:
         return empty_frame(spark, SCHEMAS["snapshot_lines"])

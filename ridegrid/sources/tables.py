@@ -3,12 +3,12 @@
 Every write goes to a new folder ``commit=<number>-<attempt>`` and counts once Spark has put its
 ``_SUCCESS`` marker there. Nothing is overwritten, so readers and retried jobs always see whole
 commits. The three kinds of table differ only in which folders make up the current rows. A table
-has one writer at a time.
+has one writer at a time, which removes its own commits some time after they are superseded.
 """
 
 from __future__ import annotations
 
-import uuid
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ridegrid.plans.lineage import pin
-from ridegrid.sources.files import SUCCESS_MARKER, Folder, empty_frame, literal_path
+from ridegrid.sources.files import SUCCESS_MARKER, Folder, empty_frame, literal_path, write_new
+
+# How many seconds a superseded commit stays, for readers that are still at work on it.
+GRACE_SETTING = "spark.ridegrid.readerGraceSeconds"
+DEFAULT_GRACE_SECONDS = 3_600
 
 _PREFIX = "commit="
 
@@ -42,6 +46,7 @@ class AppendTable:
         self._columns = StructType.fromDDL(schema).names
         self._partition_by = partition_by
         self._format = file_format
+        self._superseded_at: dict[str, float | None] = {}
 
     def commits(self) -> list[str]:
         """The names of the finished commits, oldest first."""
@@ -66,12 +71,25 @@ class AppendTable:
         number = newest + 1 if number is None else number
         if number <= newest:
             return
-        name = f"{_PREFIX}{number:012d}-{uuid.uuid4().hex[:12]}"
-        rows.select(*self._columns).write.save(
-            self._folder / name, self._format, partitionBy=self._partition_by
-        )
+        name = self._folder.fresh_name(f"{_PREFIX}{number:012d}")
+        partition_by = [self._partition_by] if self._partition_by else []
+        write_new(rows.select(*self._columns), self._folder / name, self._format, *partition_by)
         if not self._folder.has(f"{name}/{SUCCESS_MARKER}"):
             self._folder.touch(f"{name}/{SUCCESS_MARKER}")
+        self._remove_superseded()
+        self._superseded_at[name] = None
+
+    def _remove_superseded(self) -> None:
+        if not self._superseded_at:
+            return
+        grace = float(self._spark.conf.get(GRACE_SETTING, str(DEFAULT_GRACE_SECONDS)))
+        in_use = {name.split("/")[0] for name in self._current(self.commits())}
+        now = time.monotonic()
+        for name in self._superseded_at.keys() - in_use:
+            since = self._superseded_at[name] = self._superseded_at[name] or now
+            if now - since >= grace:
+                self._folder.discard(name)
+                del self._superseded_at[name]
 
     def _current(self, commits: list[str]) -> list[str]:
         return commits
@@ -95,7 +113,7 @@ class MergeTable(AppendTable):
         touched = changes.agg(F.collect_set(self._partition_by)).first()[0]
         if touched:
             stored = self.read(changes.sparkSession).where(F.col(self._partition_by).isin(touched))
-            self.write(combine(stored, changes).hint("rebalance", self._partition_by))
+            self.write(combine(stored, changes))
 
     def _current(self, commits: list[str]) -> list[str]:
         finished = set(commits)

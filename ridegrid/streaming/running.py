@@ -9,13 +9,13 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ridegrid.functions.clock import HOUR, window_start
 from ridegrid.parameters import require_path
-from ridegrid.session import overriding
+from ridegrid.session import ADAPTIVE_EXECUTION, SHUFFLE_PARTITIONS, overriding, task_count
 from ridegrid.sources.files import join_path
 
 # The pause between micro-batches, such as "1 minute". By default they follow each other at once.
@@ -64,7 +64,8 @@ def append_to_table(rows: DataFrame, out: str, period: Column, gather: bool = Fa
     rows = rows.withColumn("period", period)
     if gather:
         rows = rows.repartition("period")
-    query = _writer(rows, out).partitionBy("period").start(table, "parquet")
+    sink = rows.writeStream.format("parquet").partitionBy("period").option("path", table)
+    query = _start(rows.sparkSession, sink, out)
     schema = ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
     return RunningJob(
         (query,), lambda: rows.sparkSession.read.schema(schema).parquet(table).drop("period")
@@ -88,15 +89,17 @@ def handle_batches(
         try:
             # Counting also runs every partition to its end, which commits the stream's state.
             if batch.count():
-                with overriding(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+                with overriding(batch.sparkSession, {ADAPTIVE_EXECUTION: "true"}):
                     handle(batch, number)
         finally:
             batch.unpersist()
 
-    return RunningJob((_writer(rows, out).outputMode(mode).foreachBatch(on_batch).start(),), read)
+    sink = rows.writeStream.outputMode(mode).foreachBatch(on_batch)
+    return RunningJob((_start(rows.sparkSession, sink, out),), read)
 
 
-def _writer(rows: DataFrame, out: str) -> DataStreamWriter:
+def _start(spark: SparkSession, sink: DataStreamWriter, out: str) -> StreamingQuery:
     checkpoint = join_path(require_path(out, "output folder"), "_checkpoint")
-    pause = rows.sparkSession.conf.get(TRIGGER_SETTING, "0 seconds")
-    return rows.writeStream.option("checkpointLocation", checkpoint).trigger(processingTime=pause)
+    pause = spark.conf.get(TRIGGER_SETTING, "0 seconds")
+    with overriding(spark, {SHUFFLE_PARTITIONS: str(task_count(spark))}):
+        return sink.option("checkpointLocation", checkpoint).trigger(processingTime=pause).start()

@@ -25,7 +25,10 @@ from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, run_s
 
 @pytest.fixture(scope="module")
 def crowd(tmp_path_factory):
-    """One crowded cell with a depot, a shared pin and a shared id, and a crowd on the date line."""
+    """One crowded cell with a depot, a shared pin and a shared id, and a crowd on the date line.
+
+    Later come a minute with far more orders than drivers and one with far more drivers.
+    """
     dice = random.Random(5)
 
     def anywhere():
@@ -44,7 +47,12 @@ def crowd(tmp_path_factory):
     pings += [ping(2000 + n, far_away(), when()) for n in range(40)]
     orders = [order(place(), when()) for place in [anywhere] * 300 + [far_away] * 40]
     orders += [order(place, when()) for place in [depot] * 60 + [gate] * 60]
-    return write_tables(tmp_path_factory.mktemp("crowd"), ping_messages=pings, order_messages=orders)
+    pings += [ping(n, anywhere(), 600) for n in range(20)]
+    orders += [order(gate, 600) for _ in range(400)]
+    pings += [ping(n, dice.choice([depot, anywhere()]), 1200) for n in range(400)]
+    orders += [order(anywhere(), 1200) for _ in range(20)]
+    folder = tmp_path_factory.mktemp("crowd")
+    return write_tables(folder, ping_messages=pings, order_messages=orders)
 
 
 def match_by_trying_all_pairs(data_dir):
@@ -78,7 +86,8 @@ def match_by_trying_all_pairs(data_dir):
 
 
 def test_splitting_crowded_boxes_finds_the_same_nearest_driver(spark, crowd):
-    found = nearest_driver(inputs.pings(spark, crowd), inputs.orders(spark, crowd), box_capacity=12)
+    pings, orders = inputs.pings(spark, crowd), inputs.orders(spark, crowd)
+    found = nearest_driver(pings, orders, box_capacity=12, pair_budget=0)
     assert_matches_sql(found, crowd, ORDER_NEAREST_DRIVER)
 
 

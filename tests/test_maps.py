@@ -74,6 +74,13 @@ def test_an_existing_map_is_left_alone(spark, trips_csv, tmp_path):
     assert sorted(tmp_path.rglob("*")) == before
 
 
+def test_input_without_the_trip_columns_makes_no_map(spark, tmp_path):
+    (tmp_path / "zones.csv").write_text("zone,fare\n7,9.50\n")
+    with pytest.raises(ValueError, match="pickup_longitude"):
+        write_congestion_map(spark, f"{tmp_path}/zones.csv", *DAY, 150, f"{tmp_path}/out")
+    assert not (tmp_path / "out").exists()
+
+
 @pytest.mark.parametrize(
     "wrong",
     [

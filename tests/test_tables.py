@@ -16,7 +16,9 @@ from ridegrid.queries import inputs
 from ridegrid.queries.congestion_sql import DAILY_CONGESTION_UPSERT
 from ridegrid.queries.snapshots_sql import SNAPSHOT_HISTORY_UPSERT
 from ridegrid.queries.trips_sql import TRIPS_CLEAN, TRIPS_MERGE_DELIVERIES
-from ridegrid.sources.tables import AppendTable, MergeTable, ReplaceTable
+from ridegrid.session import overriding
+from ridegrid.sources.files import Folder
+from ridegrid.sources.tables import GRACE_SETTING, AppendTable, MergeTable, ReplaceTable
 from ridegrid.sources.warehouse import read_table
 from tests.building import frame
 from tests.comparing import assert_matches_sql, assert_same_rows, run_sql
@@ -55,6 +57,18 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, tmp_path):
     assert_same_rows(table.read(), [(1, 1), (2, 2), (3, 2)])
 
 
+def test_a_writer_removes_only_its_own_superseded_commits(spark, tmp_path):
+    MergeTable(spark, str(tmp_path), SCHEMA, "part").write(frame(spark, SCHEMA, [(0, 1)]))
+    table = MergeTable(spark, str(tmp_path), SCHEMA, "part")
+    with overriding(spark, {GRACE_SETTING: "0"}):
+        for rows in ([(1, 1), (1, 2)], [(2, 1)], [(3, 1)]):
+            table.write(frame(spark, SCHEMA, rows))
+    assert [name.split("-")[0][-1] for name in table.commits()] == ["0", "1", "3"]
+    assert_same_rows(table.read(), [(1, 2), (3, 1)])
+    with pytest.raises(PermissionError):
+        Folder(spark, str(tmp_path)).discard(table.commits()[0])
+
+
 def test_clean_trips_are_replaced_by_a_rerun_and_read_by_date(spark, tables, tmp_path):
     raw, spring = inputs.raw_trips(spark, tables), Period(date(2024, 3, 5), date(2024, 5, 1))
     table = CleanTrips(spark, str(tmp_path))
