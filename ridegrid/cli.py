@@ -124,7 +124,9 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
             )
         case "slot-maps":
             dates = options.start, options.end, options.slots
-            write_slot_maps(spark, options.input, *dates, options.threshold, options.out, options.box)
+            write_slot_maps(
+                spark, options.input, *dates, options.threshold, options.out, options.box
+            )
         case "announce":
             marker_events(spark, options.root).write.mode("append").parquet(options.watch)
         case "query":

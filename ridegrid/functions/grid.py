@@ -156,7 +156,8 @@ class Grid:
         for digit in self._digits():
             column = F.shiftright(key, self.row_bits + digit.column_shift)
             row = F.shiftright(key, digit.row_shift)
-            part = column.bitwiseAND(digit.columns - 1) * digit.rows + row.bitwiseAND(digit.rows - 1)
+            column, row = column.bitwiseAND(digit.columns - 1), row.bitwiseAND(digit.rows - 1)
+            part = column * digit.rows + row
             characters.append(F.get(F.split(F.lit(digit.layout), ""), part.cast("int")))
         return F.concat(*characters)
 

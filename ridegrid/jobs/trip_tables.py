@@ -67,7 +67,8 @@ class MergedTrips:
     def apply(self, raw: DataFrame) -> None:
         """Merge one or more whole deliveries into the table."""
         rank = ["delivered_on", "trip_id"]
-        copy = F.struct(*rank, *[name for name in raw.columns if name not in (*rank, *TRIP_IDENTITY)])
+        details = [name for name in raw.columns if name not in (*rank, *TRIP_IDENTITY)]
+        copy = F.struct(*rank, *details)
         # Copies share their pickup text and so their month, even if that text is no time at all.
         month = F.regexp_extract("tpep_pickup_datetime", "^20[0-9]{2}-[0-9]{2}", 0).try_cast("date")
         arriving = (

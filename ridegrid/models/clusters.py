@@ -17,6 +17,8 @@ from ridegrid.operators.supply import distinct_orders
 from ridegrid.parameters import TOWN, Box
 from ridegrid.plans.lineage import pin
 
+# The columns that hold a point, each with the factor that makes it comparable to the others.
+Scales = Mapping[str, float]
 Centre = tuple[float, ...]
 
 # Kilometres per degree of longitude and of latitude in the town.
@@ -25,7 +27,11 @@ TOWN_KM_PER_DEGREE = (84.3, 111.2)
 BINS_PER_DEVIATION = 64
 POINTS_PER_TASK = 250_000
 CENTRE_DIGITS = 9
-RESTARTS = 3
+
+# Data with little structure has many poor solutions, so it gets more tries than data in which the
+# clusters leave at most this share of the variance.
+CLEAR_STRUCTURE = 0.75
+FEWEST_RUNS, MOST_RUNS = 3, 10
 
 
 def rhythm_clusters(times: DataFrame, clusters: int = 4, min_trips: int = 50) -> DataFrame:
@@ -72,16 +78,12 @@ def staging_points(
     are read only to move each point to their exact mean and to count them.
     """
     scales = dict(zip(("lon", "lat"), km_per_degree))
-    weight = F.col("weight")
-    places = pin(
-        distinct_orders(orders.where(inside(F.col("lon"), F.col("lat"), box)))
-        .select("lon", "lat")
-        .withColumn("weight", F.lit(1))
-    )
-    variance = places.agg(sum(F.var_pop(F.col(name) * km) for name, km in scales.items())).first()[0]
+    in_box = orders.where(inside(F.col("lon"), F.col("lat"), box))
+    places = pin(distinct_orders(in_box).select("lon", "lat"))
+    variance = places.agg(_variance(scales)).first()[0]
     bin_km = 2.0 ** round(math.log2(variance or 1) / 2) / BINS_PER_DEVIATION
     snapped = [(F.round(F.col(n) * km / bin_km) * bin_km / km).alias(n) for n, km in scales.items()]
-    bins = pin(places.groupBy(*snapped).agg(F.sum(weight).alias("weight")))
+    bins = pin(places.groupBy(*snapped).agg(F.count("*").alias("weight")))
     rough = _summaries(places, scales, _fit(bins, scales, points))
     means = [tuple(row.mean if row.lowest != row.highest else row.lowest) for row in rough]
     centres = _fill_up(places, scales, means, points)
@@ -100,9 +102,13 @@ def staging_points(
     )
 
 
-def _fit(points: DataFrame, scales: Mapping[str, float], clusters: int) -> list[Centre]:
+def _variance(scales: Scales) -> Column:
+    return sum(F.var_pop(F.col(name) * scale) for name, scale in scales.items())
+
+
+def _fit(points: DataFrame, scales: Scales, clusters: int) -> list[Centre]:
     """The best of a few seeded k-means runs. A fixed layout makes it ignore the input's order."""
-    size = points.count()
+    size, weight, variance = points.agg(F.count("*"), F.sum("weight"), _variance(scales)).first()
     if size == 0:
         return []
     features = F.array(*[F.col(name) * scale for name, scale in scales.items()]).alias("features")
@@ -112,23 +118,27 @@ def _fit(points: DataFrame, scales: Mapping[str, float], clusters: int) -> list[
         .sortWithinPartitions("features", "weight")
         .withColumn("features", array_to_vector("features"))
     )
-    runs = (
-        KMeans(k=clusters, seed=seed, weightCol="weight", maxIter=30, solver="row").fit(laid_out)
-        for seed in range(RESTARTS)
-    )
-    best = min(runs, key=lambda model: model.summary.trainingCost)
+    runs = []
+    for seed in range(MOST_RUNS):
+        search = KMeans(k=clusters, seed=seed, weightCol="weight", maxIter=30, solver="row")
+        runs.append(search.fit(laid_out))
+        best = min(runs, key=lambda model: model.summary.trainingCost)
+        is_clear = best.summary.trainingCost <= CLEAR_STRUCTURE * variance * weight
+        if is_clear and len(runs) >= FEWEST_RUNS:
+            break
     return [
         tuple(round(float(x) / scale, CENTRE_DIGITS) for x, scale in zip(centre, scales.values()))
         for centre in best.clusterCenters()
     ]
 
 
-def _with_nearest(points: DataFrame, scales: Mapping[str, float], centres: list[Centre]) -> DataFrame:
+def _with_nearest(points: DataFrame, scales: Scales, centres: list[Centre]) -> DataFrame:
     """Add the first nearest centre's position, ``cluster``, and the ``squared`` distance to it."""
 
     def squared(centre: Centre) -> Column:
         axes = zip(scales.items(), centre)
-        return F.expr(" + ".join(f"pow(({name} - {at}D) * {scale}D, 2)" for (name, scale), at in axes))
+        terms = [f"pow(({name} - {at}D) * {scale}D, 2)" for (name, scale), at in axes]
+        return F.expr(" + ".join(terms))
 
     return (
         points.withColumn("to_centres", F.array(*map(squared, centres)).cast("array<double>"))
@@ -138,7 +148,7 @@ def _with_nearest(points: DataFrame, scales: Mapping[str, float], centres: list[
     )
 
 
-def _summaries(points: DataFrame, scales: Mapping[str, float], centres: list[Centre]) -> list[Row]:
+def _summaries(points: DataFrame, scales: Scales, centres: list[Centre]) -> list[Row]:
     """One row for each centre that is nearest to any point."""
     return (
         _with_nearest(points, scales, centres)
@@ -154,7 +164,7 @@ def _summaries(points: DataFrame, scales: Mapping[str, float], centres: list[Cen
 
 
 def _fill_up(
-    points: DataFrame, scales: Mapping[str, float], centres: list[Centre], clusters: int
+    points: DataFrame, scales: Scales, centres: list[Centre], clusters: int
 ) -> list[Centre]:
     """Sorted centres that all have points: ``clusters`` of them, or one per distinct point.
 

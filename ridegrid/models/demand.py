@@ -23,8 +23,9 @@ def forecast_demand(
 ) -> tuple[DataFrame, DataFrame]:
     """Forecasts and true pickups from a date to the period's end, and one row of errors.
 
-    A district's weekly volume is its average so far. Its spread over the weekdays is its own, shrunk
-    toward the town's, which in turn is shrunk toward an even one. The baseline is the plain average.
+    A district's weekly volume is its average so far. Its spread over the weekdays is its own,
+    shrunk toward the town's, which in turn is shrunk toward an even one. The baseline is the
+    district's plain daily average.
     """
     training_days = (held_out_from - period.start).days
     if training_days < 7 or held_out_from >= period.end:
@@ -41,7 +42,8 @@ def forecast_demand(
     town = history.agg(week).first()[0]
 
     total = F.sum("seen").over(Window.partitionBy("district"))
-    town_share = (F.lit(town)[weekday] + TOWN_PRIOR * days / training_days) / (sum(town) + TOWN_PRIOR)
+    even_share = days / training_days
+    town_share = (F.lit(town)[weekday] + TOWN_PRIOR * even_share) / (sum(town) + TOWN_PRIOR)
     share = (F.col("seen") + DISTRICT_PRIOR * town_share) / (total + DISTRICT_PRIOR)
     horizon = F.sequence(F.lit(held_out_from), F.lit(period.end - timedelta(1)))
     forecast = (

@@ -118,12 +118,16 @@ class _Division:
             .where((F.col("district") != F.col("to")) & (gain > 0))
             .groupBy("district")
             .agg(F.max_by("to", F.struct(gain, "to")).alias("to"))
-            .groupBy(F.greatest("district", "to").alias("district"), F.least("district", "to").alias("to"))
+            .groupBy(
+                F.greatest("district", "to").alias("district"),
+                F.least("district", "to").alias("to"),
+            )
             .count()
             .where(F.col("count") == 2)
         )
         merged = self._lookup(self.members, merges, "district", "left")
-        return self._with_members(merged.select("cell", F.coalesce("to", "district").alias("district")))
+        district = F.coalesce("to", "district").alias("district")
+        return self._with_members(merged.select("cell", district))
 
     @staticmethod
     def _at_home() -> Column:
@@ -131,10 +135,11 @@ class _Division:
 
     def _with_volumes(self, ties: DataFrame) -> DataFrame:
         volumes = self._volumes.drop("inner")
-        return self._lookup(self._lookup(ties, volumes, "district"), volumes.toDF("to", "to_volume"), "to")
+        with_own = self._lookup(ties, volumes, "district")
+        return self._lookup(with_own, volumes.toDF("to", "to_volume"), "to")
 
     def _with_members(self, members: DataFrame) -> _Division:
         return _Division(self._links, self._total, members, self._small)
 
-    def _lookup(self, facts: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
-        return lookup(facts, table, [key], how, self._small)
+    def _lookup(self, rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+        return lookup(rows, table, [key], how, self._small)

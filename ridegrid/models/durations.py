@@ -45,7 +45,7 @@ def _features() -> dict[str, Column]:
 
 
 def fit_duration_model(trips: DataFrame) -> PipelineModel:
-    """Learn from at least one clean trip. Keep the result with ``save`` and ``PipelineModel.load``."""
+    """Learn from one or more clean trips. The model can be saved and loaded like any pipeline."""
     stages = [
         FeatureHasher(
             inputCols=list(_CATEGORIES),
@@ -79,7 +79,8 @@ def train_duration_model(
     is_training = F.col("pickup_time") < midnight(held_out_from)
     training, held_out = trips.where(is_training), trips.where(~is_training)
     metres, duration = beeline_metres(), F.col("duration")
-    examples, pace = training.agg(F.count("*"), F.try_divide(F.sum(duration), F.sum(metres))).first()
+    seconds_per_metre = F.try_divide(F.sum(duration), F.sum(metres))
+    examples, pace = training.agg(F.count("*"), seconds_per_metre).first()
     if examples:
         model = fit_duration_model(training)
         model.save(model_path)

@@ -3,7 +3,7 @@
 An *accident* shows as a cell in which most drivers crawl far below its usual speed. A *closure*
 shows as a cell that nobody enters although its neighbours are busy and it usually takes a good
 share of their traffic. Evidence is counted in drivers, so neither a few parked cars nor one
-chatty device can raise an alarm.
+chatty device can confirm an incident.
 """
 
 from __future__ import annotations
@@ -31,13 +31,17 @@ MIN_WATCHED_SECONDS = 20
 
 @dataclass(frozen=True)
 class Sensitivity:
-    """What it takes to flag a cell. Evidence is a log-likelihood ratio against normal traffic."""
+    """What it takes to flag a cell, and to confirm an incident from the flags that make it up.
+
+    Evidence is a log-likelihood ratio against normal traffic.
+    """
 
     crawl_speed_share: float = 0.3
     normal_crawler_share: float = 0.2
     min_crawler_share: float = 0.7
-    accident_evidence: float = 8.0
+    accident_evidence: float = 3.0
     closure_evidence: float = 15.0
+    confirming_evidence: float = 15.0
 
 
 def driver_passes(pings: DataFrame) -> DataFrame:
@@ -106,19 +110,21 @@ class NormalTraffic:
         )
 
 
-def group_incidents(flags: DataFrame) -> DataFrame:
+def group_incidents(flags: DataFrame, sensitivity: Sensitivity = Sensitivity()) -> DataFrame:
     """One row per incident: flags that touch in space and time, with their extent and duration.
 
-    An incident with a closed cell is a closure; the crawling around it is its queue.
+    An incident with a closed cell is a closure; the crawling around it is its queue. Evidence
+    adds up over cells and windows, and until there is enough the incident is not ``confirmed``.
     """
     start, cell = F.unix_seconds("window_start"), F.col("cell")
     edge = CELLS.bounds(cell)
+    is_closure = F.bool_or(F.col("kind") == "closure")
     ended = F.max(start) + WINDOW_SECONDS
     return (
         with_component(flags, floor_div(start, WINDOW_SECONDS))
         .groupBy(F.col("component").alias("incident_id"))
         .agg(
-            F.when(F.bool_or(F.col("kind") == "closure"), "closure").otherwise("accident").alias("kind"),
+            F.when(is_closure, "closure").otherwise("accident").alias("kind"),
             CELLS.code(F.max_by(cell, F.struct("evidence", cell))).alias("geohash_code"),
             F.min("window_start").alias("started"),
             F.timestamp_seconds(ended).alias("ended"),
@@ -128,7 +134,8 @@ def group_incidents(flags: DataFrame) -> DataFrame:
             F.min(edge["south"]).alias("south"),
             F.max(edge["east"]).alias("east"),
             F.min(edge["west"]).alias("west"),
-            F.max("evidence").alias("peak_evidence"),
+            F.sum("evidence").alias("evidence"),
+            (F.sum("evidence") >= sensitivity.confirming_evidence).alias("confirmed"),
         )
     )
 

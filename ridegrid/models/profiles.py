@@ -48,6 +48,7 @@ def fit_profile(rows: DataFrame, value: str) -> DataFrame:
         .agg((F.sum("surplus") / (F.sum(seen) + SLOT_PRIOR)).alias("slot_effect"))
     )
     unexplained = logs - seen * F.col("estimate")
+    cell_effect = F.sum(unexplained).over(cell) / (F.sum(seen).over(cell) + CELL_PRIOR)
     return (
         sums.select("cell")
         .distinct()
@@ -58,10 +59,7 @@ def fit_profile(rows: DataFrame, value: str) -> DataFrame:
         .join(F.broadcast(slot_effects), list(SLOT), "left")
         .fillna(0)
         .withColumn("estimate", overall + F.col("slot_effect"))
-        .withColumn(
-            "estimate",
-            F.col("estimate") + F.sum(unexplained).over(cell) / (F.sum(seen).over(cell) + CELL_PRIOR),
-        )
+        .withColumn("estimate", F.col("estimate") + cell_effect)
         .select(
             "cell",
             *SLOT,

@@ -1,16 +1,17 @@
 """The cells that trips really pass through, learned from where drivers are seen to drive.
 
-Driver tracks show which borders between neighbouring cells carry a road. A trip is then taken to
-follow the cheapest way between its end cells, where a border without a road costs several times as
-much. Among equally cheap ways it keeps closest to its straight line, so where the tracks say
-nothing the result is the straight line itself.
+Tracks are cut into legs, and each leg is compared with the straight line between its ends. A border
+between two cells that drivers cross far more often than their straight lines would is on a
+preferred road; one that they cross far less often is a barrier. A trip is then taken to follow the
+cheapest way between its end cells, where roads are cheap and barriers dear. Among equally cheap
+ways it keeps closest to its straight line, so without evidence the result is the line itself.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridegrid.functions.clock import floor_div
@@ -25,43 +26,56 @@ from ridegrid.plans.joins import lookup
 from ridegrid.plans.lineage import pin
 from ridegrid.plans.workers import apply_per_group
 
-OFF_ROAD_COST = 4
+ROAD_TOLL, PLAIN_TOLL, BARRIER_TOLL = 1, 3, 12
 ORIGIN_BLOCK = 8
 DETOUR_CELLS = 8
 
 _UNREACHED = 2**24
 
 
-def road_borders(
-    tracks: DataFrame, box: Box = TOWN, min_drivers: int = 2, min_share: float = 0.1
+def learn_tolls(
+    tracks: DataFrame, box: Box = TOWN, min_factor: float = 3.0, min_deviations: float = 3.0
 ) -> DataFrame:
-    """The borders that carry a road, each as its ``low`` (west or south) and ``high`` cell.
+    """Roads and barriers: a border's ``low`` (west or south) cell, its ``high`` cell and ``toll``.
 
-    A border needs ``min_drivers`` different drivers and ``min_share`` of the busiest border of both
-    its cells, so that stray positions do not pave roads however much data there is.
+    The drivers who crossed a border and those whose straight line did must differ by a factor and
+    by more than chance. Counting distinct drivers keeps one busy device from paving a road.
     """
-    moves = tracks.where(is_driven() & (F.col("cell") != F.col("previous_cell")))
-    lines = moves.select("driver_id", "previous.lon", "previous.lat", "lon", "lat")
-    crossed = exact_cover(filter_bbox(lines.toDF("driver_id", *COORDINATE_FIELDS), box))
+    before, now = F.col("previous"), F.struct("ts_ms", "lon", "lat")
+    steps = pin(
+        tracks.where(is_driven() & (F.col("cell") != F.col("previous_cell"))).select(
+            "driver_id", "stretch", before.alias("start"), now.alias("end")
+        )
+    )
+    legs = steps.groupBy("driver_id", "stretch").agg(F.min("start"), F.max("end"))
+    lines = (
+        steps.withColumn("driven", F.lit(True))
+        .union(legs.withColumn("driven", F.lit(False)))
+        .select("driver_id", "driven", "start.lon", "start.lat", "end.lon", "end.lat")
+        .toDF("driver_id", "driven", *COORDINATE_FIELDS)
+    )
     pair = F.col("cell"), F.get("cells", F.col("place") + 1)
+    seen, expected = F.col("seen"), F.col("expected")
+    toll = F.when(seen >= min_factor * expected, ROAD_TOLL)
+    toll = toll.when(expected >= min_factor * seen, BARRIER_TOLL)
     return (
-        crossed.select("driver_id", "cells", F.posexplode_outer("cells").alias("place", "cell"))
+        exact_cover(filter_bbox(lines, box))
+        .select("driver_id", "driven", "cells", F.posexplode_outer("cells").alias("place", "cell"))
         .where(F.abs(pair[0] - pair[1]).isin(1, CELLS.rows))
-        .groupBy(F.least(*pair).alias("low"), F.greatest(*pair).alias("high"))
-        .agg(F.count_distinct("driver_id").alias("drivers"))
-        .withColumn("cell", F.explode(F.array("low", "high")))
-        .withColumn("busiest", F.max("drivers").over(Window.partitionBy("cell")))
-        .groupBy("low", "high", "drivers")
-        .agg(F.max("busiest").alias("busiest"))
-        .where(F.col("drivers") >= F.greatest(F.lit(min_drivers), min_share * F.col("busiest")))
-        .select("low", "high")
+        .select("driver_id", "driven", F.least(*pair).alias("low"), F.greatest(*pair).alias("high"))
+        .distinct()
+        .groupBy("low", "high")
+        .agg(F.count_if("driven").alias("seen"), F.count_if(~F.col("driven")).alias("expected"))
+        .where(F.abs(seen - expected) >= min_deviations * F.sqrt(seen + expected))
+        .select("low", "high", toll.alias("toll"))
+        .dropna()
     )
 
 
-def infer_routes(corridors: DataFrame, roads: DataFrame) -> DataFrame:
-    """For distinct corridors, the ``cells`` in driving order and the ``road_share`` of the way.
+def infer_routes(corridors: DataFrame, tolls: DataFrame) -> DataFrame:
+    """For distinct corridors, the ``cells`` of the cheapest way in driving order.
 
-    One task serves the corridors that start in a block of 8 by 8 cells. It gets only the roads in
+    One task serves the corridors that start in a block of 8 by 8 cells. It gets only the tolls in
     the rectangle around them, with room for a detour, so its size is bounded by the map.
     """
 
@@ -78,56 +92,54 @@ def infer_routes(corridors: DataFrame, roads: DataFrame) -> DataFrame:
         first = block_along(F.min(F.least(*ends)), -DETOUR_CELLS)
         last = block_along(F.max(F.greatest(*ends)), DETOUR_CELLS)
         extents.append(F.sequence(first, last).alias(name))
-    nearby_roads = (
+    nearby_tolls = (
         corridors.groupBy("block")
         .agg(*extents)
         .withColumn("column", F.explode("columns"))
         .withColumn("row", F.explode("rows"))
-        .join(roads, CELLS.key(F.col("column"), F.col("row")) == block_of(F.col("low")))
-        .select("block", "low", "high", F.lit(True))
+        .join(tolls, CELLS.key(F.col("column"), F.col("row")) == block_of(F.col("low")))
+        .select("block", "low", "high", "toll")
     )
-    work = corridors.select("block", *CORRIDOR, F.lit(False).alias("is_road")).union(nearby_roads)
-    schema = "origin bigint, destination bigint, cells array<bigint>, road_share double"
+    work = corridors.select("block", *CORRIDOR, F.lit(0).alias("toll")).union(nearby_tolls)
+    schema = "origin bigint, destination bigint, cells array<bigint>"
     return apply_per_group(work, ["block"], _route_block, schema)
 
 
-def routed_cell_times(trips: DataFrame, roads: DataFrame) -> DataFrame:
+def routed_cell_times(trips: DataFrame, tolls: DataFrame) -> DataFrame:
     """One row per trip and ``step`` of its inferred route, with an even share of its duration."""
     journeys = pin(with_ends(trips).select("trip_id", "duration", *CORRIDOR))
-    routes = pin(infer_routes(journeys.select(*CORRIDOR).distinct(), roads))
+    routes = pin(infer_routes(journeys.select(*CORRIDOR).distinct(), tolls))
     return lookup(journeys, routes, CORRIDOR).select(
         "trip_id",
         F.posexplode("cells").alias("step", "cell"),
         (F.col("duration") / F.size("cells")).alias("block_time"),
-        "road_share",
     )
 
 
 def _route_block(work: pd.DataFrame) -> pd.DataFrame:
-    is_road = work["is_road"].to_numpy()
+    """Route a block's corridors, which are the rows without a toll; the others are borders."""
+    tolls = work["toll"].to_numpy()
+    is_corridor = tolls == 0
     ends = np.stack(np.divmod(work[list(CORRIDOR)].to_numpy(), CELLS.rows), axis=-1)
-    corner = ends[~is_road].min(axis=(0, 1)) - DETOUR_CELLS
-    shape = ends[~is_road].max(axis=(0, 1)) + DETOUR_CELLS + 1 - corner
-    wanted, roads = ends[~is_road] - corner, ends[is_road] - corner
-    roads = roads[((roads >= 0) & (roads < shape)).all(axis=(1, 2))]
+    corner = ends[is_corridor].min(axis=(0, 1)) - DETOUR_CELLS
+    ends -= corner
+    wanted = ends[is_corridor]
+    shape = wanted.max(axis=(0, 1)) + DETOUR_CELLS + 1
+    is_border = ~is_corridor & ((ends >= 0) & (ends < shape)).all(axis=(1, 2))
+    low, high = ends[is_border, 0], ends[is_border, 1]
 
     # toll[axis, x, y] is the cost of the border between a cell and the one before it on that axis.
-    toll = np.full((2, *shape), OFF_ROAD_COST, dtype=np.int32)
-    toll[(roads[:, 1] - roads[:, 0]).argmax(axis=1), *roads[:, 1].T] = 1
+    toll = np.full((2, *shape), PLAIN_TOLL, dtype=np.int32)
+    toll[(high - low).argmax(axis=1), *high.T] = tolls[is_border]
     origins, origin_number = np.unique(wanted[:, 0], axis=0, return_inverse=True)
-    costs = _costs_from(origins, toll)
-    trail, steps = _walk_back(wanted, origin_number.ravel(), costs, toll)
-
+    trail, steps = _walk_back(wanted, origin_number.ravel(), _costs_from(origins, toll), toll)
     cells = (trail + corner) @ np.array([CELLS.rows, 1])
-    off_road = (costs[origin_number.ravel(), *wanted[:, 1].T] - steps) / (OFF_ROAD_COST - 1)
-    return work.loc[~is_road, list(CORRIDOR)].assign(
-        cells=[cells[last::-1, route] for route, last in enumerate(steps)],
-        road_share=1 - off_road / np.maximum(steps, 1),
-    )
+    ways = [cells[last::-1, route] for route, last in enumerate(steps)]
+    return work.loc[is_corridor, list(CORRIDOR)].assign(cells=ways)
 
 
 def _costs_from(origins: np.ndarray, toll: np.ndarray) -> np.ndarray:
-    """The least cost from each origin to every cell, by sweeping whole lines until none improves."""
+    """The least cost from each origin to every cell, sweeping whole lines until none improves."""
     costs = np.full((len(origins), *toll.shape[1:]), _UNREACHED, dtype=np.int32)
     costs[np.arange(len(origins)), *origins.T] = 0
     while True:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from itertools import product
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
@@ -43,13 +44,10 @@ def shortage_features(ratios: DataFrame) -> DataFrame:
     )
     elapsed = step - F.lit(rows.agg(F.min(step)).first()[0]) + 1
     history = Window.partitionBy("cell").orderBy(step)
-    features = {
-        f"{signal}_{windows}": F.log1p(
-            F.sum(signal).over(history.rangeBetween(1 - windows, 0)) / F.least(elapsed, F.lit(windows))
-        )
-        for signal in _SIGNALS
-        for windows in LOOKBACKS
-    }
+    features = {}
+    for signal, windows in product(_SIGNALS, LOOKBACKS):
+        recent = F.sum(signal).over(history.rangeBetween(1 - windows, 0))
+        features[f"{signal}_{windows}"] = F.log1p(recent / F.least(elapsed, F.lit(windows)))
     for side in ("supply", "demand"):
         features[f"{side}_around"] = F.log1p(F.col(f"near_{side}") - F.col(side))
     features["short_next"] = F.zeroifnull(F.max("short").over(history.rangeBetween(1, 1))) == 1
@@ -98,7 +96,7 @@ def _scores(predicted: DataFrame, training_share: float | None) -> DataFrame:
     """The area under the ROC curve, from a fixed number of score bins, and squared errors."""
     label = F.col("short_next").cast("double")
     hits, misses = F.col("hits"), F.col("misses")
-    rows = F.sum(hits + misses)
+    rows, ordered_pairs = F.sum(hits + misses), F.sum(hits * F.col("outranked"))
     return (
         predicted.groupBy(F.floor(F.col("probability") * SCORE_BINS).alias("bin"))
         .agg(
@@ -110,7 +108,7 @@ def _scores(predicted: DataFrame, training_share: float | None) -> DataFrame:
         .withColumn("outranked", F.sum(misses).over(Window.orderBy("bin")) - misses / 2)
         .agg(
             rows.cast("bigint").alias("held_out_rows"),
-            F.try_divide(F.sum(hits * F.col("outranked")), F.sum(hits) * F.sum(misses)).alias("auc"),
+            F.try_divide(ordered_pairs, F.sum(hits) * F.sum(misses)).alias("auc"),
             (F.sum("model_error") / rows).alias("model_mse"),
             (F.sum("baseline_error") / rows).alias("baseline_mse"),
         )

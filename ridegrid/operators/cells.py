@@ -34,7 +34,8 @@ def number_cells(frame: DataFrame) -> DataFrame:
 def locate_cells(codes: DataFrame) -> DataFrame:
     """Add each code's south-west corner (``lon``, ``lat``) and its ``east`` and ``north`` edges."""
     edge = CELLS.bounds(F.col("cell"))
-    place = {"lon": edge["west"], "lat": edge["south"], "east": edge["east"], "north": edge["north"]}
+    corner = {"lon": edge["west"], "lat": edge["south"]}
+    place = {**corner, "east": edge["east"], "north": edge["north"]}
     return number_cells(codes).withColumns(place).drop("cell")
 
 

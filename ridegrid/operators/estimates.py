@@ -26,7 +26,10 @@ def driver_sketches(pings: DataFrame) -> DataFrame:
         .groupBy("cell", hour_start, "driver_id")
         .count()
         .groupBy("cell", "hour_start")
-        .agg(F.sum("count").alias("pings"), F.hll_sketch_agg("driver_id", SKETCH_BITS).alias("sketch"))
+        .agg(
+            F.sum("count").alias("pings"),
+            F.hll_sketch_agg("driver_id", SKETCH_BITS).alias("sketch"),
+        )
     )
 
 

@@ -18,13 +18,14 @@ DAYS_PER_SPAN = 16
 def check_requests(requests: DataFrame) -> DataFrame:
     """Add each request's typed arguments and its ``problem``, which is null if it is valid."""
     slot, threshold = F.col("slot"), F.col("threshold")
+    suffix_text = F.regexp_extract(slot, SLOT_PATTERN, 2)
     typed = requests.withColumns(
         {
             "start_day": to_epoch_day(F.col("start_date")),
             "end_day": to_epoch_day(F.col("end_date")),
             "threshold_seconds": F.when(matches(threshold, "[0-9]+"), threshold.try_cast("int")),
             "slot_number": F.regexp_extract(slot, SLOT_PATTERN, 1).try_cast("int"),
-            "slot_unit": F.when(matches(slot, SLOT_PATTERN), F.regexp_extract(slot, SLOT_PATTERN, 2)),
+            "slot_unit": F.when(matches(slot, SLOT_PATTERN), suffix_text),
         }
     )
     slot_is_valid = F.when(slot.isNull() | (slot == ""), True)

@@ -183,7 +183,8 @@ def _split(stands: DataFrame) -> DataFrame:
         return F.least(cut, F.lit(CUTS_PER_AXIS - 1))
 
     def by_number(name: str) -> Column:
-        low, high = (truncating_div(F.col(f"{end}_{name}"), CUTS_PER_SPOT) for end in ("min", "max"))
+        low = truncating_div(F.col(f"min_{name}"), CUTS_PER_SPOT)
+        high = truncating_div(F.col(f"max_{name}"), CUTS_PER_SPOT)
         return truncating_div(F.col(name), F.greatest(high - low, F.lit(1)))
 
     several_drivers = F.col("min_driver_id") < F.col("max_driver_id")

@@ -40,7 +40,7 @@ def distinct_supply_ratio(pings: DataFrame, orders: DataFrame) -> DataFrame:
     first_messages = (
         orders.groupBy("order_id", unnamed)
         .agg(F.min(F.struct("record_ts", "record_id", "lon", "lat")).alias("first"))
-        .select(window_start(F.col("first.record_ts")).alias("window_start"), "first.lon", "first.lat")
+        .select(window_start("first.record_ts").alias("window_start"), "first.lon", "first.lat")
     )
     return (
         assign_cells(supply_demand_union(last_positions(pings), first_messages))
@@ -55,12 +55,12 @@ def distinct_supply_ratio(pings: DataFrame, orders: DataFrame) -> DataFrame:
 
 def neighbourhood_ratio(ratios: DataFrame) -> DataFrame:
     """Add supply, demand and their ratio over each cell and the eight around it."""
-    own = F.col("cell") == F.col("centre")
+    own, measures = F.col("cell") == F.col("centre"), ("supply", "demand", "ratio")
     return (
         spread_to_neighbours(ratios)
         .groupBy("window_start", "centre")
         .agg(
-            *[F.max(F.when(own, F.col(name))).alias(name) for name in ("supply", "demand", "ratio")],
+            *[F.max(F.when(own, F.col(name))).alias(name) for name in measures],
             F.sum("supply").alias("near_supply"),
             F.sum("demand").alias("near_demand"),
         )

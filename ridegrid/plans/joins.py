@@ -48,7 +48,8 @@ def lookup(
     salts = F.coalesce("_salts", F.lit(1))
     # The salt is a hash of the row, so a task that is run again sends each row the same way.
     spread = facts.join(hot, on, "left").withColumn("_salt", F.pmod(F.hash(*facts.columns), salts))
-    copies = table.join(hot, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    copies = table.join(hot, on, "left").withColumn("_salt", every_salt)
     joined = spread.drop("_salts").join(copies.drop("_salts").hint("merge"), [*on, "_salt"], how)
     return joined.drop("_salt")
 

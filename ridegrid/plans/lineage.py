@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridegrid.session import ADAPTIVE_EXECUTION, SHUFFLE_PARTITIONS, is_local, overriding, task_count
+from ridegrid.session import ADAPTIVE_EXECUTION, fixed_tasks, is_local, overriding
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -44,7 +44,7 @@ def pin(frame: DataFrame) -> DataFrame:
 def pin_iterations(frame: DataFrame) -> DataFrame:
     """``pin`` a long chain of alike, evenly spread steps as one job, without planning each anew."""
     spark = frame.sparkSession
-    with overriding(spark, {ADAPTIVE_EXECUTION: "false", SHUFFLE_PARTITIONS: str(task_count(spark))}):
+    with overriding(spark, {ADAPTIVE_EXECUTION: "false", **fixed_tasks(spark)}):
         return pin(frame)
 
 

@@ -9,7 +9,8 @@ HEIGHT = "(180e0 / 32768)"
 def decimal(text: str) -> str:
     shape = r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *"
     number = f"try_cast(trim({text}, ' ') AS DOUBLE)"
-    return f"CASE WHEN regexp_full_match({text}, '{shape}') AND isfinite({number}) THEN {number} END"
+    readable = f"regexp_full_match({text}, '{shape}') AND isfinite({number})"
+    return f"CASE WHEN {readable} THEN {number} END"
 
 
 def whole_number(text: str) -> str:
@@ -19,7 +20,8 @@ def whole_number(text: str) -> str:
 
 def epoch_seconds(text: str) -> str:
     time = f"try_strptime({text}, '%Y-%m-%d %H:%M:%S')"
-    return f"CASE WHEN strftime({time}, '%Y-%m-%d %H:%M:%S') = {text} THEN epoch({time})::BIGINT END"
+    exact = f"strftime({time}, '%Y-%m-%d %H:%M:%S') = {text}"
+    return f"CASE WHEN {exact} THEN epoch({time})::BIGINT END"
 
 
 def grid_index(degrees: str, span: int, bits: int = 15) -> str:

@@ -105,5 +105,5 @@ def travel_districts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trip's time spread over the route that driver tracks suggest it took."""
-    roads = routes.road_borders(inputs.tracks(spark, data_dir))
-    return name_cells(routes.routed_cell_times(inputs.clean_trips(spark, data_dir), roads))
+    tolls = routes.learn_tolls(inputs.tracks(spark, data_dir))
+    return name_cells(routes.routed_cell_times(inputs.clean_trips(spark, data_dir), tolls))

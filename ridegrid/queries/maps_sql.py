@@ -12,7 +12,8 @@ from ridegrid.queries.trips_sql import SAMPLED_TIMES
 def _newest_layers(points: str) -> str:
     return f"""
     SELECT metric, window_start, geohash_code, value, {INVERSE_SHADE} AS opacity, {MARKER_EDGES}
-    FROM ({metrics_of(points)}) QUALIFY window_start = max(window_start) OVER (PARTITION BY metric)"""
+    FROM ({metrics_of(points)})
+    QUALIFY window_start = max(window_start) OVER (PARTITION BY metric)"""
 
 
 THRESHOLD_OPACITY = f"""

@@ -48,7 +48,8 @@ def ratios_of(points: str) -> str:
 
 def index_of(pings: str) -> str:
     return f"""
-    SELECT window_start, geohash_code, ix, iy, count(*) AS drivers, 1 / avg(rate) AS congestion_index
+    SELECT window_start, geohash_code, ix, iy, count(*) AS drivers,
+           1 / avg(rate) AS congestion_index
     FROM (SELECT window_start, geohash_code, ix, iy, driver_id,
                  count(*) / count(DISTINCT ts_ms // 60000) AS rate
           FROM ({pings}) GROUP BY ALL)
@@ -133,8 +134,8 @@ FROM ({ratios_of("FROM counted")})"""
 
 SHORTAGE_EPISODES = f"""
 WITH short AS (
-    SELECT *, window_start - lag(window_start) OVER (PARTITION BY geohash_code ORDER BY window_start)
-              IS DISTINCT FROM INTERVAL 10 MINUTE AS begins
+    SELECT *, lag(window_start) OVER (PARTITION BY geohash_code ORDER BY window_start)
+              IS DISTINCT FROM window_start - INTERVAL 10 MINUTE AS begins
     FROM ({SUPPLY_DEMAND_RATIO}) WHERE demand > supply)
 SELECT geohash_code, min(window_start) AS episode_start,
        max(window_start) + INTERVAL 10 MINUTE AS episode_end, count(*) AS windows,

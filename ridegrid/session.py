@@ -28,8 +28,8 @@ STATE_STORE_DEFAULTS = {
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. The master and the sizes come from ``spark-submit`` or ``settings``."""
-    builder = SparkSession.builder.appName(name).config(map={**STARTUP_SETTINGS, **(settings or {})})
-    spark = builder.getOrCreate()
+    chosen = {**STARTUP_SETTINGS, **(settings or {})}
+    spark = SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
     for key, value in STATE_STORE_DEFAULTS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
@@ -47,6 +47,11 @@ def task_count(spark: SparkSession) -> int:
     return min(tasks, spark.sparkContext.defaultParallelism) if is_local(spark) else tasks
 
 
+def fixed_tasks(spark: SparkSession) -> dict[str, str]:
+    """The setting that makes shuffles use ``task_count`` tasks."""
+    return {SHUFFLE_PARTITIONS: str(task_count(spark))}
+
+
 @contextmanager
 def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply settings to a session for the length of a ``with`` block."""

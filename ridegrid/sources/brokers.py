@@ -66,7 +66,8 @@ class Kafka:
 def from_kafka(records: DataFrame, topics: Sequence[str]) -> DataFrame:
     """Kafka records as messages. ``record_id`` is unique and rises along each partition."""
     topic_number = F.array_position(F.lit(sorted(topics)), F.col("topic")) - 1
-    record_id = (F.col("offset") * _MAX_TOPICS + topic_number) * _MAX_PARTITIONS + F.col("partition")
+    place = F.col("offset") * _MAX_TOPICS + topic_number
+    record_id = place * _MAX_PARTITIONS + F.col("partition")
     return records.select(
         record_id.alias("record_id"),
         "topic",

@@ -11,7 +11,9 @@ from ridegrid.sources.files import Folder, join_path, write_new
 from ridegrid.sources.tables import MergeTable
 
 
-def new_overlay_path(spark: SparkSession, out: str, period: Period, slot: Slot | None = None) -> str:
+def new_overlay_path(
+    spark: SparkSession, out: str, period: Period, slot: Slot | None = None
+) -> str:
     """``<out>/congestion-<start>to<end>``, followed by any slot. It must not exist yet."""
     name = f"congestion-{period.start}to{period.end}" + (f"-{slot.text}" if slot else "")
     folder = Folder(spark, out)

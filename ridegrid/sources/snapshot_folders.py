@@ -34,7 +34,7 @@ class SnapshotWriter:
         self._published = {(metric, name.split("-")[-1].lstrip("0")) for metric, name, _ in marked}
 
     def write(self, metrics: DataFrame) -> None:
-        """Publish rows of ``metric``, ``window_start``, ``cell`` and ``value``, in whole windows."""
+        """Publish whole windows of ``metric``, ``window_start``, ``cell`` and ``value``."""
         lines = metrics.select(
             "metric",
             (F.unix_millis("window_start") + WINDOW_MS).alias("end_ms"),
@@ -105,7 +105,7 @@ def read_snapshot_lines(snapshots: DataFrame) -> DataFrame:
 
 
 def load_snapshots(snapshots: DataFrame, lines: DataFrame | None = None) -> DataFrame:
-    """The rows of distinct snapshots, from their folders or else from a table of their ``lines``."""
+    """The rows of distinct snapshots, from their folders or else from a table of ``lines``."""
     return snapshot_rows(snapshots, read_snapshot_lines(snapshots) if lines is None else lines)
 
 

@@ -60,10 +60,12 @@ def start_busy_corridors(
         kept, lowest = busiest.agg(F.count("*"), F.min("trips")).first()
         # Lowering every kept count by at least what any dropped corridor had bounds the error.
         trips = F.col("trips") - (lowest if kept == size else 0)
-        table.write(busiest.withColumns({"trips": trips, "all_trips": F.lit(all_trips).cast("bigint")}), number)
+        counts = {"trips": trips, "all_trips": F.lit(all_trips).cast("bigint")}
+        table.write(busiest.withColumns(counts), number)
 
     def read() -> DataFrame:
         busy = table.read().where(F.col("trips") >= share * F.col("all_trips"))
         return spell_out(busy, *CORRIDOR).drop("all_trips")
 
-    return handle_batches(with_ends(clean_trips(raw, period, box)).select(*CORRIDOR), out, fold, read)
+    corridors = with_ends(clean_trips(raw, period, box)).select(*CORRIDOR)
+    return handle_batches(corridors, out, fold, read)

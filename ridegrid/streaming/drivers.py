@@ -25,6 +25,7 @@ _PING_SCHEMA = (
     "driver_id bigint, record_ts timestamp, record_id bigint, ts_ms bigint, lon double, lat double"
 )
 _PING_COLUMNS = ("driver_id", "record_ts", "record_id", "ts_ms", "lon", "lat")
+_ARRIVAL_ORDER = ("record_ts", "record_id")
 _CROSSING_SCHEMA = (
     "record_id bigint, area_id bigint, driver_id bigint, record_ts timestamp, crossing string"
 )
@@ -38,7 +39,8 @@ def start_ping_archive(
 
     Malformed messages and pings more than ``tolerance`` seconds off go to ``<out>/quarantine``.
     """
-    distinct = _once_settled(timely_pings(ping_messages, tolerance), "sent_at", "driver_id", "lon", "lat")
+    accepted = timely_pings(ping_messages, tolerance)
+    distinct = _once_settled(accepted, "sent_at", "driver_id", "lon", "lat")
     pings = _located(distinct.withColumn("ts_ms", F.unix_millis("sent_at")))
     rejected = set_aside(ping_messages, tolerance)
     return append_to_table(pings, out, period_of(F.timestamp_millis("ts_ms"))).with_side_output(
@@ -101,7 +103,7 @@ def start_area_crossings(ping_messages: DataFrame, areas: DataFrame, out: str) -
     def follow(batch: DataFrame, number: int) -> None:
         remembered = whereabouts.read(batch.sparkSession).withColumn("is_new", F.lit(False))
         pings = batch.withColumn("is_new", F.lit(True)).unionByName(remembered)
-        steps = with_previous(pings, ["driver_id"], ["record_ts", "record_id"], ["lon", "lat"], minute)
+        steps = with_previous(pings, ["driver_id"], _ARRIVAL_ORDER, ["lon", "lat"], minute)
         # In this order, a batch that is repeated after a crash still finds the old whereabouts.
         crossings.write(area_crossings(steps.where("is_new"), index), number)
         whereabouts.write(_latest(pings, "record_ts"), number)

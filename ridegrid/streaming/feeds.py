@@ -39,8 +39,9 @@ def timely_pings(messages: DataFrame, tolerance: int) -> DataFrame:
     Any other message moves the clock by its arrival only. One timely ping can lead another by
     twice the tolerance, so the watermark allows for that, and no device can make others late.
     """
-    sent_at = F.when(_is_timely(tolerance), F.timestamp_millis("ts_ms")).otherwise(F.col("record_ts"))
-    clocked = _watermarked(PING.read(messages).withColumn("sent_at", sent_at), "sent_at", 2 * tolerance)
+    device_time = F.when(_is_timely(tolerance), F.timestamp_millis("ts_ms"))
+    pings = PING.read(messages).withColumn("sent_at", F.coalesce(device_time, "record_ts"))
+    clocked = _watermarked(pings, "sent_at", 2 * tolerance)
     return keep_valid(clocked, tally="pings").where(_is_timely(tolerance))
 
 

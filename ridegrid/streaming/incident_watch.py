@@ -33,5 +33,5 @@ def start_incident_watch(
         driver_passes(place_in_windows(pings, "sent_at")),
         out,
         lambda passes, number: flags.write(name_cells(normal.flag(passes, sensitivity)), number),
-        lambda: group_incidents(pin(number_cells(flags.read()))),
+        lambda: group_incidents(pin(number_cells(flags.read())), sensitivity),
     )

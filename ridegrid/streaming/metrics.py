@@ -68,12 +68,14 @@ def start_history_comparison(ping_messages: DataFrame, times: DataFrame, out: st
             "cell", "pickup_hour", F.col("avg_block_time").alias("usual_seconds")
         )
     )
+    if fits_broadcast(usual):
+        usual = F.broadcast(usual)
     compared = (
         _dwell(live.place_in_windows(arriving_pings(ping_messages)))
         .groupBy("window", "cell")
         .agg(F.count("*").alias("drivers"), (MINUTE * F.avg("minutes")).alias("live_seconds"))
         .withColumn("pickup_hour", utc_hour(F.unix_seconds("window.start")))
-        .join(F.broadcast(usual) if fits_broadcast(usual) else usual, ["cell", "pickup_hour"], "left")
+        .join(usual, ["cell", "pickup_hour"], "left")
         .select("window", "cell", "drivers", "live_seconds", "usual_seconds")
         .withColumn("slowdown", F.col("live_seconds") / F.col("usual_seconds"))
     )

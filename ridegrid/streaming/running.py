@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ridegrid.functions.clock import HOUR, window_start
 from ridegrid.parameters import require_path
-from ridegrid.session import ADAPTIVE_EXECUTION, SHUFFLE_PARTITIONS, overriding, task_count
+from ridegrid.session import ADAPTIVE_EXECUTION, fixed_tasks, overriding
 from ridegrid.sources.files import join_path
 
 # The pause between micro-batches, such as "1 minute". By default they follow each other at once.
@@ -101,5 +101,5 @@ def handle_batches(
 def _start(spark: SparkSession, sink: DataStreamWriter, out: str) -> StreamingQuery:
     checkpoint = join_path(require_path(out, "output folder"), "_checkpoint")
     pause = spark.conf.get(TRIGGER_SETTING, "0 seconds")
-    with overriding(spark, {SHUFFLE_PARTITIONS: str(task_count(spark))}):
+    with overriding(spark, fixed_tasks(spark)):
         return sink.option("checkpointLocation", checkpoint).trigger(processingTime=pause).start()

@@ -26,7 +26,9 @@ _LINE_SCHEMA = (
 )
 
 
-def start_snapshot_stream(events: DataFrame, out: str, lines: DataFrame | None = None) -> RunningJob:
+def start_snapshot_stream(
+    events: DataFrame, out: str, lines: DataFrame | None = None
+) -> RunningJob:
     """Append each finished snapshot's rows once to ``<out>/table``, tagged from its path.
 
     The job remembers every folder it has loaded, since one can be announced again at any time.

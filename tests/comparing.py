@@ -18,8 +18,7 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for name in SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(name)
+            connection.read_parquet(f"{data_dir}/{name}.parquet").to_view(name)
         return pa.table(connection.sql(statement))
 
 

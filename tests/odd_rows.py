@@ -1,4 +1,4 @@
-"""Rows that sit on every boundary. All of them, the corrupted text too, are made up for the tests."""
+"""Rows on every boundary. All of them, the corrupted text too, are made up for the tests."""
 
 from __future__ import annotations
 
@@ -26,7 +26,7 @@ _TRIPS = [
     *[trip(_HERE, _THERE, text, dropoff="2024-03-05 09:00:00") for text in _NOT_TIMES],
     *[trip(_HERE, _THERE, seconds=seconds) for seconds in (-60, 0, 4, 5, 200_000)],
     *[trip(_HERE, _THERE, seconds=600 + n) for n in range(12)],
-    *[trip(_HERE, _THERE, f"2024-05-{day:02} 03:00:00", 100 * day**2) for day in (1, 8, 15, 22, 29)],
+    *[trip(_HERE, _THERE, f"2024-05-{day:02} 03:00:00", 100 * day**2) for day in range(1, 30, 7)],
     trip((" -7.398E+01 ", "+.4075e2"), ("-74.", "40.8")),
     trip(_HERE, _THERE, "2024-01-01 00:00:00"),
     trip(_HERE, _THERE, "2024-01-01 00:00:01"),
@@ -81,7 +81,8 @@ _ORDERS = [
     *[order(place, at, "twice") for place, at in ((_HERE, 700), (_THERE, 5))],
     order(_HERE, 6, "TWICE"),
     *[order(place, 25) for place in ((-179.9999, 5), (179.9999, 5), (0, 90), (200, 95), (0, 0))],
-    *[order(_FAR[2], at) for at in (-0.001, 0, 1679.999, 1680, 1800, 1860, 1860.0001, 1920, 1920.001)],
+    *[order(_FAR[2], at) for at in (-0.001, 0, 1679.999, 1680)],
+    *[order(_FAR[2], at) for at in (1800, 1860, 1860.0001, 1920, 1920.001)],
     *[order(_FAR[3], at) for at in (0, *[3000] * 3)],
     *[order(_FAR[4], at) for at in (0, *[3600] * 3, *[30_000] * 3)],
     *[order(_FAR[5], at) for at in (*[0] * 6, *[3600] * 3)],

@@ -46,7 +46,8 @@ def crossed_cells(*ends):
 
 def test_sampled_cover_on_worked_examples(spark):
     covered = sampled_cover(lines(spark, [(-73.98, 40.75, *end) for end in SAMPLED_FROM_HOME]))
-    codes = covered.select("do_lon", "do_lat", F.array_join(F.transform("cells", lambda c: CELLS.code(c)), " "))
+    names = F.array_join(F.transform("cells", CELLS.code), " ")
+    codes = covered.select("do_lon", "do_lat", names)
     assert_same_rows(codes, [(*end, cells) for end, cells in SAMPLED_FROM_HOME.items()])
 
 

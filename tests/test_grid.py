@@ -52,9 +52,8 @@ def test_codes_equal_the_textbook_on_and_beside_edges(spark, length):
 
 def test_a_point_without_coordinates_has_no_cell(spark):
     rows = [(None, 40.0), (-73.0, None), (math.nan, 40.0), (-73.0, math.nan)]
-    assert [row.geohash_code for row in name_cells(assign_cells(points(spark, rows))).collect()] == [
-        None
-    ] * len(rows)
+    named = name_cells(assign_cells(points(spark, rows)))
+    assert [row.geohash_code for row in named.collect()] == [None] * len(rows)
 
 
 def test_a_parent_is_named_by_a_prefix(spark):

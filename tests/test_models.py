@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from datetime import date
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -17,6 +18,7 @@ from ridegrid.operators.cells import name_cells
 from ridegrid.operators.covers import cell_times, exact_cover
 from ridegrid.operators.estimates import congestion_preview, distinct_drivers, driver_sketches
 from ridegrid.operators.messages import parse_orders
+from ridegrid.operators.tracks import is_driven
 from ridegrid.operators.trips import clean_trips
 from ridegrid.queries import inputs, learned, streams
 from ridegrid.queries.messages_sql import ORDERS_TYPED, PLACED_PINGS, SUPPLY_DEMAND_RATIO
@@ -96,11 +98,13 @@ def test_a_full_corridor_summary_keeps_its_bounds_across_crashes(spark, medium,
     true = exact(medium, TRIP_ENDS).groupby(["origin", "destination"]).size()
     replay = Replay.of_deliveries(inputs.raw_trips(spark, medium))
     raw = replay.stream("trips")
-    stored = play_with_crashes(replay, lambda: start_busy_corridors(raw, str(tmp_path), share), tmp_path)
+    start = partial(start_busy_corridors, raw, str(tmp_path), share)
+    stored = play_with_crashes(replay, start, tmp_path)
     reported = fetched(stored).set_index(["origin", "destination"]).trips
     unit = share * true.sum()
     assert len(true) > 4 / share and len(reported) > 0
-    assert set(true[true >= 1.25 * unit].index) <= set(reported.index) <= set(true[true >= unit].index)
+    assert set(true[true >= 1.25 * unit].index) <= set(reported.index)
+    assert true[reported.index].min() >= unit
     assert (true[reported.index] - reported).between(0, unit / 4).all()
     assert spark.read.parquet(str(max(tmp_path.glob("table/commit=*")))).count() <= 4 / share
 
@@ -128,7 +132,8 @@ def test_duration_model_beats_constant_speed_and_can_be_reloaded(spark, medium,
     training = known[known.pickup_time < OCTOBER.timestamp()]
     held_out, rows = known.drop(training.index), fetched(predicted).set_index("trip_id")
     baseline = held_out.metres * training.duration.sum() / training.metres.sum()
-    errors = [(held_out.duration - guess).abs().mean() for guess in (rows.predicted_duration, baseline)]
+    guesses = rows.predicted_duration, baseline
+    errors = [(held_out.duration - guess).abs().mean() for guess in guesses]
     assert rows.duration.to_dict() == held_out.duration.to_dict()
     assert errors[0] <= 0.85 * errors[1]
     assert_same_rows(scores, [(len(rows), *errors)])
@@ -145,7 +150,8 @@ def test_demand_forecast_beats_the_daily_average(spark, data_root):
     average = district[day < date(2024, 12, 4)].value_counts() / 338
     true = trips.groupby([district, day]).size().to_dict()
     rows = fetched(learned.demand_forecast(spark, data_dir))
-    assert rows.groupby("district").pickup_date.nunique().to_dict() == dict.fromkeys(average.index, 28)
+    dates = rows.groupby("district").pickup_date.nunique()
+    assert dates.to_dict() == dict.fromkeys(average.index, 28)
     assert list(rows.pickups) == [true.get(key, 0) for key in zip(rows.district, rows.pickup_date)]
     errors = [np.linalg.norm(rows.pickups - f) for f in (rows.forecast, rows.district.map(average))]
     assert rows.forecast.min() >= 0 and errors[0] <= 0.9 * errors[1]
@@ -154,7 +160,8 @@ def test_demand_forecast_beats_the_daily_average(spark, data_root):
 def test_congestion_forecast_beats_the_cell_mean(spark, medium):
     keys = ["geohash_code", "weekend", "pickup_hour"]
     times = exact(medium, SAMPLED_TIMES)
-    times = times.assign(weekend=times.picked_up.dt.weekday >= 5, pickup_hour=times.picked_up.dt.hour)
+    clock = times.picked_up.dt
+    times = times.assign(weekend=clock.weekday >= 5, pickup_hour=clock.hour)
     training = times[times.picked_up < OCTOBER]
     rows = fetched(learned.congestion_forecast(spark, medium))
     assert len(rows) == 48 * training.geohash_code.nunique() and rows.predicted_time.min() > 0
@@ -173,14 +180,16 @@ def test_shortage_model_ranks_well_and_does_not_look_ahead(spark, medium, tmp_pa
     known = exact(medium, SUPPLY_DEMAND_RATIO)
     short = known[known.demand > known.supply]
     coming = set(zip(short.window_start - pd.Timedelta("10min"), short.geohash_code))
-    assert list(rows.short_next) == [key in coming for key in zip(rows.window_start, rows.geohash_code)]
+    labels = [key in coming for key in zip(rows.window_start, rows.geohash_code)]
+    assert list(rows.short_next) == labels
     assert len(rows) == known.window_start.between("2025-01-10 22:00", "2025-01-11 01:40").sum()
-    hits, misses = (rows.probability[rows.short_next == label].to_numpy() for label in (True, False))
+    hits, misses = (rows.probability[rows.short_next == truth].values for truth in (True, False))
     assert scores.auc == pytest.approx((np.sign(hits[:, None] - misses).mean() + 1) / 2, abs=1e-3)
     assert scores.auc >= 0.75 and scores.model_mse < scores.baseline_mse
 
     until_eleven = F.unix_seconds("window_start") <= OPENING.replace(hour=23).timestamp()
-    early = PipelineModel.load(path).transform(shortages.shortage_features(ratios.where(until_eleven)))
+    features = shortages.shortage_features(ratios.where(until_eleven))
+    early = PipelineModel.load(path).transform(features)
     early = early.join(predicted, ["window_start", "cell"], "left_semi")
     columns = ["window_start", "cell", "probability"]
     assert_same_rows(early.select(columns), predicted.where(until_eleven).select(columns))
@@ -191,7 +200,8 @@ def test_rhythm_clusters_are_tight_and_settled(spark, medium):
     counts = pd.crosstab(times.geohash_code, times.picked_up.dt.hour)
     counts = counts[counts.sum(axis=1) >= 50]
     rhythms = counts.div(counts.sum(axis=1), axis=0)
-    rows = fetched(learned.cell_rhythm_clusters(spark, medium)).set_index("geohash_code").sort_index()
+    result = learned.cell_rhythm_clusters(spark, medium)
+    rows = fetched(result).set_index("geohash_code").sort_index()
     means = rhythms.groupby(rows.cluster_id).mean()
     assert rows.trips.to_dict() == counts.sum(axis=1).to_dict() and len(means) == 4
     assert all(name == min(codes) for name, codes in rows.groupby("cluster_id").groups.items())
@@ -215,7 +225,7 @@ def test_staging_points_lie_close_to_the_orders_whatever_their_order(spark, medi
     orders = orders.query("-74.262611 < lon < -73.694086 and 40.492765 < lat < 40.920628")
     result = learned.driver_staging_points(spark, medium)
     points = fetched(result).sort_values(["lon", "lat"])
-    places, centres = (table[["lon", "lat"]].to_numpy() * (84.3, 111.2) for table in (orders, points))
+    places, centres = (table[["lon", "lat"]].values * (84.3, 111.2) for table in (orders, points))
     squared = ((places[:, None] - centres) ** 2).sum(axis=2)
     served = pd.Series(squared.min(axis=1)).groupby(squared.argmin(axis=1))
     assert list(points.point_no) == list(range(1, 21))
@@ -258,24 +268,47 @@ def test_routes_follow_the_road_and_else_the_straight_line(spark, tmp_path):
     road = [(0, n) for n in range(3)] + [(e, 3) for e in range(8)] + [(8, 3 - n) for n in range(4)]
     pings = [
         ping(driver, spot(east + 0.5, north + 0.5), 60 * step)
-        for driver in range(3)
+        for driver in range(20)
         for step, (east, north) in enumerate(road)
     ]
-    pings += [ping(9, spot(east + 0.5, 0.5), 60 * east) for east in range(9)]
+    pings += [ping(99, spot(east + 0.5, 0.5), 60 * east) for east in range(9)]
     by_road = trip(spot(8.5, 0.5), spot(0.5, 0.5), seconds=900)
     unknown, round_trip = trip(spot(0.5, -20.5), spot(2.5, -19.5)), trip(spot(5, 5), spot(5, 5))
-    data_dir = write_tables(tmp_path, ping_messages=pings, taxi_trips=[by_road, unknown, round_trip])
+    trips = [by_road, unknown, round_trip]
+    data_dir = write_tables(tmp_path, ping_messages=pings, taxi_trips=trips)
 
-    roads = routes.road_borders(inputs.tracks(spark, data_dir))
+    tolls = routes.learn_tolls(inputs.tracks(spark, data_dir))
     straight = [(0, -21), (1, -21), (1, -20), (2, -20)]
     assert_same_rows(
-        routes.routed_cell_times(inputs.clean_trips(spark, data_dir), roads),
-        [(by_road[0], step, cell(*place), 60.0, 1.0) for step, place in enumerate(road[::-1])]
-        + [(unknown[0], step, cell(*place), 150.0, 0.0) for step, place in enumerate(straight)]
-        + [(round_trip[0], 0, cell(5, 5), 600.0, 1.0)],
+        routes.routed_cell_times(inputs.clean_trips(spark, data_dir), tolls),
+        [(by_road[0], step, cell(*place), 60.0) for step, place in enumerate(road[::-1])]
+        + [(unknown[0], step, cell(*place), 150.0) for step, place in enumerate(straight)]
+        + [(round_trip[0], 0, cell(5, 5), 600.0)],
     )
 
 
+def test_routes_overlap_the_legs_of_held_out_drivers(spark, medium):
+    tracks, held_out = inputs.tracks(spark, medium), F.col("driver_id") % 5 == 0
+    legs = (
+        tracks.where(held_out & is_driven())
+        .groupBy("driver_id", "stretch")
+        .agg(
+            F.min_by("cell", "ts_ms").alias("origin"),
+            F.max_by("cell", "ts_ms").alias("destination"),
+            F.collect_set("cell").alias("driven"),
+        )
+        .where(F.size("driven") >= 5)
+    )
+    shared = F.size(F.array_intersect("cells", "driven")) / F.size(F.array_union("cells", "driven"))
+
+    def overlap(tolls):
+        inferred = routes.infer_routes(legs.select("origin", "destination").distinct(), tolls)
+        return legs.join(inferred, ["origin", "destination"]).agg(F.avg(shared)).first()[0]
+
+    tolls = routes.learn_tolls(tracks.where(~held_out))
+    assert overlap(tolls) >= overlap(tolls.limit(0)) - 0.01 >= 0.6
+
+
 def test_inferred_routes_join_the_ends_and_keep_all_the_time(spark, tables):
     trips = exact(tables, TRIP_ENDS).set_index("trip_id").sort_index()
     steps = fetched(learned.route_inference(spark, tables)).sort_values("step").groupby("trip_id")
@@ -297,15 +330,16 @@ def test_staged_incidents_are_found_with_their_extent_and_nothing_else_is(spark,
             for car in range(25):
                 crawls = (window, east) in jammed or east == 9 or car < 4
                 for seconds, way in ((0, 0.1), (60, 0.13 if crawls else 0.6)):
-                    pings.append(ping(100 * east + car, spot(east + way, 0.5), 600 * window + seconds))
+                    place = spot(east + way, 0.5)
+                    pings.append(ping(100 * east + car, place, 600 * window + seconds))
     data_dir = write_tables(tmp_path, ping_messages=pings, taxi_trips=history)
 
     found = streams.incident_detection(spark, data_dir)
     started = (F.unix_seconds("started") - OPENING.timestamp()).alias("started")
     assert_same_rows(
-        found.select("kind", started, "minutes", "cells", "west", "east"),
+        found.select("kind", "confirmed", started, "minutes", "cells", "west", "east"),
         [
-            ("accident", 600.0, 30, 2, spot(1, 0)[0], spot(3, 0)[0]),
-            ("closure", 1800.0, 20, 1, spot(6, 0)[0], spot(7, 0)[0]),
+            ("accident", True, 600.0, 30, 2, spot(1, 0)[0], spot(3, 0)[0]),
+            ("closure", True, 1800.0, 20, 1, spot(6, 0)[0], spot(7, 0)[0]),
         ],
     )

@@ -91,12 +91,13 @@ def test_stored_trip_files_are_read_like_python_reads_them(spark, data_root):
 
 def test_any_field_survives_quoting_and_any_column_order(spark):
     dice, lines = random.Random(1), []
+
+    def field():
+        return "".join(dice.choices('a," \\é', k=dice.randrange(4)))
+
     for name, quoting in enumerate([csv.QUOTE_MINIMAL, csv.QUOTE_ALL] * 3):
         header = dice.sample([*map(str.title, RAW_COLUMNS), "note", "payment_type"], 10)
-        records = [
-            ["".join(dice.choices('a," \\é', k=dice.randrange(4))) for _ in range(dice.randrange(14))]
-            for _ in range(60)
-        ]
+        records = [[field() for _ in range(dice.randrange(14))] for _ in range(60)]
         for line_no, record in enumerate([header, *records, header, ['"' * 50_000] * 10], start=3):
             csv.writer(text := io.StringIO(), quoting=quoting).writerow(record)
             lines.append((str(name), line_no, text.getvalue().removesuffix("\r\n")))
@@ -116,7 +117,7 @@ def test_files_on_disk_keep_their_own_header_across_splits(spark, tmp_path):
     records = [[f"{column}{n}" for column in "abcdefgh"] for n in range(500)]
     forward = "\n".join([HEADER, *map(",".join, records)])
     backward = "\r\n".join(",".join(reversed(row)) for row in [RAW_COLUMNS, *records])
-    (tmp_path / "with mark.csv").write_text("﻿" + forward)
+    (tmp_path / "with mark.csv").write_text("\N{BYTE ORDER MARK}" + forward)
     (tmp_path / "backward.csv").write_text(backward)
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(backward.encode()))
     (tmp_path / "zones.csv").write_text("zone\n1")

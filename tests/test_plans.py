@@ -49,13 +49,15 @@ def test_broadcasting_goes_by_measured_bytes(spark):
     with overriding(spark, {BROADCAST_LIMIT_SETTING: "1000"}):
         assert fits_broadcast(frame(spark, "text string", [("x" * 900,)]))
         assert not fits_broadcast(frame(spark, "text string", [("x" * 1000,)]))
-        assert not fits_broadcast(spark.range(1).select(F.sequence("id", F.lit(500)).alias("cells")))
+        long_array = F.sequence("id", F.lit(500)).alias("cells")
+        assert not fits_broadcast(spark.range(1).select(long_array))
         assert not fits_broadcast(spark.range(100))
 
 
 def test_previous_rows_are_found_across_empty_stretches(spark):
     dice = random.Random(3)
-    times = {key: sorted(dice.sample(range(-500, 500), size)) for key, size in enumerate([1, 9, 300])}
+    sizes = [1, 9, 300]
+    times = {key: sorted(dice.sample(range(-500, 500), size)) for key, size in enumerate(sizes)}
     rows = frame(spark, "key bigint, at bigint", [(k, at) for k in times for at in times[k]])
     result = with_previous(rows, ["key"], ["at"], [], F.floor(F.col("at") / 10))
     expected = [(key, *pair) for key, ats in times.items() for pair in zip(ats, [None, *ats])]
@@ -64,7 +66,8 @@ def test_previous_rows_are_found_across_empty_stretches(spark):
 
 def test_exact_quantiles_equal_numpy(spark):
     dice = np.random.default_rng(4)
-    groups = [[5.0], [-1.0, 1e9], [2.0] * 50 + [3.0], dice.normal(0, 99, 999), dice.random(500) / 99]
+    groups = [[5.0], [-1.0, 1e9], [2.0] * 50 + [3.0]]
+    groups += [dice.normal(0, 99, 999), dice.random(500) / 99]
     fractions = {"low": 0.0, "quarter": 0.25, "half": 0.5, "tail": 0.95, "high": 1.0}
     rows = [(key, float(value)) for key, values in enumerate(groups) for value in values]
     result = exact_quantiles(frame(spark, "key bigint, x double", rows), ["key"], "x", fractions)

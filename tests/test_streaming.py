@@ -19,6 +19,7 @@ from ridegrid.sources.warehouse import read_table
 from ridegrid.streaming import deliveries, drivers, metrics, orders, service, snapshot_watch
 from tests.building import OPENING, OPENING_MS, arrow_table, message, order, ping
 from tests.comparing import assert_matches_sql, assert_same_rows, lines_in
+from tests.crashing import play_with_crashes
 
 HOME, EAST, NORTH = (-73.98, 40.75), (-73.96, 40.75), (-73.98, 40.76)
 WINDOW_PINGS = [
@@ -44,7 +45,11 @@ def drop(inbox: Path, name: str, **feeds) -> None:
     ("start", "needs", "statement"),
     [
         (metrics.start_ratio_stream, "pings orders", streams_sql.STREAM_RATIO),
-        (metrics.start_event_time_congestion_stream, "pings", streams_sql.STREAM_EVENT_TIME_CONGESTION),
+        (
+            metrics.start_event_time_congestion_stream,
+            "pings",
+            streams_sql.STREAM_EVENT_TIME_CONGESTION,
+        ),
         (service.start_live_metrics, "source topics", streams_sql.LIVE_METRICS_JOB),
         (service.start_live_map, "source topics", maps_sql.LIVE_MAP_JOB),
         (drivers.start_ping_archive, "pings", streams_sql.STREAM_PING_DEDUP),
@@ -78,7 +83,7 @@ def test_message_jobs_survive_crashes(spark, tables, tmp_path, start, needs, sta
     ],
     ids=["rows", "maps"],
 )
-def test_snapshot_jobs_survive_crashes_and_reversed_events(spark, tables, tmp_path, start, statement):
+def test_snapshot_jobs_survive_crashes_and_any_order(spark, tables, tmp_path, start, statement):
     newest_first = -F.unix_seconds("event_ts")
     replay = Replay({"events": read_table(spark, tables, "file_events")}, newest_first, slices=2)
     events, lines = replay.stream("events"), read_table(spark, tables, "snapshot_lines")
