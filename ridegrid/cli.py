@@ -16,6 +16,7 @@ from ridegrid.queries import (
     congestion,
     drivers,
     geography,
+    inputs,
     learned,
     maps,
     messages,
@@ -24,7 +25,8 @@ from ridegrid.queries import (
     trips,
 )
 from ridegrid.session import build_session
-from ridegrid.sources.brokers import Inbox, Kafka, MessageSource, order_stream, ping_stream
+from ridegrid.sources import brokers
+from ridegrid.sources.replay import Replay
 from ridegrid.sources.snapshot_folders import event_stream, marker_events
 from ridegrid.streaming.metrics import start_congestion_stream, start_ratio_stream
 from ridegrid.streaming.running import RunningJob
@@ -32,6 +34,7 @@ from ridegrid.streaming.service import start_live_map, start_live_metrics
 from ridegrid.streaming.snapshot_watch import start_map_refresh
 
 KAFKA_SCHEME = "kafka://"
+ARCHIVE_SCHEME = "archive://"
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -73,7 +76,8 @@ def build_parser() -> argparse.ArgumentParser:
         ("congestion-table", "keep a table of the congestion index"),
     ):
         job = jobs.add_parser(name, help=purpose)
-        job.add_argument("source", help=f"{KAFKA_SCHEME}<brokers>, or an inbox folder")
+        sources = f"{KAFKA_SCHEME}<brokers>, {ARCHIVE_SCHEME}<folder of tables> or an inbox folder"
+        job.add_argument("source", help=sources)
         job.add_argument("topics", help="comma-separated driver topics")
         job.add_argument("out", help="output folder; use the same one again to resume")
         job.add_argument("--once", action="store_true", help="stop after what has arrived")
@@ -131,12 +135,17 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
             marker_events(spark, options.root).write.mode("append").parquet(options.watch)
         case "query":
             available_queries()[options.name](spark, options.data_dir).write.parquet(options.out)
+        case "map-refresh":
+            _follow(start_map_refresh(event_stream(spark, options.watch), options.out), options)
+        case _ if options.source.startswith(ARCHIVE_SCHEME):
+            data_dir = options.source.removeprefix(ARCHIVE_SCHEME)
+            replay = inputs.message_replay(spark, data_dir, brokers.PINGS, brokers.ORDERS)
+            replay.play(_start(replay.inbox, options))
+        case _ if options.source.startswith(KAFKA_SCHEME):
+            kafka = brokers.Kafka(spark, options.source.removeprefix(KAFKA_SCHEME))
+            _follow(_start(kafka, options), options)
         case _:
-            with _start(spark, options) as job:
-                if options.once:
-                    job.catch_up()
-                else:
-                    job.wait()
+            _follow(_start(brokers.Inbox(spark, options.source), options), options)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -150,21 +159,20 @@ def main(arguments: Sequence[str] | None = None) -> None:
     run(build_session(f"ridegrid {options.job}"), options)
 
 
-def _start(spark: SparkSession, options: argparse.Namespace) -> RunningJob:
-    if options.job == "map-refresh":
-        return start_map_refresh(event_stream(spark, options.watch), options.out)
-    source = _source(spark, options.source)
+def _start(source: brokers.MessageSource, options: argparse.Namespace) -> RunningJob:
     if options.job == "live-metrics":
         return start_live_metrics(source, options.topics, options.out)
     if options.job == "live-map":
         return start_live_map(source, options.topics, options.out)
-    pings = ping_stream(source, options.topics)
+    pings = brokers.ping_stream(source, options.topics)
     if options.job == "ratio-table":
-        return start_ratio_stream(pings, order_stream(source), options.out)
+        return start_ratio_stream(pings, brokers.order_stream(source), options.out)
     return start_congestion_stream(pings, options.out)
 
 
-def _source(spark: SparkSession, address: str) -> MessageSource:
-    if address.startswith(KAFKA_SCHEME):
-        return Kafka(spark, address.removeprefix(KAFKA_SCHEME))
-    return Inbox(spark, address)
+def _follow(job: RunningJob, options: argparse.Namespace) -> None:
+    with job:
+        if options.once:
+            job.catch_up()
+        else:
+            job.wait()

@@ -148,9 +148,9 @@ def quarantine_trips(
 
     Text is parsed once: the used trips of a delivery are all those not found in the quarantine.
     """
-    judged = with_verdict(raw, period, box)
-    judged.where(F.col("verdict") != USED).write.parquet(path)
-    rejected = raw.sparkSession.read.schema(judged.schema).parquet(path)
+    checked = with_verdict(raw, period, box)
+    checked.where(F.col("verdict") != USED).write.parquet(path)
+    rejected = raw.sparkSession.read.schema(checked.schema).parquet(path)
     return verdict_shares(raw, rejected)
 
 

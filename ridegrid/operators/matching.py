@@ -131,30 +131,8 @@ def _join_pairs(points: DataFrame, pairs: DataFrame, how: str) -> DataFrame:
 def _pair_bundles(points: DataFrame, strip_axis: str | None = None) -> DataFrame:
     """Pair the markets of each ``bundle``, or their strips if those were cut along an axis."""
 
-    def pair_bundle(bundle: pd.DataFrame) -> pd.DataFrame:
-        bundle = bundle.sort_values([*MARKET, "side", "id"], ignore_index=True)
-        markets = bundle.groupby(list(MARKET), sort=False)
-        margin = np.full(len(bundle), np.inf)
-        if strip_axis:
-            for goes_on, edge in (("more_below", "min"), ("more_above", "max")):
-                gap = (bundle[strip_axis] - markets[strip_axis].transform(edge)).abs()
-                margin = np.where(markets[goes_on].transform("all"), gap.clip(upper=margin), margin)
-        place = bundle[["x", "y", "z"]].to_numpy()
-        is_order = bundle["side"].to_numpy() == DEMAND
-        pairs = [
-            pair
-            for rows in markets.indices.values()
-            for pair in _closest_first(place, margin, rows[is_order[rows]], rows[~is_order[rows]])
-        ]
-        order, driver = np.array(pairs, dtype=int).reshape(-1, 2).T
-        return pd.DataFrame(
-            {
-                "minute": bundle["minute"].to_numpy()[order],
-                "record_id": bundle["id"].to_numpy()[order],
-                "driver_id": bundle["id"].to_numpy()[driver],
-                "metres": _metres(place[order] - place[driver]),
-            }
-        )
+    def pair_bundle(rows: pd.DataFrame) -> pd.DataFrame:
+        return _Bundle(rows, strip_axis).pairs()
 
     return apply_per_group(points, ["bundle"], pair_bundle, _PAIR_SCHEMA)
 
@@ -164,37 +142,76 @@ def _metres(offsets: np.ndarray) -> np.ndarray:
     return 2 * EARTH_RADIUS_METRES * np.arcsin(chord / (2 * EARTH_RADIUS_METRES))
 
 
-def _closest_first(
-    place: np.ndarray, margin: np.ndarray, orders: np.ndarray, drivers: np.ndarray
-) -> Iterator[tuple[int, int]]:
-    """The closest-first pairs among rows given in id order, without a table of all distances.
+class _Bundle:
+    """The markets that one task settles. Rows are in id order, so a lower row wins a tie.
 
-    Hopping from a point to its nearest free counterpart always ends at two that are nearest to
-    each other, and those two belong together. They are held back if either is no closer to the
-    other than to the edge of the strip, and so is everyone whose fate hangs on them.
+    Orders or drivers on the very same spot form a queue, of which only the front takes part.
     """
-    sides = (orders, drivers)
-    places = (place[orders], place[drivers])
-    gone = (np.zeros(len(orders)), np.zeros(len(drivers)))
-    undecided: set[tuple[int, int]] = set()
-    pairs_left = min(len(orders), len(drivers))
-    for first in range(len(orders)):
-        chain = [] if gone[0][first] else [(0, first)]
-        while chain and pairs_left:
-            side, here = chain[-1]
-            other = 1 - side
-            millimetres = np.floor(_metres(places[other] - places[side][here]) * 1000 + 0.5)
-            there = int((millimetres + gone[other]).argmin())
-            rows = sides[side][here], sides[other][there]
-            mutual = chain[-2:-1] == [(other, there)]
-            exposed = millimetres[there] + 1 >= 1000 * min(margin[rows[0]], margin[rows[1]])
-            if (other, there) in undecided or (mutual and exposed):
-                undecided.update(chain)
-                break
-            if mutual:
-                gone[side][here] = gone[other][there] = np.inf
-                pairs_left -= 1
-                del chain[-2:]
-                yield rows[side], rows[other]
-            else:
-                chain.append((other, there))
+
+    def __init__(self, rows: pd.DataFrame, strip_axis: str | None) -> None:
+        self._rows = rows = rows.sort_values([*MARKET, "side", "id"], ignore_index=True)
+        self._place = rows[["x", "y", "z"]].to_numpy()
+        self._is_order = rows["side"].to_numpy() == DEMAND
+
+        queues = rows.assign(row=rows.index).groupby([*MARKET, "side", "x", "y", "z"])["row"]
+        self._behind = queues.shift(-1).fillna(np.inf).to_numpy()
+        self._is_front = queues.cumcount().to_numpy() == 0
+
+        markets = rows.groupby(list(MARKET))
+        self._markets = markets.indices.values()
+        self._margin = np.full(len(rows), np.inf)
+        for goes_on, edge in (("more_below", "min"), ("more_above", "max")) if strip_axis else ():
+            gap = (rows[strip_axis] - markets[strip_axis].transform(edge)).abs().to_numpy()
+            is_cut = markets[goes_on].transform("all").to_numpy()
+            np.minimum(self._margin, gap, out=self._margin, where=is_cut)
+
+    def pairs(self) -> pd.DataFrame:
+        markets = (rows[self._is_front[rows]] for rows in self._markets)
+        found = [pair for queues in markets for pair in self._settle(queues)]
+        order, driver = np.array(found, dtype=int).reshape(-1, 2).T
+        ids = self._rows["id"].to_numpy()
+        return pd.DataFrame(
+            {
+                "minute": self._rows["minute"].to_numpy()[order],
+                "record_id": ids[order],
+                "driver_id": ids[driver],
+                "metres": _metres(self._place[order] - self._place[driver]),
+            }
+        )
+
+    def _settle(self, queues: np.ndarray) -> Iterator[tuple[int, int]]:
+        """One market's pairs of an order's and a driver's row, without a table of all distances.
+
+        Hopping from a queue to the nearest one on the other side always ends at two that are
+        nearest to each other, and their fronts belong together. They are held back if either is no
+        closer to the other than to the edge of the strip, and so is every queue that led to them.
+        """
+        spots = queues[self._is_order[queues]], queues[~self._is_order[queues]]
+        if not len(spots[1]):
+            return
+        places = [self._place[side] for side in spots]
+        fronts = [side.astype(float) for side in spots]
+        undecided: set[tuple[int, int]] = set()
+        for first in range(len(spots[0])):
+            chain = []
+            while fronts[0][first] < np.inf and (0, first) not in undecided:
+                chain = chain or [(0, first)]
+                side, here = chain[-1]
+                other = 1 - side
+                millimetres = np.floor(_metres(places[other] - places[side][here]) * 1000 + 0.5)
+                there = int((millimetres * len(self._place) + fronts[other]).argmin())
+                if fronts[other][there] == np.inf:
+                    return
+                mutual = chain[-2:-1] == [(other, there)]
+                margin = min(self._margin[spots[side][here]], self._margin[spots[other][there]])
+                exposed = millimetres[there] + 1 >= 1000 * margin
+                if (other, there) in undecided or (mutual and exposed):
+                    undecided.update(chain)
+                elif mutual:
+                    order, driver = (here, there) if side == 0 else (there, here)
+                    pair = int(fronts[0][order]), int(fronts[1][driver])
+                    fronts[0][order], fronts[1][driver] = self._behind[list(pair)]
+                    del chain[-2:]
+                    yield pair
+                else:
+                    chain.append((other, there))

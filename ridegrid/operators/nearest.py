@@ -43,7 +43,7 @@ def nearest_driver(
     radius: float = 500.0,
     max_age: int = MINUTE,
     box_capacity: int = 64,
-    pair_budget: int = 10_000_000,
+    pair_budget: int = 50_000_000,
 ) -> DataFrame:
     """One row per order: the nearest ``driver_id`` within ``radius`` metres, and the ``metres``.
 
@@ -56,13 +56,14 @@ def nearest_driver(
     orders = pin(distinct_orders(orders))
     stands = pin(_stands(pings, max_age, cube=2 * reach))
     searches = _searches(orders, reach, cube=2 * reach)
+    searches = searches.withColumn("limit", millimetres(F.lit(radius)))
     search_columns = [name for name in searches.columns if name != "parent"]
     is_crowded = F.col("size") > box_capacity
     found = [orders.select("record_id")]
     while True:
         boxes = pin(_boxes(stands))
-        visits = _worth_visiting(searches.join(boxes, ["minute", "parent"]), radius)
-        visits = pin(visits.select(*search_columns, "box", "size", "limit"))
+        visits = _worth_visiting(searches.join(boxes, ["minute", "parent"]))
+        visits = pin(visits.select(*search_columns, "box", "size"))
         if (visits.where(is_crowded).agg(F.sum("size")).first()[0] or 0) <= pair_budget:
             found.append(_candidates(visits, stands))
             break
@@ -145,10 +146,10 @@ def _boxes(stands: DataFrame) -> DataFrame:
     )
 
 
-def _worth_visiting(visits: DataFrame, radius: float) -> DataFrame:
+def _worth_visiting(visits: DataFrame) -> DataFrame:
     """Drop a box if at best it loses to what another box of the same order offers at worst.
 
-    Adds ``limit``, the millimetres beyond which the order's answer cannot lie.
+    Tightens ``limit``, the millimetres beyond which the order's answer cannot lie.
     """
     near = far = F.lit(0.0)
     for axis in AXES:
@@ -166,14 +167,19 @@ def _worth_visiting(visits: DataFrame, radius: float) -> DataFrame:
     at_best = outcome(near, -ROUNDING_SLACK_METRES, "min_driver_id")
     at_worst = F.when(holds_a_stand("surely"), outcome(far, ROUNDING_SLACK_METRES, "max_driver_id"))
     return (
-        visits.where(holds_a_stand("maybe") & (near <= (radius + SPOT_METRES) ** 2))
+        visits.where(holds_a_stand("maybe") & _within_limit(near))
         .withColumns({"at_best": at_best, "at_worst": at_worst})
         .withColumn("assured", F.min("at_worst").over(Window.partitionBy("record_id")))
         .where(F.col("assured").isNull() | (F.col("at_best") <= F.col("assured")))
-        .withColumn("limit", F.least("assured.distance", millimetres(F.lit(radius))))
+        .withColumn("limit", F.least("assured.distance", "limit"))
     )
 
 
+def _within_limit(squared_chord: Column) -> Column:
+    """A cheap first test: the straight line through the Earth is never longer than the arc."""
+    return squared_chord <= F.pow((F.col("limit") + 1) / 1000, 2)
+
+
 def _split(stands: DataFrame) -> DataFrame:
     """Move stands into parts of their box: by place or, on one spot, by driver and then by time."""
     extent = F.greatest(*[F.col(f"max_{axis}") - F.col(f"min_{axis}") for axis in AXES])
@@ -202,13 +208,12 @@ def _candidates(visits: DataFrame, stands: DataFrame) -> DataFrame:
     metres = great_circle_metres(F.col("order_lon"), F.col("order_lat"), lon, lat)
     distance = millimetres(F.col("metres"))
     candidate = F.struct(distance.alias("distance"), "driver_id", "metres")
-    # The straight line through the Earth is no longer than the arc and needs no trigonometry.
     squared_chord = sum(F.pow(F.col(axis) - F.col(f"order_{axis}"), 2) for axis in AXES)
     return (
         visits.withColumnsRenamed({axis: f"order_{axis}" for axis in AXES})
         .join(stands, list(BOX))
         .where(F.col("at").between(F.col("since"), F.col("until")))
-        .where(squared_chord <= F.pow((F.col("limit") + 1) / 1000, 2))
+        .where(_within_limit(squared_chord))
         .withColumn("metres", metres)
         .select("record_id", F.when(distance <= F.col("limit"), candidate).alias("candidate"))
     )

@@ -36,9 +36,8 @@ def parse_snapshot_lines(lines: DataFrame) -> DataFrame:
     Codes stay as written, valid or not.
     """
     is_marker = F.substring_index("file_path", "/", -1).contains("SUCCESS")
-    split = lines.where(~is_marker).withColumn(
-        "fields", F.split(F.translate("line_text", "()", ""), ",", 2)
-    )
+    bare = F.replace(F.replace("line_text", F.lit("(")), F.lit(")"))
+    split = lines.where(~is_marker).withColumn("fields", F.split(bare, ",", 2))
     fields = {"geohash_code": F.get("fields", 0), "value": to_decimal(F.get("fields", 1))}
     return (
         with_columns_once(split, fields)

@@ -2,35 +2,15 @@
 
 from __future__ import annotations
 
-import tempfile
-import zipfile
 from collections.abc import Callable, Sequence
-from pathlib import Path
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 
+import ridegrid
 from ridegrid.session import task_count
 
-_PACKAGE = Path(__file__).resolve().parents[1]
-_ARCHIVE = f"{_PACKAGE.name}-code.zip"
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Let Python workers import this package even where it is not installed.
-
-    The archive only has to be readable here; Spark itself hands it to the executors. A package
-    that was submitted as an archive in the first place is on its way already.
-    """
-    context = spark.sparkContext
-    if not _PACKAGE.is_dir() or any(name.endswith(_ARCHIVE) for name in context.listFiles):
-        return
-    archive = Path(tempfile.mkdtemp(prefix="ridegrid-code-")) / _ARCHIVE
-    with zipfile.ZipFile(archive, "w", strict_timestamps=False) as bundle:
-        for source in _PACKAGE.rglob("*.py"):
-            bundle.write(source, source.relative_to(_PACKAGE.parent))
-    context.addPyFile(str(archive))
-
 
 def apply_per_group(
     rows: DataFrame,
@@ -38,8 +18,11 @@ def apply_per_group(
     function: Callable[[pd.DataFrame], pd.DataFrame],
     schema: str,
 ) -> DataFrame:
-    """``applyInPandas`` for a function of this package. The keys must bound the group's size."""
-    ship_package(rows.sparkSession)
+    """``applyInPandas`` for a function of this package. The keys must bound the group's size.
+
+    The function travels with its code, so the package need not be installed on the executors.
+    """
+    cloudpickle.register_pickle_by_value(ridegrid)
     # A fixed count stops adaptive execution from merging groups that are small but costly.
     tasks = task_count(rows.sparkSession)
     return rows.repartition(tasks, *keys).groupBy(*keys).applyInPandas(function, schema)

@@ -1,4 +1,4 @@
-"""Estimates, forecasts and clusterings. Their results are judged by quality, not stated in SQL.
+"""Estimates, forecasts and clusterings. They are tested for accuracy, since SQL cannot state them.
 
 A model and its held-out scores are kept in a new folder below the cluster's shared folder, whose
 path is logged.

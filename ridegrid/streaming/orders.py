@@ -46,7 +46,7 @@ def start_unserved_orders(
         )
     )
 
-    def judge(closed: DataFrame, number: int) -> None:
+    def flag_unserved(closed: DataFrame, number: int) -> None:
         orders = closed.where(F.col("order").isNotNull()).select("window", "cell", "order.*")
         sightings = closed.where(F.col("order").isNull()).drop("order")
         at = F.col("at")
@@ -58,7 +58,7 @@ def start_unserved_orders(
         )
         table.write(name_cells(unserved), number)
 
-    return handle_batches(closed_windows, out, judge, table.read)
+    return handle_batches(closed_windows, out, flag_unserved, table.read)
 
 
 def start_demand_spikes(

@@ -17,7 +17,7 @@ from ridegrid.sources.replay import Replay
 from ridegrid.sources.snapshot_folders import event_stream
 from ridegrid.sources.warehouse import read_table
 from ridegrid.streaming import deliveries, drivers, metrics, orders, service, snapshot_watch
-from tests.building import OPENING, OPENING_MS, arrow_table, message, order, ping
+from tests.building import OPENING, OPENING_MS, arrow_table, message, order, ping, write_tables
 from tests.comparing import assert_matches_sql, assert_same_rows, lines_in
 from tests.crashing import play_with_crashes
 
@@ -138,6 +138,14 @@ def test_a_wrong_clock_is_set_aside_and_costs_nobody_else_a_ping(spark, tmp_path
         assert_same_rows(aside.select("driver_id", "reason"), expected)
 
 
+def test_a_live_table_can_be_backfilled_from_the_archive(spark, tmp_path):
+    archive = write_tables(tmp_path / "tables", ping_messages=WINDOW_PINGS)
+    arguments = ["congestion-table", f"archive://{archive}", "driver_car", f"{tmp_path}/out"]
+    run(spark, parse_arguments(arguments))
+    stored = spark.read.parquet(f"{tmp_path}/out/table").drop("window_start", "period")
+    assert_same_rows(stored, [("dr5rud", 2, 2 / 3), ("dr5ruf", 1, 0.5)])
+
+
 def test_from_messages_through_snapshot_folders_to_drawn_maps(spark, tmp_path):
     inbox, site, events, draw = (tmp_path / name for name in ("in", "a site", "events", "draw"))
     ignored = message(f"9,0,0,{OPENING_MS}", topic="driver_bus")
