@@ -26,7 +26,6 @@ from ridegrid.queries import (
 )
 from ridegrid.session import build_session
 from ridegrid.sources import brokers
-from ridegrid.sources.replay import Replay
 from ridegrid.sources.snapshot_folders import event_stream, marker_events
 from ridegrid.streaming.metrics import start_congestion_stream, start_ratio_stream
 from ridegrid.streaming.running import RunningJob

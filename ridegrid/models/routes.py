@@ -5,20 +5,22 @@ between two cells that drivers cross far more often than their straight lines wo
 preferred road; one that they cross far less often is a barrier. A trip is then taken to follow the
 cheapest way between its end cells, where roads are cheap and barriers dear. Among equally cheap
 ways it keeps closest to its straight line, so without evidence the result is the line itself.
+
+The tracks also show where driving is slow, and slow cells get more of the trip's time.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridegrid.functions.clock import floor_div
 from ridegrid.functions.grid import CELLS
 from ridegrid.operators.covers import exact_cover
 from ridegrid.operators.flows import CORRIDOR
-from ridegrid.operators.tracks import is_driven
+from ridegrid.operators.tracks import STANDSTILL_SPEED, is_driven
 from ridegrid.operators.trips import COORDINATE_FIELDS, filter_bbox, with_ends
 from ridegrid.parameters import TOWN, Box
 from ridegrid.plans.blocks import EDGE_STEPS
@@ -72,6 +74,21 @@ def learn_tolls(
     )
 
 
+def learn_paces(tracks: DataFrame, prior_metres: float = 5_000.0) -> DataFrame:
+    """Each cell's ``pace``: the time that moving drivers need per metre there, against the town's.
+
+    A cell's own figure counts half once ``prior_metres`` were driven in it.
+    """
+    driven = pin(
+        tracks.where(is_driven() & (F.col("speed") >= STANDSTILL_SPEED))
+        .groupBy("cell")
+        .agg(F.sum("step_seconds").alias("seconds"), F.sum("step_metres").alias("metres"))
+    )
+    town_speed = driven.agg(F.sum("metres") / F.sum("seconds")).scalar()
+    pace = (F.col("seconds") * town_speed + prior_metres) / (F.col("metres") + prior_metres)
+    return driven.select("cell", pace.alias("pace"))
+
+
 def infer_routes(corridors: DataFrame, tolls: DataFrame) -> DataFrame:
     """For distinct corridors, the ``cells`` of the cheapest way in driving order.
 
@@ -105,14 +122,20 @@ def infer_routes(corridors: DataFrame, tolls: DataFrame) -> DataFrame:
     return apply_per_group(work, ["block"], _route_block, schema)
 
 
-def routed_cell_times(trips: DataFrame, tolls: DataFrame) -> DataFrame:
-    """One row per trip and ``step`` of its inferred route, with an even share of its duration."""
+def routed_cell_times(trips: DataFrame, tolls: DataFrame, paces: DataFrame) -> DataFrame:
+    """One row per trip and ``step`` of its inferred route, with its ``block_time`` in that cell.
+
+    The duration is split in proportion to the cells' paces; a cell without one counts as average.
+    """
     journeys = pin(with_ends(trips).select("trip_id", "duration", *CORRIDOR))
-    routes = pin(infer_routes(journeys.select(*CORRIDOR).distinct(), tolls))
-    return lookup(journeys, routes, CORRIDOR).select(
-        "trip_id",
-        F.posexplode("cells").alias("step", "cell"),
-        (F.col("duration") / F.size("cells")).alias("block_time"),
+    routes = infer_routes(journeys.select(*CORRIDOR).distinct(), tolls)
+    steps = routes.select(*CORRIDOR, F.posexplode("cells").alias("step", "cell"))
+    pace = F.coalesce("pace", F.lit(1.0))
+    share = pace / F.sum(pace).over(Window.partitionBy(*CORRIDOR))
+    paced = lookup(steps, pin(paces), ["cell"], "left")
+    shares = pin(paced.select(*steps.columns, share.alias("share")))
+    return lookup(journeys, shares, CORRIDOR).select(
+        "trip_id", "step", "cell", (F.col("duration") * F.col("share")).alias("block_time")
     )
 
 

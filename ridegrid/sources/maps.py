@@ -52,7 +52,7 @@ class LiveMaps:
         )
 
     def publish(self, layers: DataFrame, number: int) -> None:
-        """Publish layers tagged with ``map_name``; ``number`` as in ``AppendTable.write``."""
+        """Publish layers tagged with ``map_name``; ``number`` as in ``StoredTable.write``."""
         layers = layers.hint("rebalance", "map_name")
         drawn = F.when(F.col("opacity").isNotNull(), F.col("statement")).otherwise("")
         self.statements.write(overlay_text(layers).withColumn("statement", drawn), number)

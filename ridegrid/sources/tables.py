@@ -9,6 +9,7 @@ has one writer at a time, which removes its own commits some time after they are
 from __future__ import annotations
 
 import time
+from abc import ABC, abstractmethod
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,8 +30,8 @@ def _number(commit: str) -> int:
     return int(commit.removeprefix(_PREFIX).split("-")[0])
 
 
-class AppendTable:
-    """A table that holds the rows of all its commits."""
+class StoredTable(ABC):
+    """A folder of commits with a fixed schema, optionally partitioned by one of its columns."""
 
     def __init__(
         self,
@@ -58,6 +59,7 @@ class AppendTable:
         return [self._folder / name for name in self._current(self.commits())]
 
     def read(self, spark: SparkSession | None = None) -> DataFrame:
+        """The current rows. A micro-batch has a session of its own, which it passes here."""
         spark, folders = spark or self._spark, self.folders()
         if not folders:
             return empty_frame(spark, self._schema)
@@ -91,18 +93,26 @@ class AppendTable:
                 self._folder.discard(name)
                 del self._superseded_at[name]
 
+    @abstractmethod
+    def _current(self, commits: list[str]) -> list[str]:
+        """The commits, or partitions of commits, that make up the table."""
+
+
+class AppendTable(StoredTable):
+    """A table that holds the rows of all its commits."""
+
     def _current(self, commits: list[str]) -> list[str]:
         return commits
 
 
-class ReplaceTable(AppendTable):
+class ReplaceTable(StoredTable):
     """A table that holds the rows of its newest commit only."""
 
     def _current(self, commits: list[str]) -> list[str]:
         return commits[-1:]
 
 
-class MergeTable(AppendTable):
+class MergeTable(StoredTable):
     """A partitioned table in which a commit replaces just the partitions it has rows for."""
 
     def merge(

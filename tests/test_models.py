@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from datetime import date
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -278,15 +279,29 @@ def test_routes_follow_the_road_and_else_the_straight_line(spark, tmp_path):
     data_dir = write_tables(tmp_path, ping_messages=pings, taxi_trips=trips)
 
     tolls = routes.learn_tolls(inputs.tracks(spark, data_dir))
+    even_paces = frame(spark, "cell bigint, pace double", [])
     straight = [(0, -21), (1, -21), (1, -20), (2, -20)]
     assert_same_rows(
-        routes.routed_cell_times(inputs.clean_trips(spark, data_dir), tolls),
+        routes.routed_cell_times(inputs.clean_trips(spark, data_dir), tolls, even_paces),
         [(by_road[0], step, cell(*place), 60.0) for step, place in enumerate(road[::-1])]
         + [(unknown[0], step, cell(*place), 150.0) for step, place in enumerate(straight)]
         + [(round_trip[0], 0, cell(5, 5), 600.0)],
     )
 
 
+def test_a_cell_in_which_drivers_are_slow_gets_more_of_a_trip_s_time(spark, tmp_path):
+    seconds_per_tenth = [10] * 10 + [30] * 10 + [10] * 10
+    pings = [
+        ping(driver, spot((step + 0.5) / 10, 0.5), at)
+        for driver in range(200)
+        for step, at in enumerate(accumulate(seconds_per_tenth))
+    ]
+    trips = [trip(spot(0.5, 0.5), spot(2.5, 0.5), seconds=500)]
+    data_dir = write_tables(tmp_path, ping_messages=pings, taxi_trips=trips)
+    steps = learned.route_inference(spark, data_dir).orderBy("step").collect()
+    assert [row.block_time for row in steps] == pytest.approx([100, 300, 100], rel=0.05)
+
+
 def test_routes_overlap_the_legs_of_held_out_drivers(spark, medium):
     tracks, held_out = inputs.tracks(spark, medium), F.col("driver_id") % 5 == 0
     legs = (
