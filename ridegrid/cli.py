@@ -79,7 +79,9 @@ def build_parser() -> argparse.ArgumentParser:
         job.add_argument("source", help=sources)
         job.add_argument("topics", help="comma-separated driver topics")
         job.add_argument("out", help="output folder; use the same one again to resume")
-        job.add_argument("--once", action="store_true", help="stop after what has arrived")
+        pace = job.add_mutually_exclusive_group()
+        pace.add_argument("--once", action="store_true", help="stop after what has arrived")
+        pace.add_argument("--wall-clock", action="store_true", help="close windows on silent feeds")
 
     job = jobs.add_parser("map-refresh", help="redraw each site's maps from its newest snapshots")
     job.add_argument("watch", help="folder in which file events arrive as Parquet")
@@ -112,6 +114,8 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
             options.slots = [Slot.parse(slot).text for slot in options.slots.split(",")]
         if "topics" in options:
             parse_topics(options.topics)
+            if options.wall_clock and options.source.startswith(ARCHIVE_SCHEME):
+                raise ValueError("an archive runs on its own time, not on the wall clock")
     except ValueError as error:
         parser.error(str(error))
     return options
@@ -155,10 +159,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("ridegrid").setLevel(logging.INFO)
-    run(build_session(f"ridegrid {options.job}"), options)
+    try:
+        run(build_session(f"ridegrid {options.job}"), options)
+    except FileExistsError as error:
+        raise SystemExit(f"ridegrid: {error}") from error
 
 
 def _start(source: brokers.MessageSource, options: argparse.Namespace) -> RunningJob:
+    if options.wall_clock:
+        source = brokers.WallClocked(source)
     if options.job == "live-metrics":
         return start_live_metrics(source, options.topics, options.out)
     if options.job == "live-map":

@@ -26,6 +26,7 @@ TOWN_KM_PER_DEGREE = (84.3, 111.2)
 
 BINS_PER_DEVIATION = 64
 POINTS_PER_TASK = 250_000
+FEWEST_TASKS = 4
 CENTRE_DIGITS = 9
 
 # Data with little structure has many poor solutions, so it gets more tries than data in which the
@@ -114,7 +115,7 @@ def _fit(points: DataFrame, scales: Scales, clusters: int) -> list[Centre]:
     features = F.array(*[F.col(name) * scale for name, scale in scales.items()]).alias("features")
     laid_out = pin(
         points.select(features, "weight")
-        .repartition(math.ceil(size / POINTS_PER_TASK), "features")
+        .repartition(max(size // POINTS_PER_TASK, FEWEST_TASKS), "features")
         .sortWithinPartitions("features", "weight")
         .withColumn("features", array_to_vector("features"))
     )

@@ -6,6 +6,7 @@ from datetime import datetime
 from itertools import product
 
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, Window
@@ -93,23 +94,13 @@ def train_shortage_model(
 
 
 def _scores(predicted: DataFrame, training_share: float | None) -> DataFrame:
-    """The area under the ROC curve, from a fixed number of score bins, and squared errors."""
-    label = F.col("short_next").cast("double")
-    hits, misses = F.col("hits"), F.col("misses")
-    rows, ordered_pairs = F.sum(hits + misses), F.sum(hits * F.col("outranked"))
-    return (
-        predicted.groupBy(F.floor(F.col("probability") * SCORE_BINS).alias("bin"))
-        .agg(
-            F.sum(label).alias("hits"),
-            F.sum(1 - label).alias("misses"),
-            F.sum((label - F.col("probability")) ** 2).alias("model_error"),
-            F.sum((label - F.lit(training_share)) ** 2).alias("baseline_error"),
-        )
-        .withColumn("outranked", F.sum(misses).over(Window.orderBy("bin")) - misses / 2)
-        .agg(
-            rows.cast("bigint").alias("held_out_rows"),
-            F.try_divide(ordered_pairs, F.sum(hits) * F.sum(misses)).alias("auc"),
-            (F.sum("model_error") / rows).alias("model_mse"),
-            (F.sum("baseline_error") / rows).alias("baseline_mse"),
-        )
+    """The area under the ROC curve, and the squared error against always answering the share."""
+    labelled = predicted.withColumn("label", F.col("short_next").cast("double"))
+    ranking = BinaryClassificationEvaluator(rawPredictionCol="probability", numBins=SCORE_BINS)
+    label = F.col("label")
+    return labelled.agg(
+        F.count("*").alias("held_out_rows"),
+        F.when(F.min(label) < F.max(label), ranking.evaluate(labelled)).alias("auc"),
+        F.avg((label - F.col("probability")) ** 2).alias("model_mse"),
+        F.avg((label - F.lit(training_share)) ** 2).alias("baseline_mse"),
     )

@@ -36,8 +36,8 @@ def lookup(
 ) -> DataFrame:
     """Join ``table`` to ``facts`` without sending all facts of a hot key to one task.
 
-    A table that measures small is broadcast. With a larger one, the facts are first counted per key.
-    Those of each hot key are salted over as many tasks as they would fill, and only that key's
+    A table that measures small is broadcast. With a larger one, the facts are first counted per
+    key. Those of each hot key are salted over as many tasks as they would fill, and only that key's
     rows of the table are copied.
 
     Measuring runs ``table`` once, so pass one that is pinned or cheap, or pass the outcome of an

@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ridegrid.jobs.feed_check import check_feeds
 from ridegrid.operators import areas, cells, live, messages, supply
 from ridegrid.operators.cells import name_cells
 from ridegrid.plans.lineage import new_work_folder
@@ -90,10 +91,8 @@ def cell_congestion_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the malformed messages, and report each topic's health per ten minutes."""
     pings = read_table(spark, data_dir, "ping_messages")
-    feeds = messages.read_feeds(pings, read_table(spark, data_dir, "order_messages"))
-    malformed = feeds.where(~F.col("valid")).select("feed", *pings.columns)
-    malformed.write.partitionBy("feed").parquet(new_work_folder(spark, "malformed-messages"))
-    return messages.feed_health(feeds)
+    orders = read_table(spark, data_dir, "order_messages")
+    return check_feeds(pings, orders, new_work_folder(spark, "malformed-messages"))
 
 
 def area_supply_demand(spark: SparkSession, data_dir: str) -> DataFrame:

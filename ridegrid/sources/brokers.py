@@ -91,3 +91,20 @@ class Inbox:
 
     def messages(self, feed: str, topics: Sequence[str]) -> DataFrame:
         return self.stream(feed).where(F.col("topic").isin(*topics) | ~is_message())
+
+
+@dataclass(frozen=True)
+class WallClocked:
+    """Another source plus a heartbeat every second, so that windows close on a silent feed too.
+
+    Use it only if messages are stamped when they reach the broker and each micro-batch takes all
+    that is waiting. Otherwise the clock could overtake messages, and they would count as late.
+    """
+
+    source: MessageSource
+
+    def messages(self, feed: str, topics: Sequence[str]) -> DataFrame:
+        messages = self.source.messages(feed, topics)
+        ticks = messages.sparkSession.readStream.format("rate").option("numPartitions", 1).load()
+        heartbeats = ticks.select(F.col("timestamp").alias("record_ts"))
+        return messages.unionByName(heartbeats, allowMissingColumns=True)

@@ -41,7 +41,11 @@ def read_trip_files(spark: SparkSession, path: str) -> TripFiles:
 
 def parse_trip_lines(lines: DataFrame) -> TripFiles:
     """Read files that are stored as rows of ``file_name``, ``line_no`` and ``line_text``."""
-    return _pick_columns(lines, _headers(lines), F.col("line_no") > F.col("header_no"))
+    line_no = F.col("line_no")
+    first_lines = lines.groupBy("file_name").agg(F.min(line_no).alias("line_no"))
+    # This bound, usually 1, reaches the scan, so finding the headers skips nearly all the text.
+    early = lines.where(line_no <= F.lit(first_lines.agg(F.max(line_no)).first()[0]))
+    return _pick_columns(lines, _headers(early), line_no > F.col("header_no"))
 
 
 def _headers(lines: DataFrame) -> DataFrame:

@@ -113,6 +113,7 @@ def test_each_slot_gets_its_own_folder(spark, trips_csv, tmp_path):
         ["congestion-map", "in", *DAY, "0", "out"],
         ["slot-maps", "in", *DAY, "rush", "150", "out"],
         ["live-metrics", "inbox", ",", "out"],
+        ["live-metrics", "archive://tables", "driver_car", "out", "--wall-clock"],
         ["query", "unknown", "in", "out"],
     ],
 )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from ridegrid.cli import parse_arguments, run
 from ridegrid.parameters import DRIVER_TOPICS
 from ridegrid.queries import congestion_sql, inputs, maps_sql, snapshots_sql, streams_sql
-from ridegrid.sources.brokers import ORDERS, PINGS, Inbox
+from ridegrid.sources.brokers import ORDERS, PINGS, Inbox, WallClocked, order_stream, ping_stream
 from ridegrid.sources.replay import Replay
 from ridegrid.sources.snapshot_folders import event_stream
 from ridegrid.sources.warehouse import read_table
@@ -116,6 +117,17 @@ def test_a_window_waits_for_the_slower_feed_and_bad_messages_are_counted(spark,
     assert (tmp_path / "out" / "table" / f"period={OPENING_MS // 1000}").is_dir()
 
 
+def test_the_wall_clock_closes_windows_while_a_feed_is_silent(spark, tmp_path):
+    source = WallClocked(Inbox(spark, str(tmp_path / "inbox")))
+    drop(tmp_path / "inbox", "1", pings=WINDOW_PINGS)
+    streams = ping_stream(source), order_stream(source)
+    with metrics.start_ratio_stream(*streams, f"{tmp_path}/out") as job:
+        deadline = time.monotonic() + 120
+        while job.read().isEmpty() and time.monotonic() < deadline:
+            job.queries[0].awaitTermination(1)
+    assert_same_rows(job.read().select("geohash_code", "supply"), [("dr5rud", 5), ("dr5ruf", 2)])
+
+
 def test_a_wrong_clock_is_set_aside_and_costs_nobody_else_a_ping(spark, tmp_path):
     stream = Inbox(spark, str(tmp_path / "inbox")).stream(PINGS)
     drops = [

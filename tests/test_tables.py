@@ -7,6 +7,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from ridegrid.jobs.feed_check import check_feeds
 from ridegrid.jobs.snapshot_history import SnapshotHistory
 from ridegrid.jobs.trip_tables import CleanTrips, DailyCongestion, MergedTrips, quarantine_trips
 from ridegrid.operators.snapshots import announced_snapshots
@@ -20,7 +21,7 @@ from ridegrid.session import overriding
 from ridegrid.sources.files import Folder
 from ridegrid.sources.tables import GRACE_SETTING, AppendTable, MergeTable, ReplaceTable
 from ridegrid.sources.warehouse import read_table
-from tests.building import frame
+from tests.building import frame, message
 from tests.comparing import assert_matches_sql, assert_same_rows, run_sql
 
 SCHEMA = "value bigint, part bigint"
@@ -109,3 +110,12 @@ def test_the_quarantine_holds_exactly_the_raw_trips_without_cells(spark, tables,
     quarantine_trips(raw, f"{tmp_path}/rejects")
     unused = raw.join(inputs.cell_times(spark, tables), "trip_id", "left_anti")
     assert_same_rows(spark.read.parquet(f"{tmp_path}/rejects").drop("verdict"), unused)
+
+
+def test_malformed_messages_are_quarantined_as_they_came(spark, tmp_path):
+    # Made-up messages: the second is a good order but too short for a ping.
+    raw = frame(spark, "ping_messages", [message(text) for text in ("1,2,3,4", "1,2,3", None)])
+    health = check_feeds(raw, raw, f"{tmp_path}/malformed")
+    assert_same_rows(health.select("feed", "malformed"), [("pings", 2), ("orders", 1)])
+    kept = spark.read.parquet(f"{tmp_path}/malformed").select("feed", "msg_value")
+    assert_same_rows(kept, [("pings", "1,2,3"), ("pings", None), ("orders", None)])
