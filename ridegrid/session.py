@@ -18,22 +18,12 @@ STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
-STATE_STORE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
 
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. The master and the sizes come from ``spark-submit`` or ``settings``."""
     chosen = {**STARTUP_SETTINGS, **(settings or {})}
-    spark = SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
-    for key, value in STATE_STORE_DEFAULTS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-    return spark
+    return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
 
 
 def is_local(spark: SparkSession) -> bool:

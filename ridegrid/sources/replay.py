@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridegrid.functions.clock import DAY
+from ridegrid.functions.clock import DAY, MINUTE, window_start
 from ridegrid.plans.lineage import new_work_folder
 from ridegrid.session import task_count
 from ridegrid.sources.brokers import Inbox
@@ -65,7 +65,8 @@ class Replay:
     @classmethod
     def of_messages(cls, slices: int = 2, **feeds: DataFrame) -> Replay:
         """Broker messages in order of arrival. A heartbeat at the end closes the last windows."""
-        return cls(feeds, F.unix_seconds("record_ts"), slices, closing_heartbeat=True)
+        minute = F.unix_seconds(window_start("record_ts", MINUTE))
+        return cls(feeds, minute, slices, closing_heartbeat=True)
 
     @classmethod
     def of_deliveries(cls, trips: DataFrame, slices: int = 3) -> Replay:

@@ -79,8 +79,7 @@ def start_demand_spikes(
     is_current = F.unix_seconds("record_ts") >= start
     demand, earlier = F.col("demand"), F.col("earlier")
     counts = (
-        assign_cells(arriving_orders(order_messages))
-        .withColumn("window", span)
+        assign_cells(arriving_orders(order_messages).withColumn("window", span))
         .groupBy("window", "cell")
         .agg(F.count_if(is_current).alias("demand"), F.count_if(~is_current).alias("earlier"))
         .where(demand > 0)

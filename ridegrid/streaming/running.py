@@ -21,6 +21,15 @@ from ridegrid.sources.files import join_path
 # The pause between micro-batches, such as "1 minute". By default they follow each other at once.
 TRIGGER_SETTING = "spark.ridegrid.triggerInterval"
 
+# Unless the session says otherwise, state lives in RocksDB, where it need not fit in the heap.
+STATE_STORE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 @dataclass(frozen=True)
 class RunningJob:
@@ -101,5 +110,6 @@ def handle_batches(
 def _start(spark: SparkSession, sink: DataStreamWriter, out: str) -> StreamingQuery:
     checkpoint = join_path(require_path(out, "output folder"), "_checkpoint")
     pause = spark.conf.get(TRIGGER_SETTING, "0 seconds")
-    with overriding(spark, fixed_tasks(spark)):
+    state_store = {key: spark.conf.get(key, value) for key, value in STATE_STORE_DEFAULTS.items()}
+    with overriding(spark, state_store | fixed_tasks(spark)):
         return sink.option("checkpointLocation", checkpoint).trigger(processingTime=pause).start()

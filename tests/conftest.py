@@ -23,6 +23,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         # Not UTC on purpose: no result may depend on the session's zone.
         "spark.sql.session.timeZone": "America/St_Johns",
+        "spark.sql.codegen.fallback": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
     }
