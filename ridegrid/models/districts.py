@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ridegrid.functions.grid import CELLS, DISTRICTS
 from ridegrid.operators.trips import with_ends
 from ridegrid.plans.joins import fits_broadcast, lookup
-from ridegrid.plans.lineage import pin
+from ridegrid.plans.lineage import pin, pin_measured
 
 MOVING_SHARE = 0.8
 SMALLEST_MOVING_SHARE = 0.1
@@ -78,7 +78,7 @@ class _Division:
 
     def __init__(self, links: DataFrame, total: int, members: DataFrame, small: bool) -> None:
         self._links, self._total, self._small = links, total, small
-        self.members = pin(members)
+        self.members = pin_measured(members)
         far_ends = self.members.select(F.col("cell").alias("other"), F.col("district").alias("to"))
         self._ties = pin(
             self._lookup(self._lookup(links, self.members, "cell"), far_ends, "other")

@@ -3,6 +3,8 @@
 Such a *market* is usually tiny and is settled inside one task. One that is too large for that is
 first shrunk over many tasks, in ways that leave its outcome unchanged:
 
+- If each side stands on a single spot, as devices without a position do, all distances are equal
+  and both sides are simply lined up by id.
 - If one side is small, the other is dealt into heats, each of which meets the whole small side.
   Whoever finds no partner in a heat would find none against even more rivals, and drops out.
 - Otherwise it is cut into strips. Each strip keeps the pairs that nobody outside it could break up,
@@ -17,19 +19,23 @@ from itertools import cycle
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridegrid.functions.clock import MINUTE, truncating_div, window_start
-from ridegrid.functions.sphere import EARTH_RADIUS_METRES, cartesian, on_earth
+from ridegrid.functions.sphere import EARTH_RADIUS_METRES, arc_metres, cartesian, on_earth
 from ridegrid.operators.cells import assign_cells
 from ridegrid.operators.live import DEMAND, SUPPLY, supply_demand_union
 from ridegrid.operators.supply import distinct_orders, last_positions
 from ridegrid.plans.joins import fits_broadcast, lookup
-from ridegrid.plans.lineage import pin
+from ridegrid.plans.lineage import pin, pin_measured
+from ridegrid.plans.ordered import with_rank
 from ridegrid.plans.workers import apply_per_group
 
 MARKET = ("minute", "cell")
+SMALL_SIDE_SHARE = 1 / 4
+MIN_STRIP_PROGRESS = 1 / 8
+
 _POINT = (*MARKET, "side", "id", "x", "y", "z")
 _PAIR_SCHEMA = "minute bigint, record_id bigint, driver_id bigint, metres double"
 
@@ -61,39 +67,79 @@ def match_orders(pings: DataFrame, orders: DataFrame, task_points: int = 8192) -
 
 def _pair_in_passes(points: DataFrame, task_points: int) -> Iterator[DataFrame]:
     bundle = F.pmod(F.xxhash64(*MARKET), F.lit(points.count() // task_points + 1))
-    is_two_sided = F.col("pairs_due") > 0
     for axis in cycle("xyz"):
-        large = pin(_markets(points, axis).where(F.col("size") > task_points))
+        large = pin(_large_markets(points, axis, task_points))
         small = fits_broadcast(large)
         whole = lookup(points, large.select(*MARKET), MARKET, "left_anti", small)
         yield _pair_bundles(whole.withColumn("bundle", bundle))
-        if large.where(is_two_sided).isEmpty():
+
+        large = large.where(F.col("pairs_due") > 0)
+        pairs_due = dict(large.groupBy("method").sum("pairs_due").collect())
+        crowds = {
+            method: lookup(points, large.where(F.col("method") == method), MARKET, small=small)
+            for method in pairs_due
+        }
+        remaining = []
+        if "line up" in crowds:
+            yield _line_up(crowds["line up"])
+        if "heats" in crowds:
+            trial_pairs = _pair_bundles(_deal_heats(crowds["heats"], task_points))
+            remaining.append(_join_pairs(crowds["heats"], trial_pairs, "left_semi"))
+        if "strips" in crowds:
+            strips = _cut_strips(crowds["strips"], axis, task_points)
+            pairs = pin(_pair_bundles(strips, axis))
+            yield pairs
+            remaining.append(_join_pairs(strips, pairs, "left_anti"))
+            if pairs.count() < MIN_STRIP_PROGRESS * pairs_due["strips"]:
+                # Partners lie farther apart than a strip is wide; only wider strips can join them.
+                task_points *= 2
+        if not remaining:
             return
+        points = pin_measured(reduce(DataFrame.union, remaining))
 
-        crowded = lookup(points, large.where(is_two_sided), MARKET, small=small)
-        is_lopsided = F.col("pairs_due") * 4 <= task_points
-        heats = _deal_heats(crowded.where(is_lopsided), task_points)
-        strips = _cut_strips(crowded.where(~is_lopsided), axis, task_points)
-        pairs = pin(_pair_bundles(strips, axis))
-        yield pairs
 
-        shortlisted = _join_pairs(crowded.where(is_lopsided), _pair_bundles(heats), "left_semi")
-        points = pin(shortlisted.union(_join_pairs(strips, pairs, "left_anti")))
-        if pairs.count() * 8 < (large.where(~is_lopsided).agg(F.sum("pairs_due")).first()[0] or 0):
-            # Partners lie farther apart than a strip is wide, so only wider strips can join them.
-            task_points *= 2
+def _large_markets(points: DataFrame, axis: str, task_points: int) -> DataFrame:
+    """The markets too large for a task, each with the ``method`` for it and what that needs."""
+    rank = F.struct(axis, "side", "id")
+    is_driver, is_order = F.col("side") == SUPPLY, F.col("side") == DEMAND
+    drivers, orders = F.count_if(is_driver), F.count_if(is_order)
 
+    def on_one_spot(side: Column) -> Column:
+        spot = F.when(side, F.struct("x", "y", "z"))
+        return F.min(spot) == F.max(spot)
 
-def _markets(points: DataFrame, axis: str) -> DataFrame:
-    """Each market's size, the pairs it will yield, and its first and last point along an axis."""
-    rank = F.struct(axis, "side", "id")
-    sides = [F.count_if(F.col("side") == side) for side in (SUPPLY, DEMAND)]
-    return points.groupBy(*MARKET).agg(
-        F.count("*").alias("size"),
-        F.least(*sides).alias("pairs_due"),
-        F.min(rank).alias("lowest"),
-        F.max(rank).alias("highest"),
-        (sides[SUPPLY] > sides[DEMAND]).alias("few_orders"),
+    method = (
+        F.when(on_one_spot(is_driver) & on_one_spot(is_order), "line up")
+        .when(F.least(drivers, orders) <= SMALL_SIDE_SHARE * task_points, "heats")
+        .otherwise("strips")
+    )
+    sizes = points.groupBy(*MARKET).agg(F.count("*").alias("size"))
+    return (
+        lookup(points, pin(sizes.where(F.col("size") > task_points)), MARKET)
+        .groupBy(*MARKET, "size")
+        .agg(
+            method.alias("method"),
+            F.least(drivers, orders).alias("pairs_due"),
+            (drivers > orders).alias("few_orders"),
+            F.min(rank).alias("lowest"),
+            F.max(rank).alias("highest"),
+        )
+    )
+
+
+def _line_up(points: DataFrame) -> DataFrame:
+    """Pair the first order by id with the first driver, the second with the second, and so on."""
+    ranked = with_rank(points.select(*_POINT), [*MARKET, "side"], "id")
+    orders, drivers = (
+        ranked.where(F.col("side") == side).select(*MARKET, "rank", F.struct(*_POINT).alias(name))
+        for side, name in ((DEMAND, "rider"), (SUPPLY, "driver"))
+    )
+    chord = F.sqrt(sum((F.col("rider")[axis] - F.col("driver")[axis]) ** 2 for axis in "xyz"))
+    return orders.join(drivers, [*MARKET, "rank"]).select(
+        "minute",
+        F.col("rider.id").alias("record_id"),
+        F.col("driver.id").alias("driver_id"),
+        arc_metres(chord).alias("metres"),
     )
 
 

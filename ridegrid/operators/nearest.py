@@ -26,7 +26,7 @@ from ridegrid.functions.sphere import (
 from ridegrid.operators.supply import distinct_orders
 from ridegrid.operators.tracks import STRETCH_MS, track_points
 from ridegrid.plans.joins import fits_broadcast, lookup
-from ridegrid.plans.lineage import pin
+from ridegrid.plans.lineage import pin, pin_measured
 from ridegrid.plans.ordered import with_previous
 
 AXES = ("x", "y", "z")
@@ -61,7 +61,7 @@ def nearest_driver(
     is_crowded = F.col("size") > box_capacity
     found = [orders.select("record_id")]
     while True:
-        boxes = pin(_boxes(stands))
+        boxes = pin_measured(_boxes(stands))
         visits = _worth_visiting(searches.join(boxes, ["minute", "parent"]))
         visits = pin(visits.select(*search_columns, "box", "size"))
         if (visits.where(is_crowded).agg(F.sum("size")).first()[0] or 0) <= pair_budget:

@@ -25,7 +25,7 @@ from ridegrid.plans.blocks import (
     with_component,
 )
 from ridegrid.plans.joins import lookup
-from ridegrid.plans.lineage import pin
+from ridegrid.plans.lineage import pin, pin_measured
 
 
 def hot_spots(congestion: DataFrame, critical_z: float = 1.96) -> DataFrame:
@@ -146,7 +146,7 @@ def pickup_hotspots(trips: DataFrame) -> DataFrame:
     )
     while True:
         onward = pointers.select("bin_code", "peak_code").toDF("peak_code", "beyond")
-        pointers = pin(
+        pointers = pin_measured(
             pointers.join(onward, "peak_code").select(
                 "bin_code",
                 "pickups",

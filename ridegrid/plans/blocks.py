@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ridegrid.functions.clock import floor_div
 from ridegrid.functions.grid import CELLS
-from ridegrid.plans.lineage import pin
+from ridegrid.plans.lineage import pin, pin_measured
 from ridegrid.plans.workers import apply_per_group
 
 BLOCK = 32
@@ -108,7 +108,7 @@ def with_component(cells: DataFrame, step: Column | None = None) -> DataFrame:
             _merge_linked,
             "old bigint, new bigint",
         )
-        merged = pin(merged)
+        merged = pin_measured(merged)
         labelled = _relabel(labelled, "component", merged)
         crossing = _relabel(_relabel(links.where(~within), "low", merged), "high", merged)
         links = pin(crossing.distinct())

@@ -12,6 +12,8 @@ from ridegrid.session import ADAPTIVE_EXECUTION, fixed_tasks, is_local, overridi
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_ADAPT_CACHED_PLANS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every machine of the cluster can reach.
@@ -41,6 +43,22 @@ def pin(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def pin_measured(frame: DataFrame) -> DataFrame:
+    """``pin`` a result that a loop joins back into its own input.
+
+    A checkpoint inherits Catalyst's size estimate, which for a join is the product of both sides.
+    In a loop that number squares with every pass, until merely computing with it stalls planning.
+    Going through the cache replaces the estimate by the measured size.
+    """
+    with overriding(frame.sparkSession, {_ADAPT_CACHED_PLANS: "true"}):
+        frame.persist()
+        try:
+            frame.count()
+            return pin(frame.select("*"))
+        finally:
+            frame.unpersist()
+
+
 def pin_iterations(frame: DataFrame) -> DataFrame:
     """``pin`` a long chain of alike, evenly spread steps as one job, without planning each anew."""
     spark = frame.sparkSession

@@ -1,4 +1,4 @@
-"""Looking back along a key's rows without sorting the whole key in one task."""
+"""Looking back along, and numbering, a key's rows without sorting the whole key in one task."""
 
 from __future__ import annotations
 
@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridegrid.plans.joins import lookup
+from ridegrid.plans.lineage import pin
+
 
 def with_previous(
     rows: DataFrame,
@@ -38,3 +41,21 @@ def with_previous(
         .where(F.col("lead_in").isNull())
         .drop("lead_in")
     )
+
+
+def with_rank(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Add ``rank``, counting from 0 along a column that is unique within a key.
+
+    A global sort spreads even one key over many tasks. Each task numbers its own rows, and the
+    sizes of the key's earlier pieces are added to that.
+    """
+    place = {"piece": F.spark_partition_id(), "rank": F.monotonically_increasing_id()}
+    numbered = pin(rows.sort(*keys, order).withColumns(place))
+    so_far = F.sum("size").over(Window.partitionBy(*keys).orderBy("piece"))
+    shifts = (
+        numbered.groupBy(*keys, "piece")
+        .agg(F.count("*").alias("size"), F.max("rank").alias("last"))
+        .select(*keys, "piece", (so_far - 1 - F.col("last")).alias("shift"))
+    )
+    rank = (F.col("rank") + F.col("shift")).alias("rank")
+    return lookup(numbered, shifts, [*keys, "piece"]).select(*rows.columns, rank)

@@ -27,7 +27,7 @@ from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, run_s
 def crowd(tmp_path_factory):
     """One crowded cell with a depot, a shared pin and a shared id, and a crowd on the date line.
 
-    Later come a minute with far more orders than drivers and one with far more drivers.
+    Later come minutes with far more orders, with far more drivers, and with each side on one spot.
     """
     dice = random.Random(5)
 
@@ -51,6 +51,8 @@ def crowd(tmp_path_factory):
     orders += [order(gate, 600) for _ in range(400)]
     pings += [ping(n, dice.choice([depot, anywhere()]), 1200) for n in range(400)]
     orders += [order(anywhere(), 1200) for _ in range(20)]
+    pings += [ping(n, (0, 0), 1800) for n in dice.sample(range(999), 150)]
+    orders += [order((0, 0.001), 1800) for _ in range(90)]
     folder = tmp_path_factory.mktemp("crowd")
     return write_tables(folder, ping_messages=pings, order_messages=orders)
 
@@ -100,6 +102,21 @@ def test_splitting_large_markets_gives_the_same_matching(spark, crowd):
     assert_same_rows(name_cells(matched), match_by_trying_all_pairs(crowd), 1e-7)
 
 
+def test_two_crowds_far_apart_are_matched_although_no_narrow_strip_holds_both(spark, tmp_path):
+    dice = random.Random(9)
+
+    def near(centre):
+        return spot(centre + dice.random() / 50, centre + dice.random() / 50)
+
+    data_dir = write_tables(
+        tmp_path,
+        ping_messages=[ping(driver, near(0.1)) for driver in range(150)],
+        order_messages=[order(near(0.9)) for _ in range(150)],
+    )
+    matched = match_orders(inputs.pings(spark, data_dir), inputs.orders(spark, data_dir), 16)
+    assert_same_rows(name_cells(matched), match_by_trying_all_pairs(data_dir), 1e-7)
+
+
 PLACES = st.lists(st.tuples(st.integers(0, 4), st.integers(0, 2)), min_size=1, max_size=6)
 
 

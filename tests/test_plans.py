@@ -8,12 +8,13 @@ from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ridegrid.cli import available_queries
 from ridegrid.plans.joins import BROADCAST_LIMIT_SETTING, fits_broadcast, lookup
-from ridegrid.plans.lineage import shared_folder
-from ridegrid.plans.ordered import with_previous
+from ridegrid.plans.lineage import pin_measured, shared_folder
+from ridegrid.plans.ordered import with_previous, with_rank
 from ridegrid.plans.quantiles import exact_quantiles
 from ridegrid.session import overriding
 from tests.building import frame
@@ -64,6 +65,13 @@ def test_previous_rows_are_found_across_empty_stretches(spark):
     assert_same_rows(result.select("key", "at", F.col("previous.at").alias("before")), expected)
 
 
+def test_ranks_run_on_across_tasks(spark):
+    rows = spark.range(900).select((F.col("id") % 9 == 0).alias("key"), (-F.col("id")).alias("at"))
+    in_one_task = F.row_number().over(Window.partitionBy("key").orderBy("at")) - 1
+    with overriding(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert_same_rows(with_rank(rows, ["key"], "at"), rows.withColumn("rank", in_one_task))
+
+
 def test_exact_quantiles_equal_numpy(spark):
     dice = np.random.default_rng(4)
     groups = [[5.0], [-1.0, 1e9], [2.0] * 50 + [3.0]]
@@ -78,6 +86,14 @@ def test_exact_quantiles_equal_numpy(spark):
     assert_same_rows(result, expected)
 
 
+def test_size_estimates_do_not_compound_in_a_loop(spark):
+    rows = spark.range(100)
+    for _ in range(4):
+        rows = pin_measured(rows.join(rows, "id"))
+    assert rows.count() == 100
+    assert rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 10_000
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def session(master, settings):
         context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
