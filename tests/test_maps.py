@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+from pathlib import Path
 
 import pytest
 
@@ -63,6 +64,14 @@ def test_congestion_map_from_csv_to_statements(spark, trips_csv, tmp_path):
     }
 
 
+def test_the_example_in_the_readme_runs(spark, trips_csv):
+    readme = Path(__file__).parents[1].joinpath("README.md").read_text()
+    example = re.search("```python\n(.*?)```", readme, re.DOTALL)[1]
+    names = {"spark": spark}
+    exec(example.replace("trips/", trips_csv).replace("2024-03-01", DAY[0]), names)
+    assert set(SECONDS) - {"dr5rut"} <= {row.geohash_code for row in names["layer"].collect()}
+
+
 def test_an_existing_map_is_left_alone(spark, trips_csv, tmp_path):
     for name in (MAP_NAME, f"{MAP_NAME}-9h"):
         (tmp_path / "out" / name).mkdir(parents=True)

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from ridegrid.cli import parse_arguments, run
@@ -18,6 +19,7 @@ from ridegrid.sources.replay import Replay
 from ridegrid.sources.snapshot_folders import event_stream
 from ridegrid.sources.warehouse import read_table
 from ridegrid.streaming import deliveries, drivers, metrics, orders, service, snapshot_watch
+from ridegrid.streaming.running import handle_batches
 from tests.building import OPENING, OPENING_MS, arrow_table, message, order, ping, write_tables
 from tests.comparing import assert_matches_sql, assert_same_rows, lines_in
 from tests.crashing import play_with_crashes
@@ -128,6 +130,21 @@ def test_the_wall_clock_closes_windows_while_a_feed_is_silent(spark, tmp_path):
     assert_same_rows(job.read().select("geohash_code", "supply"), [("dr5rud", 5), ("dr5ruf", 2)])
 
 
+def test_waiting_ends_when_the_job_is_stopped_and_raises_when_it_fails(spark, tmp_path):
+    stream = Inbox(spark, str(tmp_path / "inbox")).stream(PINGS)
+    with metrics.start_congestion_stream(stream, f"{tmp_path}/stopped") as job:
+        job.queries[0].stop()
+        job.wait()
+
+    def fail(batch, number):
+        raise OSError("made-up full disk")
+
+    drop(tmp_path / "inbox", "1", pings=WINDOW_PINGS)
+    with handle_batches(stream, f"{tmp_path}/failed", fail, lambda: None) as job:
+        with pytest.raises(StreamingQueryException, match="made-up full disk"):
+            job.wait()
+
+
 def test_a_wrong_clock_is_set_aside_and_costs_nobody_else_a_ping(spark, tmp_path):
     stream = Inbox(spark, str(tmp_path / "inbox")).stream(PINGS)
     drops = [
