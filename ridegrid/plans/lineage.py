@@ -8,7 +8,13 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridegrid.session import ADAPTIVE_EXECUTION, fixed_tasks, is_local, overriding
+from ridegrid.session import (
+    ADAPTIVE_EXECUTION,
+    fixed_tasks,
+    in_own_session,
+    is_local,
+    with_settings,
+)
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -50,20 +56,18 @@ def pin_measured(frame: DataFrame) -> DataFrame:
     In a loop that number squares with every pass, until merely computing with it stalls planning.
     Going through the cache replaces the estimate by the measured size.
     """
-    with overriding(frame.sparkSession, {_ADAPT_CACHED_PLANS: "true"}):
-        frame.persist()
-        try:
-            frame.count()
-            return pin(frame.select("*"))
-        finally:
-            frame.unpersist()
+    with_settings(frame, {_ADAPT_CACHED_PLANS: "true"}).persist()
+    try:
+        frame.count()
+        return pin(frame.select("*"))
+    finally:
+        frame.unpersist()
 
 
 def pin_iterations(frame: DataFrame) -> DataFrame:
     """``pin`` a long chain of alike, evenly spread steps as one job, without planning each anew."""
-    spark = frame.sparkSession
-    with overriding(spark, {ADAPTIVE_EXECUTION: "false", **fixed_tasks(spark)}):
-        return pin(frame)
+    settings = {ADAPTIVE_EXECUTION: "false", **fixed_tasks(frame.sparkSession)}
+    return in_own_session(pin(with_settings(frame, settings)))
 
 
 def with_columns_once(frame: DataFrame, columns: dict[str, Column]) -> DataFrame:

@@ -7,9 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridegrid.functions.clock import truncating_div
 from ridegrid.plans.joins import lookup
 from ridegrid.plans.lineage import pin
 
+STRETCH_ROWS = 65_536
+
 
 def with_previous(
     rows: DataFrame,
@@ -43,6 +46,22 @@ def with_previous(
     )
 
 
+def with_previous_by_count(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    values: Sequence[str],
+    stretch_rows: int = STRETCH_ROWS,
+) -> DataFrame:
+    """``with_previous`` for keys that can have any number of rows in an instant.
+
+    A global sort cuts the rows into stretches of at most ``stretch_rows``, whatever their times.
+    """
+    stretch = truncating_div(F.monotonically_increasing_id(), stretch_rows)
+    numbered = pin(rows.sort(*keys, *order).withColumn("stretch", stretch))
+    return with_previous(numbered, keys, order, values, F.col("stretch"))
+
+
 def with_rank(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Add ``rank``, counting from 0 along a column that is unique within a key.
 

@@ -26,3 +26,11 @@ def apply_per_group(
     # A fixed count stops adaptive execution from merging groups that are small but costly.
     tasks = task_count(rows.sparkSession)
     return rows.repartition(tasks, *keys).groupBy(*keys).applyInPandas(function, schema)
+
+
+def apply_per_batch(
+    rows: DataFrame, function: Callable[[pd.DataFrame], pd.DataFrame], schema: str
+) -> DataFrame:
+    """``mapInPandas`` for a function of this package that takes one batch at a time."""
+    cloudpickle.register_pickle_by_value(ridegrid)
+    return rows.mapInPandas(lambda batches: map(function, batches), schema)

@@ -6,7 +6,8 @@ import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 ADAPTIVE_EXECUTION = "spark.sql.adaptive.enabled"
@@ -15,6 +16,7 @@ ADAPTIVE_EXECUTION = "spark.sql.adaptive.enabled"
 STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
@@ -42,9 +44,30 @@ def fixed_tasks(spark: SparkSession) -> dict[str, str]:
     return {SHUFFLE_PARTITIONS: str(task_count(spark))}
 
 
+def with_settings(frame: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same plan in a copy of its session that has these settings, so no other job sees them."""
+    spark = frame.sparkSession
+    if all(spark.conf.get(key, None) == value for key, value in settings.items()):
+        return frame
+    copy = spark._jsparkSession.cloneSession()
+    for key, value in settings.items():
+        copy.conf().set(key, value)
+    return DataFrame(_plan_in(copy, frame), spark)
+
+
+def in_own_session(frame: DataFrame) -> DataFrame:
+    """Undo ``with_settings`` for what is built on a frame from here on."""
+    return DataFrame(_plan_in(frame.sparkSession._jsparkSession, frame), frame.sparkSession)
+
+
+def _plan_in(session: JavaObject, frame: DataFrame) -> JavaObject:
+    datasets = frame.sparkSession._jvm.org.apache.spark.sql.classic.Dataset
+    return datasets.ofRows(session, frame._jdf.queryExecution().analyzed())
+
+
 @contextmanager
 def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings to a session for the length of a ``with`` block."""
+    """Apply settings to a whole session for a moment, as starting a stream requires."""
     before = {key: spark.conf.get(key, None) for key in settings}
     try:
         for key, value in settings.items():

@@ -5,15 +5,17 @@ from __future__ import annotations
 import re
 import uuid
 
+from py4j.java_gateway import JavaClass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ridegrid.session import overriding
+from ridegrid.session import with_settings
 
 SUCCESS_MARKER = "_SUCCESS"
 
-_SMALLEST_TASK_SETTING = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+# Creating a file takes time however little it holds, so even few rows are spread over all cores.
+SMALL_WRITE_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
 
 def join_path(folder: str, *names: str) -> str:
@@ -33,13 +35,12 @@ def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(1).select(*nulls).limit(0)
 
 
-def write_new(rows: DataFrame, path: str, file_format: str, *partition_by: str) -> None:
-    """Write rows to a folder that does not exist yet, in a subfolder per partition.
-
-    Creating a file takes time however little it holds, so even few rows are spread over all cores.
-    """
-    with overriding(rows.sparkSession, {_SMALLEST_TASK_SETTING: "1k"}):
-        rows.write.partitionBy(*partition_by).save(path, file_format)
+def write_new(
+    rows: DataFrame, path: str, file_format: str, *partition_by: str, **options: str
+) -> None:
+    """Write rows to a folder that does not exist yet, in a subfolder per partition."""
+    writer = with_settings(rows, SMALL_WRITE_TASKS).write.options(**options)
+    writer.partitionBy(*partition_by).save(path, file_format)
 
 
 class Folder:
@@ -47,9 +48,13 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path)
-        self._new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark.sparkContext._jvm
+        self._new_path = self._hadoop("fs.Path")
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._system = self._new_path(self.path).getFileSystem(settings)
+        # On a mounted disk, small files go without a checksum file, which could not move with them.
+        self._mounted = self._system.getUri().getScheme() == "file"
+        self._plain = self._system.getRawFileSystem() if self._mounted else self._system
         self._own: set[str] = set()
 
     def __truediv__(self, name: str) -> str:
@@ -68,15 +73,42 @@ class Folder:
         """The sorted relative names that match a wildcard pattern such as ``*/_SUCCESS``."""
         depth = pattern.count("/") + 1
         found = self._system.globStatus(self._new_path(join_path(literal_path(self.path), pattern)))
-        paths = (status.getPath().toString() for status in found or [])
-        return sorted("/".join(path.split("/")[-depth:]) for path in paths)
+        if not found:
+            return []
+        # One text for all matches, since every call into the JVM takes time.
+        paths = self._hadoop("fs.FileUtil").stat2Paths(found)
+        text = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+        return sorted("/".join(path.split("/")[-depth:]) for path in text.split("\0"))
 
     def make(self, name: str) -> None:
         self._system.mkdirs(self._new_path(self / name))
 
     def touch(self, name: str) -> None:
         """Create an empty file; fail if it exists."""
-        self._system.create(self._new_path(self / name), False).close()
+        self._plain.create(self._new_path(self / name), False).close()
+
+    def put(self, name: str, content: bytes) -> None:
+        """Write a small file that appears whole or not at all."""
+        draft = f".draft-{uuid.uuid4().hex}"
+        stream = self._plain.create(self._new_path(self / draft), False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+        self.swap_in(draft, name)
+
+    def swap_in(self, name: str, fixed_name: str) -> None:
+        """Rename a file so that readers of ``fixed_name`` get either the old content or the new."""
+        source, target = self._new_path(self / name), self._new_path(self / fixed_name)
+        if not self._mounted:
+            option = self._hadoop("fs.Options$Rename").OVERWRITE
+            overwrite = self._jvm.java.lang.reflect.Array.newInstance(option.getClass(), 1)
+            overwrite[0] = option
+            address, settings = self._system.getUri(), self._system.getConf()
+            files = self._hadoop("fs.FileContext").getFileContext(address, settings)
+            files.rename(source, target, overwrite)
+        elif not self._plain.rename(source, target):
+            raise OSError(f"cannot move {self / name} to {self / fixed_name}")
 
     def move(self, name: str, new_name: str) -> None:
         """Rename a file or folder into an existing parent; fail if the new name is taken."""
@@ -90,9 +122,16 @@ class Folder:
         self._own.add(name)
         return name
 
+    def made(self, name: str) -> bool:
+        """Whether a name came from this object's ``fresh_name``."""
+        return name in self._own
+
     def discard(self, name: str) -> None:
         """Remove a subfolder named by this object's ``fresh_name``. Nothing else can be removed."""
-        if name not in self._own:
+        if not self.made(name):
             raise PermissionError(f"{self / name} was not made by this run")
         self._own.remove(name)
         self._system.delete(self._new_path(self / name), True)
+
+    def _hadoop(self, name: str) -> JavaClass:
+        return getattr(self._jvm, f"org.apache.hadoop.{name}")
