@@ -9,6 +9,7 @@ from ridegrid.functions.clock import DAY, HOUR, calendar_slot, floor_div
 from ridegrid.functions.shading import threshold_opacity
 from ridegrid.functions.text import matches, to_epoch_day
 from ridegrid.operators.covers import cell_times
+from ridegrid.operators.trips import written_between
 from ridegrid.parameters import SLOT_PATTERN, SLOT_UNITS
 from ridegrid.plans.joins import lookup
 
@@ -48,6 +49,13 @@ def invalid_requests(requests: DataFrame) -> DataFrame:
     return checked.where(F.col("problem").isNotNull()).select(*requests.columns, "problem")
 
 
+def requested_trips(raw: DataFrame, requests: DataFrame) -> DataFrame:
+    """The raw trips from the earliest valid request's start to the latest one's end."""
+    valid = check_requests(requests).where(F.col("problem").isNull())
+    start, end = valid.agg(F.min("start_date"), F.max("end_date")).first()
+    return raw.where(written_between(start, end)) if start else raw.limit(0)
+
+
 def serve_requests(trips: DataFrame, requests: DataFrame) -> DataFrame:
     """The congestion map of every valid request; ``trips`` are clean but for their dates.
 

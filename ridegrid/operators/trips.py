@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,6 +54,15 @@ def within_period(period: Period) -> Column:
     return starts_after & (F.col("dropoff_time") < midnight(period.end))
 
 
+def written_between(start: date | str, end: date | str) -> Column:
+    """Whether a raw trip's pickup text lies between two dates. A valid time sorts as its text.
+
+    Unlike a test of the typed time, this reaches the scan, so other trips are never parsed.
+    """
+    pickup = F.col(TIME_FIELDS["pickup_time"])
+    return (pickup >= str(start)) & (pickup < str(end))
+
+
 def within_box(box: Box) -> Column:
     starts_inside = inside(F.col("pu_lon"), F.col("pu_lat"), box)
     return starts_inside & inside(F.col("do_lon"), F.col("do_lat"), box)
@@ -63,7 +74,13 @@ def filter_min_duration(trips: DataFrame, seconds: int = MIN_TRIP_SECONDS) -> Da
 
 
 def filter_date_range(trips: DataFrame, period: Period = REPORT_YEAR) -> DataFrame:
-    """Keep trips that start and end strictly inside a period."""
+    """Keep trips that start and end strictly inside a period.
+
+    If the trips still have their raw times, a first cut on that text reaches the scan.
+    """
+    if set(TIME_FIELDS.values()) <= set(trips.columns):
+        pickup, dropoff = map(F.col, TIME_FIELDS.values())
+        trips = trips.where((pickup >= str(period.start)) & (dropoff < str(period.end)))
     return trips.where(within_period(period))
 
 
@@ -79,6 +96,8 @@ def clean_trips(
     min_seconds: int = MIN_TRIP_SECONDS,
 ) -> DataFrame:
     """Type raw trips and keep the usable ones of a period and box. Repeated trips stay."""
+    if min_seconds >= 0:
+        raw = raw.where(written_between(period.start, period.end))
     return (
         type_trips(raw)
         .transform(filter_min_duration, min_seconds)

@@ -69,7 +69,8 @@ def congestion_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = read_table(spark, data_dir, "map_requests")
     invalid = map_requests.invalid_requests(requests)
     report_refused(invalid, new_work_folder(spark, "invalid-requests"), "map requests")
-    usable = trips.filter_bbox(trips.filter_min_duration(inputs.typed_trips(spark, data_dir)))
+    raw = map_requests.requested_trips(inputs.raw_trips(spark, data_dir), requests)
+    usable = trips.filter_bbox(trips.filter_min_duration(trips.type_trips(raw)))
     return name_cells(map_requests.serve_requests(usable, requests))
 
 

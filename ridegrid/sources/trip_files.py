@@ -9,15 +9,21 @@ an ordinary character, and no record spans lines.
 
 from __future__ import annotations
 
+import io
 from typing import NamedTuple
 
+import pandas as pd
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridegrid.functions.text import ascii_lower, csv_fields, csv_value
 from ridegrid.operators.trips import RAW_COLUMNS
 from ridegrid.plans.joins import lookup
-from ridegrid.plans.lineage import pin
+from ridegrid.plans.lineage import pin, with_columns_once
+from ridegrid.plans.workers import apply_per_batch
+
+_HADOOP_ONLY_CODECS = (".deflate", ".lz4", ".lzo", ".snappy")
 
 
 class TripFiles(NamedTuple):
@@ -28,14 +34,22 @@ class TripFiles(NamedTuple):
 
 
 def read_trip_files(spark: SparkSession, path: str) -> TripFiles:
-    """Read the CSV files at a path, folder or pattern. Lines equal to the header are skipped."""
+    """Read the CSV files at a path, folder or pattern. Lines equal to the header are skipped.
+
+    Executors fetch just the first line of each file, so the bodies are read once. Only where
+    pyarrow cannot open a file is the header sought with Spark's reader, in each first split.
+    """
     lines = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.col("value").alias("line_text"),
     )
-    first_blocks = lines.where(F.col("block_start") == 0)
-    headers = _headers(first_blocks.withColumn("line_no", F.monotonically_increasing_id()))
+    files = spark.read.format("binaryFile").load(path).select("_metadata.file_path")
+    schema = "file_name string, line_no bigint, line_text string"
+    headers = _headers(apply_per_batch(files, _first_lines, schema))
+    if not headers.where(F.col("header").isNull()).isEmpty():
+        first_blocks = lines.where(F.col("block_start") == 0)
+        headers = _headers(first_blocks.withColumn("line_no", F.monotonically_increasing_id()))
     return _pick_columns(lines, headers, F.col("line_text") != F.col("header"))
 
 
@@ -48,6 +62,23 @@ def parse_trip_lines(lines: DataFrame) -> TripFiles:
     return _pick_columns(lines, _headers(early), line_no > F.col("header_no"))
 
 
+def _first_lines(files: pd.DataFrame) -> pd.DataFrame:
+    names = files["file_path"]
+    return pd.DataFrame({"file_name": names, "line_no": 1, "line_text": names.map(_first_line)})
+
+
+def _first_line(uri: str) -> str | None:
+    if uri.endswith(_HADOOP_ONLY_CODECS):
+        return None
+    try:
+        system, path = fs.FileSystem.from_uri(uri)
+        stream = system.open_input_stream(path)
+    except (OSError, ValueError):
+        return None
+    with io.TextIOWrapper(stream, "utf-8-sig", errors="replace") as text:
+        return text.readline().removesuffix("\n")
+
+
 def _headers(lines: DataFrame) -> DataFrame:
     """Each file's first line, where the wanted columns are in it, and which are missing."""
     names = F.transform(csv_fields(ascii_lower(F.col("header"))), csv_value)
@@ -64,14 +95,14 @@ def _headers(lines: DataFrame) -> DataFrame:
 
 def _pick_columns(lines: DataFrame, headers: DataFrame, is_record: Column) -> TripFiles:
     complete = F.size("missing_columns") == 0
-    values = [
-        csv_value(F.get("fields", F.col("positions")[place])).alias(name)
+    values = {
+        name: csv_value(F.get("fields", F.col("positions")[place]))
         for place, name in enumerate(RAW_COLUMNS)
-    ]
-    trips = (
+    }
+    records = (
         lookup(lines, headers.where(complete).drop("missing_columns"), ["file_name"])
         .where(is_record & (F.col("line_text") != ""))
         .withColumn("fields", csv_fields(F.col("line_text")))
-        .select("file_name", *values)
     )
+    trips = with_columns_once(records, values).select("file_name", *values)
     return TripFiles(trips, headers.where(~complete).select("file_name", "missing_columns"))
