@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +12,8 @@ from ridegrid.operators import areas, cells, live, messages, supply
 from ridegrid.operators.cells import name_cells
 from ridegrid.plans.lineage import new_work_folder
 from ridegrid.queries import inputs
+from ridegrid.sources.files import Folder, join_path
+from ridegrid.sources.reports import report_dropped
 from ridegrid.sources.warehouse import read_table
 
 
@@ -23,16 +25,24 @@ def _minute_pings(spark: SparkSession, data_dir: str) -> DataFrame:
     return live.driver_minute_pings(live.place_in_windows(inputs.pings(spark, data_dir)))
 
 
-def pings_typed(spark: SparkSession, data_dir: str, tally: Observation | None = None) -> DataFrame:
-    """The well-formed driver messages as typed pings; ``tally`` counts the dropped ones."""
-    raw = read_table(spark, data_dir, "ping_messages")
-    return messages.parse_pings(raw, tally or f"pings-{uuid.uuid4()}")
+def _typed(raw: DataFrame, parse: Callable[..., DataFrame], feed: str) -> DataFrame:
+    """Store a feed's typed rows, and report the messages that were dropped on the way."""
+    spark, tally = raw.sparkSession, Observation()
+    out = new_work_folder(spark, f"typed-{feed}")
+    typed = parse(raw, tally)
+    typed.write.parquet(join_path(out, "table"))
+    report_dropped(Folder(spark, out), feed, tally.get)
+    return spark.read.schema(typed.schema).parquet(join_path(out, "table"))
 
 
-def orders_typed(spark: SparkSession, data_dir: str, tally: Observation | None = None) -> DataFrame:
-    """The well-formed order messages as typed orders; ``tally`` counts the dropped ones."""
-    raw = read_table(spark, data_dir, "order_messages")
-    return messages.parse_orders(raw, tally or f"orders-{uuid.uuid4()}")
+def pings_typed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The well-formed driver messages as typed pings; the others are counted and reported."""
+    return _typed(read_table(spark, data_dir, "ping_messages"), messages.parse_pings, "pings")
+
+
+def orders_typed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The well-formed order messages as typed orders; the others are counted and reported."""
+    return _typed(read_table(spark, data_dir, "order_messages"), messages.parse_orders, "orders")
 
 
 def supply_demand_union(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import json
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from ridegrid.sources.files import Folder
+
 log = logging.getLogger("ridegrid")
 
 
@@ -19,6 +23,13 @@ def report_refused(refused: DataFrame, path: str, what: str) -> int:
     return count
 
 
+def report_dropped(folder: Folder, feed: str, tally: Mapping[str, int]) -> None:
+    """Keep a feed's counts of ``messages`` and ``malformed`` ones in ``counts.json``; log them."""
+    folder.put("counts.json", json.dumps(tally).encode())
+    level = logging.WARNING if tally["malformed"] else logging.INFO
+    log.log(level, "dropped %d of %d %s as malformed", tally["malformed"], tally["messages"], feed)
+
+
 def report_scores(scores: DataFrame, path: str, model: str) -> dict[str, float | None]:
     """Write the single row of a model's held-out scores as JSON; log and return it."""
     seen = Observation()

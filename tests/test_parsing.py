@@ -6,6 +6,7 @@ import csv
 import gzip
 import io
 import random
+import zlib
 from itertools import groupby
 
 from pyspark.sql import Observation
@@ -14,12 +15,13 @@ from pyspark.sql import functions as F
 from ridegrid.functions.text import to_decimal, to_epoch_seconds, to_whole_number
 from ridegrid.operators.messages import parse_orders, parse_pings
 from ridegrid.operators.trips import RAW_COLUMNS
+from ridegrid.queries.messages import pings_typed
 from ridegrid.queries.trips import trips_csv_scan, trips_sql_view
 from ridegrid.session import overriding
 from ridegrid.sources.brokers import Kafka, from_kafka
 from ridegrid.sources.trip_files import parse_trip_lines, read_trip_files
 from ridegrid.sources.warehouse import read_table
-from tests.building import OPENING, frame, message
+from tests.building import OPENING, frame, message, write_tables
 from tests.comparing import assert_same_rows, rows_of
 
 HEADER = ",".join(RAW_COLUMNS)
@@ -127,6 +129,26 @@ def test_files_on_disk_keep_their_own_header_across_splits(spark, tmp_path):
     assert [row.file_name.rsplit("/")[-1] for row in files.refused.collect()] == ["zones.csv"]
 
 
+def test_a_header_is_found_without_reading_the_body(spark, tmp_path):
+    dice = random.Random(2)
+    lines = [HEADER, *(str(dice.random()) for _ in range(900_000))]
+    packed = gzip.compress("\n".join(lines).encode(), compresslevel=1)
+    (tmp_path / "cut short.csv.gz").write_bytes(packed[: len(packed) // 2])
+    assert read_trip_files(spark, str(tmp_path)).refused.isEmpty()
+
+
+def test_a_file_that_only_spark_can_unpack_is_read_too(spark, tmp_path):
+    packed = zlib.compress(f"{HEADER}\na,b,c,d,e,f,g,h".encode())
+    (tmp_path / "trips.csv.deflate").write_bytes(packed)
+    assert_same_rows(read_trip_files(spark, str(tmp_path)).trips.drop("file_name"), ["abcdefgh"])
+
+
+def test_the_typed_feeds_report_what_they_drop(spark, tmp_path, caplog):
+    data_dir = write_tables(tmp_path, ping_messages=[message("1,2,3,4"), message("1,2")])
+    assert pings_typed(spark, data_dir).count() == 1
+    assert "dropped 1 of 2 pings" in caplog.text
+
+
 def test_raw_trips_can_be_queried_with_sql(spark, tables):
     by_payment = trips_sql_view(spark, tables).collect()
     total = spark.sql("SELECT count(*) FROM tripdata").first()[0]
