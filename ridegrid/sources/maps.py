@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from ridegrid.operators.layers import RECTANGLE_SCHEMA, overlay_text
 from ridegrid.parameters import Period, Slot
-from ridegrid.sources.files import Folder, join_path, write_new
+from ridegrid.sources.files import Folder, empty_frame, join_path, literal_path, write_new
 from ridegrid.sources.tables import MergeTable
 
+MAP_FOLDER = "maps"
+
 
 def new_overlay_path(
     spark: SparkSession, out: str, period: Period, slot: Slot | None = None
@@ -33,31 +35,48 @@ def write_frames(features: DataFrame, path: str) -> None:
     write_new(frames.hint("rebalance", "window_ms"), path, "text", "window_ms")
 
 
+def map_file(name: str) -> str:
+    """Where the text of a live map lies, relative to the folder that is drawn into."""
+    return f"{MAP_FOLDER}/{name}.txt"
+
+
 class LiveMaps:
-    """The current state of some named maps, as rows in ``layers`` and as text in ``statements``.
+    """The current state of some named maps: text in ``maps/<name>.txt`` and rows in ``layers``.
 
-    Publishing replaces each map that it has rows for, whole and at once. A row without a rectangle
-    stands for a map with nothing on it.
+    Publishing replaces each map that it has rows for. Its text is written aside and then renamed,
+    so a plain file read always gives one whole map. A row without a rectangle stands for a map
+    with nothing on it.
     """
 
     def __init__(self, spark: SparkSession, folder: str, cell_schema: str) -> None:
         layer_schema = f"{cell_schema}, {RECTANGLE_SCHEMA}, map_name string"
         self._layers = MergeTable(spark, join_path(folder, "layers"), layer_schema, "map_name")
-        self.statements = MergeTable(
-            spark,
-            join_path(folder, "statements"),
-            "statement string, map_name string",
-            partition_by="map_name",
-            file_format="text",
-        )
+        self._spark, self._folder = spark, Folder(spark, folder)
 
     def publish(self, layers: DataFrame, number: int) -> None:
         """Publish layers tagged with ``map_name``; ``number`` as in ``StoredTable.write``."""
-        layers = layers.hint("rebalance", "map_name")
+        # A map has a line per cell of its site, so one task can write it as one file.
+        layers = layers.repartition("map_name")
         drawn = F.when(F.col("opacity").isNotNull(), F.col("statement")).otherwise("")
-        self.statements.write(overlay_text(layers).withColumn("statement", drawn), number)
+        staging = self._folder.fresh_name("_staging")
+        try:
+            texts = overlay_text(layers).select(drawn.alias("statement"), "map_name")
+            write_new(texts, self._folder / staging, "text", "map_name", maxRecordsPerFile="0")
+            self._folder.make(MAP_FOLDER)
+            for text in self._folder.find(f"{staging}/map_name=*/part-*"):
+                self._folder.swap_in(text, map_file(text.split("/")[1].removeprefix("map_name=")))
+        finally:
+            self._folder.discard(staging)
         self._layers.write(layers, number)
 
+    def statements(self) -> DataFrame:
+        """Each ``statement`` that is now in a map's text, with the ``map_path`` of that text."""
+        if not self._folder.find(map_file("*")):
+            return empty_frame(self._spark, "map_path string, statement string")
+        path = F.concat(F.lit(f"{MAP_FOLDER}/"), "_metadata.file_name").alias("map_path")
+        lines = self._spark.read.text(literal_path(self._folder / MAP_FOLDER))
+        return lines.select(path, F.col("value").alias("statement")).where("statement != ''")
+
     def read(self) -> DataFrame:
         """The rectangles of all current maps."""
         return self._layers.read().where(F.col("opacity").isNotNull()).drop("map_name")

@@ -1,16 +1,20 @@
 """Output tables that can be appended to, replaced or merged into without ever being half-written.
 
-Every write goes to a new folder ``commit=<number>-<attempt>`` and counts once Spark has put its
-``_SUCCESS`` marker there. Nothing is overwritten, so readers and retried jobs always see whole
-commits. The three kinds of table differ only in which folders make up the current rows. A table
-has one writer at a time, which removes its own commits some time after they are superseded.
+Every write goes to a new folder ``commit=<number>-<since>-<writes>-<attempt>`` and counts once
+Spark has put its ``_SUCCESS`` marker there. Nothing is overwritten, so readers and retried jobs
+always see whole commits. The kinds of table differ in which folders make up the current rows.
+
+A table has one writer at a time. It lists the commits once, when it first writes, and removes its
+own some time after they are superseded. Those of earlier runs it moves to ``_retired`` instead.
 """
 
 from __future__ import annotations
 
+import math
 import time
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,33 +25,42 @@ from ridegrid.sources.files import SUCCESS_MARKER, Folder, empty_frame, literal_
 
 # How many seconds a superseded commit stays, for readers that are still at work on it.
 GRACE_SETTING = "spark.ridegrid.readerGraceSeconds"
-DEFAULT_GRACE_SECONDS = 3_600
+DEFAULT_GRACE_SECONDS = 600
+
+RETIRED = "_retired"
+COMMITS_PER_COMPACTION = 8
 
 _PREFIX = "commit="
 
 
-def _number(commit: str) -> int:
-    return int(commit.removeprefix(_PREFIX).split("-")[0])
+class Commit(NamedTuple):
+    """A folder with the rows of some ``writes``: those numbered from ``since`` to ``number``."""
+
+    name: str
+    number: int
+    since: int
+    writes: int
+
+    @classmethod
+    def named(cls, name: str) -> Commit:
+        number, *extent = map(int, name.removeprefix(_PREFIX).split("-")[:-1])
+        return cls(name, number, *(extent or (number, 1)))
 
 
 class StoredTable(ABC):
     """A folder of commits with a fixed schema, optionally partitioned by one of its columns."""
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        partition_by: str | None = None,
-        file_format: str = "parquet",
+        self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None
     ) -> None:
         self._spark = spark
         self._folder = Folder(spark, path)
         self._schema = schema
         self._columns = StructType.fromDDL(schema).names
         self._partition_by = partition_by
-        self._format = file_format
-        self._superseded_at: dict[str, float | None] = {}
+        # What a writer remembers: the current folders, and since when other commits are unused.
+        self._in_use: list[str] | None = None
+        self._superseded_at: dict[str, float] = {}
 
     def commits(self) -> list[str]:
         """The names of the finished commits, oldest first."""
@@ -56,60 +69,148 @@ class StoredTable(ABC):
 
     def folders(self) -> list[str]:
         """The folders whose files are the table right now."""
-        return [self._folder / name for name in self._current(self.commits())]
+        return [self._folder / name for name in self._current(self._parts(self.commits()))]
 
     def read(self, spark: SparkSession | None = None) -> DataFrame:
-        """The current rows. A micro-batch has a session of its own, which it passes here."""
-        spark, folders = spark or self._spark, self.folders()
-        if not folders:
-            return empty_frame(spark, self._schema)
-        reader = spark.read.format(self._format).schema(self._schema)
-        rows = reader.option("basePath", self._folder.path).load(list(map(literal_path, folders)))
-        return rows.select(*self._columns)
+        """The current rows.
+
+        The writer's micro-batches pass their own session, and are served without a listing.
+        """
+        if spark is None:
+            return self._load(self._spark, self.folders())
+        return self._load(spark, [self._folder / name for name in self._known()])
 
     def write(self, rows: DataFrame, number: int | None = None) -> None:
         """Commit rows. Given a micro-batch's id as ``number``, a repeated batch is ignored."""
-        newest = max(map(_number, self.commits()), default=-1)
+        before = _commits_of(self._known())
+        newest = before[-1].number if before else -1
         number = newest + 1 if number is None else number
         if number <= newest:
             return
-        name = self._folder.fresh_name(f"{_PREFIX}{number:012d}")
+        rows, absorbed = rows.select(*self._columns), self._to_absorb(before)
+        if absorbed:
+            older = self._load(rows.sparkSession, [self._folder / old.name for old in absorbed])
+            rows = self._tidy(rows.union(older)).hint("rebalance")
+        since = min([number, *(old.since for old in absorbed)])
+        writes = 1 + sum(old.writes for old in absorbed)
+        name = self._folder.fresh_name(f"{_PREFIX}{number:012d}-{since}-{writes}")
         partition_by = [self._partition_by] if self._partition_by else []
-        write_new(rows.select(*self._columns), self._folder / name, self._format, *partition_by)
+        write_new(rows, self._folder / name, "parquet", *partition_by)
         if not self._folder.has(f"{name}/{SUCCESS_MARKER}"):
             self._folder.touch(f"{name}/{SUCCESS_MARKER}")
-        self._remove_superseded()
-        self._superseded_at[name] = None
-
-    def _remove_superseded(self) -> None:
-        if not self._superseded_at:
-            return
-        grace = float(self._spark.conf.get(GRACE_SETTING, str(DEFAULT_GRACE_SECONDS)))
-        in_use = {name.split("/")[0] for name in self._current(self.commits())}
-        now = time.monotonic()
-        for name in self._superseded_at.keys() - in_use:
-            since = self._superseded_at[name] = self._superseded_at[name] or now
-            if now - since >= grace:
+        self._remember([*self._known(), *self._parts([name])], [old.name for old in before])
+        self.expire(float(self._spark.conf.get(GRACE_SETTING, str(DEFAULT_GRACE_SECONDS))))
+
+    def expire(self, grace_seconds: float = 0) -> None:
+        """Take the commits that have been superseded for that long out of the table's folder."""
+        for name, since in list(self._superseded_at.items()):
+            if time.monotonic() - since < grace_seconds:
+                return
+            if self._folder.made(name):
                 self._folder.discard(name)
-                del self._superseded_at[name]
+            else:
+                self._folder.make(RETIRED)
+                self._folder.move(name, f"{RETIRED}/{name}")
+            del self._superseded_at[name]
+
+    def _known(self) -> list[str]:
+        if self._in_use is None:
+            commits = self.commits()
+            self._remember(self._parts(commits), commits)
+        return self._in_use
+
+    def _remember(self, parts: list[str], commits: list[str]) -> None:
+        self._in_use = self._current(parts)
+        unused = set(commits) - {commit.name for commit in _commits_of(self._in_use)}
+        self._superseded_at |= dict.fromkeys(unused, time.monotonic())
+
+    def _load(self, spark: SparkSession, folders: list[str]) -> DataFrame:
+        if not folders:
+            return empty_frame(spark, self._schema)
+        reader = spark.read.schema(self._schema).option("basePath", self._folder.path)
+        return reader.parquet(*map(literal_path, folders)).select(*self._columns)
+
+    def _parts(self, commits: list[str]) -> list[str]:
+        """The folders of some commits that can be superseded separately, oldest first."""
+        return commits
+
+    def _to_absorb(self, commits: list[Commit]) -> list[Commit]:
+        """The newest commits that the next one is to include."""
+        return []
+
+    def _tidy(self, rows: DataFrame) -> DataFrame:
+        """What remains of the rows of several commits."""
+        return rows
 
     @abstractmethod
-    def _current(self, commits: list[str]) -> list[str]:
-        """The commits, or partitions of commits, that make up the table."""
+    def _current(self, parts: list[str]) -> list[str]:
+        """Those of the ``_parts`` that make up the table."""
+
+
+def _commits_of(parts: list[str]) -> list[Commit]:
+    return [Commit.named(name) for name in sorted({part.split("/")[0] for part in parts})]
 
 
 class AppendTable(StoredTable):
-    """A table that holds the rows of all its commits."""
+    """A table that holds the rows of all writes.
 
-    def _current(self, commits: list[str]) -> list[str]:
-        return commits
+    Every eighth commit of a size includes the seven before it, as in a log-structured merge tree.
+    A row is thus rewritten at most four times, and a year of minutes leaves about 150 folders.
+    """
+
+    _LARGEST_TO_ABSORB: float = COMMITS_PER_COMPACTION**3
+
+    def _current(self, parts: list[str]) -> list[str]:
+        current: list[Commit] = []
+        for commit in reversed(_commits_of(parts)):
+            if not current or commit.number < current[-1].since:
+                current.append(commit)
+        return [commit.name for commit in reversed(current)]
+
+    def _to_absorb(self, commits: list[Commit]) -> list[Commit]:
+        kept, writes = len(commits), 1
+        while (first := kept - COMMITS_PER_COMPACTION + 1) >= 0:
+            if commits[first].writes > min(writes, self._LARGEST_TO_ABSORB):
+                break
+            kept, writes = first, writes + sum(commit.writes for commit in commits[first:kept])
+        return commits[kept:]
+
+
+class UpsertTable(AppendTable):
+    """A table with one row per ``key``: the greatest in the columns of ``order``.
+
+    A write stores only the keys that it brings. Reading and compaction settle which row counts.
+    """
+
+    _LARGEST_TO_ABSORB = math.inf
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, key: str, order: Sequence[str]
+    ) -> None:
+        super().__init__(spark, path, schema)
+        self._key, self._order = key, order
+
+    def read(self, spark: SparkSession | None = None) -> DataFrame:
+        return self._tidy(super().read(spark))
+
+    def read_keys_of(self, batch: DataFrame) -> DataFrame:
+        """The current rows for the keys that occur in a micro-batch of the writer."""
+        wanted = batch.select(self._key).distinct()
+        return self._tidy(super().read(batch.sparkSession).join(wanted, self._key, "left_semi"))
+
+    def write(self, rows: DataFrame, number: int | None = None) -> None:
+        super().write(self._tidy(rows), number)
+
+    def _tidy(self, rows: DataFrame) -> DataFrame:
+        winner = F.max_by(F.struct(*self._columns), F.struct(*self._order))
+        return rows.groupBy(self._key).agg(winner.alias("winner")).select("winner.*")
 
 
 class ReplaceTable(StoredTable):
     """A table that holds the rows of its newest commit only."""
 
-    def _current(self, commits: list[str]) -> list[str]:
-        return commits[-1:]
+    def _current(self, parts: list[str]) -> list[str]:
+        return parts[-1:]
 
 
 class MergeTable(StoredTable):
@@ -125,11 +226,10 @@ class MergeTable(StoredTable):
             stored = self.read(changes.sparkSession).where(F.col(self._partition_by).isin(touched))
             self.write(combine(stored, changes))
 
-    def _current(self, commits: list[str]) -> list[str]:
-        finished = set(commits)
-        newest = {}
-        for name in self._folder.find(f"{_PREFIX}*/{self._partition_by}=*"):
-            commit, partition = name.split("/")
-            if commit in finished:
-                newest[partition] = name
-        return list(newest.values())
+    def _parts(self, commits: list[str]) -> list[str]:
+        pattern, finished = commits[0] if len(commits) == 1 else f"{_PREFIX}*", set(commits)
+        found = self._folder.find(f"{pattern}/{self._partition_by}=*")
+        return [name for name in found if name.split("/")[0] in finished]
+
+    def _current(self, parts: list[str]) -> list[str]:
+        return sorted({name.split("/")[1]: name for name in parts}.values())

@@ -6,18 +6,18 @@ single task. Pings are always combined before the shuffle, or ordered in short s
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridegrid.functions.clock import MICROS, MINUTE, clock_ahead, floor_div
+from ridegrid.functions.clock import MICROS, MINUTE, clock_ahead
 from ridegrid.operators.areas import AreaIndex, area_crossings
 from ridegrid.operators.cells import assign_cells, name_cells
 from ridegrid.operators.messages import CLOCK_TOLERANCE_SECONDS, parse_pings
 from ridegrid.operators.tracks import MAX_CLOCK_ERROR_SECONDS
-from ridegrid.plans.ordered import with_previous
+from ridegrid.plans.ordered import with_previous_by_count
 from ridegrid.session import overriding
 from ridegrid.sources.files import join_path
-from ridegrid.sources.tables import AppendTable, ReplaceTable
+from ridegrid.sources.tables import AppendTable, UpsertTable
 from ridegrid.streaming.feeds import arriving_pings, set_aside, timely_pings
 from ridegrid.streaming.running import RunningJob, append_to_table, handle_batches, period_of
 
@@ -51,19 +51,15 @@ def start_ping_archive(
 def start_driver_positions(
     ping_messages: DataFrame, out: str, tolerance: int = CLOCK_TOLERANCE_SECONDS
 ) -> RunningJob:
-    """Keep every driver's last known position in ``<out>/table``.
+    """Keep every driver's last known position in ``<out>/table``; a batch writes only its drivers.
 
     The latest device time wins, so a delayed ping never overwrites a newer one and a repeated batch
     changes nothing. A clock more than ``tolerance`` seconds fast would win for ever and is ignored.
     """
-    table = ReplaceTable(ping_messages.sparkSession, join_path(out, "table"), _PING_SCHEMA)
+    table = _last_pings(ping_messages.sparkSession, join_path(out, "table"), "ts_ms")
     pings = parse_pings(ping_messages, tally="pings").select(*_PING_COLUMNS)
-
-    def upsert(batch: DataFrame, _: int) -> None:
-        table.write(_latest(batch.unionByName(table.read(batch.sparkSession)), "ts_ms"))
-
     trusted = pings.where(~clock_ahead(F.col("ts_ms"), F.col("record_ts"), tolerance))
-    return handle_batches(trusted, out, upsert, lambda: _located(table.read()))
+    return handle_batches(trusted, out, table.write, lambda: _located(table.read()))
 
 
 def start_driver_sessions(ping_messages: DataFrame, out: str, gap: int = 5 * MINUTE) -> RunningJob:
@@ -96,17 +92,16 @@ def start_area_crossings(ping_messages: DataFrame, areas: DataFrame, out: str) -
     """
     spark = ping_messages.sparkSession
     crossings = AppendTable(spark, join_path(out, "table"), _CROSSING_SCHEMA)
-    whereabouts = ReplaceTable(spark, join_path(out, "whereabouts"), _PING_SCHEMA)
+    whereabouts = _last_pings(spark, join_path(out, "whereabouts"), "record_ts")
     index = AreaIndex(areas)
-    minute = floor_div(F.unix_seconds("record_ts"), MINUTE)
 
     def follow(batch: DataFrame, number: int) -> None:
-        remembered = whereabouts.read(batch.sparkSession).withColumn("is_new", F.lit(False))
+        remembered = whereabouts.read_keys_of(batch).withColumn("is_new", F.lit(False))
         pings = batch.withColumn("is_new", F.lit(True)).unionByName(remembered)
-        steps = with_previous(pings, ["driver_id"], _ARRIVAL_ORDER, ["lon", "lat"], minute)
+        steps = with_previous_by_count(pings, ["driver_id"], _ARRIVAL_ORDER, ["lon", "lat"])
         # In this order, a batch that is repeated after a crash still finds the old whereabouts.
         crossings.write(area_crossings(steps.where("is_new"), index), number)
-        whereabouts.write(_latest(pings, "record_ts"), number)
+        whereabouts.write(batch, number)
 
     settled = _once_settled(arriving_pings(ping_messages), *_PING_COLUMNS)
     return handle_batches(settled, out, follow, crossings.read)
@@ -120,9 +115,8 @@ def _once_settled(pings: DataFrame, *columns: str) -> DataFrame:
     return pings.groupBy(*columns).count().drop("count")
 
 
-def _latest(pings: DataFrame, time: str) -> DataFrame:
-    last = F.max_by(F.struct(*_PING_COLUMNS), F.struct(time, "record_id"))
-    return pings.groupBy("driver_id").agg(last.alias("last")).select("last.*")
+def _last_pings(spark: SparkSession, path: str, time: str) -> UpsertTable:
+    return UpsertTable(spark, path, _PING_SCHEMA, "driver_id", [time, "record_id"])
 
 
 def _located(pings: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from ridegrid.operators.live import DEMAND
 from ridegrid.parameters import WINDOW_SECONDS
 from ridegrid.plans.joins import lookup
 from ridegrid.sources.files import join_path
-from ridegrid.sources.tables import AppendTable, ReplaceTable
+from ridegrid.sources.tables import AppendTable
 from ridegrid.streaming.feeds import arriving_orders, arriving_points
 from ridegrid.streaming.running import RunningJob, handle_batches
 
@@ -72,7 +72,7 @@ def start_demand_spikes(
     """
     spark = order_messages.sparkSession
     alerts = AppendTable(spark, join_path(out, "table"), _SPIKE_SCHEMA)
-    first_seen = ReplaceTable(spark, join_path(out, "first_seen"), "cell bigint, since bigint")
+    first_seen = AppendTable(spark, join_path(out, "first_seen"), "cell bigint, since bigint")
     memory = lookback * WINDOW_SECONDS
     span = F.window("record_ts", f"{memory + WINDOW_SECONDS} seconds", f"{WINDOW_SECONDS} seconds")
     start = F.unix_seconds("window.end") - WINDOW_SECONDS
@@ -87,9 +87,10 @@ def start_demand_spikes(
     )
 
     def alert(closed: DataFrame, number: int) -> None:
-        seen = closed.select("cell", F.col("start").alias("since"))
-        seen = seen.unionByName(first_seen.read(closed.sparkSession))
-        first_seen.write(seen.groupBy("cell").agg(F.min("since").alias("since")), number)
+        # Windows close in order, so only cells that were never seen have to be written.
+        seen = closed.groupBy("cell").agg(F.min("start").alias("since"))
+        known = first_seen.read(closed.sparkSession)
+        first_seen.write(seen.join(known, "cell", "left_anti"), number)
         spikes = (
             closed.where((demand >= min_demand) & (demand * lookback > earlier * factor))
             .join(first_seen.read(closed.sparkSession), "cell")
