@@ -1,12 +1,14 @@
 """Stored tables derived from the trip deliveries.
 
-The two incremental tables take whole deliveries, told apart by ``delivered_on``. Every stored row
-lists what each delivery added to it, so deliveries can come in any order or grouping and one that
-comes again changes nothing. An increment rewrites only the months that it touches.
+The two incremental tables know a trip that comes again by its ``trip_id``. So deliveries can come
+in any order, cut anywhere into increments, and as often as they like. An increment rewrites only
+the months that it touches.
 """
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from ridegrid.operators.trip_audits import USED, verdict_shares, with_verdict
 from ridegrid.operators.trips import (
     COORDINATE_FIELDS,
     TIME_FIELDS,
+    TYPED_COLUMNS,
     clean_trips,
     filter_date_range,
 )
@@ -40,9 +43,13 @@ class CleanTrips:
         self._table = ReplaceTable(spark, path, self.SCHEMA, "month")
 
     def rebuild(self, raw: DataFrame, period: Period = REPORT_YEAR, box: Box = TOWN) -> None:
-        """Replace the table by the usable trips among ``raw``."""
-        month = F.trunc(utc_date(F.col("pickup_time")), "month")
-        self._table.write(clean_trips(raw, period, box).withColumn("month", month))
+        """Replace the table by the usable trips among ``raw``.
+
+        Afterwards a plain Parquet read of the folder gives each trip once. What an earlier run
+        wrote is in its subfolder ``_retired``, which readers skip and which may be deleted.
+        """
+        self._table.write(clean_trips(raw, period, box).withColumn("month", _pickup_month()))
+        self._table.expire()
 
     def read(self, period: Period | None = None) -> DataFrame:
         """All stored trips, or those of a period without opening the other months."""
@@ -53,90 +60,106 @@ class CleanTrips:
         return trips.drop("month")
 
 
-class MergedTrips:
-    """Raw trips, in which a trip that is sent again replaces its earlier copy."""
+class _IncrementalTable(ABC):
+    """A table into which every trip is folded exactly once.
 
-    SCHEMA = (
-        f"{SCHEMAS['taxi_trips']}, first_delivered_on date, copies bigint, "
-        "deliveries array<struct<delivered_on: date, copies: bigint>>, month date"
-    )
+    Beside its own rows, each month holds the ids that it has taken in, 64 to a row as the bits of
+    a number. Both are in the same commit, so a crash cannot part them.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+        schema = f"{schema}, id_group bigint, id_bits bigint, month date"
+        self._table = MergeTable(spark, path, schema, "month")
+
+    def read(self) -> DataFrame:
+        return self._own_rows(self._table.read()).drop("month")
+
+    def _merge(self, trips: DataFrame) -> None:
+        """Take in rows that have a ``trip_id`` and a ``month``."""
+        group = ["month", "id_group"]
+        place = F.col("trip_id").bitwiseAND(63).cast("int")
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+
+        def combine(stored: DataFrame, arriving: DataFrame) -> DataFrame:
+            known = stored.where(F.col("id_group").isNotNull()).select(*group, "id_bits")
+            is_new = F.zeroifnull("id_bits").bitwiseAND(bit) == 0
+            new = arriving.join(known, group, "left").where(is_new).select(*trips.columns)
+            ids = known.union(arriving.select(*group, bit)).groupBy(*group)
+            rows = self._fold(self._own_rows(stored), new).unionByName(
+                ids.agg(F.bit_or("id_bits").alias("id_bits")), allowMissingColumns=True
+            )
+            return rows.hint("rebalance", "month")
+
+        once = trips.dropDuplicates(["trip_id"])
+        self._table.merge(once.withColumn("id_group", F.shiftright("trip_id", 6)), combine)
+
+    @staticmethod
+    def _own_rows(stored: DataFrame) -> DataFrame:
+        return stored.where(F.col("id_group").isNull()).drop("id_group", "id_bits")
+
+    @abstractmethod
+    def _fold(self, stored: DataFrame, new: DataFrame) -> DataFrame:
+        """The stored rows of some months, with trips added that they do not hold yet."""
+
+
+class MergedTrips(_IncrementalTable):
+    """Raw trips, in which a trip that is sent again under a new id replaces its earlier copy.
+
+    A row has the newest copy's fields, ``first_delivered_on`` and the number of ``copies``.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = MergeTable(spark, path, self.SCHEMA, "month")
+        schema = f"{SCHEMAS['taxi_trips']}, first_delivered_on date, copies bigint"
+        super().__init__(spark, path, schema)
 
     def apply(self, raw: DataFrame) -> None:
-        """Merge one or more whole deliveries into the table."""
-        rank = ["delivered_on", "trip_id"]
-        details = [name for name in raw.columns if name not in (*rank, *TRIP_IDENTITY)]
-        copy = F.struct(*rank, *details)
+        """Merge any raw trips into the table."""
         # Copies share their pickup text and so their month, even if that text is no time at all.
         month = F.regexp_extract("tpep_pickup_datetime", "^20[0-9]{2}-[0-9]{2}", 0).try_cast("date")
-        arriving = (
-            raw.groupBy(*TRIP_IDENTITY, "delivered_on")
-            .agg(F.max(copy).alias("winner"), F.count("*").alias("copies"))
-            .select(
-                *TRIP_IDENTITY,
-                F.coalesce(month, F.date_from_unix_date(F.lit(0))).alias("month"),
-                "winner",
-                F.struct("delivered_on", "copies").alias("delivery"),
-            )
-        )
+        self._merge(raw.withColumn("month", F.coalesce(month, F.date_from_unix_date(F.lit(0)))))
 
-        def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-            return (
-                stored.select(*TRIP_IDENTITY, "month", copy.alias("winner"), "deliveries")
-                .unionByName(changes, allowMissingColumns=True)
-                .groupBy(*TRIP_IDENTITY, "month")
-                .agg(F.max("winner").alias("winner"), _all_deliveries().alias("deliveries"))
-                .select(*TRIP_IDENTITY, "month", "winner.*", "deliveries")
-                .withColumn("first_delivered_on", F.array_min("deliveries.delivered_on"))
-                .withColumn("copies", _total("copies", "bigint"))
+    def _fold(self, stored: DataFrame, new: DataFrame) -> DataFrame:
+        rank = ["delivered_on", "trip_id"]
+        details = [name for name in new.columns if name not in (*rank, *TRIP_IDENTITY, "month")]
+        single = {"first_delivered_on": F.col("delivered_on"), "copies": F.lit(1)}
+        return (
+            stored.unionByName(new.withColumns(single))
+            .groupBy(*TRIP_IDENTITY, "month")
+            .agg(
+                F.max(F.struct(*rank, *details)).alias("winner"),
+                F.min("first_delivered_on").alias("first_delivered_on"),
+                F.sum("copies").alias("copies"),
             )
-
-        self._table.merge(arriving, combine)
-
-    def read(self) -> DataFrame:
-        """One row per trip: its newest copy's fields, ``first_delivered_on`` and ``copies``."""
-        return self._table.read().drop("deliveries", "month")
+            .select(*TRIP_IDENTITY, "month", "winner.*", *single)
+        )
 
 
-class DailyCongestion:
+class DailyCongestion(_IncrementalTable):
     """Congestion per pickup date and cell, to which late trips are added whenever they come."""
 
     SCHEMA = (
         "pickup_date date, geohash_code string, trips bigint, total_block_time double, "
-        "avg_block_time double, "
-        "deliveries array<struct<delivered_on: date, trips: bigint, seconds: double>>, month date"
+        "avg_block_time double"
     )
 
     def __init__(
         self, spark: SparkSession, path: str, period: Period = REPORT_YEAR, box: Box = TOWN
     ) -> None:
-        self._table = MergeTable(spark, path, self.SCHEMA, "month")
+        super().__init__(spark, path, self.SCHEMA)
         self._period, self._box = period, box
 
     def apply(self, raw: DataFrame) -> None:
-        """Merge one or more whole deliveries into the table."""
-        sums = F.count("*").alias("trips"), F.sum("block_time").alias("seconds")
-        arriving = (
-            cell_times(clean_trips(raw, self._period, self._box))
-            .groupBy(pickup_date(), "cell", "delivered_on")
-            .agg(F.struct("delivered_on", *sums).alias("delivery"))
-            .withColumn("month", F.trunc("pickup_date", "month"))
-        )
-        self._table.merge(name_cells(arriving), self._combine)
-
-    def read(self) -> DataFrame:
-        return self._table.read().drop("deliveries", "month")
+        """Merge any raw trips into the table."""
+        usable = clean_trips(raw, self._period, self._box)
+        self._merge(usable.select("trip_id", *TYPED_COLUMNS, _pickup_month().alias("month")))
 
-    @staticmethod
-    def _combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    def _fold(self, stored: DataFrame, new: DataFrame) -> DataFrame:
+        sums = F.count("*").alias("trips"), F.sum("block_time").alias("total_block_time")
+        added = name_cells(cell_times(new).groupBy("month", pickup_date(), "cell").agg(*sums))
         return (
-            stored.unionByName(changes, allowMissingColumns=True)
+            stored.unionByName(added, allowMissingColumns=True)
             .groupBy("month", "pickup_date", "geohash_code")
-            .agg(_all_deliveries().alias("deliveries"))
-            .withColumn("trips", _total("trips", "bigint"))
-            .withColumn("total_block_time", _total("seconds", "double"))
+            .agg(*[F.sum(name).alias(name) for name in ("trips", "total_block_time")])
             .withColumn("avg_block_time", F.col("total_block_time") / F.col("trips"))
         )
 
@@ -154,15 +177,5 @@ def quarantine_trips(
     return verdict_shares(raw, rejected)
 
 
-def _all_deliveries() -> Column:
-    """Aggregate a row's stored ``deliveries`` and each arriving ``delivery`` not yet among them."""
-    stored = F.flatten(F.collect_list("deliveries"))
-    unseen = F.filter(
-        F.collect_list("delivery"),
-        lambda delivery: ~F.array_contains(stored["delivered_on"], delivery["delivered_on"]),
-    )
-    return F.sort_array(F.concat(stored, unseen))
-
-
-def _total(measure: str, kind: str) -> Column:
-    return F.aggregate(f"deliveries.{measure}", F.lit(0).cast(kind), lambda total, one: total + one)
+def _pickup_month() -> Column:
+    return F.trunc(utc_date(F.col("pickup_time")), "month")

@@ -21,7 +21,7 @@ _SUMMARY_SCHEMA = "origin bigint, destination bigint, trips bigint, all_trips bi
 
 
 def start_trip_merge(raw: DataFrame, out: str) -> RunningJob:
-    """Fold deliveries, each arriving whole, into the ``MergedTrips`` at ``<out>/table``."""
+    """Fold deliveries, however they are cut, into the ``MergedTrips`` at ``<out>/table``."""
     table = MergedTrips(raw.sparkSession, join_path(out, "table"))
     return handle_batches(raw, out, lambda batch, _: table.apply(batch), table.read)
 
@@ -29,9 +29,9 @@ def start_trip_merge(raw: DataFrame, out: str) -> RunningJob:
 def start_daily_congestion(
     raw: DataFrame, out: str, period: Period = REPORT_YEAR, box: Box = TOWN
 ) -> RunningJob:
-    """Fold deliveries, each arriving whole, into the ``DailyCongestion`` at ``<out>/table``."""
+    """Fold deliveries, however they are cut, into the ``DailyCongestion`` at ``<out>/table``."""
     table = DailyCongestion(raw.sparkSession, join_path(out, "table"), period, box)
-    deliveries = raw.select("delivered_on", *RAW_COLUMNS)
+    deliveries = raw.select("trip_id", *RAW_COLUMNS)
     return handle_batches(deliveries, out, lambda batch, _: table.apply(batch), table.read)
 
 

@@ -12,14 +12,22 @@ from ridegrid.jobs.snapshot_history import SnapshotHistory
 from ridegrid.jobs.trip_tables import CleanTrips, DailyCongestion, MergedTrips, quarantine_trips
 from ridegrid.operators.snapshots import announced_snapshots
 from ridegrid.operators.trips import filter_date_range
-from ridegrid.parameters import Period
+from ridegrid.parameters import REPORT_YEAR, Period
 from ridegrid.queries import inputs
 from ridegrid.queries.congestion_sql import DAILY_CONGESTION_UPSERT
 from ridegrid.queries.snapshots_sql import SNAPSHOT_HISTORY_UPSERT
 from ridegrid.queries.trips_sql import TRIPS_CLEAN, TRIPS_MERGE_DELIVERIES
 from ridegrid.session import overriding
 from ridegrid.sources.files import Folder
-from ridegrid.sources.tables import GRACE_SETTING, AppendTable, MergeTable, ReplaceTable
+from ridegrid.sources.tables import (
+    GRACE_SETTING,
+    RETIRED,
+    AppendTable,
+    Commit,
+    MergeTable,
+    ReplaceTable,
+    UpsertTable,
+)
 from ridegrid.sources.warehouse import read_table
 from tests.building import frame, message
 from tests.comparing import assert_matches_sql, assert_same_rows, run_sql
@@ -58,24 +66,50 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, tmp_path):
     assert_same_rows(table.read(), [(1, 1), (2, 2), (3, 2)])
 
 
-def test_a_writer_removes_only_its_own_superseded_commits(spark, tmp_path):
+def test_a_writer_removes_its_own_superseded_commits_and_only_retires_others(spark, tmp_path):
     MergeTable(spark, str(tmp_path), SCHEMA, "part").write(frame(spark, SCHEMA, [(0, 1)]))
     table = MergeTable(spark, str(tmp_path), SCHEMA, "part")
     with overriding(spark, {GRACE_SETTING: "0"}):
         for rows in ([(1, 1), (1, 2)], [(2, 1)], [(3, 1)]):
             table.write(frame(spark, SCHEMA, rows))
-    assert [name.split("-")[0][-1] for name in table.commits()] == ["0", "1", "3"]
+    assert [Commit.named(name).number for name in table.commits()] == [1, 3]
+    assert [Commit.named(old.name).number for old in (tmp_path / RETIRED).iterdir()] == [0]
     assert_same_rows(table.read(), [(1, 2), (3, 1)])
     with pytest.raises(PermissionError):
         Folder(spark, str(tmp_path)).discard(table.commits()[0])
 
 
+def test_appends_are_compacted_and_list_the_commits_once_per_run(spark, tmp_path, monkeypatch):
+    listings, find = [], Folder.find
+    monkeypatch.setattr(Folder, "find", lambda *given: listings.append(1) or find(*given))
+    with overriding(spark, {GRACE_SETTING: "0"}):
+        for numbers in (range(5), range(4, 17)):
+            table = AppendTable(spark, str(tmp_path), SCHEMA)
+            for number in numbers:
+                table.write(frame(spark, SCHEMA, [(number, 0)]), number)
+    assert len(listings) == 2
+    assert [Commit.named(name).writes for name in table.commits()] == [8, 8, 1]
+    assert_same_rows(table.read(), [(number, 0) for number in range(17)])
+
+
+def test_an_upsert_stores_only_its_own_keys_until_compaction(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), SCHEMA, "part", ["value"])
+    table.write(frame(spark, SCHEMA, [(3, key) for key in range(100)]))
+    sizes = []
+    for value in (4, 9, 5, 1, 2, 6, 7):
+        table.write(frame(spark, SCHEMA, [(value, 0), (value - 1, 0)]))
+        sizes.append(spark.read.parquet(table.folders()[-1]).count())
+    assert sizes == [1] * 6 + [100] and len(table.folders()) == 1
+    assert_same_rows(table.read(), [(9, 0), *((3, key) for key in range(1, 100))])
+
+
 def test_clean_trips_are_replaced_by_a_rerun_and_read_by_date(spark, tables, tmp_path):
     raw, spring = inputs.raw_trips(spark, tables), Period(date(2024, 3, 5), date(2024, 5, 1))
-    table = CleanTrips(spark, str(tmp_path))
-    table.rebuild(raw, Period(date(1960, 1, 1), date(2030, 1, 1)))
-    table.rebuild(raw)
+    for period in (Period(date(1960, 1, 1), date(2030, 1, 1)), spring, REPORT_YEAR):
+        table = CleanTrips(spark, str(tmp_path))
+        table.rebuild(raw, period)
     assert_matches_sql(table.read(), tables, TRIPS_CLEAN)
+    assert_same_rows(spark.read.parquet(str(tmp_path)).drop("commit", "month"), table.read())
     assert_same_rows(table.read(spring), filter_date_range(table.read(), spring))
     plan = table.read(spring)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(month" in plan
