@@ -9,6 +9,7 @@ from ridegrid.operators.cells import name_cells, spell_out
 from ridegrid.operators.matching import match_orders
 from ridegrid.operators.nearest import nearest_driver
 from ridegrid.operators.rebalancing import rebalance_fleet
+from ridegrid.operators.rides import busy_stretches
 from ridegrid.queries import inputs
 
 
@@ -44,6 +45,11 @@ def cell_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     return name_cells(tracks.cell_speed(inputs.tracks(spark, data_dir)))
 
 
+def busy_road_stretches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of road that many rides drive from end to end, and how long each takes."""
+    return busy_stretches(inputs.rides(spark, data_dir))
+
+
 def order_nearest_driver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The driver who was closest to each order when it arrived."""
     return nearest_driver(inputs.pings(spark, data_dir), inputs.orders(spark, data_dir))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ridegrid.operators import covers, live, messages, trips
+from ridegrid.operators.rides import ride_pings
 from ridegrid.operators.tracks import driver_tracks
 from ridegrid.sources.brokers import ORDERS, PINGS
 from ridegrid.sources.replay import Replay
@@ -56,7 +57,15 @@ def tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     return driver_tracks(pings(spark, data_dir))
 
 
-def message_replay(spark: SparkSession, data_dir: str, *feeds: str) -> Replay:
-    """The archived messages of the given feeds, ready to be played through a streaming job."""
+def rides(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ride_pings(read_table(spark, data_dir, "road_pings"))
+
+
+def message_replay(spark: SparkSession, data_dir: str, *feeds: str, keys: bool = False) -> Replay:
+    """The archived messages of the given feeds, ready to be played through a streaming job.
+
+    No metric reads the messages' keys, so they are copied only if asked for.
+    """
     tables = {feed: read_table(spark, data_dir, _FEED_TABLES[feed]) for feed in feeds}
-    return Replay.of_messages(**tables)
+    unused = [] if keys else ["msg_key"]
+    return Replay.of_messages(**{feed: table.drop(*unused) for feed, table in tables.items()})

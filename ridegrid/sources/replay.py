@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridegrid.functions.clock import DAY, MINUTE, window_start
-from ridegrid.plans.lineage import new_work_folder
+from ridegrid.plans.lineage import shared_folder
 from ridegrid.session import task_count
 from ridegrid.sources.brokers import Inbox
 from ridegrid.sources.files import Folder
@@ -42,7 +42,9 @@ class Replay:
         )
         spark = rows.sparkSession
         self._schema = rows.drop("feed").schema
-        self._folder = Folder(spark, new_work_folder(spark, "replay"))
+        self._shared = Folder(spark, shared_folder(spark))
+        self._name = self._shared.fresh_name("replay")
+        self._folder = Folder(spark, self._shared / self._name)
         self.inbox = Inbox(spark, self._folder / "inbox")
 
         total, ends = _plan_slices(rows, tick, slices)
@@ -90,25 +92,23 @@ class Replay:
         return True
 
     def play(self, job: RunningJob) -> DataFrame:
-        """Feed a job all remaining slices, stop it, and return what it has stored."""
+        """Feed a job the remaining slices, stop it, remove them, and return what it has stored."""
         with job:
             while self.release():
                 job.catch_up()
+        self._shared.discard(self._name)
         return job.read()
 
 
 def _plan_slices(rows: DataFrame, tick: Column, at_least: int) -> tuple[int, list[int]]:
-    """The number of rows and each slice's last tick. Slices hold about equally many ticks."""
-    marks = F.expr(f"array({', '.join(f'{n / MAX_SLICES}D' for n in range(1, MAX_SLICES))})")
-    total, last, quantiles = (
-        rows.groupBy(tick.alias("tick"))
-        .count()
-        .agg(F.sum("count"), F.max("tick"), F.percentile_approx("tick", marks))
-        .first()
-    )
+    """The number of rows and each slice's last tick. Slices hold about equally many rows."""
+    marks = F.expr(f"array({', '.join(f'{n / MAX_SLICES}D' for n in range(MAX_SLICES + 1))})")
+    total, quantiles = rows.agg(F.count(tick), F.percentile_approx(tick, marks)).first()
     if not total:
         return 0, []
     needed = math.ceil(total / (MAX_ROWS_PER_TASK * task_count(rows.sparkSession)))
     slices = min(max(at_least, needed), MAX_SLICES)
-    cuts = (quantiles[n * MAX_SLICES // slices - 1] for n in range(1, slices))
-    return total, sorted({last, *cuts})
+    ends = {quantiles[n * MAX_SLICES // slices] for n in range(1, slices + 1)}
+    # One crowded tick can swallow several cuts. Other ticks then make up the number.
+    others = sorted(set(quantiles) - ends)
+    return total, sorted([*ends, *others[: max(at_least - len(ends), 0)]])

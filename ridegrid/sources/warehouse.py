@@ -20,6 +20,7 @@ SCHEMAS = {
     "trip_file_lines": "file_name string, line_no bigint, line_text string",
     "snapshot_lines": "file_path string, line_no bigint, line_text string",
     "file_events": "event_id bigint, event_ts timestamp, event_type string, file_path string",
+    "road_pings": "record_id bigint, record_ts timestamp, ride_id bigint, lon double, lat double",
     "service_areas": (
         "area_id bigint, area_name string, "
         "min_lon double, max_lon double, min_lat double, max_lat double"

@@ -96,6 +96,10 @@ def order(place: tuple, at: float = 0, name: str | None = None) -> tuple:
     return message(f"{name},{place[0]},{place[1]}", at, "order")
 
 
+def road_ping(ride: int | None, place: tuple, at: float = 0) -> tuple:
+    return next(_ids), OPENING + timedelta(seconds=at), ride, *place
+
+
 def event(path: str | None, at: float = 0, kind: str = "CLOSE") -> tuple:
     return next(_ids), OPENING + timedelta(seconds=at), kind, path
 
