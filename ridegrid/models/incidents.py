@@ -1,47 +1,47 @@
 """Accidents and closures: places where live traffic departs from what history calls normal.
 
-An *accident* shows as a cell in which most drivers crawl far below its usual speed. A *closure*
-shows as a cell that nobody enters although its neighbours are busy and it usually takes a good
-share of their traffic. Evidence is counted in drivers, so neither a few parked cars nor one
-chatty device can confirm an incident.
+An *accident* shows as a cell in which far more drivers crawl than usually do there at that hour. A
+*closure* shows as a cell that hardly anybody enters although it usually takes a good share of its
+zone's traffic. Evidence is counted in drivers, so neither a few parked cars nor one chatty device
+can confirm an incident. It is weighed against a bad but still normal day, not against the mean, so
+a larger fleet does not turn small departures into alarms.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridegrid.functions.clock import MINUTE, floor_div
-from ridegrid.functions.grid import CELLS
+from ridegrid.functions.clock import MINUTE, floor_div, utc_hour
+from ridegrid.functions.grid import CELLS, ZONES
 from ridegrid.functions.sphere import great_circle_metres
-from ridegrid.models.profiles import SLOT, fit_profile, slot_columns
-from ridegrid.operators.cells import spread_to_neighbours
-from ridegrid.operators.covers import exact_cover, explode_cells
 from ridegrid.operators.live import name_windows
-from ridegrid.operators.trips import beeline_metres
 from ridegrid.parameters import WINDOW_SECONDS
 from ridegrid.plans.blocks import with_component
 from ridegrid.plans.joins import fits_broadcast, lookup
 from ridegrid.plans.lineage import pin
 
 MIN_WATCHED_SECONDS = 20
+MIN_KNOWN_PASSES = 10
+PRIOR_DRIVERS = 200
 
 
 @dataclass(frozen=True)
 class Sensitivity:
     """What it takes to flag a cell, and to confirm an incident from the flags that make it up.
 
-    Evidence is a log-likelihood ratio against normal traffic.
+    A driver crawls below ``crawl_speed_share`` of the cell's usual speed. On a bad but normal day,
+    ``tolerance`` of the other drivers crawl as well, or stay away. A cell is flagged only if at
+    least ``min_affected`` of them do. Evidence is a log-likelihood ratio against that bad day.
     """
 
-    crawl_speed_share: float = 0.3
-    normal_crawler_share: float = 0.2
-    min_crawler_share: float = 0.7
-    accident_evidence: float = 3.0
-    closure_evidence: float = 15.0
-    confirming_evidence: float = 15.0
+    crawl_speed_share: float = 0.4
+    tolerance: float = 0.2
+    min_affected: float = 0.65
+    flagging_evidence: float = 2.0
+    confirming_evidence: float = 10.0
 
 
 def driver_passes(pings: DataFrame) -> DataFrame:
@@ -56,72 +56,83 @@ def driver_passes(pings: DataFrame) -> DataFrame:
 
 
 class NormalTraffic:
-    """What trips teach about each cell: its speed by hour, and its share of the traffic nearby."""
-
-    def __init__(self, trips: DataFrame) -> None:
-        moving = trips.withColumn("speed", beeline_metres() / F.col("duration"))
-        crossings = explode_cells(exact_cover(moving.where(F.col("speed") > 0)))
-        profile = pin(fit_profile(crossings, "speed"))
-        self._speeds = profile.select("cell", *SLOT, F.col("typical").alias("usual_speed"))
-        self._small = fits_broadcast(self._speeds)
-        traffic = profile.groupBy("cell").agg(F.sum("observations").alias("trips"))
-        own, around = _own_and_around("trips")
-        self._shares = pin(
-            spread_to_neighbours(traffic)
-            .groupBy(F.col("centre").alias("cell"))
-            .agg((own / (own + around)).alias("usual_share"))
-        )
+    """What earlier ``driver_passes`` of the same fleet teach about each cell.
 
-    def flag(self, passes: DataFrame, sensitivity: Sensitivity = Sensitivity()) -> DataFrame:
-        """The cells that look wrong in whole windows of ``driver_passes``."""
-        return self._accidents(passes, sensitivity).unionByName(self._closures(passes, sensitivity))
+    That is its median speed, its share of its zone's passes and how unevenly those come, and for
+    each hour of the day the share of drivers who crawl, which leans on that for the whole day.
+    """
 
-    def _accidents(self, passes: DataFrame, sensitivity: Sensitivity) -> DataFrame:
-        timed = passes.dropna(subset=["speed"]).withColumns(
-            slot_columns(F.unix_seconds("window_start"))
+    def __init__(self, history: DataFrame, sensitivity: Sensitivity = Sensitivity()) -> None:
+        self._sensitivity = sensitivity
+        history = pin(history)
+        crawlers, timed = F.col("crawlers"), F.col("timed")
+        self._cells = pin(_cell_profiles(history))
+        self._small = fits_broadcast(self._cells)
+        all_day = Window.partitionBy("cell")
+        overall = F.sum(crawlers).over(all_day) / F.sum(timed).over(all_day)
+        hourly = (crawlers + PRIOR_DRIVERS * F.col("overall")) / (timed + PRIOR_DRIVERS)
+        self._crawling = pin(
+            self._count_crawlers(history, _hour().alias("hour"))
+            .withColumn("overall", overall)
+            .groupBy("cell", "overall")
+            .agg(F.map_from_entries(F.collect_list(F.struct("hour", hourly))).alias("hourly"))
         )
-        crawls = F.col("speed") < sensitivity.crawl_speed_share * F.col("usual_speed")
-        share, normal = F.col("crawler_share"), sensitivity.normal_crawler_share
-        surprise = sum(
-            F.zeroifnull(seen * F.log(seen / expected))
-            for seen, expected in ((share, normal), (1 - share, 1 - normal))
+
+    def flag(self, passes: DataFrame) -> DataFrame:
+        """The cells that look wrong in whole windows of ``driver_passes``."""
+        limits = self._sensitivity
+        return (
+            self._accidents(passes)
+            .union(self._closures(passes))
+            .toDF("window_start", "cell", "kind", "affected", "evidence")
+            .where(F.col("affected") >= limits.min_affected)
+            .where(F.col("evidence") >= limits.flagging_evidence)
         )
+
+    def _count_crawlers(self, passes: DataFrame, time: Column | str) -> DataFrame:
+        crawls = F.col("speed") < self._sensitivity.crawl_speed_share * F.col("usual_speed")
         return (
-            lookup(timed, self._speeds, ["cell", *SLOT], small=self._small)
-            .groupBy("window_start", "cell")
-            .agg(F.count("*").alias("drivers"), F.avg(crawls.cast("int")).alias("crawler_share"))
-            .withColumn("evidence", F.col("drivers") * surprise)
-            .where(share >= sensitivity.min_crawler_share)
-            .where(F.col("evidence") >= sensitivity.accident_evidence)
-            .select("window_start", "cell", F.lit("accident").alias("kind"), "evidence")
+            lookup(passes.dropna(subset=["speed"]), self._cells, ["cell"], small=self._small)
+            .groupBy("cell", time)
+            .agg(F.count("*").alias("timed"), F.count_if(crawls).alias("crawlers"))
         )
 
-    def _closures(self, passes: DataFrame, sensitivity: Sensitivity) -> DataFrame:
-        own, around = _own_and_around("count")
+    def _accidents(self, passes: DataFrame) -> DataFrame:
+        timed, crawlers = F.col("timed"), F.col("crawlers")
+        usually_free = timed * (1 - F.coalesce(F.try_element_at("hourly", _hour()), "overall"))
+        tolerated = usually_free * (1 - self._sensitivity.tolerance)
+        evidence = _surprise(timed - crawlers, tolerated) + _surprise(crawlers, timed - tolerated)
+        affected = 1 - F.try_divide(timed - crawlers, usually_free)
+        counts = self._count_crawlers(passes, "window_start").join(self._crawling, "cell")
+        return counts.select("window_start", "cell", F.lit("accident"), affected, evidence)
+
+    def _closures(self, passes: DataFrame) -> DataFrame:
+        seen, usual = F.zeroifnull("count"), F.col("usual_share") * F.col("in_zone")
+        evidence = _surprise(seen, usual * (1 - self._sensitivity.tolerance)) / F.col("dispersion")
         return (
-            spread_to_neighbours(passes.groupBy("window_start", "cell").count())
-            .groupBy("window_start", F.col("centre").alias("cell"))
-            .agg(own.alias("drivers"), around.alias("drivers_around"))
-            .where(F.col("drivers") == 0)
-            .join(self._shares, "cell")
-            .withColumn("evidence", F.col("usual_share") * F.col("drivers_around"))
-            .where(F.col("evidence") >= sensitivity.closure_evidence)
-            .select("window_start", "cell", F.lit("closure").alias("kind"), "evidence")
+            passes.groupBy("window_start", _zone())
+            .agg(F.count("*").alias("in_zone"))
+            .join(self._cells, "zone")
+            .join(passes.groupBy("window_start", "cell").count(), ["window_start", "cell"], "left")
+            .select("window_start", "cell", F.lit("closure"), 1 - seen / usual, evidence)
         )
 
 
 def group_incidents(flags: DataFrame, sensitivity: Sensitivity = Sensitivity()) -> DataFrame:
     """One row per incident: flags that touch in space and time, with their extent and duration.
 
-    An incident with a closed cell is a closure; the crawling around it is its queue. Evidence
-    adds up over cells and windows, and until there is enough the incident is not ``confirmed``.
+    An incident with a closed cell is a closure; the crawling around it is its queue. Neighbouring
+    cells see the same drivers, so each window adds the evidence of its strongest flag. Until there
+    is enough, the incident is not ``confirmed``.
     """
     start, cell = F.unix_seconds("window_start"), F.col("cell")
     edge = CELLS.bounds(cell)
     is_closure = F.bool_or(F.col("kind") == "closure")
     ended = F.max(start) + WINDOW_SECONDS
+    window = Window.partitionBy("component", "window_start")
     return (
         with_component(flags, floor_div(start, WINDOW_SECONDS))
+        .withColumn("share", F.max("evidence").over(window) / F.count("*").over(window))
         .groupBy(F.col("component").alias("incident_id"))
         .agg(
             F.when(is_closure, "closure").otherwise("accident").alias("kind"),
@@ -134,13 +145,45 @@ def group_incidents(flags: DataFrame, sensitivity: Sensitivity = Sensitivity())
             F.min(edge["south"]).alias("south"),
             F.max(edge["east"]).alias("east"),
             F.min(edge["west"]).alias("west"),
-            F.sum("evidence").alias("evidence"),
-            (F.sum("evidence") >= sensitivity.confirming_evidence).alias("confirmed"),
+            F.sum("share").alias("evidence"),
+            (F.sum("share") >= sensitivity.confirming_evidence).alias("confirmed"),
         )
     )
 
 
-def _own_and_around(measure: str) -> tuple[Column, Column]:
-    """Sums over rows spread to neighbours: of the centre itself, and of the cells around it."""
-    own = F.sum(F.when(F.col("cell") == F.col("centre"), F.col(measure)).otherwise(0))
-    return own, F.sum(measure) - own
+def _cell_profiles(history: DataFrame) -> DataFrame:
+    """Each known cell's ``usual_speed``, ``usual_share`` and ``dispersion``.
+
+    The last is the variance of its passes per window over that of chance alone. It is measured on
+    the windows above the usual, so that closures in the history do not count as normal.
+    """
+    passes, zone = F.col("passes"), Window.partitionBy("zone")
+    cells = (
+        history.groupBy("cell", _zone())
+        .agg(F.count("*").alias("passes"), F.percentile_approx("speed", 0.5).alias("usual_speed"))
+        .withColumn("usual_share", passes / F.sum(passes).over(zone))
+        .where(passes >= MIN_KNOWN_PASSES)
+    )
+    in_zone = F.sum("count").over(Window.partitionBy("window_start", "zone"))
+    excess = F.greatest(F.col("count") - F.col("usual_share") * F.col("in_zone"), F.lit(0))
+    return (
+        history.groupBy("window_start", "cell", _zone())
+        .count()
+        .withColumn("in_zone", in_zone)
+        .join(cells, ["cell", "zone"])
+        .groupBy(*cells.columns)
+        .agg(F.greatest(2 * F.sum(excess**2) / passes, F.lit(1)).alias("dispersion"))
+    )
+
+
+def _zone() -> Column:
+    return CELLS.parent(F.col("cell"), ZONES).alias("zone")
+
+
+def _hour() -> Column:
+    return utc_hour(F.unix_seconds("window_start"))
+
+
+def _surprise(seen: Column, expected: Column) -> Column:
+    """The log-likelihood ratio of a Poisson count against what was expected."""
+    return F.zeroifnull(seen * F.log(F.try_divide(seen, expected))) + expected - seen

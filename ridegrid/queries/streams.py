@@ -3,23 +3,26 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ridegrid.functions.clock import DAY, window_start
 from ridegrid.operators.messages import is_message
 from ridegrid.parameters import DRIVER_TOPICS
 from ridegrid.plans.lineage import new_work_folder
 from ridegrid.queries import inputs
 from ridegrid.sources import brokers
 from ridegrid.sources.brokers import ORDERS, PINGS
+from ridegrid.sources.replay import Replay
 from ridegrid.sources.warehouse import read_table
 from ridegrid.streaming import drivers, metrics, orders
-from ridegrid.streaming.incident_watch import start_incident_watch
+from ridegrid.streaming.incident_watch import start_road_watch
 from ridegrid.streaming.running import append_to_table, period_of
 from ridegrid.streaming.service import start_live_metrics
 
 
 def ping_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subscribe to the driver topics and store their raw messages by hour."""
-    replay = inputs.message_replay(spark, data_dir, PINGS)
+    replay = inputs.message_replay(spark, data_dir, PINGS, keys=True)
     received = brokers.ping_stream(replay.inbox).where(is_message())
     out = new_work_folder(spark, "raw-pings")
     return replay.play(append_to_table(received, out, period_of("record_ts")))
@@ -27,7 +30,7 @@ def ping_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subscribe to the order topic and store its raw messages by hour."""
-    replay = inputs.message_replay(spark, data_dir, ORDERS)
+    replay = inputs.message_replay(spark, data_dir, ORDERS, keys=True)
     received = brokers.order_stream(replay.inbox).where(is_message())
     out = new_work_folder(spark, "raw-orders")
     return replay.play(append_to_table(received, out, period_of("record_ts")))
@@ -120,7 +123,11 @@ def stream_demand_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incident_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accidents and closures in the driver stream, with their extent and duration."""
-    replay = inputs.message_replay(spark, data_dir, PINGS)
-    history, out = inputs.clean_trips(spark, data_dir), new_work_folder(spark, "incidents")
-    return replay.play(start_incident_watch(replay.stream(PINGS), history, out))
+    """Accidents and closures in the road pings, judged by the days before the last if any."""
+    history, day = inputs.rides(spark, data_dir), F.unix_seconds(window_start("record_ts", DAY))
+    first, last = history.agg(F.min(day), F.max(day)).first()
+    if first != last:
+        history = history.where(day < last)
+    replay = Replay.of_messages(rides=read_table(spark, data_dir, "road_pings"))
+    out = new_work_folder(spark, "incidents")
+    return replay.play(start_road_watch(replay.stream("rides"), history, out))

@@ -1,7 +1,8 @@
 """Typed streams of pings and orders, behind the watermark that tells when a window is over.
 
 The counts of all and of malformed messages appear as ``pings`` and ``orders`` in the
-``observedMetrics`` of every progress report.
+``observedMetrics`` of every progress report. ``RunningJob.counts`` adds them up, together with the
+arrivals that were too far out of order for their window.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from ridegrid.functions.clock import MINUTE, clock_behind, clock_within
 from ridegrid.operators.live import supply_demand_union
 from ridegrid.operators.messages import PING, is_message, keep_valid, parse_orders, parse_pings
+from ridegrid.operators.rides import ride_pings
 
 # How many seconds out of order arrival times may be before a message can miss its window.
 LATENESS_SETTING = "spark.ridegrid.latenessSeconds"
@@ -33,6 +35,11 @@ def arriving_points(ping_messages: DataFrame, order_messages: DataFrame) -> Data
     return supply_demand_union(arriving_pings(ping_messages), arriving_orders(order_messages))
 
 
+def arriving_rides(road_pings: DataFrame) -> DataFrame:
+    """Usable road pings as ``ride_pings``, clocked like ``arriving_pings``."""
+    return ride_pings(_watermarked(road_pings, "record_ts"))
+
+
 def timely_pings(messages: DataFrame, tolerance: int) -> DataFrame:
     """Pings sent within ``tolerance`` seconds of their arrival, clocked by that time, ``sent_at``.
 

@@ -1,4 +1,4 @@
-"""Watching the driver stream for accidents and closures."""
+"""Watching a stream of vehicle positions for accidents and closures."""
 
 from __future__ import annotations
 
@@ -12,26 +12,42 @@ from ridegrid.operators.tracks import is_plausible
 from ridegrid.plans.lineage import pin
 from ridegrid.sources.files import join_path
 from ridegrid.sources.tables import AppendTable
-from ridegrid.streaming.feeds import timely_pings
-from ridegrid.streaming.running import RunningJob, handle_batches
+from ridegrid.streaming.feeds import arriving_rides, set_aside, timely_pings
+from ridegrid.streaming.running import RunningJob, append_to_table, handle_batches, period_of
 
 _FLAG_SCHEMA = "window_start timestamp, geohash_code string, kind string, evidence double"
 
 
 def start_incident_watch(
-    ping_messages: DataFrame, trips: DataFrame, out: str, sensitivity: Sensitivity = Sensitivity()
+    ping_messages: DataFrame, history: DataFrame, out: str, sensitivity: Sensitivity = Sensitivity()
 ) -> RunningJob:
-    """Append the cells that look wrong to ``<out>/flags`` as each window closes.
+    """Append the cells that look wrong in the driver messages to ``<out>/flags``.
 
-    Normal traffic is learned from the clean ``trips`` when the job starts. Reading the job groups
-    the flags so far into incidents.
+    Normal traffic is learned when the job starts, from ``history``: earlier typed pings of the
+    same fleet. Reading the job groups the flags so far into incidents. Malformed messages, and
+    pings whose clock is too far off to place them in a window, go to ``<out>/quarantine``.
     """
-    normal = NormalTraffic(trips)
-    flags = AppendTable(ping_messages.sparkSession, join_path(out, "flags"), _FLAG_SCHEMA)
     pings = timely_pings(ping_messages, CLOCK_TOLERANCE_SECONDS).where(is_plausible())
+    rejected = set_aside(ping_messages, CLOCK_TOLERANCE_SECONDS)
+    history = history.where(is_plausible())
+    return _watch(place_in_windows(pings, "sent_at"), history, out, sensitivity).with_side_output(
+        append_to_table(rejected, join_path(out, "quarantine"), period_of("record_ts"))
+    )
+
+
+def start_road_watch(
+    road_pings: DataFrame, history: DataFrame, out: str, sensitivity: Sensitivity = Sensitivity()
+) -> RunningJob:
+    """``start_incident_watch`` for a stream of road pings; ``history`` are ``ride_pings``."""
+    return _watch(place_in_windows(arriving_rides(road_pings)), history, out, sensitivity)
+
+
+def _watch(pings: DataFrame, history: DataFrame, out: str, sensitivity: Sensitivity) -> RunningJob:
+    normal = NormalTraffic(driver_passes(place_in_windows(history)), sensitivity)
+    flags = AppendTable(pings.sparkSession, join_path(out, "flags"), _FLAG_SCHEMA)
     return handle_batches(
-        driver_passes(place_in_windows(pings, "sent_at")),
+        driver_passes(pings),
         out,
-        lambda passes, number: flags.write(name_cells(normal.flag(passes, sensitivity)), number),
+        lambda passes, number: flags.write(name_cells(normal.flag(passes)), number),
         lambda: group_incidents(pin(number_cells(flags.read())), sensitivity),
     )
