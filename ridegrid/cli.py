@@ -29,7 +29,7 @@ from ridegrid.sources import brokers
 from ridegrid.sources.snapshot_folders import event_stream, marker_events
 from ridegrid.streaming.metrics import start_congestion_stream, start_ratio_stream
 from ridegrid.streaming.running import RunningJob
-from ridegrid.streaming.service import start_live_map, start_live_metrics
+from ridegrid.streaming.service import start_live_map, start_live_metrics, start_map_service
 from ridegrid.streaming.snapshot_watch import start_map_refresh
 
 KAFKA_SCHEME = "kafka://"
@@ -70,6 +70,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     for name, purpose in (
         ("live-metrics", "write ratio and congestion snapshots every ten minutes"),
+        ("map-service", "write snapshots and redraw the maps from each one"),
         ("live-map", "keep the ratio and congestion map layers up to date"),
         ("ratio-table", "keep a table of supply, demand and their ratio"),
         ("congestion-table", "keep a table of the congestion index"),
@@ -79,6 +80,10 @@ def build_parser() -> argparse.ArgumentParser:
         job.add_argument("source", help=sources)
         job.add_argument("topics", help="comma-separated driver topics")
         job.add_argument("out", help="output folder; use the same one again to resume")
+        if name == "live-metrics":
+            job.add_argument("--announce", metavar="WATCH", help="folder that map-refresh watches")
+        if name == "map-service":
+            job.add_argument("draw", help="folder in which maps/<metric>.txt are kept current")
         pace = job.add_mutually_exclusive_group()
         pace.add_argument("--once", action="store_true", help="stop after what has arrived")
         pace.add_argument("--wall-clock", action="store_true", help="close windows on silent feeds")
@@ -88,7 +93,7 @@ def build_parser() -> argparse.ArgumentParser:
     job.add_argument("out", help="folder to draw into; use the same one again to resume")
     job.add_argument("--once", action="store_true", help="stop after what has arrived")
 
-    job = jobs.add_parser("announce", help="send file events for a site's finished snapshots")
+    job = jobs.add_parser("announce", help="send file events for snapshots that never had any")
     job.add_argument("root", help="the site's output folder")
     job.add_argument("watch", help="folder that map-refresh watches")
 
@@ -169,7 +174,9 @@ def _start(source: brokers.MessageSource, options: argparse.Namespace) -> Runnin
     if options.wall_clock:
         source = brokers.WallClocked(source)
     if options.job == "live-metrics":
-        return start_live_metrics(source, options.topics, options.out)
+        return start_live_metrics(source, options.topics, options.out, options.announce)
+    if options.job == "map-service":
+        return start_map_service(source, options.topics, options.out, options.draw)
     if options.job == "live-map":
         return start_live_map(source, options.topics, options.out)
     pings = brokers.ping_stream(source, options.topics)

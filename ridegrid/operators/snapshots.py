@@ -6,7 +6,7 @@ finished once the file system reports that its ``_SUCCESS`` marker was closed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridegrid.functions.clock import DAY, floor_div
@@ -23,6 +23,7 @@ SITE_WINDOW = (*SITE_METRIC, "window_start")
 
 _MARKER_PATH = rf"(?s)\A((.+)/({'|'.join(METRICS)})/([0-9]{{13}})-([0-9]{{13}}))/_SUCCESS\z"
 _STRETCH_MS = 30 * DAY * 1000
+_PATH_RANGES = 64
 
 
 def snapshot_line(code: Column, value: Column) -> Column:
@@ -63,6 +64,28 @@ def announced_snapshots(events: DataFrame) -> DataFrame:
     )
 
 
+def lines_near(snapshots: DataFrame, lines: DataFrame) -> DataFrame:
+    """The lines whose path could lie in one of the snapshots, by a filter that reaches the scan.
+
+    Each site and metric gives a range of paths. If there are many, neighbouring ones are joined.
+    """
+    bounds = F.min("first").alias("first"), F.max("last").alias("last")
+    # The character 0 follows the slash with which every path in a folder goes on.
+    ends = {"first": F.col("folder"), "last": F.concat("folder", F.lit("0"))}
+    ranges = (
+        snapshots.withColumns(ends)
+        .groupBy(*SITE_METRIC)
+        .agg(*bounds)
+        .withColumn("range", F.ntile(_PATH_RANGES).over(Window.orderBy("first")))
+        .groupBy("range")
+        .agg(*bounds)
+    )
+    path, wanted = F.col("file_path"), F.lit(False)
+    for _, first, last in ranges.collect():
+        wanted |= path.between(first, last)
+    return lines.where(wanted)
+
+
 def snapshot_rows(snapshots: DataFrame, lines: DataFrame) -> DataFrame:
     """The well-formed lines that lie directly in the given distinct snapshots, with their tags."""
     path = F.col("file_path")

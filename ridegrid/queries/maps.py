@@ -12,7 +12,7 @@ from ridegrid.plans.lineage import new_work_folder, pin
 from ridegrid.queries import inputs
 from ridegrid.sources.brokers import ORDERS, PINGS
 from ridegrid.sources.maps import new_overlay_path, write_frames, write_overlay
-from ridegrid.streaming.service import start_live_map
+from ridegrid.streaming.service import start_live_map, start_map_service
 
 
 def _congestion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,6 +58,13 @@ def live_map_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay.play(start_live_map(replay.inbox, DRIVER_TOPICS, out))
 
 
+def unattended_map_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the live service and the map refresh as one chain, and audit it window by window."""
+    replay = inputs.message_replay(spark, data_dir, PINGS, ORDERS)
+    out, draw = new_work_folder(spark, "site"), new_work_folder(spark, "site-maps")
+    return replay.play(start_map_service(replay.inbox, DRIVER_TOPICS, out, draw))
+
+
 def congestion_zoom_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write congestion at three zoom levels, one folder each, and read it back."""
     path = new_work_folder(spark, "zoom-layers")

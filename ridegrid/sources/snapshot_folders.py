@@ -2,18 +2,32 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterable, Mapping, Sequence
+from datetime import UTC, datetime
+
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridegrid.functions.grid import CELLS
+from ridegrid.operators.live import METRICS
 from ridegrid.operators.snapshots import (
     WINDOW_MS,
     announced_snapshots,
+    lines_near,
     snapshot_line,
     snapshot_rows,
 )
-from ridegrid.sources.files import SUCCESS_MARKER, Folder, empty_frame, literal_path, write_new
+from ridegrid.sources.files import (
+    SUCCESS_MARKER,
+    Folder,
+    empty_frame,
+    join_path,
+    literal_path,
+    write_new,
+)
 from ridegrid.sources.warehouse import SCHEMAS
 
 _MARKERS = f"*/*-*/{SUCCESS_MARKER}"
@@ -23,93 +37,135 @@ class SnapshotWriter:
     """Publishes each metric's windows once, as folders of ``(cell,value)`` lines.
 
     Executors write all windows of a call to a staging folder. Each is then moved into place and
-    marked, so a marker always means a complete snapshot. Windows that an earlier run has already
-    marked are left alone, which makes a repeated micro-batch harmless.
+    marked, so a marker always means a complete snapshot. With ``events``, a folder, a ``CLOSE``
+    event for every marker is stored there afterwards.
+
+    After a crash, a stream's last batch comes again as the first of a new run. So the first call
+    looks for its own windows, and neither writes nor announces again what it finds.
     """
 
-    def __init__(self, spark: SparkSession, root: str, run_ms: int) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, run_ms: int, events: str | None = None
+    ) -> None:
         self._root = Folder(spark, root)
+        self._events = Folder(spark, events) if events else None
         self._run_ms = run_ms
-        marked = (marker.split("/") for marker in self._root.find(_MARKERS))
-        self._published = {(metric, name.split("-")[-1].lstrip("0")) for metric, name, _ in marked}
+        self._may_repeat = True
 
     def write(self, metrics: DataFrame) -> None:
         """Publish whole windows of ``metric``, ``window_start``, ``cell`` and ``value``."""
         lines = metrics.select(
             "metric",
-            (F.unix_millis("window_start") + WINDOW_MS).alias("end_ms"),
+            F.format_string("%013d", F.unix_millis("window_start") + WINDOW_MS).alias("end_ms"),
             snapshot_line(CELLS.code(F.col("cell")), F.col("value")).alias("line"),
         ).hint("rebalance", "end_ms", "metric")
         staging = self._root.fresh_name("_staging")
         try:
             write_new(lines, self._root / staging, "text", "end_ms", "metric")
-            for staged in self._root.find(f"{staging}/end_ms=*/metric=*"):
-                end_ms, metric = (part.split("=")[1] for part in staged.split("/")[1:])
-                if (metric, end_ms) not in self._published:
-                    self._publish(staged, metric, end_ms)
+            markers = self._publish(self._root.find(f"{staging}/end_ms=*/metric=*"))
         finally:
             self._root.discard(staging)
-
-    def _publish(self, staged: str, metric: str, end_ms: str) -> None:
-        name = f"{metric}/{self._run_ms:013d}-{int(end_ms):013d}"
-        self._root.make(metric)
-        self._root.move(staged, name)
-        self._root.touch(f"{name}/{SUCCESS_MARKER}")
-        self._published.add((metric, end_ms))
+        if self._events and markers:
+            self._announce([self._root / marker for marker in markers])
+
+    def _publish(self, staged: list[str]) -> list[str]:
+        windows = {tuple(part.split("=")[1] for part in s.split("/")[1:]): s for s in staged}
+        markers = {}
+        if self._may_repeat and windows:
+            ends = _any_of(end_ms for end_ms, _ in windows)
+            for marker in self._root.find(f"*/*-{ends}/{SUCCESS_MARKER}"):
+                metric, name, _ = marker.split("/")
+                markers[name.split("-")[-1], metric] = marker
+            self._may_repeat = False
+        for metric in {metric for _, metric in windows}:
+            self._root.make(metric)
+        for (end_ms, metric), folder in windows.items():
+            if (end_ms, metric) not in markers:
+                name = f"{metric}/{self._run_ms:013d}-{end_ms}"
+                markers[end_ms, metric] = f"{name}/{SUCCESS_MARKER}"
+                self._root.move(folder, name)
+                self._root.touch(markers[end_ms, metric])
+        return [markers[window] for window in windows]
+
+    def _announce(self, paths: list[str]) -> None:
+        name = f"closed-{hashlib.sha256(repr(paths).encode()).hexdigest()[:32]}.parquet"
+        if not self._events.has(name):
+            pq.write_table(_close_events(paths), content := pa.BufferOutputStream())
+            self._events.put(name, content.getvalue().to_pybytes())
 
 
 def event_stream(spark: SparkSession, watch: str) -> DataFrame:
     """The file system's notifications, as they arrive in Parquet files anywhere below a folder."""
+    Folder(spark, watch).make(".")
     reader = spark.readStream.schema(SCHEMAS["file_events"]).option("recursiveFileLookup", True)
     return reader.parquet(watch)
 
 
 def marker_events(spark: SparkSession, root: str) -> DataFrame:
-    """A ``CLOSE`` event for each marker below a root, for stores that send no notifications."""
+    """A ``CLOSE`` event for each marker below a root, to take over a site that stored none."""
     folder = Folder(spark, root)
-    paths = pa.array([folder / marker for marker in folder.find(_MARKERS)], pa.string())
-    return spark.createDataFrame(pa.table({"file_path": paths})).select(
-        F.xxhash64("file_path").alias("event_id"),
-        F.current_timestamp().alias("event_ts"),
-        F.lit("CLOSE").alias("event_type"),
-        "file_path",
-    )
+    return spark.createDataFrame(_close_events([folder / name for name in folder.find(_MARKERS)]))
 
 
 def read_snapshot_lines(snapshots: DataFrame) -> DataFrame:
-    """The numbered lines of the files in each snapshot's ``folder``.
+    """The numbered lines of the files in the ``folder`` of each snapshot of a micro-batch.
 
-    Only the folder names are fetched, since Spark needs them to list the files. A folder that has
-    been removed since it was announced has no lines.
+    Spark needs the folders' names to list the files, so these are fetched, as one pattern per site
+    and metric. A folder that has been removed since it was announced has no lines.
     """
-    spark = snapshots.sparkSession
-    named = (Folder(spark, row.folder) for row in snapshots.select("folder").collect())
-    folders = [folder for folder in named if folder.has(".")]
-    if not folders:
-        return empty_frame(spark, SCHEMAS["snapshot_lines"])
-    names = pa.table({"uri": [f.uri for f in folders], "folder": [f.path for f in folders]})
-    files = spark.read.text([literal_path(folder.path) for folder in folders], wholetext=True)
-    return (
-        files.select(
-            F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("uri"),
-            F.col("_metadata.file_name").alias("file_name"),
-            F.posexplode(F.split("value", "\r?\n")).alias("place", "line_text"),
-        )
-        .join(spark.createDataFrame(names), "uri")
-        .select(
-            F.concat_ws("/", "folder", "file_name").alias("file_path"),
-            (F.col("place") + 1).cast("bigint").alias("line_no"),
-            "line_text",
-        )
-    )
+    spark, name = snapshots.sparkSession, F.substring_index("folder", "/", -1)
+    sites = snapshots.groupBy(F.concat_ws("/", "root", "metric")).agg(F.collect_set(name))
+    return _read_lines(spark, {parent: _any_of(names) for parent, names in sites.collect()})
 
 
 def load_snapshots(snapshots: DataFrame, lines: DataFrame | None = None) -> DataFrame:
     """The rows of distinct snapshots, from their folders or else from a table of ``lines``."""
-    return snapshot_rows(snapshots, read_snapshot_lines(snapshots) if lines is None else lines)
+    lines = read_snapshot_lines(snapshots) if lines is None else lines_near(snapshots, lines)
+    return snapshot_rows(snapshots, lines)
 
 
 def read_snapshots(spark: SparkSession, root: str) -> DataFrame:
-    """The rows of all finished snapshots below a root."""
-    rows = load_snapshots(announced_snapshots(marker_events(spark, root)))
+    """The rows of all finished snapshots below a root, from one scan joined to the markers."""
+    lines = _read_lines(spark, {join_path(root, metric): "." for metric in METRICS})
+    rows = snapshot_rows(announced_snapshots(marker_events(spark, root)), lines)
     return rows.select("metric", "window_start", "geohash_code", "value")
+
+
+def _any_of(names: Iterable[str]) -> str:
+    return "{" + ",".join(sorted(set(names))) + "}"
+
+
+def _close_events(paths: Sequence[str]) -> pa.Table:
+    digests = (hashlib.sha256(path.encode()).digest() for path in paths)
+    return pa.table(
+        {
+            "event_id": pa.array([int.from_bytes(d[:8], signed=True) for d in digests], pa.int64()),
+            "event_ts": pa.array([datetime.now(UTC)] * len(paths), pa.timestamp("us", "UTC")),
+            "event_type": pa.array(["CLOSE"] * len(paths), pa.string()),
+            "file_path": pa.array(paths, pa.string()),
+        }
+    )
+
+
+def _read_lines(spark: SparkSession, patterns: Mapping[str, str]) -> DataFrame:
+    """The lines in the snapshot folders that a pattern picks in each ``<root>/<metric>``."""
+    parents = [Folder(spark, path) for path in patterns]
+    parents = [parent for parent in parents if parent.find(patterns[parent.path])]
+    if not parents:
+        return empty_frame(spark, SCHEMAS["snapshot_lines"])
+    names = pa.table({"uri": [p.uri for p in parents], "parent": [p.path for p in parents]})
+    paths = [join_path(literal_path(parent.path), patterns[parent.path]) for parent in parents]
+    lines = spark.read.text(paths, recursiveFileLookup=True).select(
+        F.regexp_replace("_metadata.file_path", "/[^/]*/[^/]*$", "").alias("uri"),
+        F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2)).alias("folder"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+        F.col("value").alias("line_text"),
+    )
+    # A file has at most a line per cell of its site, so it can be numbered in one task.
+    line_no = F.row_number().over(Window.partitionBy("file_path").orderBy("place"))
+    return (
+        lines.join(spark.createDataFrame(names), "uri")
+        .withColumn("file_path", F.concat_ws("/", "parent", "folder", "file_name"))
+        .select("file_path", line_no.cast("bigint").alias("line_no"), "line_text")
+    )

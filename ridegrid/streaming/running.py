@@ -6,8 +6,11 @@ starting the job again on the same folder resumes it without losing or repeating
 
 from __future__ import annotations
 
+import json
+import logging
+from collections import Counter
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +19,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from ridegrid.functions.clock import HOUR, window_start
 from ridegrid.parameters import require_path
 from ridegrid.session import ADAPTIVE_EXECUTION, fixed_tasks, overriding
-from ridegrid.sources.files import join_path
+from ridegrid.sources.files import SMALL_WRITE_TASKS, join_path
+
+log = logging.getLogger("ridegrid")
 
 # The pause between micro-batches, such as "1 minute". By default they follow each other at once.
 TRIGGER_SETTING = "spark.ridegrid.triggerInterval"
@@ -33,10 +38,18 @@ STATE_STORE_DEFAULTS = {
 
 @dataclass(frozen=True)
 class RunningJob:
-    """The queries of a started job, and a way to ``read`` what it has stored so far."""
+    """The queries of a started job, and a way to ``read`` what it has stored so far.
+
+    ``counts`` adds up what the job has seen while it was driven by ``catch_up`` or ``wait``: each
+    feed's ``<feed>.messages`` and ``<feed>.malformed``, and ``late``, the rows that came after
+    their window had closed. Spark counts those once they are combined, so messages of one group
+    in one batch count as one. Every batch that drops anything is logged.
+    """
 
     queries: tuple[StreamingQuery, ...]
     read: Callable[[], DataFrame]
+    counts: Counter[str] = field(default_factory=Counter)
+    _counted_until: dict[int, str] = field(default_factory=dict)
 
     def with_side_output(self, side: RunningJob) -> RunningJob:
         return RunningJob(self.queries + side.queries, self.read)
@@ -45,11 +58,32 @@ class RunningJob:
         """Return once everything that has arrived is processed."""
         for query in self.queries:
             query.processAllAvailable()
+        self._count()
 
     def wait(self) -> None:
         """Return once any of the queries is stopped, or raise what made it fail."""
         while not any(query.awaitTermination(1) for query in self.queries):
-            continue
+            self._count()
+
+    def _count(self) -> None:
+        for number, query in enumerate(self.queries):
+            until, unseen = self._counted_until.get(number, ""), []
+            for progress in reversed(query._jsq.recentProgress()):
+                if progress.timestamp() <= until:
+                    break
+                unseen.append(json.loads(progress.json()))
+            for report in reversed(unseen):
+                self._counted_until[number] = report["timestamp"]
+                self._add(report)
+
+    def _add(self, report: dict) -> None:
+        seen = Counter(late=sum(s["numRowsDroppedByWatermark"] for s in report["stateOperators"]))
+        for feed, tally in report.get("observedMetrics", {}).items():
+            seen.update({f"{feed}.{name}": count for name, count in tally.items()})
+        self.counts.update(seen)
+        if any(count and not name.endswith(".messages") for name, count in seen.items()):
+            level = logging.WARNING if seen["late"] else logging.INFO
+            log.log(level, "batch %d dropped messages: %s", report["batchId"], dict(seen))
 
     def __enter__(self) -> RunningJob:
         return self
@@ -98,7 +132,9 @@ def handle_batches(
         try:
             # Counting also runs every partition to its end, which commits the stream's state.
             if batch.count():
-                with overriding(batch.sparkSession, {ADAPTIVE_EXECUTION: "true"}):
+                # The batch has a session of its own, so no other job sees these settings.
+                settings = {ADAPTIVE_EXECUTION: "true", **SMALL_WRITE_TASKS}
+                with overriding(batch.sparkSession, settings):
                     handle(batch, number)
         finally:
             batch.unpersist()

@@ -11,28 +11,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridegrid.operators.cells import name_cells
-from ridegrid.operators.layers import latest_layer
+from ridegrid.operators.layers import inverse_opacity, latest_layer
 from ridegrid.operators.live import both_metrics, driver_minute_pings, place_in_windows
+from ridegrid.operators.snapshots import announced_snapshots
 from ridegrid.parameters import require_path
 from ridegrid.sources.brokers import MessageSource, order_stream, ping_stream
-from ridegrid.sources.maps import LiveMaps
-from ridegrid.sources.snapshot_folders import SnapshotWriter, read_snapshots
+from ridegrid.sources.files import join_path
+from ridegrid.sources.maps import LiveMaps, map_file
+from ridegrid.sources.snapshot_folders import SnapshotWriter, event_stream, read_snapshots
 from ridegrid.streaming.feeds import arriving_points
 from ridegrid.streaming.running import RunningJob, handle_batches
+from ridegrid.streaming.snapshot_watch import site_maps, start_map_refresh, start_snapshot_stream
 
 _CELL_SCHEMA = "metric string, window_start timestamp, geohash_code string, value double"
 
 
-def start_live_metrics(source: MessageSource, topics: str, out: str) -> RunningJob:
+def start_live_metrics(
+    source: MessageSource, topics: str, out: str, events: str | None = None
+) -> RunningJob:
     """Write a ratio and a congestion snapshot for every ten minutes.
 
     ``topics`` is a comma-separated list of driver topics. Snapshots go to
-    ``<out>/<metric>/<startup ms>-<window end ms>``.
+    ``<out>/<metric>/<startup ms>-<window end ms>``. Given a folder for ``events``, the job
+    announces each finished snapshot there, which ``start_map_refresh`` can follow.
     """
     out = require_path(out, "output folder")
     counts = _minute_counts(source, topics)
     spark = counts.sparkSession
-    writer = SnapshotWriter(spark, out, run_ms=time.time_ns() // 1_000_000)
+    writer = SnapshotWriter(spark, out, time.time_ns() // 1_000_000, events)
     return handle_batches(
         counts,
         out,
@@ -41,6 +47,48 @@ def start_live_metrics(source: MessageSource, topics: str, out: str) -> RunningJ
     )
 
 
+def start_map_service(source: MessageSource, topics: str, out: str, draw: str) -> RunningJob:
+    """Write snapshots to ``out``, and let each one redraw ``<draw>/maps/<metric>.txt`` by itself.
+
+    The two halves share nothing but the events in ``<out>/events``, so either can stop and resume
+    alone. Reading the job audits the chain, with a row per metric and window: how often it was
+    announced, the cells taken in from its folder and their mean opacity, the map's path, and how
+    many of its rectangles are there now.
+    """
+    draw = require_path(draw, "folder to draw into")
+    watch = join_path(require_path(out, "output folder"), "events")
+    spark = ping_stream(source, topics).sparkSession
+    events = event_stream(spark, watch)
+    service = start_live_metrics(source, topics, out, watch)
+    refresh = start_map_refresh(events, draw, single_site=True)
+    intake = start_snapshot_stream(events, join_path(draw, "intake"))
+
+    def audit() -> DataFrame:
+        window = ["metric", "window_start"]
+        stored = spark.read.schema(events.schema).parquet(watch)
+        taken_in = inverse_opacity(intake.read()).groupBy(*window)
+        path = F.format_string(map_file("%s"), "metric")
+        showing = refresh.read().select(*window, path.alias("map_path")).distinct()
+        drawn = site_maps(spark, draw).statements().groupBy("map_path").count()
+        return (
+            announced_snapshots(stored)
+            .groupBy(*window)
+            .agg(F.count("*").alias("announcements"))
+            .join(taken_in.agg(F.count("*").alias("cells"), F.avg("opacity")), window, "left")
+            .join(showing.join(drawn, "map_path"), window, "left")
+            .select(
+                *window,
+                "announcements",
+                F.zeroifnull("cells").alias("cells"),
+                F.col("avg(opacity)").alias("mean_opacity"),
+                path.alias("map_path"),
+                F.zeroifnull("count").alias("drawn_cells"),
+            )
+        )
+
+    return RunningJob(service.queries + refresh.queries + intake.queries, audit)
+
+
 def start_live_map(source: MessageSource, topics: str, out: str) -> RunningJob:
     """Keep one map layer per metric up to date in ``<out>``; see ``LiveMaps``.
 

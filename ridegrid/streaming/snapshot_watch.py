@@ -6,7 +6,7 @@ as rows of ``file_path``, ``line_no`` and ``line_text``. None of them changes it
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridegrid.jobs.snapshot_history import SnapshotHistory
@@ -54,19 +54,32 @@ def start_history_upsert(events: DataFrame, out: str, lines: DataFrame | None =
     )
 
 
-def start_map_refresh(events: DataFrame, draw: str, lines: DataFrame | None = None) -> RunningJob:
+def site_maps(spark: SparkSession, draw: str) -> LiveMaps:
+    """The maps that ``start_map_refresh`` keeps in a folder."""
+    return LiveMaps(spark, draw, f"root string, metric string, {_LINE_SCHEMA}")
+
+
+def start_map_refresh(
+    events: DataFrame, draw: str, lines: DataFrame | None = None, single_site: bool = False
+) -> RunningJob:
     """Keep each site's two maps in ``draw`` at its newest finished snapshot; see ``LiveMaps``.
 
     The newest snapshot so far is the stream's state, so an older one that is announced late, even
-    after a restart, can never take a map back.
+    after a restart, can never take a map back, and one that is announced again redraws nothing.
+    The maps of a ``single_site`` are named after their metric alone.
     """
     draw = require_path(draw, "folder to draw into")
-    maps = LiveMaps(events.sparkSession, draw, f"root string, metric string, {_LINE_SCHEMA}")
-    newest = (
+    maps = site_maps(events.sparkSession, draw)
+    # All rows of a micro-batch have the same time, also if the batch is repeated after a crash.
+    newest = F.max(F.struct("window_start", "run_ms", "folder", (-F.col("batch")).alias("since")))
+    name = F.col("metric") if single_site else _map_name()
+    changed = (
         announced_snapshots(events)
+        .withColumn("batch", F.unix_micros(F.current_timestamp()))
         .groupBy(*SITE_METRIC)
-        .agg(F.max(F.struct("window_start", "run_ms", "folder")).alias("newest"))
-        .select(*SITE_METRIC, "newest.*", _map_name().alias("map_name"))
+        .agg(newest.alias("newest"), F.max("batch").alias("batch"))
+        .where(F.col("newest.since") == -F.col("batch"))
+        .select(*SITE_METRIC, "newest.*", name.alias("map_name"))
     )
 
     def redraw(snapshots: DataFrame, number: int) -> None:
@@ -74,7 +87,7 @@ def start_map_refresh(events: DataFrame, draw: str, lines: DataFrame | None = No
         blank = snapshots.join(cells.select("map_name").distinct(), "map_name", "left_anti")
         maps.publish(metric_layer(cells).unionByName(blank, allowMissingColumns=True), number)
 
-    return handle_batches(newest, draw, redraw, maps.read, mode="update")
+    return handle_batches(changed, draw, redraw, maps.read, mode="update")
 
 
 def _map_name() -> Column:

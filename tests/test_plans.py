@@ -12,11 +12,14 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ridegrid.cli import available_queries
+from ridegrid.operators.snapshots import announced_snapshots
 from ridegrid.plans.joins import BROADCAST_LIMIT_SETTING, fits_broadcast, lookup
-from ridegrid.plans.lineage import pin_measured, shared_folder
-from ridegrid.plans.ordered import with_previous, with_rank
+from ridegrid.plans.lineage import pin_iterations, pin_measured, shared_folder
+from ridegrid.plans.ordered import with_previous, with_previous_by_count, with_rank
 from ridegrid.plans.quantiles import exact_quantiles
 from ridegrid.session import overriding
+from ridegrid.sources.snapshot_folders import load_snapshots
+from ridegrid.sources.warehouse import read_table
 from tests.building import frame
 from tests.comparing import assert_same_rows
 
@@ -65,6 +68,20 @@ def test_previous_rows_are_found_across_empty_stretches(spark):
     assert_same_rows(result.select("key", "at", F.col("previous.at").alias("before")), expected)
 
 
+def test_one_instant_of_one_key_is_cut_into_stretches_by_count(spark):
+    rows = spark.range(1000).select(F.lit(999_999).alias("key"), F.lit(0).alias("at"), "id")
+    result = with_previous_by_count(rows, ["key"], ["at", "id"], [], stretch_rows=64)
+    assert max(row["count"] for row in result.groupBy("stretch").count().collect()) <= 64
+    before = F.col("previous.id").alias("before")
+    assert_same_rows(result.select("id", before), zip(range(1000), [None, *range(999)]))
+
+
+def test_pinning_iterations_leaves_the_session_s_settings_alone(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.conf), "set", lambda *_: pytest.fail("a setting was changed"))
+    counted = pin_iterations(spark.range(10).repartition(2)).groupBy("id").count()
+    assert "AdaptiveSparkPlan" in final_plan(counted)
+
+
 def test_ranks_run_on_across_tasks(spark):
     rows = spark.range(900).select((F.col("id") % 9 == 0).alias("key"), (-F.col("id")).alias("at"))
     in_one_task = F.row_number().over(Window.partitionBy("key").orderBy("at")) - 1
@@ -138,3 +155,17 @@ def test_tables_are_read_once_and_rows_stay_in_the_jvm(spark, tables, name, scan
 )
 def test_range_conditions_are_joined_on_keys(spark, tables, name):
     assert not re.search("Cartesian|NestedLoop", final_plan(QUERIES[name](spark, tables)))
+
+
+@pytest.mark.parametrize("name", ["filter_date_range", "congestion_requests", "cell_congestion"])
+def test_a_range_of_dates_reaches_the_trip_scan(spark, tables, name):
+    with overriding(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        plan = final_plan(QUERIES[name](spark, tables))
+    assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(tpep_pickup_datetime", plan)
+
+
+def test_the_folders_of_a_batch_reach_the_scan_of_snapshot_lines(spark, tables):
+    batch = announced_snapshots(read_table(spark, tables, "file_events")).distinct()
+    rows = load_snapshots(batch, read_table(spark, tables, "snapshot_lines"))
+    with overriding(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(file_path", final_plan(rows))

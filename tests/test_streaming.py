@@ -13,15 +13,15 @@ from pyspark.sql import functions as F
 
 from ridegrid.cli import parse_arguments, run
 from ridegrid.parameters import DRIVER_TOPICS
-from ridegrid.queries import congestion_sql, inputs, maps_sql, snapshots_sql, streams_sql
+from ridegrid.queries import congestion_sql, inputs, maps_sql, snapshots_sql, streams_sql, trips_sql
 from ridegrid.sources.brokers import ORDERS, PINGS, Inbox, WallClocked, order_stream, ping_stream
 from ridegrid.sources.replay import Replay
-from ridegrid.sources.snapshot_folders import event_stream
+from ridegrid.sources.snapshot_folders import SnapshotWriter, event_stream
 from ridegrid.sources.warehouse import read_table
 from ridegrid.streaming import deliveries, drivers, metrics, orders, service, snapshot_watch
 from ridegrid.streaming.running import handle_batches
 from tests.building import OPENING, OPENING_MS, arrow_table, message, order, ping, write_tables
-from tests.comparing import assert_matches_sql, assert_same_rows, lines_in
+from tests.comparing import assert_matches_sql, assert_same_rows, lines_in, run_sql
 from tests.crashing import play_with_crashes
 
 HOME, EAST, NORTH = (-73.98, 40.75), (-73.96, 40.75), (-73.98, 40.76)
@@ -53,6 +53,9 @@ def drop(inbox: Path, name: str, **feeds) -> None:
             "pings",
             streams_sql.STREAM_EVENT_TIME_CONGESTION,
         ),
+        (metrics.start_congestion_stream, "pings", streams_sql.STREAM_CONGESTION),
+        (metrics.start_sliding_ratio_stream, "pings orders", streams_sql.STREAM_SLIDING_RATIO),
+        (metrics.start_history_comparison, "pings times", streams_sql.STREAM_LIVE_VS_HISTORY),
         (service.start_live_metrics, "source topics", streams_sql.LIVE_METRICS_JOB),
         (service.start_live_map, "source topics", maps_sql.LIVE_MAP_JOB),
         (drivers.start_ping_archive, "pings", streams_sql.STREAM_PING_DEDUP),
@@ -70,6 +73,7 @@ def test_message_jobs_survive_crashes(spark, tables, tmp_path, start, needs, sta
         "pings": replay.stream(PINGS),
         "orders": replay.stream(ORDERS),
         "areas": read_table(spark, tables, "service_areas"),
+        "times": inputs.cell_times(spark, tables),
         "source": replay.inbox,
         "topics": DRIVER_TOPICS,
     }
@@ -103,6 +107,99 @@ def test_daily_congestion_survives_crashes(spark, tables, tmp_path):
     assert_matches_sql(stored, tables, congestion_sql.DAILY_CONGESTION_UPSERT)
 
 
+@pytest.mark.parametrize(
+    ("start", "statement"),
+    [
+        (deliveries.start_daily_congestion, congestion_sql.DAILY_CONGESTION_UPSERT),
+        (deliveries.start_trip_merge, trips_sql.TRIPS_MERGE_DELIVERIES),
+    ],
+    ids=["congestion", "trips"],
+)
+def test_deliveries_cut_into_batches_and_then_sent_whole_count_once(
+    spark, tables, tmp_path, start, statement
+):
+    raw = inputs.raw_trips(spark, tables)
+    twice = raw.withColumn("turn", F.explode(F.array(F.pmod("trip_id", F.lit(3)), F.lit(3))))
+    replay = Replay({"trips": twice}, F.col("turn"), slices=4)
+    stream = replay.stream("trips").drop("turn")
+    stored = play_with_crashes(replay, lambda: start(stream, str(tmp_path)), tmp_path)
+    expected = run_sql(tables, statement)
+    assert len(list(tmp_path.glob("_checkpoint/offsets/[0-9]*"))) == 4
+    assert_same_rows(stored.select(*expected.column_names), expected)
+
+
+def test_a_ping_that_misses_its_window_is_counted_and_logged(spark, tmp_path, caplog):
+    stream = Inbox(spark, str(tmp_path / "inbox")).stream(PINGS)
+    with metrics.start_congestion_stream(stream, f"{tmp_path}/out") as job:
+        for name, rows in (("1", [ping(1, HOME, 730)]), ("2", [ping(2, HOME, 599), message("?")])):
+            drop(tmp_path / "inbox", name, pings=rows)
+            job.catch_up()
+    assert job.counts == {"pings.messages": 3, "pings.malformed": 1, "late": 1}
+    assert "'late': 1" in caplog.text
+
+
+def test_a_spike_needs_a_known_cell_and_more_than_three_times_its_level(spark, tmp_path):
+    per_window = {HOME: [1] * 6 + [4], EAST: [1] * 6 + [3], NORTH: [0] + [1] * 5 + [9]}
+    rows = [
+        order(place, 600 * window)
+        for place, counts in per_window.items()
+        for window, count in enumerate(counts)
+        for _ in range(count)
+    ]
+    drop(tmp_path / "inbox", "1", orders=rows + HEARTBEAT)
+    stream = Inbox(spark, str(tmp_path / "inbox")).stream(ORDERS)
+    with orders.start_demand_spikes(stream, f"{tmp_path}/out") as job:
+        job.catch_up()
+    assert_same_rows(job.read().drop("window_start"), [("dr5rud", 4, 1.0)])
+
+
+def test_a_batch_with_one_driver_does_not_rewrite_the_fleet(spark, tmp_path):
+    stream = Inbox(spark, str(tmp_path / "inbox")).stream(PINGS)
+    with drivers.start_driver_positions(stream, f"{tmp_path}/out") as job:
+        for name, rows in (("1", [ping(n, HOME) for n in range(50)]), ("2", [ping(7, EAST, 5)])):
+            drop(tmp_path / "inbox", name, pings=rows)
+            job.catch_up()
+    commits = sorted(tmp_path.glob("out/table/commit=*"))
+    assert [spark.read.parquet(str(commit)).count() for commit in commits] == [50, 1]
+    assert_same_rows(job.read().groupBy("geohash_code").count(), [("dr5rud", 49), ("dr5ruf", 1)])
+
+
+def test_the_map_service_redraws_by_itself_and_announces_once_across_crashes(
+    spark, tmp_path, monkeypatch
+):
+    inbox, site, draw = (tmp_path / name for name in ("in", "a site", "draw"))
+
+    def start():
+        source = Inbox(spark, str(inbox))
+        return service.start_map_service(source, "driver_car", str(site), str(draw))
+
+    def fail(*_):
+        raise OSError("made-up crash between finishing and announcing")
+
+    next_window = {"pings": [ping(4, NORTH, 800)], "orders": [order(NORTH, 800)]}
+    drop(inbox, "1", pings=WINDOW_PINGS, orders=WINDOW_ORDERS)
+    drop(inbox, "2", **next_window)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up"):
+        patch.setattr(SnapshotWriter, "_announce", fail)
+        with start() as job:
+            job.catch_up()
+    with start() as job:
+        job.catch_up()
+        assert len((draw / "maps" / "ratio.txt").read_text().splitlines()) == 3
+        drop(inbox, "3", pings=HEARTBEAT, orders=HEARTBEAT)
+        job.catch_up()
+    assert len(list(site.glob("*/*-*/_SUCCESS"))) == 4
+    assert_same_rows(
+        job.read().drop("window_start"),
+        [
+            ("congestion", 1, 2, 5 / 12, "maps/congestion.txt", 0),
+            ("congestion", 1, 1, 0.0, "maps/congestion.txt", 1),
+            ("ratio", 1, 3, 1.01 / 3, "maps/ratio.txt", 0),
+            ("ratio", 1, 1, 0.0, "maps/ratio.txt", 1),
+        ],
+    )
+
+
 def test_a_window_waits_for_the_slower_feed_and_bad_messages_are_counted(spark, tmp_path):
     inbox = Inbox(spark, str(tmp_path / "inbox"))
     drop(tmp_path / "inbox", "1", pings=WINDOW_PINGS + HEARTBEAT)
@@ -194,7 +291,8 @@ def test_from_messages_through_snapshot_folders_to_drawn_maps(spark, tmp_path):
         return job.read().select("metric", "geohash_code", "opacity")
 
     def newest_ratio_text():
-        return lines_in(max(draw.glob("statements/commit=*/map_name=ratio-*")))
+        (text,) = draw.glob("maps/ratio-*.txt")
+        return text.read_text().splitlines()
 
     congestion_map = [("congestion", "dr5rud", 1 / 3), ("congestion", "dr5ruf", 0.5)]
     ratio_map = [("ratio", "dr5rud", 0.01), ("ratio", "dr5ruf", 0.01), ("ratio", "dr5rus", 0.99)]
@@ -205,6 +303,9 @@ def test_from_messages_through_snapshot_folders_to_drawn_maps(spark, tmp_path):
     for metric, name in (("ratio", "_SUCCESS"), ("congestion", "part-unfinished")):
         (site / metric / later).mkdir()
         (site / metric / later / name).touch()
+    (unchanged,) = draw.glob("maps/congestion-*.txt")
+    drawn_at = unchanged.stat().st_mtime_ns
     assert_same_rows(refresh(), congestion_map)
+    assert unchanged.stat().st_mtime_ns == drawn_at
     assert newest_ratio_text() == [""]
     assert len(lines_in(ratio)) == 3
