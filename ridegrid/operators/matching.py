@@ -9,6 +9,11 @@ first shrunk over many tasks, in ways that leave its outcome unchanged:
   Whoever finds no partner in a heat would find none against even more rivals, and drops out.
 - Otherwise it is cut into strips. Each strip keeps the pairs that nobody outside it could break up,
   and the rest is cut again in another direction.
+- If partners lie too far apart for strips, the *front* of each side, those nearest to the other,
+  meets in one task. Many tasks first find each member's best partner outside the front, and pairs
+  that beat those are kept.
+
+No task ever holds more than ``FRONT_TASKS`` times ``task_points`` points of a crowded market.
 """
 
 from __future__ import annotations
@@ -35,9 +40,12 @@ from ridegrid.plans.workers import apply_per_group
 MARKET = ("minute", "cell")
 SMALL_SIDE_SHARE = 1 / 4
 MIN_STRIP_PROGRESS = 1 / 8
+FRONT_TASKS = 4
 
 _POINT = (*MARKET, "side", "id", "x", "y", "z")
 _PAIR_SCHEMA = "minute bigint, record_id bigint, driver_id bigint, metres double"
+_RIVAL_SCHEMA = "minute bigint, side int, id bigint, rival_mm bigint, rival_id bigint"
+_DISTANCES_AT_ONCE = 1 << 20
 
 
 def match_orders(pings: DataFrame, orders: DataFrame, task_points: int = 8192) -> DataFrame:
@@ -67,6 +75,8 @@ def match_orders(pings: DataFrame, orders: DataFrame, task_points: int = 8192) -
 
 def _pair_in_passes(points: DataFrame, task_points: int) -> Iterator[DataFrame]:
     bundle = F.pmod(F.xxhash64(*MARKET), F.lit(points.count() // task_points + 1))
+    # 0 while strips make headway, 1 for fronts found by a sample, 2 once only exact fronts do.
+    setbacks = 0
     for axis in cycle("xyz"):
         large = pin(_large_markets(points, axis, task_points))
         small = fits_broadcast(large)
@@ -86,13 +96,17 @@ def _pair_in_passes(points: DataFrame, task_points: int) -> Iterator[DataFrame]:
             trial_pairs = _pair_bundles(_deal_heats(crowds["heats"], task_points))
             remaining.append(_join_pairs(crowds["heats"], trial_pairs, "left_semi"))
         if "strips" in crowds:
-            strips = _cut_strips(crowds["strips"], axis, task_points)
-            pairs = pin(_pair_bundles(strips, axis))
+            if setbacks:
+                crowd = pin(crowds["strips"])
+                pairs = pin(_pair_bundles(_fronts(crowd, task_points, exact=setbacks > 1)))
+            else:
+                crowd = _cut_strips(crowds["strips"], axis, task_points)
+                pairs = pin(_pair_bundles(crowd, axis))
             yield pairs
-            remaining.append(_join_pairs(strips, pairs, "left_anti"))
-            if pairs.count() < MIN_STRIP_PROGRESS * pairs_due["strips"]:
-                # Partners lie farther apart than a strip is wide; only wider strips can join them.
-                task_points *= 2
+            remaining.append(_join_pairs(crowd, pairs, "left_anti"))
+            within_reach = min(pairs_due["strips"], (1 if setbacks else FRONT_TASKS) * task_points)
+            stalled = pairs.count() < MIN_STRIP_PROGRESS * within_reach
+            setbacks = setbacks + 1 if stalled else min(setbacks, 1)
         if not remaining:
             return
         points = pin_measured(reduce(DataFrame.union, remaining))
@@ -167,6 +181,85 @@ def _cut_strips(points: DataFrame, axis: str, task_points: int) -> DataFrame:
     )
 
 
+def _fronts(points: DataFrame, task_points: int, exact: bool) -> DataFrame:
+    """Bundle the points of each market that are nearest to its other side, with their rivals.
+
+    Nearness is measured against a sample of the other side unless ``exact``. An exact front holds
+    the market's closest pair, so it always settles something.
+    """
+    blocks = F.ceil(F.col("size") / task_points)
+    points = points.select(*_POINT, blocks.alias("blocks"))
+    target_blocks = F.col("blocks") if exact else F.lit(1)
+    targets = points if exact else points.where(F.pmod(F.xxhash64("id"), F.col("blocks")) == 0)
+    measured = _with_rivals(points, targets, F.col("blocks"), target_blocks)
+    rival = F.col("rival")
+    ids = F.array("id", rival[1])
+    pair = F.when(F.col("side") == DEMAND, ids).otherwise(F.reverse(ids))
+    nearness = F.struct(rival.isNull(), rival[0], pair)
+    measured = pin(measured.select(*points.columns, nearness.alias("nearness")))
+    ranked = with_rank(measured, [*MARKET, "side"], "nearness")
+    in_front = F.col("rank") < FRONT_TASKS * task_points // 2
+    front, rear = (ranked.where(part).select(*points.columns) for part in (in_front, ~in_front))
+    rivals = _with_rivals(front, rear, F.lit(FRONT_TASKS), F.col("blocks"))
+    return rivals.withColumn("bundle", F.xxhash64(*MARKET))
+
+
+def _with_rivals(
+    seekers: DataFrame, targets: DataFrame, seeker_blocks: Column, target_blocks: Column
+) -> DataFrame:
+    """Add ``rival``: millimetres and id of each seeker's best target of the other side, if any.
+
+    Both are dealt into blocks, and every two blocks of a market meet in a task of their own.
+    """
+
+    def dealt(points: DataFrame, own: Column, other: Column, seeks: bool) -> DataFrame:
+        block = F.pmod(F.xxhash64("id", "side"), own)
+        tile = F.array(block, "other") if seeks else F.array("other", block)
+        others = F.explode(F.sequence(F.lit(0), other.cast("bigint") - 1))
+        return points.withColumn("other", others).select(
+            *_POINT, tile.alias("tile"), F.lit(seeks).alias("seeks")
+        )
+
+    tiles = dealt(seekers, seeker_blocks, target_blocks, True).union(
+        dealt(targets, target_blocks, seeker_blocks, False)
+    )
+    point = ["minute", "side", "id"]
+    best = (
+        apply_per_group(tiles, [*MARKET, "tile"], _rivals_in_tile, _RIVAL_SCHEMA)
+        .groupBy(*point)
+        .agg(F.min(F.array("rival_mm", "rival_id")).alias("rival"))
+    )
+    return seekers.join(best, point, "left")
+
+
+def _rivals_in_tile(rows: pd.DataFrame) -> pd.DataFrame:
+    axes, found = ["x", "y", "z"], [pd.DataFrame()]
+    for side, seekers in rows[rows["seeks"]].groupby("side"):
+        targets = rows[~rows["seeks"] & (rows["side"] != side)].sort_values("id")
+        targets = targets.drop_duplicates(axes)
+        if targets.empty:
+            continue
+        step = max(_DISTANCES_AT_ONCE // len(targets), 1)
+        for first in range(0, len(seekers), step):
+            some = seekers.iloc[first : first + step]
+            distance, rival = _closest(some[axes].to_numpy(), targets[axes].to_numpy())
+            best = {"rival_mm": distance, "rival_id": targets["id"].to_numpy()[rival]}
+            found.append(some[["minute", "side", "id"]].assign(**best))
+    return pd.concat(found[1:] or found)
+
+
+def _closest(here: np.ndarray, there: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each place here, the millimetres to the closest place there, and the first such row."""
+    ours, theirs = here - there[0], there - there[0]
+    rough = (ours**2).sum(axis=1)[:, None] - 2 * ours @ theirs.T + (theirs**2).sum(axis=1)
+    # Only those within a few millimetres of the best are measured exactly.
+    reach = (np.sqrt(np.maximum(rough.min(axis=1), 0)) + 0.003) ** 2
+    seeker, target = np.nonzero(rough <= reach[:, None])
+    distance = _millimetres(there[target] - here[seeker]).astype(np.int64)
+    firsts = np.searchsorted(seeker, np.arange(len(here)))
+    return np.divmod(np.minimum.reduceat(distance * len(there) + target, firsts), len(there))
+
+
 def _join_pairs(points: DataFrame, pairs: DataFrame, how: str) -> DataFrame:
     """The points that are in a pair (``left_semi``), or those that are not (``left_anti``)."""
     partners = F.create_map(F.lit(SUPPLY), "driver_id", F.lit(DEMAND), "record_id")
@@ -188,6 +281,10 @@ def _metres(offsets: np.ndarray) -> np.ndarray:
     return 2 * EARTH_RADIUS_METRES * np.arcsin(chord / (2 * EARTH_RADIUS_METRES))
 
 
+def _millimetres(offsets: np.ndarray) -> np.ndarray:
+    return np.floor(_metres(offsets) * 1000 + 0.5)
+
+
 class _Bundle:
     """The markets that one task settles. Rows are in id order, so a lower row wins a tie.
 
@@ -210,6 +307,17 @@ class _Bundle:
             gap = (rows[strip_axis] - markets[strip_axis].transform(edge)).abs().to_numpy()
             is_cut = markets[goes_on].transform("all").to_numpy()
             np.minimum(self._margin, gap, out=self._margin, where=is_cut)
+        self._ids = rows["id"].tolist()
+        # Each row's best partner outside a front, as millimetres and id.
+        self._rivals = rows["rival"].tolist() if "rival" in rows else [None] * len(rows)
+
+    def _is_outbid(self, ends: tuple[int, int], millimetres: float) -> bool:
+        """Whether either of two rows prefers its rival outside the bundle to the other."""
+        return any(
+            self._rivals[row] is not None
+            and tuple(self._rivals[row]) < (millimetres, self._ids[partner])
+            for row, partner in (ends, ends[::-1])
+        )
 
     def pairs(self) -> pd.DataFrame:
         markets = (rows[self._is_front[rows]] for rows in self._markets)
@@ -230,7 +338,8 @@ class _Bundle:
 
         Hopping from a queue to the nearest one on the other side always ends at two that are
         nearest to each other, and their fronts belong together. They are held back if either is no
-        closer to the other than to the edge of the strip, and so is every queue that led to them.
+        closer to the other than to the edge of the strip or to its rival, and so is every queue
+        that led to them.
         """
         spots = queues[self._is_order[queues]], queues[~self._is_order[queues]]
         if not len(spots[1]):
@@ -244,13 +353,15 @@ class _Bundle:
                 chain = chain or [(0, first)]
                 side, here = chain[-1]
                 other = 1 - side
-                millimetres = np.floor(_metres(places[other] - places[side][here]) * 1000 + 0.5)
+                millimetres = _millimetres(places[other] - places[side][here])
                 there = int((millimetres * len(self._place) + fronts[other]).argmin())
                 if fronts[other][there] == np.inf:
                     return
                 mutual = chain[-2:-1] == [(other, there)]
                 margin = min(self._margin[spots[side][here]], self._margin[spots[other][there]])
+                ends = int(fronts[side][here]), int(fronts[other][there])
                 exposed = millimetres[there] + 1 >= 1000 * margin
+                exposed = exposed or self._is_outbid(ends, millimetres[there])
                 if (other, there) in undecided or (mutual and exposed):
                     undecided.update(chain)
                 elif mutual:

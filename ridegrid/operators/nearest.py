@@ -43,14 +43,14 @@ def nearest_driver(
     radius: float = 500.0,
     max_age: int = MINUTE,
     box_capacity: int = 64,
-    pair_budget: int = 50_000_000,
+    pair_budget: int = 250_000,
 ) -> DataFrame:
     """One row per order: the nearest ``driver_id`` within ``radius`` metres, and the ``metres``.
 
     A position counts for ``max_age`` seconds. Distances are compared in whole millimetres and ties
-    go to the lowest driver id. A box with more than ``box_capacity`` stands is crowded, and
-    splitting goes on until searching the crowded boxes outright takes at most ``pair_budget``
-    comparisons. These two change the work done, never the result.
+    go to the lowest driver id. A box whose search would take more than ``pair_budget`` comparisons
+    is split if it has more than ``box_capacity`` stands; otherwise its orders are salted over as
+    many join keys as keep that budget. These two change the work done, never the result.
     """
     reach = radius + SPOT_METRES
     orders = pin(distinct_orders(orders))
@@ -58,21 +58,28 @@ def nearest_driver(
     searches = _searches(orders, reach, cube=2 * reach)
     searches = searches.withColumn("limit", millimetres(F.lit(radius)))
     search_columns = [name for name in searches.columns if name != "parent"]
-    is_crowded = F.col("size") > box_capacity
+    size = F.col("size")
+    salts = F.ceil(F.count("*") / F.greatest(F.floor(pair_budget / size), F.lit(1)))
+    is_crowded = (size > box_capacity) & (F.col("pairs") > pair_budget)
     found = [orders.select("record_id")]
     while True:
         boxes = pin_measured(_boxes(stands))
-        visits = _worth_visiting(searches.join(boxes, ["minute", "parent"]))
+        visits = _worth_visiting(lookup(searches, boxes, ["minute", "parent"]))
         visits = pin(visits.select(*search_columns, "box", "size"))
-        if (visits.where(is_crowded).agg(F.sum("size")).first()[0] or 0) <= pair_budget:
-            found.append(_candidates(visits, stands))
+        heavy = pin_measured(
+            visits.groupBy(*BOX, "size")
+            .agg(F.sum(size).alias("pairs"), salts.alias("salts"))
+            .where(F.col("pairs") > pair_budget)
+            .select(*BOX, "salts", is_crowded.alias("crowded"))
+        )
+        small, crowded = fits_broadcast(heavy), F.coalesce("crowded", F.lit(False))
+        visits, placed = (lookup(rows, heavy, BOX, "left", small) for rows in (visits, stands))
+        found.append(_candidates(visits.where(~crowded), placed.where(~crowded)))
+        if heavy.where(crowded).isEmpty():
             break
-        crowded = boxes.where(is_crowded).drop("parent")
-        small = fits_broadcast(crowded)
-        settled = lookup(stands, crowded.select(*BOX), BOX, "left_anti", small)
-        found.append(_candidates(visits.where(~is_crowded), settled))
-        stands = pin(_split(lookup(stands, crowded, BOX, small=small)).select(*stands.columns))
-        searches = visits.where(is_crowded).select(*search_columns, F.col("box").alias("parent"))
+        to_split = lookup(boxes.drop("parent"), heavy.where(crowded), BOX, "left_semi", small)
+        stands = pin(_split(lookup(stands, to_split, BOX)).select(*stands.columns))
+        searches = visits.where(crowded).select(*search_columns, F.col("box").alias("parent"))
     return (
         reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), found)
         .groupBy("record_id")
@@ -202,6 +209,14 @@ def _split(stands: DataFrame) -> DataFrame:
     return stands.withColumns({"parent": F.col("box"), "box": part})
 
 
+def _meetings(visits: DataFrame, stands: DataFrame) -> DataFrame:
+    """Join visits to the stands of their box, which are copied once for each of its ``salts``."""
+    salts = F.coalesce("salts", F.lit(1))
+    spread = visits.withColumn("salt", F.pmod(F.xxhash64("record_id"), salts))
+    copies = stands.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.join(copies.drop("salts", "crowded"), [*BOX, "salt"])
+
+
 def _candidates(visits: DataFrame, stands: DataFrame) -> DataFrame:
     """The stands of the visited boxes that were valid, and near enough, when the order came."""
     lon, lat = F.col("lon"), F.col("lat")
@@ -210,8 +225,7 @@ def _candidates(visits: DataFrame, stands: DataFrame) -> DataFrame:
     candidate = F.struct(distance.alias("distance"), "driver_id", "metres")
     squared_chord = sum(F.pow(F.col(axis) - F.col(f"order_{axis}"), 2) for axis in AXES)
     return (
-        visits.withColumnsRenamed({axis: f"order_{axis}" for axis in AXES})
-        .join(stands, list(BOX))
+        _meetings(visits.withColumnsRenamed({axis: f"order_{axis}" for axis in AXES}), stands)
         .where(F.col("at").between(F.col("since"), F.col("until")))
         .where(_within_limit(squared_chord))
         .withColumn("metres", metres)

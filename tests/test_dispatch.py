@@ -11,8 +11,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from ridegrid.operators import matching, nearest
 from ridegrid.operators.cells import name_cells
-from ridegrid.operators.matching import match_orders
+from ridegrid.operators.matching import FRONT_TASKS, match_orders
 from ridegrid.operators.nearest import nearest_driver
 from ridegrid.operators.rebalancing import cheapest_transport, rebalance_fleet
 from ridegrid.queries import inputs
@@ -93,6 +94,21 @@ def test_splitting_crowded_boxes_finds_the_same_nearest_driver(spark, crowd):
     assert_matches_sql(found, crowd, ORDER_NEAREST_DRIVER)
 
 
+def test_no_join_key_of_a_hot_cell_exceeds_the_pair_budget(spark, crowd, monkeypatch):
+    per_key, meetings = [], nearest._meetings
+
+    def watched(visits, stands):
+        pairs = meetings(visits, stands)
+        per_key.extend(row[-1] for row in pairs.groupBy(*nearest.BOX, "salt").count().collect())
+        return pairs
+
+    monkeypatch.setattr(nearest, "_meetings", watched)
+    pings, orders = inputs.pings(spark, crowd), inputs.orders(spark, crowd)
+    found = nearest_driver(pings, orders, pair_budget=2000)
+    assert_matches_sql(found, crowd, ORDER_NEAREST_DRIVER)
+    assert max(per_key) <= 1.5 * 2000
+
+
 def test_matching_equals_trying_all_pairs(spark, tables):
     assert_same_rows(order_driver_matching(spark, tables), match_by_trying_all_pairs(tables), 1e-7)
 
@@ -102,8 +118,18 @@ def test_splitting_large_markets_gives_the_same_matching(spark, crowd):
     assert_same_rows(name_cells(matched), match_by_trying_all_pairs(crowd), 1e-7)
 
 
-def test_two_crowds_far_apart_are_matched_although_no_narrow_strip_holds_both(spark, tmp_path):
-    dice = random.Random(9)
+def test_two_crowds_far_apart_are_matched_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    dice, apply_per_group, most = random.Random(9), matching.apply_per_group, FRONT_TASKS * 16
+
+    def bounded(rows, keys, function, schema):
+        def checked(group):
+            if len(group) > most:
+                raise ValueError(f"a task got {len(group)} points")
+            return function(group)
+
+        return apply_per_group(rows, keys, checked, schema)
+
+    monkeypatch.setattr(matching, "apply_per_group", bounded)
 
     def near(centre):
         return spot(centre + dice.random() / 50, centre + dice.random() / 50)
