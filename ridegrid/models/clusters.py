@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Mapping
+from itertools import count
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -29,16 +31,24 @@ POINTS_PER_TASK = 250_000
 FEWEST_TASKS = 4
 CENTRE_DIGITS = 9
 
-# Data with little structure has many poor solutions, so it gets more tries than data in which the
-# clusters leave at most this share of the variance.
-CLEAR_STRUCTURE = 0.75
-FEWEST_RUNS, MOST_RUNS = 3, 10
+# A run has converged when no centre moves by more than this share of the points' deviation.
+SETTLED_SHARE = 1e-3
+# Data with little structure has many poor solutions. While the goal is missed, the search goes on
+# until so many runs in a row have found nothing better.
+FEWEST_RUNS, FRUITLESS_RUNS = 3, 20
 
+_ENDLESS = 2**31 - 1
 
-def rhythm_clusters(times: DataFrame, clusters: int = 4, min_trips: int = 50) -> DataFrame:
+log = logging.getLogger("ridegrid")
+
+
+def rhythm_clusters(
+    times: DataFrame, clusters: int = 4, min_trips: int = 50, goal: float = 0.85
+) -> DataFrame:
     """Group well-travelled cells by the share of their trips in each hour of the day.
 
     A cluster is named after its lowest geohash. ``distance`` is from the cluster's mean rhythm.
+    If no division is found that leaves at most ``goal`` of the variance, a warning says so.
     """
     scales = {f"share_{hour}": 1.0 for hour in range(24)}
     shares = [
@@ -53,7 +63,7 @@ def rhythm_clusters(times: DataFrame, clusters: int = 4, min_trips: int = 50) ->
         .where(F.col("trips") >= min_trips)
         .fillna(0)
     )
-    centres = _fill_up(rhythms, scales, _fit(rhythms, scales, clusters), clusters)
+    centres = _fill_up(rhythms, scales, _fit(rhythms, scales, clusters, goal), clusters)
     members = pin(_with_nearest(rhythms, scales, centres))
     means = members.groupBy("cluster").agg(
         F.min(CELLS.code(F.col("cell"))).alias("cluster_id"),
@@ -72,11 +82,13 @@ def staging_points(
     points: int = 20,
     box: Box = TOWN,
     km_per_degree: tuple[float, float] = TOWN_KM_PER_DEGREE,
+    goal: float = 0.05,
 ) -> DataFrame:
     """Waiting points close to the orders in a box, numbered from west to east.
 
     The search runs on fine bins, whose number does not grow with the orders. The orders themselves
-    are read only to move each point to their exact mean and to count them.
+    are read only to move each point to their exact mean and to count them. ``goal`` is as in
+    ``rhythm_clusters``.
     """
     scales = dict(zip(("lon", "lat"), km_per_degree))
     in_box = orders.where(inside(F.col("lon"), F.col("lat"), box))
@@ -85,7 +97,7 @@ def staging_points(
     bin_km = 2.0 ** round(math.log2(variance or 1) / 2) / BINS_PER_DEVIATION
     snapped = [(F.round(F.col(n) * km / bin_km) * bin_km / km).alias(n) for n, km in scales.items()]
     bins = pin(places.groupBy(*snapped).agg(F.count("*").alias("weight")))
-    rough = _summaries(places, scales, _fit(bins, scales, points))
+    rough = _summaries(places, scales, _fit(bins, scales, points, goal))
     means = [tuple(row.mean if row.lowest != row.highest else row.lowest) for row in rough]
     centres = _fill_up(places, scales, means, points)
     centre = F.lit([list(c) for c in centres]).cast("array<array<double>>")[F.col("cluster")]
@@ -107,8 +119,8 @@ def _variance(scales: Scales) -> Column:
     return sum(F.var_pop(F.col(name) * scale) for name, scale in scales.items())
 
 
-def _fit(points: DataFrame, scales: Scales, clusters: int) -> list[Centre]:
-    """The best of a few seeded k-means runs. A fixed layout makes it ignore the input's order."""
+def _fit(points: DataFrame, scales: Scales, clusters: int, goal: float) -> list[Centre]:
+    """The best of seeded, converged k-means runs, on a layout that ignores the input's order."""
     size, weight, variance = points.agg(F.count("*"), F.sum("weight"), _variance(scales)).first()
     if size == 0:
         return []
@@ -119,13 +131,18 @@ def _fit(points: DataFrame, scales: Scales, clusters: int) -> list[Centre]:
         .sortWithinPartitions("features", "weight")
         .withColumn("features", array_to_vector("features"))
     )
-    runs = []
-    for seed in range(MOST_RUNS):
-        search = KMeans(k=clusters, seed=seed, weightCol="weight", maxIter=30, solver="row")
-        runs.append(search.fit(laid_out))
-        best = min(runs, key=lambda model: model.summary.trainingCost)
-        is_clear = best.summary.trainingCost <= CLEAR_STRUCTURE * variance * weight
-        if is_clear and len(runs) >= FEWEST_RUNS:
+    tolerance = SETTLED_SHARE * math.sqrt(variance)
+    search = KMeans(k=clusters, weightCol="weight", maxIter=_ENDLESS, tol=tolerance, solver="row")
+    best, best_run, left = None, 0, math.inf
+    for run in count(1):
+        model = search.setSeed(run - 1).fit(laid_out)
+        share = model.summary.trainingCost / (variance * weight) if variance else 0.0
+        if share < left:
+            best, best_run, left = model, run, share
+        if left <= goal and run >= FEWEST_RUNS:
+            break
+        if run >= best_run + FRUITLESS_RUNS:
+            log.warning("k-means leaves %.3f of the variance; the goal was %.3f", left, goal)
             break
     return [
         tuple(round(float(x) / scale, CENTRE_DIGITS) for x, scale in zip(centre, scales.values()))

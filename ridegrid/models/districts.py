@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,14 +16,18 @@ from ridegrid.plans.lineage import pin, pin_measured
 MOVING_SHARE = 0.8
 SMALLEST_MOVING_SHARE = 0.1
 CLEAR_GAIN = 0.05
+ANY_GAIN = 1e-12
 
+log = logging.getLogger("ridegrid")
 
-def travel_districts(trips: DataFrame, min_gain: float = 0.003) -> DataFrame:
+
+def travel_districts(trips: DataFrame, min_gain: float = 0.003, goal: float = 0.03) -> DataFrame:
     """Each linked cell with its ``district``, named after its lowest geohash, and the modularity.
 
     The search starts from the five-character geohashes. If it cannot clearly improve on those, as
     when the real districts are smaller, it is repeated from single cells and the better one wins.
-    It stops once neither moving cells nor merging districts adds ``min_gain``.
+    It stops once neither moving cells nor merging districts adds ``min_gain``. If it has not beaten
+    the geohashes by ``goal`` then, it goes on while anything is gained, and warns if it ends short.
     """
     ends = F.array("origin", "destination")
     links = pin(
@@ -44,6 +49,10 @@ def travel_districts(trips: DataFrame, min_gain: float = 0.003) -> DataFrame:
     best = _improve(by_geohash, min_gain)
     if best.modularity < by_geohash.modularity + CLEAR_GAIN:
         best = _better(best, _improve(divided_by(F.col("cell")), min_gain))
+    if best.modularity < by_geohash.modularity + goal:
+        best = _improve(best, ANY_GAIN)
+        if (gain := best.modularity - by_geohash.modularity) < goal:
+            log.warning("districts beat geohashes by only %.3f; the goal was %.3f", gain, goal)
     names = best.members.groupBy("district").agg(F.min(CELLS.code(F.col("cell"))).alias("name"))
     return lookup(best.members, names, ["district"], small=small).select(
         "cell", F.col("name").alias("district"), F.lit(best.modularity).alias("modularity")

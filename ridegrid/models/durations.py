@@ -1,7 +1,8 @@
 """Predicting a trip's duration from where and when it starts and where it goes.
 
-The model is a ridge regression on the logarithm of the duration. It is solved from the normal
-equations, so training is one aggregate of fixed size however many trips there are.
+The model is a ridge regression on the logarithm of the duration. Every district and hour has a
+weight of its own, so the model grows with the map but not with the trips. Up to 4,096 weights,
+Spark solves it from the normal equations in one aggregate; beyond that, iteratively.
 """
 
 from __future__ import annotations
@@ -9,18 +10,17 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridegrid.functions.clock import DAY, is_weekend, utc_hour, utc_weekday
+from ridegrid.functions.clock import is_weekend, utc_hour, utc_weekday
 from ridegrid.functions.grid import DISTRICTS
 from ridegrid.operators.trips import COORDINATE_FIELDS, beeline_metres
 from ridegrid.parameters import MIN_TRIP_SECONDS, midnight
 from ridegrid.plans.lineage import pin
 
-HASHED_FEATURES = 1024
 RIDGE = 1e-3
 SHORT_TRIP_METRES = 300
 
@@ -46,15 +46,17 @@ def _features() -> dict[str, Column]:
 
 def fit_duration_model(trips: DataFrame) -> PipelineModel:
     """Learn from one or more clean trips. The model can be saved and loaded like any pipeline."""
+    numbers, flags = ([f"{name}_{kind}" for name in _CATEGORIES] for kind in ("number", "flags"))
     stages = [
-        FeatureHasher(
+        StringIndexer(
             inputCols=list(_CATEGORIES),
-            categoricalCols=list(_CATEGORIES),
-            numFeatures=HASHED_FEATURES,
-            outputCol="categories",
+            outputCols=numbers,
+            stringOrderType="alphabetAsc",
+            handleInvalid="keep",
         ),
-        VectorAssembler(inputCols=[*_MEASURES, "categories"], outputCol="features"),
-        LinearRegression(labelCol="log_duration", solver="normal", regParam=RIDGE),
+        OneHotEncoder(inputCols=numbers, outputCols=flags),
+        VectorAssembler(inputCols=[*_MEASURES, *flags], outputCol="features"),
+        LinearRegression(labelCol="log_duration", regParam=RIDGE),
     ]
     examples = trips.withColumns({**_features(), "log_duration": F.log("duration")})
     return Pipeline(stages=stages).fit(examples)
@@ -62,7 +64,7 @@ def fit_duration_model(trips: DataFrame) -> PipelineModel:
 
 def predict_durations(model: PipelineModel, trips: DataFrame) -> DataFrame:
     """Add ``predicted_duration`` in seconds, from the pickup time and the four coordinates."""
-    seconds = F.least(F.greatest(F.exp("prediction"), F.lit(MIN_TRIP_SECONDS)), F.lit(DAY))
+    seconds = F.greatest(F.exp("prediction"), F.lit(MIN_TRIP_SECONDS))
     scored = model.transform(trips.withColumns(_features()))
     return scored.select(*trips.columns, seconds.alias("predicted_duration"))
 

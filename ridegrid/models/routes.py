@@ -1,10 +1,10 @@
 """The cells that trips really pass through, learned from where drivers are seen to drive.
 
-Tracks are cut into legs, and each leg is compared with the straight line between its ends. A border
-between two cells that drivers cross far more often than their straight lines would is on a
-preferred road; one that they cross far less often is a barrier. A trip is then taken to follow the
-cheapest way between its end cells, where roads are cheap and barriers dear. Among equally cheap
-ways it keeps closest to its straight line, so without evidence the result is the line itself.
+Tracks are cut into legs, and each leg is compared with the straight line between its ends. The more
+often drivers cross a border between two cells, against how often their straight lines would, the
+lower its *toll*: roads come out cheap and barriers dear. A trip is taken to follow the cheapest way
+between its end cells, however long the detour. Among equally cheap ways it keeps closest to its
+straight line, so without evidence the result is the line itself.
 
 The tracks also show where driving is slow, and slow cells get more of the trip's time.
 """
@@ -13,10 +13,10 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridegrid.functions.clock import floor_div
+from ridegrid.functions.clock import HOUR, floor_div
 from ridegrid.functions.grid import CELLS
 from ridegrid.operators.covers import exact_cover
 from ridegrid.operators.flows import CORRIDOR
@@ -28,28 +28,29 @@ from ridegrid.plans.joins import lookup
 from ridegrid.plans.lineage import pin
 from ridegrid.plans.workers import apply_per_group
 
-ROAD_TOLL, PLAIN_TOLL, BARRIER_TOLL = 1, 3, 12
+PLAIN_TOLL = 100
 ORIGIN_BLOCK = 8
-DETOUR_CELLS = 8
 
-_UNREACHED = 2**24
+_UNREACHED = 2**60
 
 
 def learn_tolls(
-    tracks: DataFrame, box: Box = TOWN, min_factor: float = 3.0, min_deviations: float = 3.0
+    tracks: DataFrame, box: Box = TOWN, leg_seconds: int = HOUR, prior_drivers: float = 2.0
 ) -> DataFrame:
-    """Roads and barriers: a border's ``low`` (west or south) cell, its ``high`` cell and ``toll``.
+    """The borders with evidence: their ``low`` (west or south) cell, ``high`` cell and ``toll``.
 
-    The drivers who crossed a border and those whose straight line did must differ by a factor and
-    by more than chance. Counting distinct drivers keeps one busy device from paving a road.
+    A leg is what a driver or ride covers in one period of ``leg_seconds``. The toll is the plain
+    one times the root of the drivers expected over those seen, each plus ``prior_drivers``.
+    Counting distinct drivers keeps one busy device from paving a road.
     """
     before, now = F.col("previous"), F.struct("ts_ms", "lon", "lat")
+    leg = floor_div(F.col("ts_ms"), 1000 * leg_seconds).alias("leg")
     steps = pin(
         tracks.where(is_driven() & (F.col("cell") != F.col("previous_cell"))).select(
-            "driver_id", "stretch", before.alias("start"), now.alias("end")
+            "driver_id", leg, before.alias("start"), now.alias("end")
         )
     )
-    legs = steps.groupBy("driver_id", "stretch").agg(F.min("start"), F.max("end"))
+    legs = steps.groupBy("driver_id", "leg").agg(F.min("start"), F.max("end"))
     lines = (
         steps.withColumn("driven", F.lit(True))
         .union(legs.withColumn("driven", F.lit(False)))
@@ -57,9 +58,7 @@ def learn_tolls(
         .toDF("driver_id", "driven", *COORDINATE_FIELDS)
     )
     pair = F.col("cell"), F.get("cells", F.col("place") + 1)
-    seen, expected = F.col("seen"), F.col("expected")
-    toll = F.when(seen >= min_factor * expected, ROAD_TOLL)
-    toll = toll.when(expected >= min_factor * seen, BARRIER_TOLL)
+    avoidance = (F.col("expected") + prior_drivers) / (F.col("seen") + prior_drivers)
     return (
         exact_cover(filter_bbox(lines, box))
         .select("driver_id", "driven", "cells", F.posexplode_outer("cells").alias("place", "cell"))
@@ -68,9 +67,7 @@ def learn_tolls(
         .distinct()
         .groupBy("low", "high")
         .agg(F.count_if("driven").alias("seen"), F.count_if(~F.col("driven")).alias("expected"))
-        .where(F.abs(seen - expected) >= min_deviations * F.sqrt(seen + expected))
-        .select("low", "high", toll.alias("toll"))
-        .dropna()
+        .select("low", "high", F.ceil(PLAIN_TOLL * F.sqrt(avoidance)).alias("toll"))
     )
 
 
@@ -92,32 +89,17 @@ def learn_paces(tracks: DataFrame, prior_metres: float = 5_000.0) -> DataFrame:
 def infer_routes(corridors: DataFrame, tolls: DataFrame) -> DataFrame:
     """For distinct corridors, the ``cells`` of the cheapest way in driving order.
 
-    One task serves the corridors that start in a block of 8 by 8 cells. It gets only the tolls in
-    the rectangle around them, with room for a detour, so its size is bounded by the map.
+    One task serves the corridors that start in a block of 8 by 8 cells. It gets all tolls, two per
+    cell of the box at most, so its size is bounded by the map. It searches one cell beyond every
+    toll and end. Farther out all borders are plain, so no way that goes there can be the cheapest.
     """
-
-    def block_along(axis: Column, offset: int = 0) -> Column:
-        return floor_div(axis + offset, ORIGIN_BLOCK)
-
-    def block_of(cell: Column) -> Column:
-        return CELLS.key(block_along(CELLS.column_of(cell)), block_along(CELLS.row_of(cell)))
-
-    corridors = pin(corridors.withColumn("block", block_of(F.col("origin"))))
-    extents = []
-    for name, axis_of in (("columns", CELLS.column_of), ("rows", CELLS.row_of)):
-        ends = [axis_of(F.col(end)) for end in CORRIDOR]
-        first = block_along(F.min(F.least(*ends)), -DETOUR_CELLS)
-        last = block_along(F.max(F.greatest(*ends)), DETOUR_CELLS)
-        extents.append(F.sequence(first, last).alias(name))
-    nearby_tolls = (
-        corridors.groupBy("block")
-        .agg(*extents)
-        .withColumn("column", F.explode("columns"))
-        .withColumn("row", F.explode("rows"))
-        .join(tolls, CELLS.key(F.col("column"), F.col("row")) == block_of(F.col("low")))
-        .select("block", "low", "high", "toll")
-    )
-    work = corridors.select("block", *CORRIDOR, F.lit(0).alias("toll")).union(nearby_tolls)
+    column, row = CELLS.column_of(F.col("origin")), CELLS.row_of(F.col("origin"))
+    block = CELLS.key(floor_div(column, ORIGIN_BLOCK), floor_div(row, ORIGIN_BLOCK))
+    corridors = pin(corridors.withColumn("block", block))
+    every_block = corridors.agg(F.collect_set("block")).scalar()
+    copies = tolls.withColumn("blocks", every_block)
+    copies = copies.select(F.explode("blocks"), "low", "high", "toll")
+    work = corridors.select("block", *CORRIDOR, F.lit(0).alias("toll")).union(copies)
     schema = "origin bigint, destination bigint, cells array<bigint>"
     return apply_per_group(work, ["block"], _route_block, schema)
 
@@ -144,16 +126,14 @@ def _route_block(work: pd.DataFrame) -> pd.DataFrame:
     tolls = work["toll"].to_numpy()
     is_corridor = tolls == 0
     ends = np.stack(np.divmod(work[list(CORRIDOR)].to_numpy(), CELLS.rows), axis=-1)
-    corner = ends[is_corridor].min(axis=(0, 1)) - DETOUR_CELLS
+    corner = ends.min(axis=(0, 1)) - 1
     ends -= corner
-    wanted = ends[is_corridor]
-    shape = wanted.max(axis=(0, 1)) + DETOUR_CELLS + 1
-    is_border = ~is_corridor & ((ends >= 0) & (ends < shape)).all(axis=(1, 2))
-    low, high = ends[is_border, 0], ends[is_border, 1]
+    wanted, shape = ends[is_corridor], ends.max(axis=(0, 1)) + 2
+    low, high = ends[~is_corridor, 0], ends[~is_corridor, 1]
 
     # toll[axis, x, y] is the cost of the border between a cell and the one before it on that axis.
-    toll = np.full((2, *shape), PLAIN_TOLL, dtype=np.int32)
-    toll[(high - low).argmax(axis=1), *high.T] = tolls[is_border]
+    toll = np.full((2, *shape), PLAIN_TOLL, dtype=np.int64)
+    toll[(high - low).argmax(axis=1), *high.T] = tolls[~is_corridor]
     origins, origin_number = np.unique(wanted[:, 0], axis=0, return_inverse=True)
     trail, steps = _walk_back(wanted, origin_number.ravel(), _costs_from(origins, toll), toll)
     cells = (trail + corner) @ np.array([CELLS.rows, 1])
@@ -163,12 +143,12 @@ def _route_block(work: pd.DataFrame) -> pd.DataFrame:
 
 def _costs_from(origins: np.ndarray, toll: np.ndarray) -> np.ndarray:
     """The least cost from each origin to every cell, sweeping whole lines until none improves."""
-    costs = np.full((len(origins), *toll.shape[1:]), _UNREACHED, dtype=np.int32)
+    costs = np.full((len(origins), *toll.shape[1:]), _UNREACHED, dtype=np.int64)
     costs[np.arange(len(origins)), *origins.T] = 0
     while True:
         before = costs
         for axis in (1, 2):
-            along = toll[axis - 1].cumsum(axis=axis - 1, dtype=np.int32)
+            along = toll[axis - 1].cumsum(axis=axis - 1, dtype=np.int64)
             costs = np.minimum.accumulate(costs - along, axis) + along
             costs = np.flip(np.minimum.accumulate(np.flip(costs + along, axis), axis), axis) - along
         if np.array_equal(before, costs):

@@ -14,6 +14,7 @@ from ridegrid.functions.grid import DISTRICTS
 from ridegrid.models import clusters, demand, districts, durations, profiles, routes, shortages
 from ridegrid.operators import estimates
 from ridegrid.operators.cells import name_cells, spell_out
+from ridegrid.operators.tracks import driver_tracks
 from ridegrid.plans.lineage import new_work_folder, pin
 from ridegrid.queries import inputs
 from ridegrid.sources.files import join_path
@@ -104,7 +105,8 @@ def travel_districts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each trip's time spread over the route that driver tracks suggest it took."""
-    tracks = pin(inputs.tracks(spark, data_dir))
-    tolls, paces = routes.learn_tolls(tracks), routes.learn_paces(tracks)
+    """Each trip's time spread over the route that the road pings suggest it took."""
+    rides = pin(driver_tracks(inputs.rides(spark, data_dir)))
+    paces = routes.learn_paces(rides.unionByName(inputs.tracks(spark, data_dir)))
+    tolls = routes.learn_tolls(rides)
     return name_cells(routes.routed_cell_times(inputs.clean_trips(spark, data_dir), tolls, paces))

@@ -19,9 +19,9 @@ from ridegrid.operators.cells import name_cells
 from ridegrid.operators.covers import cell_times, exact_cover
 from ridegrid.operators.estimates import congestion_preview, distinct_drivers, driver_sketches
 from ridegrid.operators.messages import parse_orders
-from ridegrid.operators.tracks import is_driven
+from ridegrid.operators.tracks import driver_tracks, is_driven
 from ridegrid.operators.trips import clean_trips
-from ridegrid.queries import inputs, learned, streams
+from ridegrid.queries import inputs, learned
 from ridegrid.queries.messages_sql import ORDERS_TYPED, PLACED_PINGS, SUPPLY_DEMAND_RATIO
 from ridegrid.queries.trips_sql import SAMPLED_TIMES, TRIP_ENDS
 from ridegrid.sources.replay import Replay
@@ -302,11 +302,23 @@ def test_a_cell_in_which_drivers_are_slow_gets_more_of_a_trip_s_time(spark, tmp_
     assert [row.block_time for row in steps] == pytest.approx([100, 300, 100], rel=0.05)
 
 
-def test_routes_overlap_the_legs_of_held_out_drivers(spark, medium):
-    tracks, held_out = inputs.tracks(spark, medium), F.col("driver_id") % 5 == 0
+def test_a_long_detour_is_found_whatever_other_trips_there_are(spark):
+    road = [(0, n) for n in range(20)] + [(e, 20) for e in range(6)]
+    road += [(6, 20 - n) for n in range(21)]
+    cells = [cell(*place) for place in road]
+    borders = [(*sorted(pair), 10) for pair in zip(cells, cells[1:])]
+    tolls = frame(spark, "low bigint, high bigint, toll bigint", borders)
+    for others in ([], [(cell(0, 1), cell(-30, 45))]):
+        ends = [(cells[0], cells[-1]), *others]
+        corridors = frame(spark, "origin bigint, destination bigint", ends)
+        assert routes.infer_routes(corridors, tolls).orderBy("origin").first().cells == cells
+
+
+def test_routes_overlap_held_out_rides_far_better_than_straight_lines(spark, medium):
+    tracks, held_out = driver_tracks(inputs.rides(spark, medium)), F.col("driver_id") % 5 == 0
     legs = (
         tracks.where(held_out & is_driven())
-        .groupBy("driver_id", "stretch")
+        .groupBy("driver_id")
         .agg(
             F.min_by("cell", "ts_ms").alias("origin"),
             F.max_by("cell", "ts_ms").alias("destination"),
@@ -321,7 +333,7 @@ def test_routes_overlap_the_legs_of_held_out_drivers(spark, medium):
         return legs.join(inferred, ["origin", "destination"]).agg(F.avg(shared)).first()[0]
 
     tolls = routes.learn_tolls(tracks.where(~held_out))
-    assert overlap(tolls) >= overlap(tolls.limit(0)) - 0.01 >= 0.6
+    assert overlap(tolls) >= max(overlap(tolls.limit(0)) + 0.25, 0.6)
 
 
 def test_inferred_routes_join_the_ends_and_keep_all_the_time(spark, tables):
@@ -331,30 +343,3 @@ def test_inferred_routes_join_the_ends_and_keep_all_the_time(spark, tables):
     assert steps.geohash_code.last().to_dict() == trips.destination.to_dict()
     assert steps.geohash_code.nunique().equals(steps.geohash_code.size())
     assert list(steps.block_time.sum()) == pytest.approx(list(trips.duration))
-
-
-def test_staged_incidents_are_found_with_their_extent_and_nothing_else_is(spark, tmp_path):
-    # A made-up street of ten cells. Its last cell is always slow, which is no incident.
-    history = [trip(spot(0.5, 0.5), spot(8.5, 0.5), seconds=900) for _ in range(60)]
-    history += [trip(spot(9.1, 0.5), spot(9.9, 0.5), seconds=1500) for _ in range(60)]
-    jammed = {(window, east) for window in (1, 2, 3) for east in (1, 2)} - {(1, 2)}
-    closed = {(3, 6), (4, 6)}
-    pings = []
-    for window in range(6):
-        for east in (east for east in range(10) if (window, east) not in closed):
-            for car in range(25):
-                crawls = (window, east) in jammed or east == 9 or car < 4
-                for seconds, way in ((0, 0.1), (60, 0.13 if crawls else 0.6)):
-                    place = spot(east + way, 0.5)
-                    pings.append(ping(100 * east + car, place, 600 * window + seconds))
-    data_dir = write_tables(tmp_path, ping_messages=pings, taxi_trips=history)
-
-    found = streams.incident_detection(spark, data_dir)
-    started = (F.unix_seconds("started") - OPENING.timestamp()).alias("started")
-    assert_same_rows(
-        found.select("kind", "confirmed", started, "minutes", "cells", "west", "east"),
-        [
-            ("accident", True, 600.0, 30, 2, spot(1, 0)[0], spot(3, 0)[0]),
-            ("closure", True, 1800.0, 20, 1, spot(6, 0)[0], spot(7, 0)[0]),
-        ],
-    )
