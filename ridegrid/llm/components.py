@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridegrid.llm.corpus import narrowed, pin_narrow
 from ridegrid.plans.joins import fits_broadcast, lookup
-from ridegrid.plans.lineage import pin, pin_measured
+from ridegrid.plans.lineage import pin_measured
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -20,14 +21,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.select(F.greatest(*links.columns), F.least(*links.columns)).toDF("node", "root")
     edges = edges.where(node != root)
     while True:
-        parents = pin(edges.groupBy("node").agg(F.min("root").alias("parent")))
+        parents = pin_narrow(edges.groupBy("node").agg(F.min("root").alias("parent")))
         small = fits_broadcast(parents)
         joined = lookup(edges, parents, ["node"], small=small)
         joined = lookup(joined, parents.toDF("root", "above"), ["root"], "left", small)
         near = F.when(root == F.col("parent"), node).otherwise(F.col("parent"))
         far = F.coalesce("above", "root")
         moved = pin_measured(
-            joined.select(
+            narrowed(joined).select(
                 F.greatest(near, far).alias("node"),
                 F.least(near, far).alias("root"),
                 ((near != node) | (far != root)).alias("moved"),

@@ -8,6 +8,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridegrid.plans.lineage import pin
+from ridegrid.session import task_count
+
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
@@ -43,6 +46,25 @@ def total_of(rows: DataFrame, value: Column | str) -> int:
     return rows.agg(F.sum(value)).first()[0] or 0
 
 
+def narrowed(rows: DataFrame) -> DataFrame:
+    """Fewer tasks, but enough for all cores, for a table far smaller than the corpus' texts."""
+    spark = rows.sparkSession
+    return rows.coalesce(max(2 * spark.sparkContext.defaultParallelism, task_count(spark) // 16))
+
+
+def pin_narrow(rows: DataFrame) -> DataFrame:
+    return pin(narrowed(rows))
+
+
+def join_skewed(facts: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join a table that grows with the corpus, and has a row per key, to facts with hot keys.
+
+    The table is pinned first. Both sides are then plain shuffles, which is what adaptive execution
+    needs to split a hot key's partition over many tasks.
+    """
+    return facts.join(pin_narrow(table), key, how)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Compute ``value`` once per row, however often ``body`` uses it, even inside a lambda."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -30,12 +30,13 @@ from ridegrid.llm.batches import (
     small_batches,
 )
 from ridegrid.llm.components import connected_components
-from ridegrid.llm.corpus import identified, texts_of
+from ridegrid.llm.corpus import identified, join_skewed, pin_narrow, texts_of
 from ridegrid.llm.set_sketch import REGISTER, sketch_sets
 from ridegrid.llm.shingles import ShingleSets, Similarity, link_similar
 from ridegrid.plans.joins import lookup
 from ridegrid.plans.lineage import pin
 from ridegrid.plans.ordered import with_rank
+from ridegrid.session import task_count
 
 _GUEST = ["venue", "doc_id"]
 _SKETCH_BYTES = 1 << 20
@@ -59,7 +60,7 @@ def near_duplicate_groups(
     texts = texts_of(docs)
     sketches = pin(sketch_documents(texts, similarity))
     worded = sketches.where(F.col("n_shingles") > 0)
-    copies = pin(
+    copies = pin_narrow(
         worded.groupBy("content")
         .agg(F.min("doc_id").alias("original"), F.max("doc_id").alias("latest"))
         .where(F.col("original") < F.col("latest"))
@@ -69,7 +70,7 @@ def near_duplicate_groups(
     sketches = sketches.withColumn("node", F.coalesce("original", "doc_id"))
     distinct = sketches.where((F.col("node") == F.col("doc_id")) & (F.col("n_shingles") > 0))
 
-    guests = pin(lookup(texts, _invitations(distinct, similarity), ["doc_id"]))
+    guests = pin_narrow(texts.join(_invitations(distinct, similarity), "doc_id"))
     links = _links(guests, similarity, block_docs, block_bytes)
     component_id = F.coalesce("root", "node")
     return lookup(sketches, connected_components(links), ["node"], "left").select(
@@ -82,7 +83,7 @@ def near_duplicate_groups(
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row, with all its columns, for each group of near duplicates or of repeated rows."""
-    special = pin(
+    special = pin_narrow(
         near_duplicate_groups(docs, similarity)
         .groupBy("doc_id")
         .agg(F.bool_and("kept").alias("kept"), F.count("*").alias("rows"))
@@ -121,22 +122,25 @@ def _invitations(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     band = F.xxhash64(number, F.substring("registers", number * width + 1, width))
     entries = sketches.withColumn("number", F.explode(F.lit(list(range(similarity.bands)))))
     entries = entries.select("doc_id", band.alias("band"))
-    buckets = pin(
+    buckets = (
         entries.groupBy("band")
         .agg(F.count("*").alias("members"), F.min("doc_id").alias("lowest"))
         .where(F.col("members") > 1)
     )
     home = F.min("lowest").over(Window.partitionBy("doc_id")).alias("home")
-    shared = pin(lookup(entries, buckets, ["band"]).select("doc_id", "band", "members", home))
-    venues = pin(shared.groupBy("band").agg(F.min("home").alias("venue")))
-    invited = lookup(shared, venues, ["band"]).groupBy(*_GUEST)
-    return pin(invited.agg(F.sum("members").alias("company")))
+    shared = join_skewed(entries, buckets, "band")
+    shared = pin_narrow(shared.select("doc_id", "band", "members", home))
+    venues = shared.groupBy("band").agg(F.min("home").alias("venue"))
+    invited = join_skewed(shared, venues, "band").groupBy(*_GUEST)
+    return invited.agg(F.sum("members").alias("company"))
 
 
-def _links(guests: DataFrame, similarity: Similarity, block_docs: int, block_bytes: int) -> DataFrame:
+def _links(
+    guests: DataFrame, similarity: Similarity, block_docs: int, block_bytes: int
+) -> DataFrame:
     fitting = F.floor(block_bytes / F.max(F.octet_length("text")))
     per_block = F.greatest(F.least(fitting, F.lit(block_docs)), F.lit(2))
-    venues = pin(
+    venues = pin_narrow(
         guests.groupBy("venue").agg(
             F.max(F.struct("company", "doc_id")).doc_id.alias("hub"),
             per_block.alias("per_block"),
@@ -162,13 +166,12 @@ def _remaining_seats(crowd: DataFrame, core: DataFrame, similarity: Similarity)
     """Seat each block outside the core with every block that may hold a near duplicate of it."""
     members = _reach(crowd, similarity).join(core, _GUEST, "left").fillna(False, ["core"])
     key = F.when(F.col("core"), F.col("size")).otherwise(F.col("reach"))
-    ordered = pin(members.withColumn("order", F.struct(key, "doc_id")))
+    ordered = pin_narrow(members.withColumn("order", F.struct(key, "doc_id")))
     number = F.floor(F.col("rank") / F.col("per_block"))
     # The core's blocks have negative numbers.
-    members = with_rank(ordered, ["venue", "core"], "order").withColumn(
-        "block", F.when(F.col("core"), -1 - number).otherwise(number)
-    )
-    blocks = pin(
+    block = F.when(F.col("core"), -1 - number).otherwise(number)
+    members = pin_narrow(with_rank(ordered, ["venue", "core"], "order").withColumn("block", block))
+    blocks = pin_narrow(
         members.groupBy("venue", "block").agg(
             F.min("size").alias("smallest"), F.max("reach").alias("reach")
         )
@@ -179,10 +182,10 @@ def _remaining_seats(crowd: DataFrame, core: DataFrame, similarity: Similarity)
         & (F.col("other_smallest") <= F.col("reach"))
         & (F.col("smallest") <= F.col("other_reach"))
     )
-    pair = F.array("block", "other")
-    plan = tables.select("venue", pair.alias("table"), F.explode(F.array_distinct(pair)).alias("at"))
+    plan = tables.select("venue", F.array("block", "other").alias("table"))
+    plan = plan.withColumn("block", F.explode(F.array_distinct("table")))
     placed = crowd.select(*_GUEST, "text").join(members.select(*_GUEST, "core", "block"), _GUEST)
-    seats = lookup(placed, pin(plan.withColumnRenamed("at", "block")), ["venue", "block"])
+    seats = lookup(placed, pin_narrow(plan), ["venue", "block"])
     return seats.select(*_GUEST, "text", "core", "table")
 
 
@@ -190,7 +193,7 @@ def _reach(crowd: DataFrame, similarity: Similarity) -> DataFrame:
     """The members that may have a near duplicate: their ``size``, and the largest it may have."""
     texts = crowd.select(*_GUEST, "per_block", "text")
     schema = "venue bigint, doc_id bigint, per_block bigint, shingles array<bigint>"
-    sets = pin(map_batches(texts, partial(_hashed_sets, similarity), schema))
+    sets = pin_narrow(map_batches(texts, partial(_hashed_sets, similarity), schema))
     private = (
         sets.select(*_GUEST, F.explode("shingles").alias("shingle"))
         .groupBy("venue", "shingle")
@@ -220,7 +223,9 @@ def _hashed_sets(similarity: Similarity, batches: Batches) -> Batches:
 
 def _compare(seats: DataFrame, similarity: Similarity) -> DataFrame:
     schema = "venue bigint, doc_id bigint, root bigint, core boolean"
-    return pin(map_groups(seats, ["venue", "table"], partial(_link_table, similarity), schema))
+    table = ["venue", "table"]
+    seats = seats.repartition(task_count(seats.sparkSession), *table)
+    return pin_narrow(map_groups(seats, table, partial(_link_table, similarity), schema))
 
 
 def _link_table(similarity: Similarity, table: pa.Table) -> pa.Table:
