@@ -109,7 +109,8 @@ def fit_chain(
                 [np.bincount(active.slots, np.repeat(row, counts))[touched] for row in surprise.T]
             )
             weight_history[:, touched] += gradient**2
-            model.weights[:, touched] += _LEARNING_RATE * gradient / weight_history[:, touched] ** 0.5
+            gradient /= np.sqrt(weight_history[:, touched])
+            model.weights[:, touched] += _LEARNING_RATE * gradient
 
             later = np.flatnonzero(ranges(0, lengths[chosen]))
             np.subtract.at(expected, (truth[later - 1], truth[later]), 1)

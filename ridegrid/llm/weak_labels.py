@@ -72,7 +72,7 @@ LABELLERS: Mapping[str, Labeller] = {
 
 @dataclass(frozen=True)
 class LabelModel:
-    """``rates[labeller, vote + 1, quality]`` is how often it votes so on bad (0) or good (1) text."""
+    """``rates[labeller, vote + 1, quality]`` is how often it votes so on bad (0) or good text."""
 
     good_share: float
     rates: np.ndarray
@@ -168,7 +168,9 @@ def fit_quality_scorer(
 
 
 def _votes(text: Column, labellers: Mapping[str, Labeller]) -> Column:
-    matches = [F.regexp_count(text, F.lit(rule)).alias(name) for name, rule in _PATTERN_RATES.items()]
+    matches = [
+        F.regexp_count(text, F.lit(pattern)).alias(name) for name, pattern in _PATTERN_RATES.items()
+    ]
 
     def ask(seen: Column) -> Column:
         n_words = seen.counts.n_words
@@ -198,8 +200,8 @@ def _hashed_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarra
     keys = row_numbers(words.counts) << SLOT_BITS | (features >> (64 - SLOT_BITS)).view(np.int64)
     keys, uses = np.unique(keys, return_counts=True)
     rows, slots = np.divmod(keys, 1 << SLOT_BITS)
-    values = np.sqrt(uses / words.counts[rows])
-    return slots.astype(np.int32), values.astype(np.float32), np.bincount(rows, minlength=len(texts))
+    values = np.sqrt(uses / words.counts[rows]).astype(np.float32)
+    return slots.astype(np.int32), values, np.bincount(rows, minlength=len(texts))
 
 
 def _examples(batches: Batches) -> Batches:
@@ -221,7 +223,7 @@ def _train(
         errors = (_sigmoid(margins) - labels) / len(labels)
         gradient = np.bincount(slots, np.repeat(errors, counts) * values, len(ahead))
         gradient[-1] = errors.sum()
-        # A row's squared length is near 4 and the loss bends by at most 1/4, so a step of 1 is safe.
+        # A row's squared length is near 4 and the loss bends by 1/4 at most: a step of 1 is safe.
         current, before = ahead - gradient - _RIDGE * ahead, current
         ahead = current + step / (step + 3) * (current - before)
     return current[:-1], float(current[-1])
