@@ -30,6 +30,7 @@ Blocks = Iterator[np.ndarray]
 
 _UNKNOWN = -1
 _LAST = np.iinfo(np.int32).max
+_NOTHING = -_LAST
 _SAMPLES_PER_PAGE = 32
 _WIDEST_COMPARISON = 32
 
@@ -177,21 +178,23 @@ class _Scan:
     def __init__(self, level: _Level, direction: int, max_lcp: int) -> None:
         self.level, self.direction, self.max_lcp = level, direction, max_lcp
         inner = level.page_starts if direction > 0 else 1 - level.page_starts[::-1]
-        self.bounds = np.concatenate([[-_LAST], inner, [_LAST]])
+        self.bounds = np.concatenate([[-_LAST], inner, [_LAST]], dtype=np.int32)
         self.last_position: int | None = None
 
     def run(self, seeds: Blocks) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The seeds and all that they induce, in order: blocks, and which tuples are seeds."""
         with DiskQueue(self.level.scratch, 3) as queue:
             for block in seeds:
-                self._deal(queue, block.take(_stable_order(block[KEY]), axis=1), 1)
+                if not _is_sorted(block[KEY]):
+                    block = block.take(_stable_order(block[KEY]), axis=1)
+                self._deal(queue, block, 1)
             while queue:
                 page = queue.lowest // 2
                 page_end = self.bounds[page + 1]
-                block, is_seed, is_open = self._settle(*self._take(queue, page), page_end)
+                block, is_seed, next_keys = self._settle(*self._take(queue, page), page_end)
                 if self.max_lcp:
                     self._complete_prefixes(block, is_seed)
-                self._deal(queue, self._forerunners(block, is_seed, is_open, page_end), 0)
+                self._deal(queue, self._forerunners(block, next_keys), 0)
                 yield block, is_seed
 
     def _deal(self, queue: DiskQueue, block: np.ndarray, lane: int) -> None:
@@ -201,7 +204,7 @@ class _Scan:
 
     def _take(self, queue: DiskQueue, page: int) -> tuple[np.ndarray, np.ndarray, int]:
         """The next induced tuples and seeds, and how far runs of a symbol may be followed."""
-        if self.bounds[page + 1] - self.bounds[page] > 1:
+        if self.bounds[page] + 1 < self.bounds[page + 1]:
             return queue.pop(2 * page), queue.pop(2 * page + 1), _LAST
         rows = self.level.scratch.block_rows
         induced = queue.pop(2 * page, rows)
@@ -210,7 +213,7 @@ class _Scan:
 
     def _key_before(self, positions: np.ndarray) -> np.ndarray:
         """The text is read as a ring, so that a downward scan ends with the last symbol."""
-        return self.direction * self.level.text[positions - 1]
+        return self.direction * self.level.text.take(positions - 1)
 
     def _settle(
         self, induced: np.ndarray, seeds: np.ndarray, reach: int, page_end: int
@@ -219,26 +222,25 @@ class _Scan:
 
         A tuple stands for the run of equal symbols that ends at it. Such suffixes sort by symbol,
         then by their depth in the run, then as their runs do. Returns the block, which tuples
-        are seeds, and which are the deepest of their run and so may induce something further.
+        are seeds, and the key that each tuple has to put into the queue, if any.
         """
-        repeats, length = self.level.repeats, len(self.level.text)
-        heads = [np.concatenate([induced, seeds], axis=1)]
-        depths = [np.pad(np.minimum(repeats[induced[POSITION]], reach), (0, seeds.shape[1]))]
-        taken, passed, parents = heads[0].shape[1], 0, []
+        heads = np.concatenate([induced, seeds], axis=1)
+        is_seed = np.arange(heads.shape[1]) >= induced.shape[1]
+        found = [(heads, *self._runs(heads, np.where(is_seed, 0, reach)))]
+        taken, passed, parents = heads.shape[1], 0, []
         while True:
-            run_starts = heads[-1][POSITION] - depths[-1]
-            keys = self._key_before(run_starts)
-            inside = np.flatnonzero((keys > heads[-1][KEY]) & (keys < page_end))
+            heads, depths, keys = found[-1]
+            inside = np.flatnonzero((keys > heads[KEY]) & (keys < page_end))
             if not len(inside):
                 break
             parents.append(passed + inside)
             passed += len(keys)
-            positions = (run_starts[inside] - 1) % length
-            heads.append(np.stack([keys[inside], positions, np.full_like(positions, _UNKNOWN)]))
-            depths.append(repeats[positions])
-        heads, depths = np.concatenate(heads, axis=1), np.concatenate(depths)
-        is_seed = np.zeros(len(depths), bool)
-        is_seed[induced.shape[1] : taken] = True
+            positions = (heads[POSITION, inside] - depths[inside] - 1) % len(self.level.text)
+            heads = np.stack([keys[inside], positions, np.full_like(positions, _UNKNOWN)])
+            found.append((heads, *self._runs(heads, np.full(len(inside), _LAST))))
+        heads, depths, keys = (np.concatenate(parts, axis=-1) for parts in zip(*found, strict=True))
+        is_seed = np.pad(is_seed, (0, len(depths) - taken))
+        keys = np.where((keys >= page_end) | (keys == heads[KEY]) & ~is_seed, keys, _NOTHING)
 
         # Runs found here are ordered as the suffixes that induced them; a pass settles one link.
         arrival, rank = np.arange(len(depths)), np.arange(len(depths))
@@ -248,18 +250,29 @@ class _Scan:
             arrival[taken:] = taken + np.lexsort((rank[parent], layer, heads[KEY, parent]))
             rank[arrival[taken:]] = np.arange(taken, len(depths))
 
-        runs = arrival[depths[arrival] > 0]
+        runs = arrival[depths.take(arrival) > 0]
         within = ranges(1, depths[runs])
         by_depth = _stable_order(within)
-        plain = arrival[~is_seed]
-        parts = [plain, np.repeat(runs, depths[runs])[by_depth], np.flatnonzero(is_seed)]
-        head, depth = np.concatenate(parts), np.pad(within[by_depth], (len(plain), seeds.shape[1]))
-        order = _stable_order(heads[KEY][head])
-        head, depth = head[order], depth[order]
-        block = heads.take(head, axis=1)
-        block[POSITION] -= depth
-        block[LCP][depth > 0] = _UNKNOWN
-        return block, is_seed[head], depth == depths[head]
+        run, within = np.repeat(runs, depths[runs])[by_depth], within[by_depth]
+        deeper = [heads[KEY, run], heads[POSITION, run] - within, np.full(len(run), _UNKNOWN)]
+        deeper.append(np.where(within == depths[run], keys[run], _NOTHING))
+        keys[runs] = _NOTHING
+        rows, first_seed = np.concatenate([heads, keys[None]]), induced.shape[1]
+        parts = rows[:, :first_seed], rows[:, arrival[taken:]], deeper, rows[:, first_seed:taken]
+        rows = np.concatenate(parts, axis=1, dtype=np.int32)
+        is_seed = np.arange(rows.shape[1]) >= rows.shape[1] - seeds.shape[1]
+        if not _is_sorted(rows[KEY]):
+            order = _stable_order(rows[KEY])
+            rows, is_seed = rows.take(order, axis=1), is_seed.take(order)
+        return rows[:3], is_seed, rows[3]
+
+    def _runs(self, heads: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How many equal symbols to follow back from each tuple, and the key before those."""
+        keys, depths = self._key_before(heads[POSITION]), np.zeros_like(heads[KEY])
+        runs = np.flatnonzero(keys == heads[KEY])
+        depths[runs] = np.minimum(self.level.repeats[heads[POSITION, runs]], reach[runs])
+        keys[runs] = self._key_before(heads[POSITION, runs] - depths[runs])
+        return depths, keys
 
     def _complete_prefixes(self, block: np.ndarray, is_seed: np.ndarray) -> None:
         """Compare in the text those neighbours that did not enter the queue side by side."""
@@ -273,14 +286,11 @@ class _Scan:
         lcps[unknown] = np.minimum(found, self.max_lcp)
         self.last_position = positions[-1]
 
-    def _forerunners(
-        self, block: np.ndarray, is_seed: np.ndarray, is_open: np.ndarray, page_end: int
-    ) -> np.ndarray:
+    def _forerunners(self, block: np.ndarray, keys: np.ndarray) -> np.ndarray:
         """The tuples that a sorted block puts into the queue, sorted by key."""
-        keys = self._key_before(block[POSITION])
-        sources = np.flatnonzero(is_open & ((keys >= page_end) | (keys == block[KEY]) & ~is_seed))
-        sources = sources[_stable_order(keys[sources])]
-        keys, positions = keys[sources], block[POSITION][sources] - 1
+        sources = np.flatnonzero(keys != _NOTHING)
+        sources = sources.take(_stable_order(keys.take(sources)))
+        keys, positions = keys.take(sources), block[POSITION].take(sources) - 1
         positions[positions < 0] = len(self.level.text) - 1
         lcps = np.full_like(positions, _UNKNOWN)
         if self.max_lcp:
@@ -294,9 +304,20 @@ def _shifted(values: np.ndarray, first: int) -> np.ndarray:
     return np.concatenate([[first], values[:-1]], dtype=values.dtype)
 
 
+def _is_sorted(keys: np.ndarray) -> bool:
+    return bool((keys[1:] >= keys[:-1]).all())
+
+
 def _stable_order(keys: np.ndarray) -> np.ndarray:
     """A stable ``argsort`` of 32-bit keys; sorting packed numbers is several times faster."""
-    return np.sort(keys.astype(np.int64) << 32 | np.arange(len(keys))) & 0xFFFFFFFF
+    if not len(keys):
+        return np.empty(0, np.intp)
+    lowest, bits = int(keys.min()), len(keys).bit_length()
+    kind = np.uint32 if (int(keys.max()) - lowest).bit_length() + bits <= 32 else np.int64
+    packed = (keys - lowest).astype(kind) << bits
+    packed |= np.arange(len(keys), dtype=kind)
+    packed.sort()
+    return (packed & (1 << bits) - 1).astype(np.intp, copy=False)
 
 
 def _range_minima(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

@@ -31,14 +31,24 @@ from ridegrid.llm.batches import (
     map_batches,
     offsets_of,
     ranges,
+    row_numbers,
     small_batches,
 )
-from ridegrid.llm.corpus import identified, let, or_empty, texts_of, total_of
+from ridegrid.llm.corpus import (
+    identified,
+    join_skewed,
+    let,
+    narrowed,
+    or_empty,
+    pin_narrow,
+    texts_of,
+    total_of,
+)
 from ridegrid.llm.induced_sorting import sorted_suffixes
 from ridegrid.llm.shard_files import full_address
 from ridegrid.llm.spilling import DiskQueue, Scratch
 from ridegrid.plans.joins import lookup
-from ridegrid.plans.lineage import pin, shared_folder
+from ridegrid.plans.lineage import pin, shared_folder, with_columns_once
 from ridegrid.session import task_count
 
 PIECE_WINDOWS = 1 << 14
@@ -46,7 +56,7 @@ PIECE_WINDOWS = 1 << 14
 _PIECE = ["doc_id", "offset"]
 _HASH_BYTES = 128 << 10
 _HASH_FACTOR = 0x9E3779B97F4A7C15
-_ANCHOR_SCHEMA = "anchor bigint, doc_id bigint, offset int, first int, last int"
+_ANCHOR_SCHEMA = "anchor bigint, source bigint, doc_id bigint, offset int, first int, last int"
 _FINDING_SCHEMA = "doc_id bigint, start int, end int, undecided binary"
 
 
@@ -61,7 +71,7 @@ def repeated_spans(
 
     Texts are read as UTF-8. Both occurrences count, they may overlap or lie in the same document,
     and none crosses from one document to the next. Returns ``doc_id`` and ``spans`` for the
-    documents that have any: the longest covered runs, in order, as ``start`` and ``end`` (excluded).
+    documents that have any: the longest covered runs in order, from ``start`` to before ``end``.
 
     A shard has about ``shard_bytes`` of text. Each array or queue of its sort keeps at most
     ``memory_bytes`` in memory and spills to ``scratch_dir``, a path mounted on every executor. That
@@ -75,29 +85,29 @@ def repeated_spans(
     data = F.col("text").cast("binary")
     texts = texts_of(docs).select("doc_id", data.alias("data")).where(F.length("data") >= min_bytes)
 
-    # Whole texts that occur again are counted before anything is shuffled, and sorted only once.
+    # Identical texts count as one from here on, so a set of copies is sorted once at most.
     copies = _copies(texts)
     found = [copies.select("doc_id", F.lit(0).alias("start"), "end")]
     spare = copies.where("spare").select("doc_id")
-    pieces = _pieces(lookup(texts, spare, ["doc_id"], "left_anti"), min_bytes)
+    pieces = _pieces(texts, min_bytes)
 
     rounds = ((math.ceil(min_bytes / 3), True), (min_bytes, True), (min_bytes, False))
     for anchor_bytes, may_spread in rounds:
-        routes = _routes(pieces, min_bytes, anchor_bytes)
-        shards = _shards(pieces, routes, shard_bytes, may_spread)
+        routes = _routes(pieces, min_bytes, anchor_bytes).join(spare, "doc_id", "left_anti")
+        shards = _shards(pieces, pin_narrow(routes), shard_bytes, may_spread)
         findings = pin(map_batches(shards, partial(_search, min_bytes, scratch), _FINDING_SCHEMA))
-        decided = F.col("undecided").isNull()
+        findings, decided = narrowed(findings), F.col("undecided").isNull()
         found.append(findings.where(decided).drop("undecided"))
         pieces = findings.where(~decided).select("doc_id", "start", "undecided")
-        pieces = pieces.toDF(*_PIECE, "data")
+        pieces = pieces.toDF(*_PIECE, "data").withColumn("source", F.xxhash64(*_PIECE))
         if pieces.isEmpty():
             break
     return _joined_spans(reduce(DataFrame.unionByName, found))
 
 
 def remove_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """Each row's ``doc_id``, ``n_bytes``, ``spans`` (perhaps none) and ``kept``, the other bytes."""
-    joined = lookup(texts_of(docs), pin(spans), ["doc_id"], "left")
+    """Each row's ``doc_id``, ``n_bytes``, ``spans`` (perhaps none) and the bytes ``kept``."""
+    joined = texts_of(docs).join(spans, "doc_id", "left")
     listed = joined.withColumn("spans", F.coalesce("spans", F.array()))
     kept = _without(F.col("text"), F.col("spans"), whole_characters=False).cast("binary")
     n_bytes = F.octet_length("text").cast("bigint")
@@ -112,7 +122,7 @@ def cut_texts(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """
     rows = identified(docs).select("doc_id", F.struct("*").alias("row"))
     cut = _without(or_empty("row.text"), F.col("spans"), whole_characters=True)
-    joined = lookup(rows, pin(spans), ["doc_id"], "left")
+    joined = rows.join(spans, "doc_id", "left")
     joined = joined.select("row", F.when(F.col("spans").isNotNull(), cut).alias("cut"))
     remaining = joined.where(~F.col("cut").eqNullSafe(""))
     row = F.col("row").withField("text", F.coalesce("cut", "row.text"))
@@ -127,34 +137,42 @@ def _mounted_shared_folder(spark: SparkSession) -> str | None:
 def _copies(texts: DataFrame) -> DataFrame:
     """The documents whose whole text occurs again. All but the first of each kind are ``spare``."""
     content = F.unhex(F.sha2("data", 256)).alias("content")
-    digests = pin(texts.select("doc_id", F.length("data").alias("end"), content))
-    kinds = digests.groupBy("content").agg(F.count("*").alias("rows"), F.min("doc_id").alias("kept"))
-    copies = lookup(digests, pin(kinds.where(F.col("rows") > 1)), ["content"])
-    return pin(copies.select("doc_id", "end", (F.col("doc_id") != F.col("kept")).alias("spare")))
+    digests = pin_narrow(texts.select("doc_id", F.length("data").alias("end"), content))
+    kinds = digests.groupBy("content").agg(F.count("*").alias("rows"), F.min("doc_id").alias("one"))
+    copies = join_skewed(digests, kinds.where(F.col("rows") > 1), "content")
+    spare = F.col("doc_id") != F.col("one")
+    return pin_narrow(copies.select("doc_id", "end", spare.alias("spare")))
 
 
 def _pieces(texts: DataFrame, min_bytes: int) -> DataFrame:
-    """Cut long texts into overlapping pieces, so that every window lies in exactly one."""
+    """Cut long texts into overlapping pieces, so that every window lies in exactly one.
+
+    ``source`` tells pieces apart, except for those at the same place in identical texts.
+    """
     offsets = F.sequence(F.lit(0), F.length("data") - min_bytes, F.lit(PIECE_WINDOWS))
     piece = F.substring("data", F.col("offset") + 1, PIECE_WINDOWS + min_bytes - 1)
-    return texts.withColumn("offset", F.explode_outer(offsets)).select(*_PIECE, piece.alias("data"))
+    return (
+        with_columns_once(texts, {"content": F.xxhash64("data")})
+        .withColumn("offset", F.explode_outer(offsets))
+        .select(*_PIECE, piece.alias("data"), F.xxhash64("content", "offset").alias("source"))
+    )
 
 
 def _routes(pieces: DataFrame, min_bytes: int, anchor_bytes: int) -> DataFrame:
     """The passages (``first`` byte and ``length``) of each piece to sort, with their ``owner``."""
     runs = map_batches(pieces, partial(_anchor_runs, min_bytes, anchor_bytes), _ANCHOR_SCHEMA)
-    first, last = F.col("first"), F.col("last")
-    counts = runs.groupBy("anchor").agg(
-        F.count("*").alias("runs"), F.min(F.hash(*_PIECE)).alias("owner")
+    shared = (
+        runs.groupBy("anchor")
+        .agg(F.min("source").alias("owner"), F.max("source").alias("other"))
+        .where(F.col("owner") < F.col("other"))
+        .drop("other")
     )
-    # Pinned, so that both sides of the join are plain shuffles, which Spark can split if skewed.
-    shared = pin(counts.where(F.col("runs") > 1).drop("runs"))
-
+    first, last = F.col("first"), F.col("last")
     along = Window.partitionBy(*_PIECE).orderBy("first")
     same_owner = F.lag("owner").over(along) == F.col("owner")
     continues = same_owner & (first - F.lag("last").over(along) < min_bytes)
-    return pin(
-        runs.join(shared.hint("merge"), "anchor")
+    return (
+        join_skewed(runs, shared, "anchor")
         .withColumn("begins", F.when(continues, 0).otherwise(1))
         .withColumn("passage", F.sum("begins").over(along))
         .groupBy(*_PIECE, "passage", "owner")
@@ -164,7 +182,11 @@ def _routes(pieces: DataFrame, min_bytes: int, anchor_bytes: int) -> DataFrame:
 
 
 def _anchor_runs(min_bytes: int, anchor_bytes: int, batches: Batches) -> Batches:
-    """A row for each run of windows with the same anchor; two if the anchor repeats within it."""
+    """A row for each run of windows with the same anchor.
+
+    A run can hold equal windows only if its anchor is still there after a window has moved past
+    it. Such a run gets a second row, as if from another source.
+    """
     for batch in small_batches(batches, "data", _HASH_BYTES):
         data, offsets = flat_bytes(batch["data"])
         hashes = _substring_hashes(data, anchor_bytes)
@@ -178,11 +200,14 @@ def _anchor_runs(min_bytes: int, anchor_bytes: int, batches: Batches) -> Batches
         inside = cuts[:-1] + min_bytes <= offsets[piece + 1]
         first, last, piece = cuts[:-1][inside], cuts[1:][inside] - 1, piece[inside]
 
-        rows = np.repeat(np.arange(len(first)), 1 + _recurs(hashes, anchors, choices, first, last))
+        stays = np.flatnonzero(hashes[: len(anchors) - 1] == anchors[1:])
+        copies = 1 + (np.searchsorted(stays, first) < np.searchsorted(stays, last))
+        rows = row_numbers(copies)
         first, last, piece = first[rows], last[rows], piece[rows]
         yield pa.record_batch(
             {
                 "anchor": anchors[first].view(np.int64),
+                "source": batch["source"].to_numpy()[piece] ^ ranges(0, copies),
                 "doc_id": batch["doc_id"].take(piece),
                 "offset": batch["offset"].take(piece),
                 "first": (first - offsets[piece]).astype(np.int32),
@@ -191,15 +216,6 @@ def _anchor_runs(min_bytes: int, anchor_bytes: int, batches: Batches) -> Batches
         )
 
 
-def _recurs(
-    hashes: np.ndarray, anchors: np.ndarray, choices: int, first: np.ndarray, last: np.ndarray
-) -> np.ndarray:
-    """Whether each run's anchor occurs at more than one place of the run."""
-    lengths = last - first + choices
-    hits = hashes[ranges(first, lengths)] == np.repeat(anchors[first], lengths)
-    return np.diff(np.searchsorted(np.flatnonzero(hits), offsets_of(lengths))) > 1
-
-
 def _doubling_steps(span: int, target: int) -> list[int]:
     """The shifts by which values that cover ``span`` places combine to cover ``target``."""
     steps = []
@@ -228,7 +244,7 @@ def _substring_hashes(data: np.ndarray, length: int) -> np.ndarray:
 def _shards(pieces: DataFrame, routes: DataFrame, shard_bytes: int, may_spread: bool) -> DataFrame:
     """The passages' bytes, in a partition per shard. ``spread`` marks those of crowded owners."""
     loads = routes.groupBy("owner").agg(F.ceil(F.sum("length") / shard_bytes).alias("salts"))
-    crowded = pin(loads.where(F.lit(may_spread) & (F.col("salts") > 1)))
+    crowded = pin_narrow(loads.where(F.lit(may_spread) & (F.col("salts") > 1)))
     salt = F.pmod(F.xxhash64(*_PIECE, "first"), F.coalesce("salts", F.lit(1)))
     passage = F.struct(
         "first",
@@ -237,13 +253,13 @@ def _shards(pieces: DataFrame, routes: DataFrame, shard_bytes: int, may_spread:
         F.col("salts").isNotNull().alias("spread"),
     )
     wanted = lookup(routes, crowded, ["owner"], "left").groupBy(*_PIECE)
-    passages = lookup(pieces, pin(wanted.agg(F.collect_list(passage).alias("passages"))), _PIECE)
-    shards = max(math.ceil(total_of(routes, "length") / shard_bytes), task_count(routes.sparkSession))
+    passages = pieces.join(wanted.agg(F.collect_list(passage).alias("passages")), _PIECE)
+    shards = math.ceil(total_of(routes, "length") / shard_bytes)
     return (
         passages.select(*_PIECE, "data", F.inline("passages"))
         .withColumn("offset", F.col("offset") + F.col("first"))
         .withColumn("data", F.substring("data", F.col("first") + 1, F.col("length")))
-        .repartition(shards, "shard")
+        .repartition(max(shards, task_count(routes.sparkSession)), "shard")
         .select(*_PIECE, "spread", "data")
     )
 
