@@ -36,16 +36,18 @@ _WIDEST_COMPARISON = 32
 
 
 def sorted_suffixes(
-    text: np.ndarray, max_lcp: int, scratch: Scratch
+    text: np.ndarray, max_lcp: int, scratch: Scratch, ascending: bool = True
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The suffix array in blocks: positions, and each suffix's common prefix with the one before.
 
     ``text`` holds 32-bit symbols, of which the last must be smaller than all others. Common
-    prefixes are exact up to ``max_lcp``; longer ones are given as ``max_lcp``.
+    prefixes are exact up to ``max_lcp``; longer ones are given as ``max_lcp``. Descending order
+    saves a pass over the disk.
     """
     if len(text) >= _LAST:
         raise ValueError(f"a text of {len(text)} symbols is too long for 32-bit positions")
-    for block in _turned(_descending(text, max_lcp, scratch), scratch):
+    blocks = _descending(text, max_lcp, scratch)
+    for block in _turned(blocks, scratch) if ascending else blocks:
         yield block[POSITION], block[LCP]
 
 
@@ -73,8 +75,9 @@ class _Level:
 
     def __init__(self, text: np.ndarray, scratch: Scratch) -> None:
         self.text, self.scratch = text, scratch
-        # For each position: how many equal symbols lie right before it; its valley's number from 1.
-        self.repeats, self.valley_at = scratch.zeros(len(text)), scratch.zeros(len(text))
+        # How many equal symbols lie right before each position. No valley has any, so valleys
+        # keep their own number here instead, counted down from -1.
+        self.repeats = scratch.zeros(len(text))
         self.valleys = self._survey()
         self.page_starts = self._page_starts()
 
@@ -121,7 +124,7 @@ class _Level:
         return length
 
     def _survey(self) -> np.ndarray:
-        """Fill in ``repeats`` and ``valley_at``, and return the valleys in text order."""
+        """Fill in ``repeats``, and return the valleys in text order."""
         text = self.text
         valleys, count = self.scratch.zeros(len(text) // 2 + 1), 0
         run_starts = np.zeros(1, np.int64)
@@ -135,7 +138,7 @@ class _Level:
             if places[-1] == len(text) - 1:
                 found = np.append(found, places[-1])
             valleys[count : count + len(found)] = found
-            self.valley_at[found] = np.arange(len(found)) + count + 1
+            self.repeats[found] = ~np.arange(count, count + len(found))
             count += len(found)
         return valleys[:count]
 
@@ -157,8 +160,8 @@ class _Level:
         )
         names, name, last = self.scratch.zeros(count), count, count - 1
         for block in self.induce(unsorted, 0):
-            found = self.valley_at[block[POSITION]]
-            numbers = np.append(last, found[found > 0] - 1)
+            found = self.repeats.take(block[POSITION])
+            numbers = np.append(last, ~found[found < 0])
             starts = valleys[numbers]
             lengths = valleys.take(numbers + 1, mode="clip") - starts + 1
             needed = np.where(lengths[1:] == lengths[:-1], lengths[1:], 0)

@@ -311,7 +311,7 @@ def _search(min_bytes: int, scratch: Scratch, batches: Batches) -> Batches:
         return
     repeated, follows = scratch.zeros(len(shard.text), bool), scratch.zeros(len(shard.text), bool)
     previous = 0
-    for positions, lcps in sorted_suffixes(shard.text, min_bytes, scratch):
+    for positions, lcps in sorted_suffixes(shard.text, min_bytes, scratch, ascending=False):
         equal = np.flatnonzero(lcps >= min_bytes)
         repeated[positions[equal]] = follows[positions[equal]] = True
         repeated[np.append(previous, positions)[equal]] = True

@@ -14,6 +14,7 @@ import numpy as np
 
 # Room for a tuple and for the temporary arrays that working on it takes.
 _WORKING_BYTES_PER_ROW = 128
+_SLOT_BYTES = 64 << 10
 
 
 @dataclass(frozen=True)
@@ -52,11 +53,40 @@ class Scratch:
             return np.asarray(np.memmap(file, kind, "w+", shape=length))
 
 
+class _SlotFile:
+    """A file of equal slots. One that has been read is used again, or cut off if it is the last."""
+
+    def __init__(self, file: BinaryIO) -> None:
+        self.file, self._slots = file, 0
+        self._free: set[int] = set()
+
+    def store(self, data: bytes) -> list[int]:
+        slots = []
+        for start in range(0, len(data), _SLOT_BYTES):
+            slots.append(self._free.pop() if self._free else self._slots)
+            self._slots = max(self._slots, slots[-1] + 1)
+            self.file.seek(slots[-1] * _SLOT_BYTES)
+            self.file.write(data[start : start + _SLOT_BYTES])
+        return slots
+
+    def take(self, slots: list[int], into: np.ndarray) -> None:
+        target = into.data.cast("B")
+        for number, slot in enumerate(slots):
+            self.file.seek(slot * _SLOT_BYTES)
+            self.file.readinto(target[number * _SLOT_BYTES :][:_SLOT_BYTES])
+        self._free.update(slots)
+        if self._slots - 1 in self._free:
+            while self._slots - 1 in self._free:
+                self._slots -= 1
+                self._free.remove(self._slots)
+            self.file.truncate(self._slots * _SLOT_BYTES)
+
+
 @dataclass
 class _Lane:
-    """The tuples of one priority: older ones on disk as (offset, count), newer ones in memory."""
+    """The tuples of one priority: older ones on disk as (slots, count), newer ones in memory."""
 
-    stored: deque[tuple[int, int]] = field(default_factory=deque)
+    stored: deque[tuple[list[int], int]] = field(default_factory=deque)
     held: deque[np.ndarray] = field(default_factory=deque)
 
 
@@ -70,14 +100,14 @@ class DiskQueue:
         self._scratch, self._fields = scratch, fields
         self._lanes: dict[int, _Lane] = {}
         self._held_bytes = 0
-        self._file: BinaryIO | None = None
+        self._disk: _SlotFile | None = None
 
     def __enter__(self) -> DiskQueue:
         return self
 
     def __exit__(self, *_: object) -> None:
-        if self._file:
-            self._file.close()
+        if self._disk:
+            self._disk.file.close()
 
     def __bool__(self) -> bool:
         return bool(self._lanes)
@@ -114,20 +144,18 @@ class DiskQueue:
         return np.concatenate(blocks, axis=1)
 
     def _spill(self) -> None:
-        self._file = self._file or self._scratch.file()
-        offset, step = self._file.seek(0, os.SEEK_END), self._scratch.block_rows
+        self._disk = self._disk or _SlotFile(self._scratch.file())
+        step = self._scratch.block_rows
         for lane in self._lanes.values():
             if lane.held:
                 tuples = np.concatenate(lane.held, axis=1)
                 lane.held.clear()
                 for first in range(0, tuples.shape[1], step):
                     block = tuples[:, first : first + step]
-                    lane.stored.append((offset, block.shape[1]))
-                    offset += self._file.write(block.tobytes())
+                    lane.stored.append((self._disk.store(block.tobytes()), block.shape[1]))
         self._held_bytes = 0
 
-    def _load(self, offset: int, count: int) -> np.ndarray:
+    def _load(self, slots: list[int], count: int) -> np.ndarray:
         block = np.empty((self._fields, count), np.int32)
-        self._file.seek(offset)
-        self._file.readinto(block)
+        self._disk.take(slots, block)
         return block
