@@ -11,6 +11,7 @@ from ridegrid.functions.clock import MICROS
 from ridegrid.functions.grid import CELLS
 from ridegrid.functions.sphere import inside
 from ridegrid.operators.cells import assign_cells
+from ridegrid.operators.messages import keep_valid
 from ridegrid.parameters import TOWN, Box
 from ridegrid.plans.lineage import pin, pin_measured
 from ridegrid.plans.ordered import with_previous_by_count, with_rank
@@ -20,14 +21,16 @@ SHORTEST_STRETCH = 3
 _PING_ORDER = ("record_ts", "record_id")
 
 
-def ride_pings(road_pings: DataFrame, box: Box = TOWN) -> DataFrame:
+def ride_pings(road_pings: DataFrame, box: Box = TOWN, tally: str | None = None) -> DataFrame:
     """The pings that have a ride and lie inside a box, with the columns of typed driver pings.
 
-    The ride takes the place of the driver, so tracks and traffic models can use either.
+    The ride takes the place of the driver, so tracks and traffic models can use either. The other
+    pings count as malformed; ``tally`` is as in ``keep_valid``.
     """
     usable = F.col("ride_id").isNotNull() & inside(F.col("lon"), F.col("lat"), box)
     as_driver = {"driver_id": F.col("ride_id"), "ts_ms": F.unix_millis("record_ts")}
-    return road_pings.where(usable).withColumns(as_driver).drop("ride_id")
+    checked = road_pings.withColumn("valid", F.coalesce(usable, F.lit(False)))
+    return keep_valid(checked, tally).withColumns(as_driver).drop("ride_id")
 
 
 def ride_paths(pings: DataFrame) -> DataFrame:

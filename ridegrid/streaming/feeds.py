@@ -37,7 +37,7 @@ def arriving_points(ping_messages: DataFrame, order_messages: DataFrame) -> Data
 
 def arriving_rides(road_pings: DataFrame) -> DataFrame:
     """Usable road pings as ``ride_pings``, clocked like ``arriving_pings``."""
-    return ride_pings(_watermarked(road_pings, "record_ts"))
+    return ride_pings(_watermarked(road_pings, "record_ts"), tally="rides")
 
 
 def timely_pings(messages: DataFrame, tolerance: int) -> DataFrame:

@@ -14,8 +14,8 @@ from ridegrid.plans.lineage import pin
 from ridegrid.queries import inputs, streams
 from ridegrid.sources.replay import Replay
 from ridegrid.streaming.incident_watch import start_incident_watch
-from tests.building import OPENING, frame, ping, spot
-from tests.comparing import as_table, assert_same_rows
+from tests.building import OPENING, frame, ping, spot, write_tables
+from tests.comparing import as_table, assert_same_rows, rows_of
 
 
 def street(jammed=(), closed=(), days_ago=0):
@@ -61,6 +61,14 @@ def test_staged_incidents_are_found_with_their_extent_and_nothing_else_is(spark,
     assert_same_rows(aside.select("driver_id", "reason"), [(7777, "late")])
 
 
+def test_the_last_window_of_the_road_pings_is_judged_too(spark, tmp_path):
+    messages = [*street(days_ago=7), *street(closed={(5, 6)})]
+    pings = parse_pings(frame(spark, "ping_messages", messages))
+    rides = rows_of(pings.select("record_id", "record_ts", "driver_id", "lon", "lat"))
+    found = streams.incident_detection(spark, write_tables(tmp_path, road_pings=rides))
+    assert_same_rows(found.select("kind", "minutes", "west"), [("closure", 10, spot(6, 0)[0])])
+
+
 @pytest.mark.parametrize(("size", "least_recall"), [("sf0.01", 0.0), ("sf0.1", 0.7)])
 def test_false_alarms_stay_rare_at_two_fleet_sizes(spark, data_root, size, least_recall):
     found = streams.incident_detection(spark, str(data_root / size)).where("confirmed")
