@@ -17,8 +17,6 @@ import xxhash
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-from ridegrid.session import task_count
-
 Batches = Iterator[pa.RecordBatch]
 
 BATCH_BYTES = 4 << 20
@@ -33,11 +31,12 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema:
 def map_groups(
     rows: DataFrame, keys: Sequence[str], function: Callable[[pa.Table], pa.Table], schema: str
 ) -> DataFrame:
-    """``applyInArrow`` for a function of this package. The keys must bound the group's size."""
+    """``applyInArrow`` for a function of this package. The keys must bound the group's size.
+
+    Partition the rows first: adaptive execution would merge groups that are small but costly.
+    """
     _send_code_along()
-    # A fixed count stops adaptive execution from merging groups that are small but costly.
-    groups = rows.repartition(task_count(rows.sparkSession), *keys).groupBy(*keys)
-    return groups.applyInArrow(lambda table: function(table), schema)
+    return rows.groupBy(*keys).applyInArrow(lambda table: function(table), schema)
 
 
 def _send_code_along() -> None:

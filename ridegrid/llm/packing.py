@@ -22,6 +22,7 @@ from ridegrid.llm.batches import (
 )
 from ridegrid.llm.corpus import texts_of, total_of
 from ridegrid.llm.tokenizing import TOKEN, SharedTokenizer
+from ridegrid.session import task_count
 
 _SCHEMA = (
     "sequence_id bigint, n_tokens bigint, input_ids binary, pieces array<struct<"
@@ -55,7 +56,8 @@ def pack_documents(
     """
     texts = texts_of(docs)
     groups = max(1, math.ceil(total_of(texts, F.octet_length("text") + 1) / group_bytes))
-    dealt = texts.withColumn("group", F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(groups)))
+    group = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(groups)).cast("int")
+    dealt = texts.withColumn("group", group).repartitionById(task_count(docs.sparkSession), "group")
     tokenizer = SharedTokenizer(docs.sparkSession, tokenizer_path, end_id)
     return map_groups(dealt, ["group"], partial(_pack, tokenizer, max_tokens, pad_id), _SCHEMA)
 

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import os
+import re
+import struct
+from functools import reduce
 from itertools import chain
 from pathlib import Path
 
@@ -15,12 +18,16 @@ from ridegrid.llm.batches import binary_rows, flat_bytes, offsets_of, ranges
 
 TOKEN = np.dtype("<u4")
 
-CACHE_BYTES = 128 << 20
+CACHE_BYTES = 192 << 20
 _ENTRY_BYTES = 120
-_WORDS_PER_CALL = 2000
+
+# The letters of Latin-1 and of Russian, which are normalised alike wherever they stand.
+_PLAIN_LETTERS = "".join(filter(re.compile("[A-Za-zÀ-ÖØ-öø-ÿА-я]").match, map(chr, range(0x450))))
+_PLAIN_WORD = re.compile(f" ?[{_PLAIN_LETTERS}]+")
 
 # Every white-space character beyond ASCII begins with one of these bytes in UTF-8.
-_SPACE_LEAD_BYTES = (0xC2, 0xE1, 0xE2, 0xE3)
+_SPACE_LEAD_BYTES = b"\xc2\xe1\xe2\xe3"
+_END_MARKS = b'.,;:!?)"'
 
 _PROBE = "It's one of the tests, e.g. of  12 3 words.\n\nÉtat  des lieux ,\n a.b\t c\n\n"
 
@@ -53,7 +60,8 @@ class WordCachingTokenizer:
     """Gives the ids of ``encode(text, add_special_tokens=False)``, several times faster.
 
     Texts are cut where word-based tokenizers cut them anyway, and only unseen words go to the
-    library. A tokenizer for which that changes the ids of a probe text gets whole texts instead.
+    library, those of plain letters straight to its model. A tokenizer for which that changes the
+    ids of a probe text gets whole texts instead.
     """
 
     def __init__(self, definition: str) -> None:
@@ -62,8 +70,11 @@ class WordCachingTokenizer:
         self._tokenizer.no_padding()
         self._known: dict[bytes, bytes] = {}
         self._known_bytes = 0
+        self._model = self._tokenizer.model
+        self._spellings = {ord(letter): self._spelling(letter) for letter in _PLAIN_LETTERS}
+        self._spellings[ord(" ")] = self._spelling(" a").removesuffix(self._spelling("a"))
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        probe = pa.array([" ".join([_PROBE, *added, _PROBE])])
+        probe = pa.array([" ".join([_PROBE, *added, _PLAIN_LETTERS, _PROBE])])
         self.by_word = np.array_equal(self._encode_words(probe)[0], self._encode_whole(probe)[0])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -89,36 +100,44 @@ class WordCachingTokenizer:
     def _look_up(self, words: np.ndarray) -> list[bytes]:
         if self._known_bytes > CACHE_BYTES:
             self._known, self._known_bytes = {}, 0
-        encoded = list(map(self._known.get, words))
-        unseen = [place for place, ids in enumerate(encoded) if ids is None]
-        for first in range(0, len(unseen), _WORDS_PER_CALL):
-            places = unseen[first : first + _WORDS_PER_CALL]
-            for place, ids in zip(places, self._learn(words[places]), strict=True):
-                encoded[place] = ids
+        known = self._known.get
+        return [known(word) or self._learn(word) for word in words]
+
+    def _learn(self, word: bytes) -> bytes:
+        text = word.decode()
+        if _PLAIN_WORD.fullmatch(text):
+            ids = [token.id for token in self._model.tokenize(text.translate(self._spellings))]
+        else:
+            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        encoded = self._known[word] = struct.pack(f"<{len(ids)}I", *ids)
+        self._known_bytes += len(word) + len(encoded) + _ENTRY_BYTES
         return encoded
 
-    def _learn(self, words: np.ndarray) -> np.ndarray:
-        result = self._tokenizer.encode(
-            list(map(bytes.decode, words)), is_pretokenized=True, add_special_tokens=False
-        )
-        ids = np.array(result.ids, TOKEN)
-        offsets = np.searchsorted(result.word_ids, np.arange(len(words) + 1))
-        encoded = binary_rows(ids, offsets).to_numpy(zero_copy_only=False)
-        self._known.update(zip(words, encoded, strict=True))
-        self._known_bytes += ids.nbytes + sum(map(len, words)) + _ENTRY_BYTES * len(words)
-        return encoded
+    def _spelling(self, text: str) -> str:
+        """What the library's model is given for a text."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        if normalizer is not None:
+            text = normalizer.normalize_str(text)
+        if splitter is not None:
+            text = "".join(piece for piece, _ in splitter.pre_tokenize_str(text))
+        return text
 
 
 def _word_cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    """Cut before the last space or line feed ahead of a word, and before a stop or comma after."""
+    """Cut before a word's leading space, around a line feed in its place, and before end marks."""
     here, after = data[:-1], data[1:]
-    starts_word = after > ord(" ")
-    for lead in _SPACE_LEAD_BYTES:
-        starts_word &= after != lead
-    is_letter = ((here | 0x20) >= ord("a")) & ((here | 0x20) <= ord("z"))
+    starts_word = (after > ord(" ")) & ~_is_any(after, _SPACE_LEAD_BYTES)
+    ends_letter = ((here | 0x20) >= ord("a")) & ((here | 0x20) <= ord("z"))
+    # All characters that begin with the byte C3 are letters, but for the signs to times and divide.
+    ends_letter[1:] |= (here[:-1] == 0xC3) & ~_is_any(here[1:], "×÷".encode())
     cut = np.zeros(len(data) + 1, bool)
-    cut[: len(here)] = ((here == ord(" ")) | (here == ord("\n"))) & starts_word
+    cut[: len(here)] = _is_any(here, b" \n") & starts_word
     cut[text_offsets - 1] = False
-    cut[1 : len(data)] |= is_letter & ((after == ord(".")) | (after == ord(",")))
+    cut[1 : len(data)] |= cut[: len(here)] & (here == ord("\n"))
+    cut[1 : len(data)] |= ends_letter & _is_any(after, _END_MARKS)
     cut[text_offsets] = True
     return np.flatnonzero(cut)
+
+
+def _is_any(data: np.ndarray, values: bytes) -> np.ndarray:
+    return reduce(np.logical_or, (data == value for value in values))
