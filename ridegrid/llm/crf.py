@@ -49,22 +49,21 @@ class ChainModel:
         evidence[slot] = np.exp(np.maximum(scores - scores.max(1, keepdims=True), _LOWEST_SCORE))
         passage = np.exp(self.transitions - self.transitions.max())
         total = np.ones_like(passage)
-        # Each place's items, and the items before them in the same sequences.
-        steps = [
-            (slice(start, start + count), slice(before, before + count))
-            for before, start, count in zip(
-                bounds[:-2].tolist(), bounds[1:-1].tolist(), alive[1:].tolist(), strict=True
-            )
-        ]
+        starts, later_places = bounds.tolist(), range(1, len(alive))
+
+        def step(place: int) -> tuple[slice, slice]:
+            """The items at a place, and the items before them in the same sequences."""
+            before, start, end = starts[place - 1 : place + 2]
+            return slice(start, end), slice(before, before + end - start)
 
         forward = evidence / (evidence @ total)
         previous = np.zeros_like(forward)
-        for here, before in steps:
+        for here, before in map(step, later_places):
             previous[here] = forward[before]
             reached = forward[before] @ passage * evidence[here]
             np.divide(reached, reached @ total, out=forward[here])
         backward = np.ones_like(forward)
-        for here, before in reversed(steps):
+        for here, before in map(step, reversed(later_places)):
             reached = (backward[here] * evidence[here]) @ passage.T
             np.divide(reached, reached @ total, out=backward[before])
 
