@@ -49,7 +49,7 @@ def test_only_whole_and_new_commits_count(spark, tmp_path, kind, expected):
     assert table.read().collect() == []
     table.write(frame(spark, SCHEMA, [(1, 1), (2, 2)]), 0)
     table.write(frame(spark, SCHEMA, [(7, 1)]), 1)
-    next(tmp_path.glob("*/commit=*1-*/_SUCCESS")).unlink()
+    next(tmp_path.glob(f"*/{table.commits()[1]}/_SUCCESS")).unlink()
 
     reopened = kind(spark, path, SCHEMA, "part")
     reopened.write(frame(spark, SCHEMA, [(3, 2)]), 1)
