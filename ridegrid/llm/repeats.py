@@ -184,8 +184,8 @@ def _routes(pieces: DataFrame, min_bytes: int, anchor_bytes: int) -> DataFrame:
 def _anchor_runs(min_bytes: int, anchor_bytes: int, batches: Batches) -> Batches:
     """A row for each run of windows with the same anchor.
 
-    A run can hold equal windows only if its anchor is still there after a window has moved past
-    it. Such a run gets a second row, as if from another source.
+    A piece can hold equal windows if an anchor has several runs in it, or is still there after a
+    window has moved past it. Such a run gets a second row, as if from another source.
     """
     for batch in small_batches(batches, "data", _HASH_BYTES):
         data, offsets = flat_bytes(batch["data"])
@@ -201,7 +201,10 @@ def _anchor_runs(min_bytes: int, anchor_bytes: int, batches: Batches) -> Batches
         first, last, piece = cuts[:-1][inside], cuts[1:][inside] - 1, piece[inside]
 
         stays = np.flatnonzero(hashes[: len(anchors) - 1] == anchors[1:])
-        copies = 1 + (np.searchsorted(stays, first) < np.searchsorted(stays, last))
+        in_piece = anchors[first].view(np.int64) + piece
+        _, kind, runs = np.unique(in_piece, return_inverse=True, return_counts=True)
+        recurs = (runs[kind] > 1) | (np.searchsorted(stays, first) < np.searchsorted(stays, last))
+        copies = 1 + recurs
         rows = row_numbers(copies)
         first, last, piece = first[rows], last[rows], piece[rows]
         yield pa.record_batch(

@@ -90,6 +90,8 @@ def test_removal_equals_counting_every_window(spark):
         *(f"{prose(n, n)} {passage} {prose(n + 50, 9)}" for n in range(4, 12)),
         *(prose(20, 70), prose(20, 70), f"a{exact}b", f"c{exact}d", f"a{short}b", f"c{short}d"),
         *(prose(21, 40) + edge, edge + prose(22, 40), f"{edge}{edge}", "z" * 201, "y" * 200),
+        *(prose(30 + words, words) * (3 + 60 // words) for words in (1, 7, 15, 25, 40, 90)),
+        f"{prose(25, 40)} {prose(26, 100)} {prose(25, 40)}",
         f"{prose(23, 2250)} {passage} {prose(24, 3000)}" + "ab" * 20_000,
     )
     docs = documents(spark, rows)
@@ -118,7 +120,7 @@ def test_cut_texts_stay_valid_and_keep_their_other_columns(spark):
 
 @pytest.mark.usefixtures("no_broadcast")
 def test_the_report_on_the_sample_corpus_without_any_broadcast(spark, data_root):
-    data_dir = str(data_root / "sf0.001")
+    data_dir = str(data_root / "sf0.01")
     rows = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text").collect()
     expected = [
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
