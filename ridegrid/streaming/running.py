@@ -74,7 +74,9 @@ class RunningJob:
                 unseen.append(json.loads(progress.json()))
             for report in reversed(unseen):
                 self._counted_until[number] = report["timestamp"]
-                self._add(report)
+                # An idle query reports too, and may repeat its last batch's counts.
+                if "addBatch" in report["durationMs"]:
+                    self._add(report)
 
     def _add(self, report: dict) -> None:
         seen = Counter(late=sum(s["numRowsDroppedByWatermark"] for s in report["stateOperators"]))
