@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridegrid.plans.joins import fits_broadcast
 from ridegrid.plans.lineage import pin
 from ridegrid.session import task_count
 
@@ -42,6 +43,11 @@ def texts_of(docs: DataFrame, *more: Column | str) -> DataFrame:
     return identified(docs).select(doc_id, or_empty("text").alias("text"), *more)
 
 
+def matching_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """The documents that are (``left_semi``) or are not (``left_anti``) among some pinned ids."""
+    return identified(docs).join(F.broadcast(ids) if fits_broadcast(ids) else ids, "doc_id", how)
+
+
 def total_of(rows: DataFrame, value: Column | str) -> int:
     return rows.agg(F.sum(value)).first()[0] or 0
 
@@ -89,8 +95,8 @@ def bounded_sample(rows: DataFrame, size: int, *keys: str, per: str | None = Non
         share = F.lit(size / max(rows.count(), 1))
     else:
         counts = rows.groupBy(per).count().collect()
-        share = F.lit(0.0)
+        share = F.when(F.lit(False), 0.0)
         for label, count in counts:
-            share = F.when(F.col(per) == label, size / len(counts) / count).otherwise(share)
+            share = share.when(F.col(per) == label, size / len(counts) / count)
     draw = F.pmod(F.xxhash64(*keys), F.lit(2**52)) / 2**52
     return rows.where(draw < share).orderBy(draw / share).limit(size)

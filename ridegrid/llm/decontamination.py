@@ -14,8 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridegrid.llm.corpus import ascii_lower, identified, or_empty, texts_of, total_of, words_of
-from ridegrid.plans.joins import lookup
+from ridegrid.llm.corpus import ascii_lower, matching_ids, or_empty, texts_of, total_of, words_of
 from ridegrid.plans.lineage import pin
 
 # All of ASCII but digits and lower-case letters.
@@ -88,7 +87,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows of ``docs``, with all their columns, that ``benchmark_overlap`` finds clean."""
     contaminated = benchmark_overlap(docs, items, rule).where("contaminated").select("doc_id")
-    return lookup(identified(docs), pin(contaminated), ["doc_id"], "left_anti")
+    return matching_ids(docs, pin(contaminated), "left_anti")
 
 
 def _words(column: str) -> Column:

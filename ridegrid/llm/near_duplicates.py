@@ -30,7 +30,7 @@ from ridegrid.llm.batches import (
     small_batches,
 )
 from ridegrid.llm.components import connected_components
-from ridegrid.llm.corpus import identified, join_skewed, pin_narrow, texts_of
+from ridegrid.llm.corpus import join_skewed, matching_ids, pin_narrow, texts_of
 from ridegrid.llm.set_sketch import REGISTER, sketch_sets
 from ridegrid.llm.shingles import ShingleSets, Similarity, link_similar
 from ridegrid.plans.joins import lookup
@@ -89,11 +89,11 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
         .agg(F.bool_and("kept").alias("kept"), F.count("*").alias("rows"))
         .where(~F.col("kept") | (F.col("rows") > 1))
     )
-    single = lookup(identified(docs), special.select("doc_id"), ["doc_id"], "left_anti")
+    single = matching_ids(docs, special.select("doc_id"), "left_anti")
     repeated = special.where("kept").select("doc_id")
     if repeated.isEmpty():
         return single
-    once = lookup(docs, repeated, ["doc_id"], "left_semi").dropDuplicates(["doc_id"])
+    once = matching_ids(docs, repeated, "left_semi").dropDuplicates(["doc_id"])
     return single.unionByName(once)
 
 
