@@ -9,8 +9,9 @@ one array for the whole corpus would be one task. So the text is first dealt int
    therefore travel as long passages. An anchor that occurs once cannot be in a repeat.
 3. Each shard's suffixes are sorted by external induced sorting, and neighbours with a common
    prefix of ``min_bytes`` are the repeats. Hashes only route; bytes decide.
-4. An owner with more text than a shard should hold is spread over several. Each of them passes
-   one instance of every window on to a further round, in which whole windows are the anchors.
+4. An owner with more text than a shard should hold is spread over several. Each of them hands
+   one instance of every window on to a further pass, in which whole windows are the anchors. That
+   costs a shuffled row per distinct window of the crowd, and keeps every shard near its size.
 """
 
 from __future__ import annotations
@@ -91,8 +92,8 @@ def repeated_spans(
     spare = copies.where("spare").select("doc_id")
     pieces = _pieces(texts, min_bytes)
 
-    rounds = ((math.ceil(min_bytes / 3), True), (min_bytes, True), (min_bytes, False))
-    for anchor_bytes, may_spread in rounds:
+    passes = ((math.ceil(min_bytes / 3), True), (min_bytes, True), (min_bytes, False))
+    for anchor_bytes, may_spread in passes:
         routes = _routes(pieces, min_bytes, anchor_bytes).join(spare, "doc_id", "left_anti")
         shards = _shards(pieces, pin_narrow(routes), shard_bytes, may_spread)
         findings = pin(map_batches(shards, partial(_search, min_bytes, scratch), _FINDING_SCHEMA))

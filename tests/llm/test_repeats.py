@@ -102,11 +102,11 @@ def test_a_crowd_of_near_copies_is_spread_over_shards(spark, monkeypatch):
     dice, original = random.Random(4), prose(5, 40)
     edits = ((dice.randrange(len(original)), dice.choice("XY")) for _ in range(300))
     rows = list(enumerate(original[:at] + letter + original[at + 1 :] for at, letter in edits))
-    docs, rounds, route = documents(spark, rows), [], repeats._routes
-    monkeypatch.setattr(repeats, "_routes", lambda *given: rounds.append(1) or route(*given))
+    docs, passes, route = documents(spark, rows), [], repeats._routes
+    monkeypatch.setattr(repeats, "_routes", lambda *given: passes.append(1) or route(*given))
     spans = repeated_spans(docs, min_bytes=30, shard_bytes=4000, memory_bytes=1 << 16)
     assert_same_rows(remove_spans(docs, spans), remove_by_counting(rows, 30))
-    assert len(rounds) > 1
+    assert len(passes) > 1
 
 
 def test_cut_texts_stay_valid_and_keep_their_other_columns(spark):
