@@ -79,6 +79,16 @@ def test_a_writer_removes_its_own_superseded_commits_and_only_retires_others(spa
         Folder(spark, str(tmp_path)).discard(table.commits()[0])
 
 
+@pytest.mark.parametrize("store", ["mounted", "other"])
+def test_a_file_is_replaced_whole_on_any_store(spark, tmp_path, store):
+    with overriding(spark, {"fs.viewfs.mounttable.swap.link./maps": tmp_path.as_uri()}):
+        folder = Folder(spark, str(tmp_path) if store == "mounted" else "viewfs://swap/maps")
+    for content in (b"old map", b"new"):
+        folder.put("ratio.txt", content)
+    assert {file.name: file.read_text() for file in tmp_path.glob("*.txt")} == {"ratio.txt": "new"}
+    assert not list(tmp_path.glob(".draft-*"))
+
+
 def test_appends_are_compacted_and_list_the_commits_once_per_run(spark, tmp_path, monkeypatch):
     listings, find = [], Folder.find
     monkeypatch.setattr(Folder, "find", lambda *given: listings.append(1) or find(*given))
