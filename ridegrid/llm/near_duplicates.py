@@ -10,6 +10,7 @@ No step lists the pairs of a bucket:
    *hub*. That unites the bulk of the crowd, its *core*, in linear time.
 5. The rest of a crowd is compared with everything it could still reach, block against block.
    Shingles that no other member has bound that reach exactly, and rule out most of the work.
+   What is left grows with the product of the core and its near misses, in tasks of even size.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ from ridegrid.llm.batches import (
     small_batches,
 )
 from ridegrid.llm.components import connected_components
-from ridegrid.llm.corpus import join_skewed, matching_ids, pin_narrow, texts_of
+from ridegrid.llm.corpus import join_skewed, matching_ids, narrowed, pin_narrow, texts_of
 from ridegrid.llm.set_sketch import REGISTER, sketch_sets
 from ridegrid.llm.shingles import ShingleSets, Similarity, link_similar
 from ridegrid.plans.joins import lookup
@@ -70,7 +71,7 @@ def near_duplicate_groups(
     sketches = sketches.withColumn("node", F.coalesce("original", "doc_id"))
     distinct = sketches.where((F.col("node") == F.col("doc_id")) & (F.col("n_shingles") > 0))
 
-    guests = pin_narrow(texts.join(_invitations(distinct, similarity), "doc_id"))
+    guests = narrowed(pin(texts.join(_invitations(distinct, similarity), "doc_id")))
     links = _links(guests, similarity, block_docs, block_bytes)
     component_id = F.coalesce("root", "node")
     return lookup(sketches, connected_components(links), ["node"], "left").select(
