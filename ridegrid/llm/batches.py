@@ -5,6 +5,8 @@ Rows of different lengths are held flat: one array of all values, and one of the
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from importlib import import_module
 from itertools import pairwise
@@ -24,8 +26,14 @@ BATCH_BYTES = 4 << 20
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for a function of this package, which need not be installed on executors."""
+
+    def task(batches: Batches) -> Batches:
+        _release_free_memory()
+        yield from function(batches)
+        _release_free_memory()
+
     _send_code_along()
-    return rows.mapInArrow(function, schema)
+    return rows.mapInArrow(task, schema)
 
 
 def map_groups(
@@ -35,14 +43,27 @@ def map_groups(
 
     Partition the rows first: adaptive execution would merge groups that are small but costly.
     """
+
+    def task(table: pa.Table) -> pa.Table:
+        if table.nbytes > BATCH_BYTES // 2:
+            _release_free_memory()
+        return function(table)
+
     _send_code_along()
-    return rows.groupBy(*keys).applyInArrow(lambda table: function(table), schema)
+    return rows.groupBy(*keys).applyInArrow(task, schema)
 
 
 def _send_code_along() -> None:
     cloudpickle.register_pickle_by_value(import_module("ridegrid"))
 
 
+def _release_free_memory() -> None:
+    """Workers outlive their tasks, and would each keep the most that any task has ever used."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def small_batches(
     batches: Iterable[pa.RecordBatch], column: str, size: int = BATCH_BYTES
 ) -> Batches:

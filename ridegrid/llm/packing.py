@@ -108,8 +108,9 @@ def _pack(tokenizer: SharedTokenizer, capacity: int, pad_id: int, group: pa.Tabl
     offset, n_tokens = before_piece[:-1] - before_bin[bins], np.diff(before_bin)
     bounds = offsets_of(np.where(np.bitwise_count(n_tokens) == 1, n_tokens, capacity))
     packed = np.full(bounds[-1], pad_id, TOKEN)
-    sources = ranges(offsets_of(doc_tokens)[doc] + start, length)
-    packed[ranges(bounds[bins] + offset, length)] = ids[sources]
+    sources, targets = offsets_of(doc_tokens)[doc] + start, bounds[bins] + offset
+    for source, target, size in np.stack([sources, targets, length], axis=1).tolist():
+        packed[target : target + size] = ids[source : source + size]
 
     pieces = struct_rows(
         doc_id=group["doc_id"].to_numpy()[doc],

@@ -14,11 +14,11 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from ridegrid.llm.batches import binary_rows, flat_bytes, offsets_of, ranges
+from ridegrid.llm.batches import binary_rows, flat_bytes
 
 TOKEN = np.dtype("<u4")
 
-CACHE_BYTES = 192 << 20
+CACHE_BYTES = 80 << 20
 _ENTRY_BYTES = 120
 
 # The letters of Latin-1 and of Russian, which are normalised alike wherever they stand.
@@ -91,17 +91,17 @@ class WordCachingTokenizer:
         cuts = _word_cuts(data, text_offsets)
         coded = binary_rows(data, cuts).dictionary_encode()
         encoded = self._look_up(coded.dictionary.to_numpy(zero_copy_only=False))
-        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded)) // TOKEN.itemsize
-        words = coded.indices.to_numpy()
-        places = ranges(offsets_of(lengths)[words], lengths[words])
-        counts = np.diff(offsets_of(lengths[words])[np.searchsorted(cuts, text_offsets)])
-        return np.frombuffer(b"".join(encoded), TOKEN)[places], counts
+        ids, word_offsets = flat_bytes(pa.array(encoded, pa.large_binary()).take(coded.indices))
+        counts = np.diff(word_offsets[np.searchsorted(cuts, text_offsets)]) // TOKEN.itemsize
+        return ids.view(TOKEN), counts
 
     def _look_up(self, words: np.ndarray) -> list[bytes]:
         if self._known_bytes > CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
+            # Common words turn up early, so it is the newest that make room.
+            while self._known_bytes > CACHE_BYTES * 3 // 4:
+                self._known_bytes -= sum(map(len, self._known.popitem())) + _ENTRY_BYTES
         known = self._known.get
-        return [known(word) or self._learn(word) for word in words]
+        return [self._learn(word) if (ids := known(word)) is None else ids for word in words]
 
     def _learn(self, word: bytes) -> bytes:
         text = word.decode()
