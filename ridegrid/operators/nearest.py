@@ -5,13 +5,20 @@ grouped into *boxes* by minute and place. An order is compared with the stands o
 box is small; a crowded box is split, and the order follows only those parts that could still hold
 its answer. A crowd therefore costs a few more levels, not a pair for every order and driver in it.
 
+A *district* is one minute of a few kilometres of town. Stands and orders are shuffled to their
+districts once, and all levels are searched there within one task, so a denser fleet adds no
+shuffles. Only the orders of a district too large for a task, or of a box too busy for one, are
+searched by joins over many tasks, level by level.
+
 Places are points in three dimensions, so the poles and the date line need no special care.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,18 +30,28 @@ from ridegrid.functions.sphere import (
     millimetres,
     on_earth,
 )
+from ridegrid.operators.shortlists import (
+    ROUNDING_SLACK_METRES,
+    SHORTLIST_SCHEMA,
+    SPOT_METRES,
+    shortlist,
+)
 from ridegrid.operators.supply import distinct_orders
 from ridegrid.operators.tracks import STRETCH_MS, track_points
 from ridegrid.plans.joins import fits_broadcast, lookup
 from ridegrid.plans.lineage import pin, pin_measured
 from ridegrid.plans.ordered import with_previous
+from ridegrid.plans.workers import apply_per_group
+from ridegrid.session import task_count
 
 AXES = ("x", "y", "z")
 BOX = ("minute", "box")
+SEARCH = ("record_id", "order_lon", "order_lat", "at")
+BUNDLE_POINTS = 65_536
+BUNDLES_PER_TASK = 8
 CUTS_PER_AXIS = 4
 CUTS_PER_SPOT = 32
-ROUNDING_SLACK_METRES = 1e-7
-SPOT_METRES = 0.001
+REACHES_PER_DISTRICT = 8
 
 
 def nearest_driver(
@@ -44,27 +61,92 @@ def nearest_driver(
     max_age: int = MINUTE,
     box_capacity: int = 64,
     pair_budget: int = 250_000,
+    task_points: int = 1_000_000,
 ) -> DataFrame:
     """One row per order: the nearest ``driver_id`` within ``radius`` metres, and the ``metres``.
 
     A position counts for ``max_age`` seconds. Distances are compared in whole millimetres and ties
     go to the lowest driver id. A box whose search would take more than ``pair_budget`` comparisons
     is split if it has more than ``box_capacity`` stands; otherwise its orders are salted over as
-    many join keys as keep that budget. These two change the work done, never the result.
+    many join keys as keep that budget. A district with more than ``task_points`` stands and orders
+    is not given to one task. These three change the work done, never the result.
     """
-    reach = radius + SPOT_METRES
+    lon, lat = F.col("lon"), F.col("lat")
+    reach, limit = radius + SPOT_METRES, millimetres(F.lit(radius))
     orders = pin(distinct_orders(orders))
-    stands = pin(_stands(pings, max_age, cube=2 * reach))
-    searches = _searches(orders, reach, cube=2 * reach)
-    searches = searches.withColumn("limit", millimetres(F.lit(radius)))
+    stands = pin(_stands(pings, max_age))
+    searches = orders.where(on_earth(lon, lat))
+    searches = searches.select("record_id", lon, lat, F.unix_micros("record_ts")).toDF(*SEARCH)
+    pairs, rest = _search_districts(searches, stands, reach, box_capacity, pair_budget, task_points)
+    found = [orders.select("record_id"), _measured(pairs.withColumn("limit", limit))]
+    if not rest.isEmpty():
+        rest = rest.withColumn("limit", limit)
+        found.extend(_search_crowds(rest, stands, reach, box_capacity, pair_budget))
+    return (
+        reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), found)
+        .groupBy("record_id")
+        .agg(F.min("candidate").alias("best"))
+        .select("record_id", "best.driver_id", "best.metres")
+    )
+
+
+def _search_districts(
+    searches: DataFrame,
+    stands: DataFrame,
+    reach: float,
+    box_capacity: int,
+    pair_budget: int,
+    task_points: int,
+) -> tuple[DataFrame, DataFrame]:
+    """Searches paired with the best stands of their districts, and those that are still open."""
+    side = REACHES_PER_DISTRICT * reach
+    district = F.xxhash64("minute", "parent").alias("district")
+    # Pandas would turn all ids beside a null into floats, which cannot hold large ones.
+    has_id = F.col("record_id").isNotNull()
+    asking = _searches_in_cubes(searches.where(has_id), reach, side)
+    asking = asking.select(district, F.lit(True), *SEARCH, F.col("at").alias("until"))
+    points = (
+        _stands_in_cubes(stands, side)
+        .select(district, F.lit(False), "driver_id", "lon", "lat", "since", "until")
+        .union(asking)
+        .toDF("district", "is_order", "id", "lon", "lat", "since", "until")
+    )
+    large = pin(points.groupBy("district").count().where(F.col("count") > task_points))
+    small = fits_broadcast(large)
+    bundles = max(
+        (stands.count() + searches.count()) // BUNDLE_POINTS,
+        BUNDLES_PER_TASK * task_count(points.sparkSession),
+    )
+    points = lookup(points, large, ["district"], "left_anti", small)
+    points = points.withColumn("bundle", F.pmod("district", F.lit(bundles)))
+
+    def search(bundle: pd.DataFrame) -> pd.DataFrame:
+        return shortlist(bundle, reach, box_capacity, pair_budget)
+
+    pairs = pin(apply_per_group(points, ["bundle"], search, SHORTLIST_SCHEMA))
+    rest = (
+        searches.where(~has_id)
+        .union(lookup(asking, large, ["district"], "left_semi", small).select(*SEARCH))
+        .union(pairs.where("crowded").select(*SEARCH))
+    )
+    return pairs.where(~F.col("crowded")), pin(rest.distinct())
+
+
+def _search_crowds(
+    searches: DataFrame, stands: DataFrame, reach: float, box_capacity: int, pair_budget: int
+) -> Iterator[DataFrame]:
+    """The candidates of each level of boxes, found by joins with the stands around the searches."""
+    cube = ["minute", "parent"]
+    searches = _searches_in_cubes(searches, reach, 2 * reach)
+    wanted = pin(searches.select(*cube).distinct())
+    stands = pin(lookup(_stands_in_cubes(stands, 2 * reach), wanted, cube, "left_semi"))
     search_columns = [name for name in searches.columns if name != "parent"]
     size = F.col("size")
     salts = F.ceil(F.count("*") / F.greatest(F.floor(pair_budget / size), F.lit(1)))
     is_crowded = (size > box_capacity) & (F.col("pairs") > pair_budget)
-    found = [orders.select("record_id")]
     while True:
         boxes = pin_measured(_boxes(stands))
-        visits = _worth_visiting(lookup(searches, boxes, ["minute", "parent"]))
+        visits = _worth_visiting(lookup(searches, boxes, cube))
         visits = pin(visits.select(*search_columns, "box", "size"))
         heavy = pin_measured(
             visits.groupBy(*BOX, "size")
@@ -74,53 +156,49 @@ def nearest_driver(
         )
         small, crowded = fits_broadcast(heavy), F.coalesce("crowded", F.lit(False))
         visits, placed = (lookup(rows, heavy, BOX, "left", small) for rows in (visits, stands))
-        found.append(_candidates(visits.where(~crowded), placed.where(~crowded)))
+        yield _candidates(visits.where(~crowded), placed.where(~crowded))
         if heavy.where(crowded).isEmpty():
-            break
+            return
         to_split = lookup(boxes.drop("parent"), heavy.where(crowded), BOX, "left_semi", small)
         stands = pin(_split(lookup(stands, to_split, BOX)).select(*stands.columns))
         searches = visits.where(crowded).select(*search_columns, F.col("box").alias("parent"))
-    return (
-        reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), found)
-        .groupBy("record_id")
-        .agg(F.min("candidate").alias("best"))
-        .select("record_id", "best.driver_id", "best.metres")
-    )
 
 
-def _stands(pings: DataFrame, max_age: int, cube: float) -> DataFrame:
-    """Each stand, valid ``since`` to ``until`` inclusive, once per minute that it touches."""
+def _stands(pings: DataFrame, max_age: int) -> DataFrame:
+    """Each stand, valid ``since`` to ``until`` inclusive."""
     points = track_points(pings).withColumn("countdown", -F.col("ts_ms"))
     stretch = floor_div(F.col("countdown"), STRETCH_MS)
     since = F.col("ts_ms") * 1000
     replaced = -F.col("previous.countdown") * 1000
-    minutes = [floor_div(F.col(end), MINUTE * MICROS) for end in ("since", "until")]
-    home = F.xxhash64(*[F.floor(F.col(axis) / cube) for axis in AXES])
     # Carrying the position keeps both readers of the points alike, so they share one scan.
     return (
         with_previous(points, ["driver_id"], ["countdown"], ["lon", "lat"], stretch)
         .withColumns({"since": since, "until": F.least(replaced - 1, since + max_age * MICROS)})
         .select("driver_id", "lon", "lat", "since", "until")
-        .withColumns(cartesian(F.col("lon"), F.col("lat")))
+    )
+
+
+def _stands_in_cubes(stands: DataFrame, cube: float) -> DataFrame:
+    """Each stand once per minute that it touches, with its cube as ``parent`` and ``box``."""
+    minutes = [floor_div(F.col(end), MINUTE * MICROS) for end in ("since", "until")]
+    home = F.xxhash64(*[F.floor(F.col(axis) / cube) for axis in AXES])
+    return (
+        stands.withColumns(cartesian(F.col("lon"), F.col("lat")))
         .withColumns({"parent": home, "box": home})
         .withColumn("minute", F.explode(F.sequence(*minutes)))
     )
 
 
-def _searches(orders: DataFrame, reach: float, cube: float) -> DataFrame:
-    """Each order once per cube, named as ``parent``, that lies within its reach."""
-    lon, lat = F.col("lon"), F.col("lat")
-    searches = orders.where(on_earth(lon, lat)).withColumns(cartesian(lon, lat))
+def _searches_in_cubes(searches: DataFrame, reach: float, cube: float) -> DataFrame:
+    """Each search once per cube, named as ``parent``, that lies within its reach."""
+    placed = searches.withColumns(cartesian(F.col("order_lon"), F.col("order_lat")))
     for axis in AXES:
         ends = [F.floor((F.col(axis) + offset) / cube) for offset in (-reach, reach)]
-        searches = searches.withColumn(f"cube_{axis}", F.explode(F.sequence(*ends)))
-    return searches.select(
-        "record_id",
-        lon.alias("order_lon"),
-        lat.alias("order_lat"),
+        placed = placed.withColumn(f"cube_{axis}", F.explode(F.sequence(*ends)))
+    return placed.select(
+        *searches.columns,
         *AXES,
-        F.unix_micros("record_ts").alias("at"),
-        floor_div(F.unix_seconds("record_ts"), MINUTE).alias("minute"),
+        floor_div(F.col("at"), MINUTE * MICROS).alias("minute"),
         F.xxhash64(*[f"cube_{axis}" for axis in AXES]).alias("parent"),
     )
 
@@ -219,15 +297,20 @@ def _meetings(visits: DataFrame, stands: DataFrame) -> DataFrame:
 
 def _candidates(visits: DataFrame, stands: DataFrame) -> DataFrame:
     """The stands of the visited boxes that were valid, and near enough, when the order came."""
-    lon, lat = F.col("lon"), F.col("lat")
-    metres = great_circle_metres(F.col("order_lon"), F.col("order_lat"), lon, lat)
-    distance = millimetres(F.col("metres"))
-    candidate = F.struct(distance.alias("distance"), "driver_id", "metres")
     squared_chord = sum(F.pow(F.col(axis) - F.col(f"order_{axis}"), 2) for axis in AXES)
-    return (
+    return _measured(
         _meetings(visits.withColumnsRenamed({axis: f"order_{axis}" for axis in AXES}), stands)
         .where(F.col("at").between(F.col("since"), F.col("until")))
         .where(_within_limit(squared_chord))
-        .withColumn("metres", metres)
-        .select("record_id", F.when(distance <= F.col("limit"), candidate).alias("candidate"))
+    )
+
+
+def _measured(pairs: DataFrame) -> DataFrame:
+    """Each pair of a search and a stand as a ``candidate``, which is null beyond ``limit``."""
+    lon, lat = F.col("lon"), F.col("lat")
+    metres = great_circle_metres(F.col("order_lon"), F.col("order_lat"), lon, lat)
+    distance = millimetres(F.col("metres"))
+    candidate = F.struct(distance.alias("distance"), "driver_id", "metres")
+    return pairs.withColumn("metres", metres).select(
+        "record_id", F.when(distance <= F.col("limit"), candidate).alias("candidate")
     )

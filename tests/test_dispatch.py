@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import random
+import uuid
 from collections import Counter, defaultdict
 from itertools import permutations
 
 import numpy as np
+import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -16,6 +18,7 @@ from ridegrid.operators.cells import name_cells
 from ridegrid.operators.matching import FRONT_TASKS, match_orders
 from ridegrid.operators.nearest import nearest_driver
 from ridegrid.operators.rebalancing import cheapest_transport, rebalance_fleet
+from ridegrid.operators.shortlists import shortlist
 from ridegrid.queries import inputs
 from ridegrid.queries.drivers import fleet_rebalancing, order_driver_matching
 from ridegrid.queries.drivers_sql import ORDER_NEAREST_DRIVER
@@ -109,6 +112,83 @@ def test_no_join_key_of_a_hot_cell_exceeds_the_pair_budget(spark, crowd, monkeyp
     assert max(per_key) <= 1.5 * 2000
 
 
+def shuffled_rows(spark, run):
+    """The rows that all jobs started by ``run`` write to shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        run()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker, jvm_context = context.statusTracker(), context._jsc.sc()
+    jvm_context.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    attempts = map(jvm_context.statusStore().lastStageAttempt, stages)
+    return sum(attempt.shuffleWriteRecords() for attempt in attempts)
+
+
+def test_a_denser_town_shuffles_no_more_rows_per_message(spark, tmp_path):
+    dice = random.Random(3)
+
+    def anywhere():
+        return spot(dice.random() / 2, dice.random() / 2)
+
+    def rows_per_driver(drivers):
+        data_dir = write_tables(
+            tmp_path / str(drivers),
+            ping_messages=[ping(driver, anywhere()) for driver in range(drivers)],
+            order_messages=[order(anywhere(), 30) for _ in range(drivers // 2)],
+        )
+
+        def search():
+            found = nearest_driver(inputs.pings(spark, data_dir), inputs.orders(spark, data_dir))
+            assert_matches_sql(found, data_dir, ORDER_NEAREST_DRIVER)
+
+        return shuffled_rows(spark, search) / drivers
+
+    assert 0 < rows_per_driver(3000) <= 1.05 * rows_per_driver(300)
+
+
+@pytest.mark.parametrize("limits", [{"box_capacity": 1}, {"task_points": 500}, {"task_points": 0}])
+def test_the_nearest_driver_is_the_same_within_a_task_and_across_tasks(spark, crowd, limits):
+    found = nearest_driver(inputs.pings(spark, crowd), inputs.orders(spark, crowd), **limits)
+    assert_matches_sql(found, crowd, ORDER_NEAREST_DRIVER)
+
+
+@pytest.mark.parametrize("box_capacity", [1, 64])
+def test_drivers_on_a_ring_around_an_order_tie_by_the_millimetre(spark, tmp_path, box_capacity):
+    dice = random.Random(4)
+    ring = [(dice.uniform(-180, 180), 89.999 + dice.random() * 2e-8) for _ in range(1500)]
+    data_dir = write_tables(
+        tmp_path,
+        ping_messages=[ping(2**62 + n, place) for n, place in enumerate(ring)],
+        order_messages=[order((0, 90), at) for at in (-0.001, 0, 60, 60.001)],
+    )
+    pings, orders = inputs.pings(spark, data_dir), inputs.orders(spark, data_dir)
+    found = nearest_driver(pings, orders, box_capacity=box_capacity)
+    assert_matches_sql(found, data_dir, ORDER_NEAREST_DRIVER)
+
+
+def test_a_district_hands_on_only_its_best_driver_for_an_order():
+    drivers = [(0, False, n, *spot(0.5 + n / 1000, 0.5), 0, 9) for n in range(1, 200)]
+    columns = ["district", "is_order", "id", "lon", "lat", "since", "until"]
+    bundle = pd.DataFrame([*drivers, (0, True, 777, *spot(0.5, 0.5), 5, 5)], columns=columns)
+    best = shortlist(bundle, reach=500.0, box_capacity=8, pair_budget=1000)
+    assert best[["record_id", "driver_id", "crowded"]].values.tolist() == [[777, 1, False]]
+
+
+def test_an_order_without_a_record_id_leaves_large_ids_intact(spark, tmp_path):
+    place, ids = spot(0.5, 0.5), [None, 2**62 + 1, 2**62 + 2]
+    data_dir = write_tables(
+        tmp_path,
+        ping_messages=[ping(2**62 + 3, place)],
+        order_messages=[(record, *order(place)[1:]) for record in ids],
+    )
+    found = nearest_driver(inputs.pings(spark, data_dir), inputs.orders(spark, data_dir))
+    assert_same_rows(found, [(record, 2**62 + 3, 0.0) for record in ids])
+
+
 def test_matching_equals_trying_all_pairs(spark, tables):
     assert_same_rows(order_driver_matching(spark, tables), match_by_trying_all_pairs(tables), 1e-7)
 
