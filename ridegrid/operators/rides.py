busy_road_stretches: grow stretches from the busy passages

Symptom: Every doubling of the stretch length read and shuffled all ride paths again.
Evidence: On 2.9 million pings, each of four passes shuffled the same 798,517 steps to join them to exploded starts, and the join that picks the next starts ran twice.
Fix: Extend the previous pass's busy passages with a window over bounded blocks of a ride, and end the loop by looking at the small table of busy stretches.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 996 -> 757 s, shuffle 5.45 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 4.42 -> 0.39 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 302 -> 101 MB; at 6 GB of input CPU 4585 -> 2044 s, shuffle 34.74 -> 10.49 GB, spill 0.00 -> 0.00 GB, read 28.22 -> 2.74 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 570 -> 411 MB; with hot keys, at 1 GB of input CPU 1222 -> 880 s, shuffle 5.96 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 4.39 -> 0.42 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 403 -> 134 MB.

@@ -4,19 +4,21 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridegrid.functions.clock import MICROS
+from ridegrid.functions.clock import MICROS, truncating_div
 from ridegrid.functions.grid import CELLS
 from ridegrid.functions.sphere import inside
 from ridegrid.operators.cells import assign_cells
 from ridegrid.operators.messages import keep_valid
 from ridegrid.parameters import TOWN, Box
+from ridegrid.plans.joins import lookup
 from ridegrid.plans.lineage import pin, pin_measured
 from ridegrid.plans.ordered import with_previous_by_count, with_rank
 
 SHORTEST_STRETCH = 3
+BLOCK_PLACES = 1_024
 
 _PING_ORDER = ("record_ts", "record_id")
 
@@ -55,25 +57,30 @@ def busy_stretches(pings: DataFrame, min_rides: int = 5, min_percent: int = 1) -
     reported unless a longer one has as many. ``avg_seconds`` runs from entering the first cell to
     entering the last, on each ride's earliest passage.
 
-    A busy stretch begins with a busy stretch, so each pass looks twice as far ahead as the one
-    before, and only from the places where the longest so far was busy. No ride is held whole.
+    Every part of a busy stretch is busy, so each pass looks twice as far ahead as the one before,
+    and only along those of its longest passages that were busy. No ride is held whole.
     """
     steps = pin_measured(ride_paths(pings))
     rides = steps.where(F.col("place") == 0).count()
     is_busy = (F.col("rides") >= min_rides) & (100 * F.col("rides") >= min_percent * rides)
-    starts, length, found = steps.select("driver_id", "place"), SHORTEST_STRETCH - 1, []
-    while not found or not starts.isEmpty():
-        passages = pin_measured(_passages(starts, steps, length + 1, 2 * length))
+    starts = steps.withColumns({"cells": F.array("cell"), "reached": F.col("entered")})
+    known, length, found = 1, SHORTEST_STRETCH + 1, []
+    while True:
+        ways = pin(_look_ahead(starts, length - known))
         busy = pin(
-            passages.groupBy("cells", "driver_id")
-            .agg(F.min_by("seconds", "place").alias("seconds"))
+            _passages(ways, max(known + 1, SHORTEST_STRETCH))
+            .groupBy("cells", "driver_id")
+            .agg(F.min_by((F.col("reached") - F.col("entered")) / MICROS, "place").alias("seconds"))
             .groupBy("cells")
             .agg(F.count("*").alias("rides"), F.avg("seconds").alias("avg_seconds"))
             .where(is_busy)
         )
-        found, length = [*found, busy], 2 * length
-        longest = passages.where(F.size("cells") == length).join(busy, "cells", "left_semi")
-        starts = longest.select("driver_id", "place")
+        found.append(busy)
+        longest = busy.where(F.size("cells") == length).select("cells")
+        if longest.isEmpty():
+            break
+        starts = lookup(_passages(ways, length), longest, ["cells"], "left_semi")
+        known, length = length, 2 * length
 
     busy, size = reduce(DataFrame.union, found), F.size("cells")
     shorter = F.explode(F.array(F.slice("cells", 1, size - 1), F.slice("cells", 2, size - 1)))
@@ -86,21 +93,38 @@ def busy_stretches(pings: DataFrame, min_rides: int = 5, min_percent: int = 1) -
     )
 
 
-def _passages(starts: DataFrame, steps: DataFrame, shortest: int, longest: int) -> DataFrame:
-    """The ``cells`` and ``seconds`` from each start, for the lengths in a range that it has."""
-    start, length = F.col("start"), F.col("length")
-    ahead = (
-        starts.withColumnRenamed("place", "start")
-        .withColumn("place", F.explode(F.sequence(start, start + longest - 1)))
-        .join(steps, ["driver_id", "place"])
-        .groupBy("driver_id", "start")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "cell", "entered"))).alias("way"))
-        .where(F.size("way") >= shortest)
+def _look_ahead(passages: DataFrame, places: int) -> DataFrame:
+    """Add ``ahead`` to passages of one length: how each goes on, for at most ``places`` cells.
+
+    The passage from the next place ends one cell further, so the way ahead is the ends of those
+    that follow without a gap. A long ride is ordered in blocks that overlap by ``places``.
+    """
+    place = F.col("place")
+    own_block = truncating_div(place, BLOCK_PLACES)
+    first_block = truncating_div(F.greatest(place - places, F.lit(0)), BLOCK_PLACES)
+    in_block = Window.partitionBy("driver_id", "block").orderBy("place")
+    following = Window.partitionBy("driver_id", "block", "run").orderBy("place")
+    end = F.struct(F.element_at("cells", -1).alias("cell"), "reached")
+    return (
+        passages.withColumn("block", F.explode(F.sequence(first_block, own_block)))
+        .withColumn("run", place - F.row_number().over(in_block))
+        .withColumn("ahead", F.collect_list(end).over(following.rowsBetween(1, places)))
+        .where((F.col("block") == own_block) & (F.size("ahead") > 0))
+        .select("driver_id", "place", "cells", "entered", "ahead")
     )
-    micros = F.get("way", length - 1).entered - F.get("way", 0).entered
-    return ahead.withColumn("length", F.explode(F.sequence(F.lit(shortest), F.size("way")))).select(
-        "driver_id",
-        start.alias("place"),
-        F.slice("way.cell", 1, length).alias("cells"),
-        (micros / MICROS).alias("seconds"),
+
+
+def _passages(ways: DataFrame, shortest: int) -> DataFrame:
+    """Each way's beginnings of ``shortest`` or more ``cells``, and when the last is ``reached``."""
+    fewest, most, added = shortest - F.size("cells"), F.size("ahead"), F.col("added")
+    return (
+        ways.where(fewest <= most)
+        .withColumn("added", F.explode(F.sequence(fewest, most)))
+        .select(
+            "driver_id",
+            "place",
+            F.concat("cells", F.slice("ahead.cell", 1, added)).alias("cells"),
+            "entered",
+            F.element_at("ahead.reached", added).alias("reached"),
+        )
     )

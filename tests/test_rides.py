@@ -2,16 +2,38 @@
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from itertools import groupby
 from statistics import fmean
 
+import pytest
+
 from ridegrid.parameters import TOWN
 from ridegrid.queries.drivers import busy_road_stretches
 from tests.building import geohash, road_ping, spot, write_tables
 from tests.comparing import assert_same_rows, rows_of, run_sql
 
 
+@pytest.fixture
+def pinned_plans(spark, monkeypatch):
+    """The optimized plan of everything that is checkpointed during a test."""
+    plans, kind = [], type(spark.range(0))
+    checkpoint = kind.checkpoint
+
+    def recording(rows):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return checkpoint(rows)
+
+    monkeypatch.setattr(kind, "checkpoint", recording)
+    return plans
+
+
+def drive(ride, columns):
+    """A made-up ride through some cells of one row, which takes ``ride`` seconds for each."""
+    return [road_ping(ride, spot(east - 20, -40), ride * n) for n, east in enumerate(columns)]
+
+
 def list_every_stretch(data_dir):
     pings = rows_of(
         run_sql(
@@ -44,3 +66,31 @@ def test_busy_stretches_equal_listing_them_all(spark, data_root, tmp_path):
     expected = list(list_every_stretch(data_dir))
     assert max(row[1] for row in expected) >= 20
     assert_same_rows(busy_road_stretches(spark, data_dir), expected)
+
+
+def test_longer_stretches_are_found_without_joining_the_paths_again(spark, tmp_path, pinned_plans):
+    pings = [row for ride in range(1, 6) for row in drive(ride, range(10))]
+    found = busy_road_stretches(spark, write_tables(tmp_path, road_pings=pings))
+    assert_same_rows(found.drop("stretch"), [(10, 5, 27.0)])
+    assert pinned_plans and not any(re.search("Join.*place#", plan) for plan in pinned_plans)
+
+
+def test_stretches_cross_blocks_but_not_detours(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("ridegrid.operators.rides.BLOCK_PLACES", 3)
+    ways = [range(18)] * 5 + [[*range(6), 20 + n, *range(6, 18)] for n in range(3)]
+    ways += [[*range(5), 25, *range(2, 11)], [*range(9)] * 3, range(17, -1, -1)]
+    pings = [row for ride, way in enumerate(ways, 1) for row in drive(ride, way)]
+    data_dir = write_tables(tmp_path, road_pings=pings + pings[::3])
+    assert_same_rows(busy_road_stretches(spark, data_dir), list_every_stretch(data_dir))
+
+
+def test_a_ping_without_a_time_starts_its_ride_but_gives_it_no_duration(spark, tmp_path):
+    pings = [row for ride in range(1, 5) for row in drive(ride, range(6))] + drive(9, range(2, 6))
+    pings += [(-2, None, 9, *spot(-20, -40)), (-1, None, 9, *spot(-19, -40))]
+    pings += [road_ping(None, spot(-18, -40)), road_ping(1, (None, None), 2), *drive(7, [0])]
+    found = busy_road_stretches(spark, write_tables(tmp_path, road_pings=pings * 2))
+    assert_same_rows(found.drop("stretch"), [(6, 5, 12.5)])
+
+
+def test_no_rides_give_no_stretches(spark, tmp_path):
+    assert busy_road_stretches(spark, write_tables(tmp_path)).isEmpty()
