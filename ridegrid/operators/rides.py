busy_road_stretches: keep the tasks that hold passages small

Symptom: With one ride holding a fifth of the pings, the task that counts passages had grown after their shuffle shrank.
Evidence: Spark merges partitions by shuffled size, and passages take many times that in memory. On 2.9 million evenly spread pings the counting task was also the largest, at 60 MB.
Fix: Merge only tiny partitions while passages are extended and counted.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 996 -> 757 s, shuffle 5.45 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 4.42 -> 0.39 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 302 -> 101 MB; at 6 GB of input CPU 4585 -> 2044 s, shuffle 34.74 -> 10.49 GB, spill 0.00 -> 0.00 GB, read 28.22 -> 2.74 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 570 -> 411 MB; with hot keys, at 1 GB of input CPU 1222 -> 880 s, shuffle 5.96 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 4.39 -> 0.42 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 403 -> 134 MB.

@@ -14,7 +14,7 @@ from ridegrid.operators.cells import assign_cells
 from ridegrid.operators.messages import keep_valid
 from ridegrid.parameters import TOWN, Box
 from ridegrid.plans.joins import lookup
-from ridegrid.plans.lineage import pin, pin_measured
+from ridegrid.plans.lineage import pin, pin_measured, pin_spread
 from ridegrid.plans.ordered import with_previous_by_count, with_rank
 
 SHORTEST_STRETCH = 3
@@ -66,8 +66,8 @@ def busy_stretches(pings: DataFrame, min_rides: int = 5, min_percent: int = 1) -
     starts = steps.withColumns({"cells": F.array("cell"), "reached": F.col("entered")})
     known, length, found = 1, SHORTEST_STRETCH + 1, []
     while True:
-        ways = pin(_look_ahead(starts, length - known))
-        busy = pin(
+        ways = pin_spread(_look_ahead(starts, length - known))
+        busy = pin_spread(
             _passages(ways, max(known + 1, SHORTEST_STRETCH))
             .groupBy("cells", "driver_id")
             .agg(F.min_by((F.col("reached") - F.col("entered")) / MICROS, "place").alias("seconds"))

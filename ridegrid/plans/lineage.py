@@ -19,6 +19,7 @@ from ridegrid.session import (
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _ADAPT_CACHED_PLANS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_MERGE_PARTITIONS_UP_TO = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -64,6 +65,14 @@ def pin_measured(frame: DataFrame) -> DataFrame:
         frame.unpersist()
 
 
+def pin_spread(frame: DataFrame) -> DataFrame:
+    """``pin`` a result whose rows take many times their shuffled size in a task's memory.
+
+    Adaptive execution merges partitions by their shuffled size, so here it merges only tiny ones.
+    """
+    return in_own_session(pin(with_settings(frame, {_MERGE_PARTITIONS_UP_TO: "1m"})))
+
+
 def pin_iterations(frame: DataFrame) -> DataFrame:
     """``pin`` a long chain of alike, evenly spread steps as one job, without planning each anew."""
     settings = {ADAPTIVE_EXECUTION: "false", **fixed_tasks(frame.sparkSession)}

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ridegrid.cli import available_queries
 from ridegrid.operators.snapshots import announced_snapshots
 from ridegrid.plans.joins import BROADCAST_LIMIT_SETTING, fits_broadcast, lookup
-from ridegrid.plans.lineage import pin_iterations, pin_measured, shared_folder
+from ridegrid.plans.lineage import pin, pin_iterations, pin_measured, pin_spread, shared_folder
 from ridegrid.plans.ordered import with_previous, with_previous_by_count, with_rank
 from ridegrid.plans.quantiles import exact_quantiles
 from ridegrid.session import overriding
@@ -82,6 +82,15 @@ def test_pinning_iterations_leaves_the_session_s_settings_alone(spark, monkeypat
     assert "AdaptiveSparkPlan" in final_plan(counted)
 
 
+def test_a_spread_pin_merges_only_tiny_partitions(spark):
+    def shuffled(rows):
+        return spark.range(rows).select(F.xxhash64("id").alias("key")).repartition("key")
+
+    with overriding(spark, {"spark.sql.adaptive.coalescePartitions.parallelismFirst": "false"}):
+        pinned = pin(shuffled(10**6)), pin_spread(shuffled(10**6)), pin_spread(shuffled(100))
+    assert [rows.select(F.spark_partition_id()).distinct().count() for rows in pinned] == [1, 8, 1]
+
+
 def test_ranks_run_on_across_tasks(spark):
     rows = spark.range(900).select((F.col("id") % 9 == 0).alias("key"), (-F.col("id")).alias("at"))
     in_one_task = F.row_number().over(Window.partitionBy("key").orderBy("at")) - 1
