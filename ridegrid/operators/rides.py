@@ -18,6 +18,9 @@ from ridegrid.plans.lineage import pin, pin_measured, pin_spread
 from ridegrid.plans.ordered import with_previous_by_count, with_rank
 
 SHORTEST_STRETCH = 3
+
+# The most pings of a ride that is ordered whole, and the places in each block of a ride's path.
+SHORT_RIDE_PINGS = 4_096
 BLOCK_PLACES = 1_024
 
 _PING_ORDER = ("record_ts", "record_id")
@@ -37,11 +40,11 @@ def ride_pings(road_pings: DataFrame, box: Box = TOWN, tally: str | None = None)
 
 def ride_paths(pings: DataFrame) -> DataFrame:
     """The cells each ride enters in turn: ``driver_id``, ``place``, ``cell`` and ``entered``."""
-    placed = assign_cells(pings).select("driver_id", *_PING_ORDER, "cell").distinct()
-    entries = with_previous_by_count(placed, ["driver_id"], _PING_ORDER, ["cell"]).where(
-        ~F.col("cell").eqNullSafe(F.col("previous.cell"))
-    )
-    entries = pin(entries.select("driver_id", F.struct(*_PING_ORDER).alias("ping"), "cell"))
+    placed = pin(assign_cells(pings).select("driver_id", *_PING_ORDER, "cell"))
+    entries = with_previous_by_count(
+        placed, ["driver_id"], _PING_ORDER, ["cell"], whole_rows=SHORT_RIDE_PINGS, drop_copies=True
+    ).where(~F.col("cell").eqNullSafe(F.col("previous.cell")))
+    entries = pin_spread(entries.select("driver_id", F.struct(*_PING_ORDER).alias("ping"), "cell"))
     return with_rank(entries, ["driver_id"], "ping").select(
         "driver_id",
         F.col("rank").alias("place"),
@@ -58,7 +61,7 @@ def busy_stretches(pings: DataFrame, min_rides: int = 5, min_percent: int = 1) -
     entering the last, on each ride's earliest passage.
 
     Every part of a busy stretch is busy, so each pass looks twice as far ahead as the one before,
-    and only along those of its longest passages that were busy. No ride is held whole.
+    and only along those of its longest passages that were busy. No long ride is held whole.
     """
     steps = pin_measured(ride_paths(pings))
     rides = steps.where(F.col("place") == 0).count()

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridegrid.functions.clock import truncating_div
-from ridegrid.plans.joins import lookup
+from ridegrid.plans.joins import fits_broadcast, lookup
 from ridegrid.plans.lineage import pin
 
 STRETCH_ROWS = 65_536
@@ -52,14 +52,45 @@ def with_previous_by_count(
     order: Sequence[str],
     values: Sequence[str],
     stretch_rows: int = STRETCH_ROWS,
+    whole_rows: int = 0,
+    drop_copies: bool = False,
 ) -> DataFrame:
     """``with_previous`` for keys that can have any number of rows in an instant.
 
     A global sort cuts the rows into stretches of at most ``stretch_rows``, whatever their times.
+
+    A key of at most ``whole_rows`` rows skips that sort and is shuffled once, as a single stretch.
+    Finding such keys reads the rows again, so with ``whole_rows`` pass rows that are pinned or
+    cheap. With ``drop_copies``, a row that comes several times is kept once.
     """
+    small, large = _split_by_size(rows, keys, min(whole_rows, stretch_rows))
+    carried = [*order, *values]
+    in_order = Window.partitionBy(*keys).orderBy(*carried)
+    # Lagging a struct would shuffle its columns twice.
+    lagged = F.struct(*(F.lag(name).over(in_order).alias(name) for name in carried))
+    previous = F.when(F.row_number().over(in_order) > 1, lagged)
+    small = small.withColumns({"stretch": F.lit(0), "previous": previous})
+    if drop_copies:
+        small = small.where(~F.struct(*carried).eqNullSafe(F.col("previous")))
+        large = large.distinct()
     stretch = truncating_div(F.monotonically_increasing_id(), stretch_rows)
-    numbered = pin(rows.sort(*keys, *order).withColumn("stretch", stretch))
-    return with_previous(numbered, keys, order, values, F.col("stretch"))
+    numbered = pin(large.sort(*keys, *order).withColumn("stretch", stretch))
+    return with_previous(numbered, keys, order, values, F.col("stretch")).unionByName(small)
+
+
+def _split_by_size(rows: DataFrame, keys: Sequence[str], most: int) -> tuple[DataFrame, DataFrame]:
+    """The rows of the keys that have at most ``most``, and the rows of the other keys."""
+    if not most:
+        return rows.limit(0), rows
+    # Within a struct, null keys match each other.
+    key = F.struct(*keys).alias("_key")
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    large = pin(sizes.where(F.col("_rows") > most).select(key))
+    keyed, fits = rows.select("*", key), fits_broadcast(large)
+    return (
+        lookup(keyed, large, ["_key"], "left_anti", fits).select(*rows.columns),
+        lookup(keyed, large, ["_key"], "left_semi", fits).select(*rows.columns),
+    )
 
 
 def with_rank(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:

@@ -76,6 +76,21 @@ def test_one_instant_of_one_key_is_cut_into_stretches_by_count(spark):
     assert_same_rows(result.select("id", before), zip(range(1000), [None, *range(999)]))
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["1000000", "-1"])
+@pytest.mark.parametrize("sizes", [{None: 200, 1: 20, 2: 21}, {None: 3, 1: 1, 2: 200}])
+def test_small_keys_stay_whole_and_copies_count_once(spark, sizes, broadcast_bytes):
+    times = {key: [None, *range(size - 1)] for key, size in sizes.items()}
+    rows = frame(spark, "key bigint, at bigint", [(k, at) for k in times for at in times[k]] * 2)
+    options = {"stretch_rows": 64, "whole_rows": 40, "drop_copies": True}
+    with overriding(spark, {BROADCAST_LIMIT_SETTING: broadcast_bytes}):
+        result = pin(with_previous_by_count(rows, ["key"], ["at"], [], **options))
+    assert max(row["count"] for row in result.groupBy("key", "stretch").count().collect()) <= 64
+    before, first = F.col("previous.at").alias("before"), F.col("previous").isNull()
+    pairs = [(key, *pair) for key, ats in times.items() for pair in zip(ats, [None, *ats])]
+    expected = [(key, at, earlier, at is None) for key, at, earlier in pairs]
+    assert_same_rows(result.select("key", "at", before, first), expected)
+
+
 def test_pinning_iterations_leaves_the_session_s_settings_alone(spark, monkeypatch):
     monkeypatch.setattr(type(spark.conf), "set", lambda *_: pytest.fail("a setting was changed"))
     counted = pin_iterations(spark.range(10).repartition(2)).groupBy("id").count()

@@ -10,6 +10,7 @@ from statistics import fmean
 import pytest
 
 from ridegrid.parameters import TOWN
+from ridegrid.plans import ordered
 from ridegrid.queries.drivers import busy_road_stretches
 from tests.building import geohash, road_ping, spot, write_tables
 from tests.comparing import assert_same_rows, rows_of, run_sql
@@ -84,6 +85,21 @@ def test_stretches_cross_blocks_but_not_detours(spark, tmp_path, monkeypatch):
     assert_same_rows(busy_road_stretches(spark, data_dir), list_every_stretch(data_dir))
 
 
+def test_only_long_rides_are_sorted_across_tasks(spark, tmp_path, monkeypatch):
+    sorted_rides, with_previous = set(), ordered.with_previous
+
+    def recording(rows, *arguments):
+        sorted_rides.update(row.driver_id for row in rows.collect())
+        return with_previous(rows, *arguments)
+
+    monkeypatch.setattr(ordered, "with_previous", recording)
+    pings = [row for ride in range(2, 6) for row in drive(ride, range(3))]
+    pings += drive(1, [n // 2000 for n in range(6000)])
+    data_dir = write_tables(tmp_path, road_pings=pings * 2)
+    assert_same_rows(busy_road_stretches(spark, data_dir), list_every_stretch(data_dir))
+    assert sorted_rides == {1}
+
+
 def test_a_ping_without_a_time_starts_its_ride_but_gives_it_no_duration(spark, tmp_path):
     pings = [row for ride in range(1, 5) for row in drive(ride, range(6))] + drive(9, range(2, 6))
     pings += [(-2, None, 9, *spot(-20, -40)), (-1, None, 9, *spot(-19, -40))]
